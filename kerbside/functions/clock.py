@@ -54,7 +54,7 @@ def epoch_seconds(time: ColumnOrName) -> Column:
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01 00:00:00."""
     elapsed = wall_clock(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return (elapsed.cast("decimal(20,6)") * MICROS_PER_SECOND).cast("long")
+    return F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def from_epoch_micros(micros: int) -> Column:

@@ -13,7 +13,7 @@ from kerbside.functions.clock import wall_clock
 from kerbside.functions.values import ColumnOrName, as_column, is_finite
 
 # The accepted shapes: M/d/yyyy, H:mm, yyyy-MM-dd HH:mm:ss and a decimal number.
-_DATE = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
+_DATE = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
 _TIME_OF_DAY = r"\A(?:[01]?\d|2[0-3]):[0-5]\d\z"
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
@@ -27,7 +27,9 @@ _COMMA_AND_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 def parse_date(text: ColumnOrName) -> Column:
     """A real ``M/d/yyyy`` date, padded or not."""
     text = as_column(text)
-    return F.when(text.rlike(_DATE), F.regexp_replace(text, _DATE, "$3-$1-$2").try_cast("date"))
+    year, month_and_day = F.substring_index(text, "/", -1), F.substring_index(text, "/", 2)
+    iso = F.concat_ws("-", year, F.replace(month_and_day, F.lit("/"), F.lit("-")))
+    return F.when(text.rlike(_DATE), iso.try_cast("date"))
 
 
 def parse_moment(date_text: ColumnOrName, time_text: ColumnOrName) -> Column:

@@ -3,54 +3,51 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.quantiles import ROWS, histogram
-from kerbside.workspace import checkpoint, small_table
+from kerbside.workspace import checkpoint
 
-_LIMITS = "_band int, _kept array<array<long>>, clipped_mean double"
+_ALL_LONGS = (-(2**63), 2**63 - 1)
 
 
-def sigma_clip(
-    frame: DataFrame, band: str, bands: Sequence[int], value: str, sigmas: int = 3
-) -> DataFrame:
+def sigma_clip(frame: DataFrame, band: str, bands: int, value: str, sigmas: int = 3) -> DataFrame:
     """Add ``clipped_in``, the pass that removes the row or null, and the band's ``clipped_mean``.
 
     Each pass removes the rows more than ``sigmas`` sample standard deviations from the mean of what
-    remains in their band, until one removes nothing. ``bands`` lists all values of ``band``.
+    remains in their band, until one removes nothing. ``band`` counts from 0 and is below ``bands``.
 
     What remains is always an interval of values, so the passes run over counts by value and keep
     two limits per band. The rows themselves are read twice and never shuffled.
     """
     counts = checkpoint(histogram(frame, [band], value))
-    kept, means = {number: [] for number in bands}, dict.fromkeys(bands)
-
-    def with_verdict(rows: DataFrame) -> DataFrame:
-        table = small_table(rows.sparkSession, zip(bands, kept.values(), means.values()), _LIMITS)
-        is_outside = F.transform("_kept", lambda ends: ~F.col(value).between(ends[0], ends[1]))
-        first_pass = F.nullif(F.array_position(is_outside, True), F.lit(0)).cast("int")
-        return rows.join(F.broadcast(table), F.col(band) == F.col("_band")).select(
-            *rows.columns, first_pass.alias("clipped_in"), "clipped_mean"
-        )
-
     exact = F.col(value).cast("decimal(19,0)")
     moments = F.sum(ROWS), F.sum(exact * F.col(ROWS)), F.sum(exact * exact * F.col(ROWS))
-    clipping = True
-    while clipping:
-        clipping = False
-        remaining = with_verdict(counts).where(F.col("clipped_in").isNull())
-        summaries = remaining.groupBy(band).agg(F.min(value), F.max(value), *moments).collect()
+
+    def is_within(limits: list[tuple[int, int]]) -> Column:
+        lows, highs = (", ".join(f"{end}L" for end in ends) for ends in zip(*limits))
+        return F.col(value).between(*(F.get(F.expr(f"array({e})"), band) for e in (lows, highs)))
+
+    kept, means, removals = [_ALL_LONGS] * bands, [None] * bands, []
+    while True:
+        remaining, narrowed = counts.where(is_within(kept)).groupBy(band), list(kept)
+        summaries = remaining.agg(F.min(value), F.max(value), *moments).collect()
         for number, least, greatest, *sums in summaries:
             rows, linear, squared = map(int, sums)
             low, high = _kept_interval(rows, linear, squared, sigmas)
             means[number] = linear / rows
             if low > least or high < greatest:
-                kept[number].append([max(low, least), min(high, greatest)])
-                clipping = True
-    return with_verdict(frame)
+                narrowed[number] = max(low, least), min(high, greatest)
+        if narrowed == kept:
+            break
+        kept = narrowed
+        removals.append(F.when(~is_within(kept), len(removals) + 1))
+
+    clipped_in = F.coalesce(*removals, F.lit(None).cast("int"))
+    clipped_mean = F.get(F.lit(means).cast("array<double>"), band)
+    return frame.withColumns({"clipped_in": clipped_in, "clipped_mean": clipped_mean})
 
 
 def _kept_interval(rows: int, linear: int, squared: int, sigmas: int) -> tuple[int, int]:

@@ -8,27 +8,30 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from kerbside import settings
 from kerbside.functions.values import or_zero, total
 from kerbside.operators.joins import row_hash, sized_join
-from kerbside.operators.proximity import tasks, trees
+from kerbside.operators.proximity import sphere, tasks, trees
 from kerbside.operators.proximity.match import GROUP
 from kerbside.workspace import checkpoint
 
 # The task code travels with each job, so executors need numpy and pyarrow but not this package.
-cloudpickle.register_pickle_by_value(tasks)
-cloudpickle.register_pickle_by_value(trees)
+for module in (sphere, tasks, trees):
+    cloudpickle.register_pickle_by_value(module)
 
 # A task's share is made up of several pieces, which evens out the luck of the deal.
 _PIECES_PER_TASK = 4
 
-# Starting a task costs more than searching this many rows.
-_FEWEST_TASK_ROWS = 5_000
+# Salting copies at most about this many right rows for each left row.
+_MOST_COPIES_PER_ROW = 2
+
+# Starting a task costs about as much as searching this many rows.
+_TASK_START_ROWS = 5_000
 
 
 @dataclass(frozen=True)
@@ -68,32 +71,41 @@ def colocate(
     for one task.
     """
     sizes = sizes or GroupSizes.of(left, right)
-    spark = left.sparkSession
-    task_count = max(
-        1,
-        min(spark.sparkContext.defaultParallelism, sizes.rows // _FEWEST_TASK_ROWS),
-        math.ceil(sizes.rows / settings.TASK_ROWS.get(spark)),
-    )
-    # A piece is never smaller than the right side it copies, so copies at most double the shuffle.
-    piece = F.greatest(F.lit(sizes.rows // (task_count * _PIECES_PER_TASK) + 1), F.col("right"))
+    task_count = _task_count(left.sparkSession, sizes.rows)
+    share = sizes.rows // (task_count * _PIECES_PER_TASK) + 1
+    piece = F.greatest(F.lit(share), F.col("right") / _MOST_COPIES_PER_ROW)
     pieces = F.least(F.ceil(F.col("left") / piece), F.lit(task_count))
-    plan = sizes.frame.select(GROUP, pieces.alias("_pieces"))
+    # Consecutive groups, such as days, go to consecutive tasks. Each such run starts anywhere.
+    run_start = F.hash(F.call_function("div", F.col(GROUP), F.lit(task_count)))
+    first_task = F.col(GROUP) % task_count + run_start
+    plan = sizes.frame.select(GROUP, pieces.alias("_pieces"), first_task.alias("_first_task"))
+    own_task = F.pmod(F.col("_first_task") + F.col("_piece"), F.lit(task_count)).cast("int")
 
     def deal(side: DataFrame, piece_number: Column) -> GroupedData:
-        first_task = F.pmod(F.xxhash64(GROUP), F.lit(task_count))
         return (
             sized_join(side, plan, sizes.groups, [GROUP], "inner")
-            .withColumn("_task", piece_number)
-            .withColumn("_task", F.pmod(first_task + F.col("_task"), F.lit(task_count)).cast("int"))
-            # Aliases let Spark tell the sides apart when both come from the same table.
-            .select(*(F.col(name).alias(name) for name in side.columns), "_task")
+            .withColumn("_piece", piece_number)
+            .select(*side.columns, own_task)
+            # Naming the columns anew lets Spark tell the sides apart if they come from one table.
+            .toDF(*side.columns, "_task")
             .repartitionById(task_count, "_task")
             .groupBy("_task")
         )
 
     salted = deal(left, F.pmod(row_hash(left), F.col("_pieces")))
     copied = deal(right, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-    passed = left.withColumn("_task", F.lit(0)).schema
-    schema = StructType([*passed, *added]).toNullable()
+    schema = StructType([*left.schema, StructField("_task", IntegerType()), *added]).toNullable()
     run = tasks.as_group_function(task, to_arrow_schema(schema))
     return salted.cogroup(copied).applyInArrow(run, schema).drop("_task")
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to bound their size, and to give each core one or two where that pays."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(
+        math.ceil(rows / settings.TASK_ROWS.get(spark)),
+        min(2 * cores, rows // (10 * _TASK_START_ROWS)),
+        min(cores, rows // _TASK_START_ROWS),
+        # Spark would shuffle a single partition again.
+        2,
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from kerbside.operators.proximity.measures import Nearest, Totals
 from kerbside.operators.proximity.search import Search
 from kerbside.operators.proximity.tasks import SCATTER, Layout
 from kerbside.operators.ranking import Ties, slot_names, top_k_per_group
+from kerbside.workspace import checkpoint
 
 NEAREST = "nearest"
 _RADIUS = "_radius"
@@ -45,8 +47,7 @@ def with_nearest(
     A ``tolerance`` of (share, miles) ends each search sooner. The n-th event found may then be that
     share, plus that many miles, farther away than the true n-th nearest.
     """
-    _check_count(k)
-    carry = tuple(dict.fromkeys([*order_by, *payload]))
+    carry = _carried(order_by, payload)
 
     def condense(rows: DataFrame) -> DataFrame:
         order = [F.asc_nulls_last(name) for name in order_by]
@@ -73,16 +74,11 @@ def nearest_events(
     With ``ties="id"`` equally near events are ranked by ``order_by``. With ``ties="rank"`` they
     share a rank and leave a gap, so a point can have more than ``k`` rows.
     """
-    if not _shares_ranks(ties):
-        found = with_nearest(points, events, match, order_by, payload, k)
-        listed = found.select(*points.columns, F.posexplode(NEAREST).alias("_index", "_event"))
-        return listed.select(*points.columns, (F.col("_index") + 1).alias("rank"), "_event.*")
-
-    carry = list(dict.fromkeys([*order_by, *payload]))
-    sites = _with_ranked_sites(points, events, match, order_by, payload, k)
-    listed = sites.select(*points.columns, F.inline(NEAREST)).select("*", "_site.*")
-    members = lookup_join(listed, match.events(events, carry), match.site_columns, "inner")
-    return members.select(*points.columns, "rank", "miles", *carry)
+    if _shares_ranks(ties):
+        return _nearest_by_shared_rank(points, events, match, _carried(order_by, payload), k)
+    found = with_nearest(points, events, match, order_by, payload, k)
+    listed = found.select(*points.columns, F.posexplode(NEAREST).alias("_index", "_event"))
+    return listed.select(*points.columns, (F.col("_index") + 1).alias("rank"), "_event.*")
 
 
 def enrich_with_nearest(
@@ -100,19 +96,15 @@ def enrich_with_nearest(
     All slots exist whatever the data holds, and unfilled ones are null. With ``ties="rank"`` a
     shared rank is filled by its first event in ``order_by``, and the ranks it skips stay null.
     """
+    holders = [F.get(NEAREST, index) for index in range(k)]
     if _shares_ranks(ties):
-        found = _with_ranked_sites(points, events, match, order_by, payload, k)
-        sites = F.col(NEAREST)
-        places = [F.array_position(sites["rank"], rank + 1).cast("int") - 1 for rank in range(k)]
-        holders = [F.get(sites, place) for place in places]
-        payloads = [holder["_first"] for holder in holders]
-    else:
-        found = with_nearest(points, events, match, order_by, payload, k)
-        holders = payloads = [F.get(NEAREST, index) for index in range(k)]
-
-    slots = dict(zip(slot_names(distance, k), (holder["miles"] for holder in holders)))
-    for name in payload:
-        slots.update(zip(slot_names(name, k), (event[name] for event in payloads)))
+        holders[1:] = [F.when(own["miles"] > ahead["miles"], own) for ahead, own in pairwise(holders)]
+    slots = {
+        slot: holder[field]
+        for name, field in {distance: "miles", **dict(zip(payload, payload))}.items()
+        for slot, holder in zip(slot_names(name, k), holders)
+    }
+    found = with_nearest(points, events, match, order_by, payload, k)
     return found.withColumns(slots).drop(NEAREST)
 
 
@@ -149,43 +141,35 @@ def with_totals_within(
     return found.select(*points.columns, *(measure.name for measure in measures))
 
 
-def _with_ranked_sites(
-    points: DataFrame,
-    events: DataFrame,
-    match: Match,
-    order_by: Sequence[str],
-    payload: Sequence[str],
-    k: int,
+def _nearest_by_shared_rank(
+    points: DataFrame, events: DataFrame, match: Match, carry: Sequence[str], k: int
 ) -> DataFrame:
-    """Add ``nearest``: the sites of shared rank ``k`` or better, by rank and then ``order_by``.
+    """Rank sites, each standing for all the events on one position, and then list their events.
 
-    A site stands for all the events on one position, however many, by their count and the first
-    of them. A struct holds ``rank``, ``miles``, that ``_first`` event and the ``_site`` columns.
+    A pile of tied events is thus joined in row by row, and never held in an array.
     """
-    _check_count(k)
-    carry = list(dict.fromkeys([*order_by, *payload]))
-    order = F.struct(*(key for name in order_by for key in (F.isnull(name), F.col(name))))
-    sites = (
-        match.events(events, carry)
-        .groupBy(*match.site_columns)
-        .agg(F.count("*").alias("_events"), F.min_by(F.struct(*carry), order).alias("_first"))
-        .withColumns({name: F.col("_first")[name] for name in order_by})
-        .withColumn("_site", F.struct(*match.site_columns))
-    )
-    carried = (*order_by, "_events", "_first", "_site")
-    measure = Nearest(NEAREST, _RADIUS, k, tuple(order_by), carried, keep_ties=True)
-    found = Search(_layout(match), (measure,), lambda rows: rows).run(
+    members, site = match.events(events, carry), match.site_columns
+    sites = members.groupBy(*site).agg(F.count("*").alias("_events"), F.struct(*site).alias("_site"))
+    measure = Nearest(NEAREST, _RADIUS, k, (), ("_events", "_site"), keep_ties=True)
+    found = Search(_layout(match), (measure,), condense=lambda rows: rows).run(
         match.points(points).withColumn(_RADIUS, F.lit(math.inf)), sites
     )
 
-    def ranked(site: Column) -> Column:
-        nearer = F.filter(NEAREST, lambda other: other["miles"] < site["miles"])
-        rank = F.aggregate(nearer["_events"], F.lit(1).cast("long"), lambda a, b: a + b)
-        rank = F.least(rank, F.lit(k + 1)).cast("int").alias("rank")
-        return F.struct(rank, *(site[name].alias(name) for name in ("miles", "_first", "_site")))
+    def count_nearer(count: Column, other: Column) -> Column:
+        return count + F.when(other["miles"] < F.col("miles"), other["_events"]).otherwise(0)
+
+    ranked = (
+        found.select(*points.columns, NEAREST, F.inline(NEAREST))
+        .withColumn("rank", F.aggregate(NEAREST, F.lit(1).cast("long"), count_nearer))
+        .where(F.col("rank") <= k)
+        .select(*points.columns, F.col("rank").cast("int"), "miles", "_site.*")
+    )
+    listed = lookup_join(checkpoint(ranked), members, site, "inner")
+    return listed.select(*points.columns, "rank", "miles", *carry)
+
 
-    kept = F.filter(F.transform(NEAREST, ranked), lambda site: site["rank"] <= k)
-    return found.select(*points.columns, kept.alias(NEAREST))
+def _carried(order_by: Sequence[str], payload: Sequence[str]) -> tuple[str, ...]:
+    return tuple(dict.fromkeys([*order_by, *payload]))
 
 
 def _layout(match: Match, radius: float = 0.0) -> Layout:
@@ -198,8 +182,3 @@ def _shares_ranks(ties: Ties) -> bool:
     if ties not in ("id", "rank"):
         raise ValueError(f"ties must be 'id' or 'rank', not {ties!r}")
     return ties == "rank"
-
-
-def _check_count(k: int) -> None:
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")

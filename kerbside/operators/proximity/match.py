@@ -15,8 +15,10 @@ from kerbside.functions.values import ColumnOrName, as_column, is_finite
 GROUP = "_group"
 AT, SINCE, UNTIL = "_at", "_since", "_until"
 
-# The group of points that cannot match anything. They pass through a search with empty results.
+# The groups of rows that can meet nothing. Such points pass through a search with empty results.
+# Such events are dropped along with all other groups that have no points.
 NO_GROUP = -(2**63)
+_NO_EVENT_GROUP = NO_GROUP + 1
 
 # A position of the point and the position of the event that it is measured against.
 Leg = tuple[Position, Position]
@@ -83,15 +85,14 @@ class Match:
         return frame.withColumns({GROUP: F.coalesce(group, F.lit(NO_GROUP)), **places, **times})
 
     def events(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The events that can be met, reduced to the working columns and ``keep``."""
+        """The located events, reduced to the working columns and ``keep``."""
         places = self._places([event for _, event in self.legs])
-        times = dict(zip((SINCE, UNTIL), self.clock[1:])) if self.clock else {}
+        times = [time.cast("double") for time in self.clock[1:]] if self.clock else []
+        group = F.coalesce(F.col(GROUP).cast("long"), F.lit(_NO_EVENT_GROUP))
         return (
             frame.where(is_finite(*places.values()))
             .withColumn(GROUP, self.event_group)
-            .withColumn(GROUP, F.col(GROUP).cast("long"))
-            .where(F.col(GROUP).isNotNull())
-            .withColumns({**places, **{name: time.cast("double") for name, time in times.items()}})
+            .withColumns({GROUP: group, **places, **dict(zip((SINCE, UNTIL), times))})
             .select(*self.site_columns, *keep)
         )
 

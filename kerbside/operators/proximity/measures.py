@@ -29,6 +29,10 @@ class Nearest:
     keep_ties: bool = False
     tolerance: tuple[float, float] = (0.0, 0.0)
 
+    def __post_init__(self) -> None:
+        if self.k < 1:
+            raise ValueError(f"k must be at least 1, not {self.k}")
+
     def field(self, events: StructType) -> StructField:
         fields = [StructField("miles", DoubleType()), *(events[name] for name in self.carry)]
         return StructField(self.name, ArrayType(StructType(fields)))

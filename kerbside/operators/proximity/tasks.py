@@ -9,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 
 from kerbside.operators.proximity.match import AT, GROUP, NO_GROUP, SINCE, UNTIL
-from kerbside.operators.proximity.trees import BoxIndex, Forest, Items, Probes, unit_vectors
+from kerbside.operators.proximity.sphere import places, unit_vectors
+from kerbside.operators.proximity.trees import BoxIndex, Forest, Items, Probes
 
 TILE, LOW, HIGH, LOT, REACH = "_tile", "_low", "_high", "_lot", "_reach"
 
 # Points searched together: enough to keep numpy busy, few enough to stay in the processor's cache.
-_POINTS_PER_BATCH = 16_384
+_POINTS_PER_BATCH = 32_768
 
 # Half a millimetre on the unit sphere. Events are scattered by up to this much while they are
 # assigned to tiles, so that a pile on one position can be divided like any other crowd.
@@ -28,8 +29,8 @@ class Layout:
     positions: tuple[tuple[str, str], ...]
     time_weight: float | None
 
-    def degrees(self, table: pa.Table) -> np.ndarray:
-        return np.array([[_numbers(table, name) for name in leg] for leg in self.positions])
+    def places(self, table: pa.Table) -> np.ndarray:
+        return places(np.array([[_numbers(table, name) for name in leg] for leg in self.positions]))
 
     def times(self, table: pa.Table, *names: str) -> list[np.ndarray | None]:
         return [_numbers(table, name) if self.time_weight else None for name in names]
@@ -41,11 +42,11 @@ class Layout:
     def index(self, table: pa.Table) -> BoxIndex:
         """Index events by their positions, or tiles by their boxes."""
         if LOW in table.column_names:
-            degrees, (low, high) = None, (_box_corners(table, name) for name in (LOW, HIGH))
+            exact, (low, high) = None, (_box_corners(table, name) for name in (LOW, HIGH))
         else:
-            degrees = self.degrees(table)
-            low = high = unit_vectors(degrees)
-        items = Items(low, high, *self.times(table, SINCE, UNTIL), degrees)
+            exact = self.places(table)
+            low = high = unit_vectors(exact)
+        items = Items(low, high, *self.times(table, SINCE, UNTIL), exact)
         return BoxIndex(_numbers(table, GROUP), self.axes(table, (low + high) / 2), items)
 
     def batches(self, points: pa.Table, items: pa.Table) -> Iterator[Batch]:
@@ -56,9 +57,9 @@ class Layout:
         order = np.argsort(_numbers(points, GROUP), kind="stable")
         for start in range(0, points.num_rows, _POINTS_PER_BATCH):
             rows = points.take(order[start : start + _POINTS_PER_BATCH])
-            degrees = self.degrees(rows)
-            probes = Probes(degrees, unit_vectors(degrees), *self.times(rows, AT))
-            yield Batch(rows, items, index, index.roots(_numbers(rows, GROUP)), probes)
+            roots, where = index.roots(_numbers(rows, GROUP)), self.places(rows)
+            probes = Probes(roots, None, where, unit_vectors(where), *self.times(rows, AT))
+            yield Batch(rows, items, index, probes)
 
 
 @dataclass(frozen=True)
@@ -68,9 +69,12 @@ class Batch:
     points: pa.Table
     items: pa.Table
     index: BoxIndex
-    roots: np.ndarray
     probes: Probes
 
+    def reaching(self, radius: str) -> Probes:
+        """The probes, each looking as far as that column of the points says."""
+        return self.probes._replace(radius=_numbers(self.points, radius))
+
 
 def _numbers(table: pa.Table, name: str) -> np.ndarray:
     return table[name].to_numpy()
@@ -83,16 +87,16 @@ def _box_corners(table: pa.Table, name: str) -> np.ndarray:
 
 def nearest_lists(
     batch: Batch,
-    radius: np.ndarray,
+    radius: str,
     k: int,
     carry: Sequence[str],
     keep_ties: bool,
     tolerance: tuple[float, float],
 ) -> pa.Array:
     """Each point's nearest events, as a list of (miles, carried columns)."""
-    miles, rows = batch.index.nearest(batch.roots, batch.probes, radius, k, *tolerance)
+    miles, rows = batch.index.nearest(batch.reaching(radius), k, *tolerance)
     if keep_ties:
-        who, rows, miles = batch.index.within(batch.roots, batch.probes, miles[:, -1])
+        who, rows, miles = batch.index.within(batch.probes._replace(radius=miles[:, -1]))
     else:
         found = rows >= 0
         who, rows, miles = np.nonzero(found)[0], rows[found], miles[found]
@@ -102,10 +106,10 @@ def nearest_lists(
     return pa.ListArray.from_arrays(offsets.astype(np.int32), events)
 
 
-def total_structs(batch: Batch, radius: np.ndarray, values: Sequence[str]) -> pa.Array:
+def total_structs(batch: Batch, radius: str, values: Sequence[str]) -> pa.Array:
     """Each point's sums of ``values`` over the events in reach."""
     columns = np.array([_numbers(batch.items, name) for name in values])
-    sums = batch.index.totals(batch.roots, batch.probes, radius, columns)
+    sums = batch.index.totals(batch.reaching(radius), columns)
     return pa.StructArray.from_arrays(list(sums), list(values))
 
 
@@ -114,7 +118,7 @@ def measure_points(
     events: pa.Table,
     layout: Layout,
     order_by: Sequence[str],
-    measures: Sequence[tuple[str, str, Callable[[Batch, np.ndarray], pa.Array]]],
+    measures: Sequence[tuple[str, str, Callable[[Batch, str], pa.Array]]],
 ) -> Iterator[pa.Table]:
     """Append one column for each (name, radius column, function) of ``measures``."""
     if order_by:
@@ -122,7 +126,7 @@ def measure_points(
     for batch in layout.batches(points, events.combine_chunks()):
         rows = batch.points
         for name, radius, compute in measures:
-            rows = rows.append_column(name, compute(batch, _numbers(rows, radius)))
+            rows = rows.append_column(name, compute(batch, radius))
         yield rows
 
 
@@ -130,7 +134,7 @@ def assign_tiles(events: pa.Table, guide: pa.Table, layout: Layout) -> Iterator[
     """Append each event's tile: its leaf in a tree over ``guide``, a sample of its group."""
 
     def axes(table: pa.Table) -> np.ndarray:
-        vectors = unit_vectors(layout.degrees(table))
+        vectors = unit_vectors(layout.places(table))
         return layout.axes(table, vectors) + SCATTER * _numbers(table, LOT)
 
     guide = guide.sort_by(TILE)
@@ -143,9 +147,7 @@ def assign_tiles(events: pa.Table, guide: pa.Table, layout: Layout) -> Iterator[
 def find_home_tiles(points: pa.Table, tiles: pa.Table, layout: Layout) -> Iterator[pa.Table]:
     """Append each point's nearest tile, and the miles within which it meets no other tile."""
     for batch in layout.batches(points, tiles):
-        miles, rows = batch.index.nearest(
-            batch.roots, batch.probes, _numbers(batch.points, REACH), k=2
-        )
+        miles, rows = batch.index.nearest(batch.reaching(REACH), k=2)
         home = batch.items[TILE].take(pa.array(rows[:, 0], mask=rows[:, 0] < 0))
         clearance = pa.array(np.where(rows[:, 1] < 0, np.nan, miles[:, 1]), from_pandas=True)
         homed = batch.points.append_column(TILE, home.fill_null(NO_GROUP))
@@ -155,7 +157,7 @@ def find_home_tiles(points: pa.Table, tiles: pa.Table, layout: Layout) -> Iterat
 def list_tiles_in_reach(points: pa.Table, tiles: pa.Table, layout: Layout) -> Iterator[pa.Table]:
     """One row for each point and each tile whose box is within its reach."""
     for batch in layout.batches(points, tiles):
-        who, rows, _ = batch.index.within(batch.roots, batch.probes, _numbers(batch.points, REACH))
+        who, rows, _ = batch.index.within(batch.reaching(REACH))
         yield batch.points.take(who).append_column(TILE, batch.items[TILE].take(rows))
 
 

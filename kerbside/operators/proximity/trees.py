@@ -1,7 +1,6 @@
 """Vectorised k-d trees over the rows that Spark has brought into one task.
 
-Positions are arrays of shape (legs, 2, rows) in degrees, or (legs, 3, rows) as unit vectors. Boxes
-around the vectors only rule items in or out; what they leave open is decided by the haversine.
+Boxes around unit vectors only rule items in or out. The haversine decides what they leave open.
 """
 
 from __future__ import annotations
@@ -11,74 +10,32 @@ from typing import NamedTuple
 
 import numpy as np
 
-from kerbside.functions.geo import EARTH_RADIUS_MILES
+from kerbside.operators.proximity.sphere import haversine_miles, least_miles, most_miles
 
 LEAF_SIZE = 16
 
 # Probe-node pairs examined at once, which bounds the memory of a search.
 _PAIRS_PER_STEP = 8_192
 
-# Widens every bound on a chord of the unit sphere by far more than rounding can amount to.
-_CHORD_SLACK = 1e-11
-
-
-def unit_vectors(degrees: np.ndarray) -> np.ndarray:
-    latitude, longitude = np.radians(degrees[:, 0]), np.radians(degrees[:, 1])
-    ring = np.cos(latitude)
-    return np.stack([ring * np.cos(longitude), ring * np.sin(longitude), np.sin(latitude)], axis=1)
-
-
-def _arc_miles(half_chords: np.ndarray) -> np.ndarray:
-    return (2 * EARTH_RADIUS_MILES * np.arcsin(np.fmin(half_chords, 1.0))).sum(axis=0)
-
-
-def _haversine_miles(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    sines = np.sin(np.radians(end - start) / 2) ** 2
-    shrink = np.cos(np.radians(start[:, 0])) * np.cos(np.radians(end[:, 0]))
-    return _arc_miles(np.sqrt(np.abs(sines[:, 0] + shrink * sines[:, 1])))
-
-
-def _least_miles(vectors: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    gaps = vectors - np.minimum(np.maximum(vectors, low), high)
-    return _arc_miles(np.maximum(np.sqrt((gaps * gaps).sum(axis=1)) - _CHORD_SLACK, 0.0) / 2)
-
-
-def _most_miles(vectors: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    gaps = np.maximum(vectors - low, high - vectors)
-    return _arc_miles((np.sqrt((gaps * gaps).sum(axis=1)) + _CHORD_SLACK) / 2)
-
-
-def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The ranges from each ``start``, ``size`` long, one after another."""
-    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
-
-
-def _ranked(miles: np.ndarray, rows: np.ndarray | float) -> np.ndarray:
-    """Pairs that compare by miles and then by row, which is how numpy orders complex numbers."""
-    pairs = miles.astype(complex)
-    pairs.imag = np.where(miles < np.inf, rows, np.inf)
-    return pairs
-
 
 class Probes(NamedTuple):
-    """The places, and times if any, from which a search looks."""
+    """Where, when and how far a search looks, and the root of the tree it looks in, or -1."""
 
-    degrees: np.ndarray
+    root: np.ndarray
+    radius: np.ndarray
+    places: np.ndarray
     vectors: np.ndarray
     at: np.ndarray | None
 
-    def take(self, rows: np.ndarray) -> Probes:
-        return Probes(*(part if part is None else part.take(rows, axis=-1) for part in self))
-
 
 class Items(NamedTuple):
-    """What a search looks for: boxes, which are single positions if ``degrees`` is given."""
+    """What a search looks for: boxes, which are single positions if ``places`` is given."""
 
     low: np.ndarray
     high: np.ndarray
     since: np.ndarray | None
     until: np.ndarray | None
-    degrees: np.ndarray | None
+    places: np.ndarray | None
 
 
 class Forest:
@@ -104,15 +61,15 @@ class Forest:
         self.depth = len(levels)
         self.start, self.size, self.left, self.axis, self.cut = map(np.concatenate, zip(*levels))
 
-    def _sort_widest_axis(self, axes, start, size) -> tuple[np.ndarray, np.ndarray]:
+    def _sort_widest_axis(self, axes: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple:
         """Sort each node's rows along its widest axis; return that axis and its median."""
-        slots, first = _ranges(start, size), np.cumsum(size) - size
+        first, node = np.cumsum(size) - size, np.repeat(np.arange(start.size), size)
+        slots = (start - first)[node] + np.arange(node.size)
         values = axes.take(self.order[slots], axis=1)
         low = np.minimum.reduceat(values, first, axis=1)
         width = np.maximum.reduceat(values, first, axis=1) - low
         axis = width.argmax(axis=0)
-        node = np.repeat(np.arange(start.size), size)
-        offset = values[axis[node], np.arange(slots.size)] - low[axis[node], node]
+        offset = values[axis[node], np.arange(node.size)] - low[axis[node], node]
         share = offset / (2 * width.max(axis=0) + np.finfo(float).tiny)[node]
         self.order[slots] = self.order[slots][np.argsort(node + share)]
         return axis, axes[axis, self.order[start + size // 2]]
@@ -130,11 +87,11 @@ class Forest:
             node[rows] = self.left[at] + (axes[self.axis[at], rows] >= self.cut[at])
         return node
 
-    def fold(self, reducer: np.ufunc, ordered: np.ndarray) -> np.ndarray:
-        """Reduce the last axis of ``ordered``, which follows ``order``, over each node's rows."""
-        padded = np.concatenate([ordered, ordered[..., :1]], axis=-1)
+    def fold(self, reducer: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """Reduce the last axis of ``values`` over the rows of each node."""
+        ordered = values.take(np.append(self.order, 0), axis=-1)
         edges = np.ravel([self.start, self.start + self.size], "F")
-        return np.ascontiguousarray(reducer.reduceat(padded, edges, axis=-1)[..., ::2])
+        return np.ascontiguousarray(reducer.reduceat(ordered, edges, axis=-1)[..., ::2])
 
 
 class BoxIndex(Forest):
@@ -142,135 +99,154 @@ class BoxIndex(Forest):
 
     def __init__(self, group: np.ndarray, axes: np.ndarray, items: Items):
         super().__init__(group, axes)
-        self.items = Items(*(part if part is None else part[..., self.order] for part in items))
-        self.low = self.fold(np.minimum, self.items.low)
-        self.high = self.fold(np.maximum, self.items.high)
-        self.first_row = self.fold(np.minimum, self.order)
-        self.leaf_steps = np.arange(self.size[self.left < 0].max())[:, None]
+        self.box = self.fold(np.minimum, items.low), self.fold(np.maximum, items.high)
+        self.first_row = self.fold(np.minimum, np.arange(group.size))
         if items.since is not None:
-            since, until = self.items.since, self.items.until
-            self.any_in_force = self.fold(np.minimum, since), self.fold(np.maximum, until)
-            self.all_in_force = self.fold(np.maximum, since), self.fold(np.minimum, until)
+            self.any_times = self.fold(np.minimum, items.since), self.fold(np.maximum, items.until)
+            self.all_times = self.fold(np.maximum, items.since), self.fold(np.minimum, items.until)
         self.is_pile = np.zeros(self.size.size, bool)
-        if items.degrees is not None:
-            places = self.items.degrees
-            spread = self.fold(np.maximum, places) != self.fold(np.minimum, places)
-            self.is_pile = ~spread.any(axis=(0, 1))
-
-    def nearest(self, root, probes: Probes, radius, k: int, share=0.0, slack_miles=0.0):
+        if items.places is not None:
+            self.pile_places = self.fold(np.minimum, items.places)
+            self.is_pile = (self.pile_places == self.fold(np.maximum, items.places)).all((0, 1))
+            items = items._replace(low=None, high=None)
+
+        # Each leaf's items are copied into a block of equal width, padded with its first item.
+        is_leaf = self.left < 0
+        steps = np.arange(self.size[is_leaf].max())
+        self.block = np.cumsum(is_leaf) - 1
+        self.is_item = steps < self.size[is_leaf, None]
+        self.rows = self.order[self.start[is_leaf, None] + steps * self.is_item]
+        self.items = Items(*(part if part is None else part.take(self.rows, -1) for part in items))
+
+    def nearest(self, probes: Probes, k: int, share: float = 0, slack_miles: float = 0) -> tuple:
         """Miles and rows, each (probes, k), of the nearest items in reach. -1 marks no item.
 
         Equally near items come in row order. All probes walk their trees depth first, in step.
         A probe with ``k`` items skips nodes that are not nearer by ``share`` and ``slack_miles``.
         """
-        best = np.repeat(_ranked(radius, np.inf)[:, None], k, axis=1)
-        stack = np.repeat(root[:, None], self.depth + 1, axis=1)
-        floors = np.zeros(stack.shape, complex)
-        height = (root >= 0).astype(int)
-        live = np.arange(root.size)
-        while (live := live[height[live] > 0]).size:
-            height[live] -= 1
-            hopeful = live[floors[live, height[live]] < best[live, -1]]
-            if share or slack_miles:
-                worthwhile = floors.real[hopeful, height[hopeful]] * (1 + share) + slack_miles
-                last = best[hopeful, -1]
-                hopeful = hopeful[(worthwhile <= last.real) | (last.imag == np.inf)]
-            node = stack[hopeful, height[hopeful]]
-            is_leaf = self.left[node] < 0
-            if (who := hopeful[is_leaf]).size:
-                slots, miles = self._scan(probes.take(who[None]), node[is_leaf])
-                found = _ranked(miles, self.order[slots])
-                best[who] = np.sort(np.hstack([best[who], found.T]), axis=1)[:, :k]
-            if (who := hopeful[~is_leaf]).size:
-                children = self.left[node[~is_leaf]] + np.arange(2)[:, None]
-                floor = self._floor(probes.take(who[None]), children)
+        count = probes.root.size
+        bar = _ranked(probes.radius, np.inf)
+        best = np.repeat(bar[:, None], k, axis=1)
+        # Entry ``level * count + probe`` of these two is one level of that probe's stack.
+        stack = np.tile(probes.root, self.depth + 1)
+        floors = np.zeros(stack.size, complex)
+        live = top = np.flatnonzero(probes.root >= 0)
+        while live.size:
+            hopeful = np.flatnonzero(floors.take(top) < bar.take(live))
+            node = stack.take(top.take(hopeful))
+            left = self.left.take(node)
+            top = top - count
+            if (leaves := np.flatnonzero(left < 0)).size:
+                who, block = live.take(hopeful.take(leaves)), self.block.take(node.take(leaves))
+                miles = self._scan(probes, who, block)
+                gains = np.flatnonzero((miles <= best.real[who, -1:]).any(axis=1))
+                who, found = who[gains], _ranked(miles[gains], self.rows[block[gains]])
+                merged = np.hstack([best[who], found])
+                merged.sort(axis=1)
+                best[who], last = merged[:, :k], merged[:, k - 1]
+                lowered = _ranked((last.real - slack_miles) / (1 + share), last.imag)
+                bar[who] = np.where(last.imag < np.inf, lowered, last)
+            if (inner := np.flatnonzero(left >= 0)).size:
+                opened, children = hopeful.take(inner), left.take(inner) + np.arange(2)[:, None]
+                floor = self._floor(probes, live.take(opened), children)
                 left_on_top = floor[0] <= floor[1]
-                level = height[who] + np.stack([left_on_top, ~left_on_top])
-                stack[who, level], floors[who, level] = children, floor
-                height[who] += 2
+                slots = top.take(opened) + count * (1 + np.stack([left_on_top, ~left_on_top]))
+                stack[slots], floors[slots] = children, floor
+                top[opened] += 2 * count
+            live, top = live[top >= 0], top[top >= 0]
         return best.real, np.where(best.imag < np.inf, best.imag, -1).astype(int)
 
-    def within(self, root: np.ndarray, probes: Probes, radius: np.ndarray):
+    def within(self, probes: Probes) -> tuple:
         """Probe, row and miles of every item in reach, ordered by probe, miles and row."""
         parts = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for who, node, _ in self._cover(root, probes, radius, whole_nodes=False):
-            slots, miles = self._scan(probes.take(who[None]), node)
-            step, pair = np.nonzero((miles <= radius[who]) & (miles < np.inf))
-            parts.append((who[pair], self.order[slots[step, pair]], miles[step, pair]))
+        for who, node, _ in self._cover(probes, whole_nodes=False):
+            block = self.block[node]
+            miles = self._scan(probes, who, block)
+            pair, step = np.nonzero((miles <= probes.radius[who, None]) & (miles < np.inf))
+            parts.append((who[pair], self.rows[block[pair], step], miles[pair, step]))
         who, rows, miles = map(np.concatenate, zip(*parts))
         order = np.lexsort((rows, miles, who))
         return who[order], rows[order], miles[order]
 
-    def totals(self, root: np.ndarray, probes: Probes, radius: np.ndarray, values: np.ndarray):
-        """Sums of ``values`` (columns, items) over the items within a finite radius of each probe.
+    def totals(self, probes: Probes, values: np.ndarray) -> np.ndarray:
+        """Sums of ``values`` (columns, items) over the items within each probe's finite radius.
 
         Nodes wholly in reach add their own sums, so only the rim of the reach is measured.
         """
-        item_values = values.take(self.order, axis=1)
-        node_values = self.fold(np.add, item_values)
-        sums = np.zeros((len(values), root.size))
-        for who, node, whole in self._cover(root, probes, radius, whole_nodes=True):
+        of_node, of_block = self.fold(np.add, values), values.take(self.rows, axis=1)
+        sums = np.zeros((len(values), probes.root.size))
+        for who, node, whole in self._cover(probes, whole_nodes=True):
             if whole:
-                shares = node_values.take(node, axis=1)
+                shares = of_node.take(node, axis=1)
             else:
-                slots, miles = self._scan(probes.take(who[None]), node)
-                shares = np.where(miles <= radius[who], item_values.take(slots, axis=1), 0).sum(1)
+                block = self.block.take(node)
+                in_reach = self._scan(probes, who, block) <= probes.radius[who, None]
+                shares = np.einsum("vpw,pw->vp", of_block.take(block, 1), in_reach.astype(float))
             for column, share in zip(sums, shares):
                 np.add.at(column, who, share)
         return sums
 
-    def _cover(self, root, probes, radius, whole_nodes: bool) -> Iterator[tuple]:
+    def _cover(self, probes: Probes, whole_nodes: bool) -> Iterator[tuple]:
         """Yield (probes, nodes, whole): nodes wholly in reach, and leaves that may be partly."""
-        who = np.flatnonzero(root >= 0)
-        pending = [(who, root[who])]
+        who = np.flatnonzero(probes.root >= 0)
+        pending = [(who, probes.root[who])]
         while pending:
             who, node = pending.pop()
             if who.size > _PAIRS_PER_STEP:
                 pending += zip(np.array_split(who, 2), np.array_split(node, 2))
                 continue
-            near = probes.take(who)
-            box = self.low.take(node, axis=-1), self.high.take(node, axis=-1)
-            touched = _least_miles(near.vectors, *box) <= radius[who]
-            if near.at is not None:
-                touched &= _in_force(near.at, *self.any_in_force, node)
+            reach = probes.radius.take(who)
+            pairs = probes.vectors.take(who, -1), *(corner.take(node, -1) for corner in self.box)
+            touched = least_miles(*pairs) <= reach
+            if probes.at is not None:
+                touched &= _in_force(probes.at[who], self.any_times, node)
             if whole_nodes:
-                whole = touched & (_most_miles(near.vectors, *box) <= radius[who])
-                if near.at is not None:
-                    whole &= _in_force(near.at, *self.all_in_force, node)
+                whole = touched & (most_miles(*pairs) <= reach)
+                if probes.at is not None:
+                    whole &= _in_force(probes.at[who], self.all_times, node)
                 yield who[whole], node[whole], True
                 touched &= ~whole
-            who, node, left = who[touched], node[touched], self.left[node[touched]]
-            yield who[left < 0], node[left < 0], False
-            if (inner := left >= 0).any():
-                pending.append((who[inner].repeat(2), (left[inner, None] + [0, 1]).ravel()))
+            left = self.left.take(node)
+            if (leaves := np.flatnonzero(touched & (left < 0))).size:
+                yield who[leaves], node[leaves], False
+            if (inner := np.flatnonzero(touched & (left >= 0))).size:
+                pending.append((who[inner].repeat(2), np.ravel([left[inner], left[inner] + 1], "F")))
 
-    def _floor(self, probes: Probes, node: np.ndarray) -> np.ndarray:
-        """The best (miles, row) that any item of each node can have.
+    def _floor(self, probes: Probes, who: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The best (miles, row) that any item can have, for each probe's column of nodes.
 
         It is exact for a pile of items at one position, so only a pile's first rows are visited.
         """
-        miles = _least_miles(probes.vectors, self.low.take(node, -1), self.high.take(node, -1))
-        child, pair = np.nonzero(self.is_pile[node])
+        box = (corner.take(node, -1) for corner in self.box)
+        miles = least_miles(probes.vectors.take(who[None], -1), *box)
+        child, pair = np.nonzero(self.is_pile.take(node))
         if pair.size:
-            piles = self.items.degrees.take(self.start[node[child, pair]], axis=-1)
-            miles[child, pair] = _haversine_miles(probes.degrees[..., 0, pair], piles)
+            piles = self.pile_places.take(node[child, pair], -1)
+            miles[child, pair] = haversine_miles(probes.places.take(who[pair], -1), piles)
         if probes.at is not None:
-            miles[~_in_force(probes.at, *self.any_in_force, node)] = np.inf
-        return _ranked(miles, self.first_row[node])
-
-    def _scan(self, probes: Probes, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Slots and miles, each (leaf size, probes). Empty or untimely slots are infinitely far."""
-        items, usable = self.items, self.leaf_steps < self.size[leaf]
-        slots = self.start[leaf] + self.leaf_steps * usable
-        if items.degrees is None:
-            box = items.low.take(slots, axis=-1), items.high.take(slots, axis=-1)
-            miles = _least_miles(probes.vectors, *box)
+            miles[~_in_force(probes.at[who], self.any_times, node)] = np.inf
+        return _ranked(miles, self.first_row.take(node))
+
+    def _scan(self, probes: Probes, who: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """Miles from each probe to its block's items. Padding and untimely items are at infinity."""
+        items, usable, who = self.items, self.is_item.take(block, 0), who[:, None]
+        if items.places is None:
+            box = items.low.take(block, 2), items.high.take(block, 2)
+            miles = least_miles(probes.vectors.take(who, -1), *box)
         else:
-            miles = _haversine_miles(probes.degrees, items.degrees.take(slots, axis=-1))
+            miles = haversine_miles(probes.places.take(who, -1), items.places.take(block, 2))
         if probes.at is not None:
-            usable &= _in_force(probes.at, items.since, items.until, slots)
-        return slots, np.where(usable, miles, np.inf)
+            usable &= _in_force(probes.at[who], (items.since, items.until), block)
+        return np.where(usable, miles, np.inf)
+
+
+def _in_force(at: np.ndarray, times: tuple[np.ndarray, np.ndarray], which: np.ndarray):
+    since, until = times
+    return (since.take(which, 0) <= at) & (at <= until.take(which, 0))
 
 
-def _in_force(at: np.ndarray, since: np.ndarray, until: np.ndarray, which: np.ndarray):
-    return (since[which] <= at) & (at <= until[which])
+def _ranked(miles: np.ndarray, rows: np.ndarray | float) -> np.ndarray:
+    """Pairs that compare by miles and then by row, which is how numpy orders complex numbers."""
+    pairs = np.empty(miles.shape, complex)
+    pairs.real, pairs.imag = miles, np.where(miles < np.inf, rows, np.inf)
+    return pairs

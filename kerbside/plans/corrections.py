@@ -30,7 +30,8 @@ class AccidentStore:
 
     def load(self, accidents: DataFrame) -> None:
         """Start from the loaded reports, unless that has been done."""
-        self.table.commit(FIRST_BATCH, _loaded_versions(accidents))
+        if not self.table.batches():
+            self.table.commit(FIRST_BATCH, _loaded_versions(accidents))
 
     def merge(self, batch: str, updates: DataFrame) -> None:
         """Apply a batch of updates, once, by rewriting the days it touches."""
@@ -54,7 +55,7 @@ class NeighbourStore:
 
     def build(self, trips: DataFrame, accidents: DataFrame) -> None:
         """Store the neighbours among the loaded accidents, unless that has been done."""
-        if FIRST_BATCH not in self.table.batches():
+        if not self.table.batches():
             neighbours = list_neighbours(trips, accidents)
             unchanged = neighbours.withColumn("previous_accident_id", F.col("accident_id"))
             self.table.commit(FIRST_BATCH, unchanged)

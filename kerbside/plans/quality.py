@@ -88,6 +88,6 @@ def trim_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(has_times() & is_finite(metered) & (metered >= 0))
         .select("trip_id", duration().alias("label"), band.alias("mile_band"))
     )
-    return sigma_clip(trips, "mile_band", range(TOP_MILE_BAND + 1), "label").withColumnsRenamed(
+    return sigma_clip(trips, "mile_band", TOP_MILE_BAND + 1, "label").withColumnsRenamed(
         {"clipped_in": "removed_in_round", "clipped_mean": "band_mean"}
     )

@@ -11,7 +11,6 @@ import logging
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from kerbside import settings
@@ -27,39 +26,41 @@ CSV_SUFFIX = ".csv"
 
 _ALL_CSV_FILES = {"pathGlobFilter": f"*{CSV_SUFFIX}", "recursiveFileLookup": "true"}
 
+# What Spark's readers take for a pattern in a path unless it is escaped.
+_PATTERN_CHARACTERS = r"[*?\[\]{}\\]"
 
-def csv_scan(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read every ``*.csv`` under ``folder`` as ``file_name`` and the typed columns of ``schema``.
-
-    A file in which a wanted column is missing or doubled is reported and skipped. Every other line
-    that is not blank gives a row, with nulls for values that are absent or unreadable.
-    """
-    return parse_lines(read_lines(spark.read, folder), folder, schema)
 
+def csv_scan(spark: SparkSession, source: str | list[str], schema: StructType) -> DataFrame:
+    """Read each ``*.csv`` under a folder, or a list of files, as ``file_name`` and typed columns.
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``file_key`` and ``line_text`` of every line after the first, as a table or a stream."""
+    A file in which a column of ``schema`` is missing or doubled is reported and skipped. Each other
+    line that is not blank gives a row, with nulls for values that are absent or unreadable.
+    """
     # No line holds a line break, so with that separator the reader yields whole lines. Unlike the
     # text reader it can skip the first line of each file.
-    whole_lines = reader.schema("line_text string").options(header=True, sep="\n", quote="")
-    return (
-        whole_lines.options(**_ALL_CSV_FILES)
-        .csv(folder)
-        .select(_file_key(F.col("_metadata.file_path")), "line_text")
-    )
-
-
-def parse_lines(lines: DataFrame, folder: str, schema: StructType) -> DataFrame:
-    """Type the rows of ``read_lines`` by the headers of the files that are in ``folder`` now."""
-    spark = lines.sparkSession
-    paths = spark.read.options(**_ALL_CSV_FILES).text(folder).inputFiles()
-    layouts = bind_headers(_read_headers(spark, folder, paths), schema)
+    lines = _reader(spark).csv(source, "line_text string", sep="\n", quote="", header=True)
+    paths = lines.inputFiles()
+    layouts = bind_headers(_read_headers(spark, source, paths), schema)
     report_rejected(layouts)
+
+    lines = lines.select(_file_key(F.col("_metadata.file_path")), "line_text")
     accepted = layouts.where("accepted").select("file_key", "file_name", "positions")
     bound = bind_fields(sized_join(lines, accepted, len(paths), ["file_key"], "inner"), schema)
     return conform_schema(bound, schema, keep=["file_name"])
 
 
+def stream_csv_paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream with the ``path`` of each ``*.csv`` that appears, ready for ``csv_scan``."""
+    listing = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        # By default a stream overlooks files dated a week before the newest, as late ones can be.
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **_ALL_CSV_FILES)
+        .load(folder)
+    )
+    return listing.select(F.regexp_replace("path", _PATTERN_CHARACTERS, r"\\$0").alias("path"))
+
+
 def bind_headers(files: DataFrame, schema: StructType) -> DataFrame:
     """Compare each file's ``header_text`` with ``schema``.
 
@@ -101,12 +102,16 @@ def bind_fields(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def report_rejected(layouts: DataFrame) -> None:
     """Log a warning for each file of ``bind_headers`` that is not accepted."""
-    rejected = layouts.where(~F.col("accepted"))
-    for row in rejected.select("file_name", "missing_columns", "doubled_columns").collect():
+    rejected = layouts.where(~F.col("accepted")).coalesce(1)
+    for row in rejected.select("file_name", "missing_columns", "doubled_columns").toLocalIterator():
         log.warning("Rejected %s: missing columns [%s], doubled columns [%s]", *row)
 
 
-def _read_headers(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_ALL_CSV_FILES)
+
+
+def _read_headers(spark: SparkSession, source: str | list[str], paths: list[str]) -> DataFrame:
     """``file_key``, ``file_name`` and ``header_text`` of each file, with null for an empty one."""
     key = _file_key(F.col("path"))
     if len(paths) <= settings.DIRECT_HEADER_FILES.get(spark):
@@ -116,8 +121,8 @@ def _read_headers(spark: SparkSession, folder: str, paths: list[str]) -> DataFra
         headers = headers.select(key, "header_text")
     else:
         first_lines = (
-            spark.read.options(**_ALL_CSV_FILES)
-            .text(folder)
+            _reader(spark)
+            .text(source)
             .where(F.col("_metadata.file_block_start") == 0)
             .select(_file_key(F.col("_metadata.file_path")), "value")
             .withColumn("line", F.monotonically_increasing_id())

@@ -1,17 +1,17 @@
 """A Parquet table that is changed a day at a time, safely across reruns and stops.
 
-Overwriting Parquet in place is not atomic, so a batch never does. It writes a new folder, and then
-publishes a small commit file that lists the folders making up the table and the days that each still
-answers for. A batch that stops halfway is never seen, and one that was committed is not applied
-again. Nothing is ever deleted. There must be one writer at a time.
+Overwriting Parquet in place is not atomic, so a batch never does. It writes a new folder and then
+publishes a small commit file, which lists the folders that make up the table and the days each one
+still answers for. A batch that stops halfway is never seen, and one that was committed is not
+applied again. Nothing is ever deleted. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,18 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.clock import day_number
 from kerbside.functions.values import ColumnOrName
+from kerbside.operators.joins import union_all
 from kerbside.sources.filesystem import Files
 
 # Days since 1970-01-01. None stands for the rows that have no day.
 Day = int | None
 
+# A replay is recognised if the batch is among this many latest. A stream replays only its last.
+REMEMBERED_BATCHES = 100
+
+# A day that has been appended to this many times is gathered into the next batch's folder.
+MOST_FOLDERS_PER_DAY = 32
+
 
 def days_of(frame: DataFrame, time: ColumnOrName) -> set[Day]:
     """The days on which ``time`` falls. The calendar bounds their number, not the rows."""
@@ -43,14 +50,15 @@ class DayTable:
     def __init__(self, spark: SparkSession, folder: str, day: str):
         self.spark, self.folder, self.day = spark, folder, day
         self._files = Files(spark)
+        self._seen = {"number": 0, "batches": {}, "parts": []}
 
     def batches(self) -> list[str]:
-        """The names of the committed batches, oldest first."""
-        return self._latest()["batches"]
+        """The names of the latest committed batches, oldest first. A new table has none."""
+        return list(self._latest()["batches"])
 
     def days_changed_by(self, batch: str) -> set[Day]:
-        """The days that a committed batch replaced or added to."""
-        return set(self._commit(self.batches().index(batch) + 1)["changed"])
+        """The days that one of ``batches`` replaced or added to."""
+        return set(self._latest()["batches"][batch])
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The rows as of the latest commit, or only those of ``days``."""
@@ -66,16 +74,21 @@ class DayTable:
                 whole.append(path)
             elif wanted:
                 partial.append(reader.parquet(path).where(on_days(self.day, wanted)))
-        return reduce(DataFrame.union, partial, reader.parquet(*whole))
+        return union_all([reader.parquet(*whole), *partial])
 
     def commit(self, batch: str, rows: DataFrame, replace: Collection[Day] = ()) -> None:
         """Drop the stored rows of the days in ``replace`` and add ``rows``, in one step.
 
-        Does nothing if a batch of that name has been committed before.
+        Does nothing if ``batch`` is among ``batches`` already.
         """
         previous = self._latest()
         if batch in previous["batches"]:
             return
+        folders = Counter(day for part in previous["parts"] for day in part["days"])
+        scattered = {day for day in folders if folders[day] >= MOST_FOLDERS_PER_DAY} - {*replace}
+        if scattered:
+            rows, replace = rows.unionByName(self.read(scattered)), {*replace, *scattered}
+
         name = f"part-{uuid.uuid4().hex}"
         # Sorted by day, so that Parquet's statistics let readers skip the days they do not want.
         rows.sortWithinPartitions(self.day).write.parquet(f"{self.folder}/{name}")
@@ -87,26 +100,30 @@ class DayTable:
             for part in previous["parts"]
         ]
         parts.append({"name": name, "days": list(days), "days_written": len(days)})
+        batches = [*previous["batches"].items(), (batch, list(days.union(replace)))]
         commit = {
-            "batches": [*previous["batches"], batch],
+            "number": previous["number"] + 1,
+            "batches": dict(batches[-REMEMBERED_BATCHES:]),
             "parts": [part for part in parts if part["days"]],
-            "changed": list(days.union(replace)),
             "schema": written.schema.jsonValue(),
         }
-        self._files.publish(self._commit_path(len(commit["batches"])), json.dumps(commit))
+        self._files.publish(self._commit_path(commit["number"]), json.dumps(commit))
+
+    def unused_folders(self) -> list[str]:
+        """Superseded or abandoned folders, which may be removed while no job uses the table."""
+        in_use = {part["name"] for part in self._latest()["parts"]}
+        names = set(self._files.names_in(self.folder)) - in_use
+        return sorted(f"{self.folder}/{name}" for name in names if name.startswith("part-"))
 
-    def compact(self, batch: str) -> None:
-        """Rewrite the table as one folder, which makes reads cheap again after many batches."""
-        days = {day for part in self._latest()["parts"] for day in part["days"]}
-        self.commit(batch, self.read().hint("rebalance", self.day), replace=days)
+    def _latest(self) -> dict:
+        """Commits are numbered without gaps, so stride onwards from the last one seen."""
+        number, step = self._seen["number"], 1
+        while step:
+            found = self._files.exists(self._commit_path(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if number > self._seen["number"]:
+            self._seen = json.loads(self._files.first_line(self._commit_path(number)))
+        return self._seen
 
     def _commit_path(self, number: int) -> str:
         return f"{self.folder}/_commits/{number}"
-
-    def _commit(self, number: int) -> dict:
-        return json.loads(self._files.first_line(self._commit_path(number)))
-
-    def _latest(self) -> dict:
-        names = self._files.names_in(f"{self.folder}/_commits")
-        numbers = [int(name) for name in names if name.isdigit()]
-        return self._commit(max(numbers)) if numbers else {"batches": [], "parts": []}

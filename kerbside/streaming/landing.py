@@ -15,12 +15,14 @@ from kerbside.operators.joins import union_all
 from kerbside.operators.temporal import add_day_key
 from kerbside.plans.ingest import name_accident_columns
 from kerbside.plans.records import PICKUP, SITE
-from kerbside.sources.csv_files import parse_lines, read_lines
+from kerbside.sources.csv_files import csv_scan, stream_csv_paths
 from kerbside.sources.day_table import DayTable
 from kerbside.sources.schemas import ACCIDENT_FILE, TRIP_FILE
 from kerbside.streaming.batches import for_each_batch
 from kerbside.workspace import small_table
 
+FILES_PER_BATCH = 256
+
 _SUMMARY = (
     "file_name string, feed string, rows_landed long, located_rows long,"
     " first_time timestamp_ntz, last_time timestamp_ntz"
@@ -54,13 +56,12 @@ def start_landing(
     """
     table = feed.table(spark, store_dir)
 
-    def land(batch: str, lines: DataFrame) -> None:
-        rows = feed.reshape(parse_lines(lines, folder, feed.schema))
+    def land(batch: str, files: DataFrame) -> None:
+        rows = feed.reshape(csv_scan(spark, [file.path for file in files.collect()], feed.schema))
         table.commit(batch, add_day_key(rows, feed.time, table.day))
 
-    # By default a stream overlooks files dated over a week before the newest, as late ones can be.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return for_each_batch(read_lines(reader, folder), f"{store_dir}/{feed.name}", land, every)
+    new_files = stream_csv_paths(spark, folder, FILES_PER_BATCH)
+    return for_each_batch(new_files, f"{store_dir}/{feed.name}", land, every)
 
 
 def land_files(spark: SparkSession, trip_folder: str, accident_folder: str, store_dir: str) -> None:

@@ -119,7 +119,8 @@ def start_daily_casualties(
         retotal(batch)
 
     store.load(accidents)
-    retotal(FIRST_BATCH)
+    if not casualties.batches():
+        retotal(FIRST_BATCH)
     return for_each_batch(updates, folder, correct, every)
 
 
