@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from kerbside import settings
-from kerbside.functions.values import or_zero, total
 from kerbside.operators.joins import row_hash, sized_join
 from kerbside.operators.proximity import sphere, tasks, trees
 from kerbside.operators.proximity.match import GROUP
@@ -36,43 +35,53 @@ _TASK_START_ROWS = 5_000
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """How many ``left`` and ``right`` rows each group has, for the groups with left rows."""
+    """Some groups, each with its ``left`` and ``right`` rows, and the totals of all of them."""
 
     frame: DataFrame
-    groups: int
-    rows: int
-    most_right: int
-
-    @classmethod
-    def of(cls, left: DataFrame, right: DataFrame) -> GroupSizes:
-        sides = left.select(GROUP, F.lit(True).alias("is_left")).union(
-            right.select(GROUP, F.lit(False))
-        )
-        frame = checkpoint(
-            sides.groupBy(GROUP)
-            .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
-            .where(F.col("left") > 0)
-        )
-        summary = F.count("*"), total(F.col("left") + F.col("right")), or_zero(F.max("right"))
-        return cls(frame, *frame.agg(*summary).first())
+    groups: int = 0
+    left: int = 0
+    right: int = 0
+
+    def only(self, side: str) -> GroupSizes:
+        """The sizes for meeting one side, as the left, with a right side of negligible size."""
+        frame = self.frame.select(GROUP, F.col(side).alias("left"), F.lit(0).alias("right"))
+        return GroupSizes(frame, self.groups, getattr(self, side))
+
+
+def size_groups(left: DataFrame, right: DataFrame, limit: int) -> tuple[GroupSizes, GroupSizes]:
+    """Of the groups with left rows, those with at most ``limit`` right rows, and the others."""
+    is_left, is_crowded = F.col("is_left"), F.col("right") > limit
+    frame = checkpoint(
+        left.select(GROUP, F.lit(True).alias("is_left"))
+        .union(right.select(GROUP, F.lit(False)))
+        .groupBy(GROUP)
+        .agg(F.count_if(is_left).alias("left"), F.count_if(~is_left).alias("right"))
+        .where(F.col("left") > 0)
+    )
+    summary = frame.groupBy(is_crowded).agg(F.count("*"), F.sum("left"), F.sum("right"))
+    totals = {crowded: figures for crowded, *figures in summary.collect()}
+    return (
+        GroupSizes(frame.where(~is_crowded), *totals.get(False, ())),
+        GroupSizes(frame.where(is_crowded), *totals.get(True, ())),
+    )
 
 
 def colocate(
     left: DataFrame,
     right: DataFrame,
+    sizes: GroupSizes,
     task: Callable[[pa.Table, pa.Table], Iterator[pa.Table]],
     added: Sequence[StructField],
-    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Run ``task``, which returns left rows with ``added`` columns, on matching parts of both.
 
-    Small groups share a task. The left rows of a large group are salted over several tasks, and
-    each of those gets a copy of its right rows. The caller keeps a group's right rows few enough
-    for one task.
+    Only the groups in ``sizes`` take part, and each one's right rows must fit in a task. Small
+    groups share a task. The left rows of a large group are salted over several tasks, and each of
+    those gets a copy of its right rows.
     """
-    sizes = sizes or GroupSizes.of(left, right)
-    task_count = _task_count(left.sparkSession, sizes.rows)
-    share = sizes.rows // (task_count * _PIECES_PER_TASK) + 1
+    rows = sizes.left + sizes.right
+    task_count = _task_count(left.sparkSession, rows)
+    share = rows // (task_count * _PIECES_PER_TASK) + 1
     piece = F.greatest(F.lit(share), F.col("right") / _MOST_COPIES_PER_ROW)
     pieces = F.least(F.ceil(F.col("left") / piece), F.lit(task_count))
     # Consecutive groups, such as days, go to consecutive tasks. Each such run starts anywhere.

@@ -15,7 +15,7 @@ Tiles are groups again, and one that is still crowded is cut once more.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,9 +26,9 @@ from pyspark.sql.types import DoubleType, LongType, StructField
 from kerbside import settings
 from kerbside.functions.geo import Position, unit_vector
 from kerbside.functions.values import lottery
-from kerbside.operators.joins import lookup_join, sized_join
+from kerbside.operators.joins import sized_join, union_all
 from kerbside.operators.proximity import tasks
-from kerbside.operators.proximity.colocation import GroupSizes, colocate
+from kerbside.operators.proximity.colocation import GroupSizes, colocate, size_groups
 from kerbside.operators.proximity.match import AT, GROUP, SINCE, UNTIL
 from kerbside.operators.proximity.measures import Measure
 from kerbside.operators.proximity.tasks import HIGH, LOT, LOW, REACH, TILE, Layout
@@ -54,22 +54,16 @@ class Search:
 
     def run(self, points: DataFrame, events: DataFrame, depth: int = 0) -> DataFrame:
         limit = max(settings.TILE_EVENTS.get(points.sparkSession), LEAF_SIZE)
-        sizes = GroupSizes.of(points, events)
-        if sizes.most_right <= limit:
-            return self._in_one_pass(points, events, sizes)
-
-        crowded = sizes.frame.where(F.col("right") > limit).select(GROUP)
-
-        def select(how: str) -> list[DataFrame]:
-            most = sizes.rows // limit
-            return [sized_join(side, crowded, most, [GROUP], how) for side in (points, events)]
-
-        roomy = self._in_one_pass(*select("left_anti"))
-        return roomy.unionByName(self._by_tiles(*select("left_semi"), limit, depth))
-
-    def _in_one_pass(
-        self, points: DataFrame, events: DataFrame, sizes: GroupSizes | None = None
-    ) -> DataFrame:
+        roomy, crowded = size_groups(points, events, limit)
+        parts = []
+        if roomy.groups or not crowded.groups:
+            parts.append(self._in_one_pass(points, events, roomy))
+        if crowded.groups:
+            tiled = self._cut_into_tiles(events, crowded, limit, depth)
+            parts.append(self._tile_by_tile(points, tiled, crowded.only("left"), depth))
+        return union_all(parts)
+
+    def _in_one_pass(self, points: DataFrame, events: DataFrame, sizes: GroupSizes) -> DataFrame:
         task = partial(
             tasks.measure_points,
             layout=self.layout,
@@ -77,32 +71,64 @@ class Search:
             measures=[(each.name, each.radius, each.in_task()) for each in self.measures],
         )
         added = [measure.field(events.schema) for measure in self.measures]
-        return colocate(points, events, task, added, sizes)
+        return colocate(points, events, sizes, task, added)
 
-    def _by_tiles(self, points: DataFrame, events: DataFrame, limit: int, depth: int) -> DataFrame:
-        parent, clearance, point = (f"_{name}_{depth}" for name in ("parent", "clearance", "point"))
-        tiled = self._cut_into_tiles(events if depth else self.condense(events), limit, depth)
-        boxes = self._tile_boxes(tiled)
-        tile_events = _enter_tiles(tiled, parent).select(*events.columns)
-
-        homed = colocate(
-            points.withColumn(REACH, _greatest([F.col(each.radius) for each in self.measures])),
-            boxes,
-            partial(tasks.find_home_tiles, layout=self.layout),
-            [_TILE_FIELD, StructField(clearance, DoubleType())],
+    def _cut_into_tiles(
+        self, events: DataFrame, sizes: GroupSizes, limit: int, depth: int
+    ) -> DataFrame:
+        """The events of the groups in ``sizes``, each with a tile whose number no other has."""
+        most_tiles = max(settings.TILES_PER_GROUP.get(events.sparkSession), 2)
+        tiles = F.least(F.col("right") / (limit * _TILE_FILL), F.lit(most_tiles))
+        rates = sizes.frame.select(GROUP, (tiles * LEAF_SIZE / F.col("right")).alias("_rate"))
+        chosen = sized_join(events, rates, sizes.groups, [GROUP], "left_semi")
+        chosen = checkpoint(
+            self.condense(chosen).withColumn("_row", F.monotonically_increasing_id())
+        ).withColumn(LOT, lottery("scatter", depth, "_row"))
+
+        sample = sized_join(chosen, rates, sizes.groups, [GROUP], "inner").where(
+            lottery("guide", depth, "_row") < F.col("_rate")
         )
-        at_home = checkpoint(
-            self.run(checkpoint(_enter_tiles(homed, parent)), tile_events, depth + 1)
-            .withColumn(point, F.monotonically_increasing_id())
-            .withColumn(REACH, _greatest([each.remaining_reach() for each in self.measures]))
+        guide = checkpoint(
+            # One more row for each group, at (0, 0), so that none is left without a guide.
+            sample.unionByName(rates, allowMissingColumns=True)
+            .na.fill(0)
+            .withColumn(TILE, F.monotonically_increasing_id())
         )
-        is_settled = F.col(clearance).isNull() | (F.col(clearance) > F.col(REACH))
+        task = partial(tasks.assign_tiles, layout=self.layout)
+        tiled = colocate(chosen, guide, sizes.only("right"), task, [_TILE_FIELD])
+        return checkpoint(tiled.drop("_row", LOT))
+
+    def _tile_by_tile(
+        self, points: DataFrame, tiled: DataFrame, sizes: GroupSizes, depth: int
+    ) -> DataFrame:
+        parent, clearance, point = (f"_{name}_{depth}" for name in ("parent", "clearance", "point"))
+        names = [measure.name for measure in self.measures]
+        boxes, events = self._tile_boxes(tiled), tiled.drop(GROUP).withColumnRenamed(TILE, GROUP)
+
+        def route(travellers: DataFrame, task: Callable, *added: StructField) -> DataFrame:
+            """Make the tile that ``task`` picks each row's group; its old one is its parent."""
+            reach = _greatest([F.col(measure.radius) for measure in self.measures])
+            task, fields = partial(task, layout=self.layout), [_TILE_FIELD, *added]
+            routed = colocate(travellers.withColumn(REACH, reach), boxes, sizes, task, fields)
+            return routed.withColumnsRenamed({GROUP: parent, TILE: GROUP}).drop(REACH)
+
+        homed = route(points, tasks.find_home_tiles, StructField(clearance, DoubleType()))
+        at_home = self.run(checkpoint(homed), events, depth + 1)
+        at_home = checkpoint(at_home.withColumn(point, F.monotonically_increasing_id()))
+        remaining = {measure.radius: measure.remaining_reach() for measure in self.measures}
+        is_settled = F.col(clearance).isNull() | (F.col(clearance) > _greatest(remaining.values()))
         unsettled = at_home.where(~is_settled)
 
-        visits = self._further_visits(unsettled, boxes, parent, point)
-        elsewhere = self.run(checkpoint(visits), tile_events, depth + 1)
+        travellers = unsettled.select(
+            point,
+            F.col(GROUP).alias("_home"),
+            F.col(parent).alias(GROUP),
+            *self.layout.point_columns,
+            *(reach.alias(radius) for radius, reach in remaining.items()),
+        )
+        visits = route(travellers, tasks.list_tiles_in_reach).where(F.col(GROUP) != F.col("_home"))
+        elsewhere = self.run(checkpoint(visits.drop("_home", parent)), events, depth + 1)
 
-        names = [measure.name for measure in self.measures]
         answers = unsettled.select(point, *names).union(elsewhere.select(point, *names))
         combined = answers.groupBy(point).agg(
             *(measure.combined().alias(measure.name) for measure in self.measures)
@@ -114,40 +140,6 @@ class Search:
             .select(*points.columns, *names)
         )
 
-    def _further_visits(
-        self, unsettled: DataFrame, boxes: DataFrame, parent: str, point: str
-    ) -> DataFrame:
-        """One narrow row for each unsettled point and each tile in reach other than its home."""
-        travellers = unsettled.select(
-            point,
-            REACH,
-            F.col(GROUP).alias("_home"),
-            F.col(parent).alias(GROUP),
-            *(name for position in self.layout.positions for name in position),
-            *([AT] if self.layout.time_weight else []),
-            *(measure.remaining_reach().alias(measure.radius) for measure in self.measures),
-        )
-        task = partial(tasks.list_tiles_in_reach, layout=self.layout)
-        visits = colocate(travellers, boxes, task, [_TILE_FIELD])
-        return _enter_tiles(visits.where(F.col(TILE) != F.col("_home")), parent).drop("_home")
-
-    def _cut_into_tiles(self, events: DataFrame, limit: int, depth: int) -> DataFrame:
-        """Add a tile to each event. Tile numbers are unique across groups."""
-        events = checkpoint(events.withColumn("_row", F.monotonically_increasing_id()))
-        events = events.withColumn(LOT, lottery("scatter", depth, "_row"))
-        draw = lottery("guide", depth, "_row")
-
-        most_tiles = max(settings.TILES_PER_GROUP.get(events.sparkSession), 2)
-        tiles = F.least(F.count("*") / (limit * _TILE_FILL), F.lit(most_tiles))
-        rates = events.groupBy(GROUP).agg(
-            # The lowest draw is always taken, so that no group is left without a guide.
-            F.greatest(tiles * LEAF_SIZE / F.count("*"), F.min(draw)).alias("_rate")
-        )
-        guide = lookup_join(events, rates, [GROUP], "inner").where(draw <= F.col("_rate"))
-        guide = checkpoint(guide.withColumnRenamed("_row", TILE))
-        task = partial(tasks.assign_tiles, layout=self.layout)
-        return checkpoint(colocate(events, guide, task, [_TILE_FIELD]).drop("_row", LOT))
-
     def _tile_boxes(self, tiled: DataFrame) -> DataFrame:
         """One row per tile with the box, and the span of time, that holds all its events."""
         axes = [axis for names in self.layout.positions for axis in unit_vector(Position(*names))]
@@ -161,10 +153,5 @@ class Search:
         )
 
 
-def _enter_tiles(frame: DataFrame, parent: str) -> DataFrame:
-    """Make each row's tile its group, and keep its former group as ``parent``."""
-    return frame.withColumnRenamed(GROUP, parent).withColumnRenamed(TILE, GROUP).drop(REACH)
-
-
-def _greatest(miles: list[Column]) -> Column:
+def _greatest(miles: Iterable[Column]) -> Column:
     return F.greatest(*miles, F.lit(0.0))

@@ -29,6 +29,11 @@ class Layout:
     positions: tuple[tuple[str, str], ...]
     time_weight: float | None
 
+    @property
+    def point_columns(self) -> list[str]:
+        names = [name for position in self.positions for name in position]
+        return [*names, AT] if self.time_weight else names
+
     def places(self, table: pa.Table) -> np.ndarray:
         return places(np.array([[_numbers(table, name) for name in leg] for leg in self.positions]))
 

@@ -28,7 +28,7 @@ BROADCAST_ROWS = Limit("spark.kerbside.broadcastRows", 2_000_000)
 TASK_ROWS = Limit("spark.kerbside.taskRows", 500_000)
 
 # Most events of one group that are searched in one piece. Larger groups are cut into tiles.
-TILE_EVENTS = Limit("spark.kerbside.tileEvents", 250_000)
+TILE_EVENTS = Limit("spark.kerbside.tileEvents", 500_000)
 
 # Most tiles that one group is cut into at once. Tiles that are still too large are cut again.
 TILES_PER_GROUP = Limit("spark.kerbside.tilesPerGroup", 16_384)

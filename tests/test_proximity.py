@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import timedelta
 
 import pytest
@@ -9,8 +10,6 @@ from pyspark.sql import functions as F
 
 from kerbside import settings
 from kerbside.plans import (
-    accidents,
-    accidents_sql,
     baselines,
     baselines_sql,
     enrichment,
@@ -110,11 +109,18 @@ def test_crowded_groups_give_the_same_result(spark, odd_town, configure, job, sq
     assert_matches_sql(job(spark, odd_town), sql, odd_town)
 
 
-def test_tiles_that_are_still_crowded_are_cut_again(spark, odd_town, configure):
-    configure(settings.TILE_EVENTS, 70)
-    configure(settings.TILES_PER_GROUP, 2)
-    spots = accidents.accident_black_spots(spark, odd_town)
-    assert_matches_sql(spots, accidents_sql.BLACK_SPOTS, odd_town)
+def test_tiles_that_are_still_crowded_are_cut_again(spark, tmp_path, configure):
+    configure(settings.TILE_EVENTS, 100)
+    configure(settings.TILES_PER_GROUP, 6)
+    draws = random.Random(1)
+    places = [(draws.gauss(40.7, 0.03), draws.gauss(-74, 0.03)) for _ in range(1_300)]
+    data = write_tables(
+        tmp_path,
+        trips=[trip(n, start=place) for n, place in enumerate(places[:200])],
+        accidents=[accident(n, place=place) for n, place in enumerate(places[200:])],
+    )
+    found = enrichment.nearest_accidents(spark, data)
+    assert_matches_sql(found, enrichment_sql.NEAREST_ACCIDENTS, data)
 
 
 def test_a_hot_pickup_point_is_spread_over_tasks(spark, tmp_path, configure):
