@@ -68,5 +68,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def period_number(ticks: Column, length: int) -> Column:
-    """``ticks / length`` rounded down, in exact whole-number arithmetic."""
-    return F.call_function("div", ticks - F.pmod(ticks, F.lit(length)), F.lit(length))
+    """``ticks / length`` rounded down, in exact arithmetic on whole numbers below 2^62."""
+    # ``div`` rounds towards zero, so the ticks are first moved up by whole periods.
+    periods = 2**62 // length
+    return F.call_function("div", ticks + periods * length, F.lit(length)) - periods

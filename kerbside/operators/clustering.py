@@ -161,7 +161,7 @@ class _Link:
         return certain.union(self._confirm(doubtful, members)) if searches else certain
 
     def _close_pairs(self, cells: DataFrame) -> DataFrame:
-        """Cells ``a`` and ``b`` that may hold a link, and whether their sample sites are ``linked``.
+        """Cells ``a`` and ``b`` that may hold a link, and whether their samples are ``linked``.
 
         ``a`` is the one with fewer sites, and it would take that many ``searches`` to be sure.
         """

@@ -98,7 +98,8 @@ def enrich_with_nearest(
     """
     holders = [F.get(NEAREST, index) for index in range(k)]
     if _shares_ranks(ties):
-        holders[1:] = [F.when(own["miles"] > ahead["miles"], own) for ahead, own in pairwise(holders)]
+        # The n-th event holds rank n unless it ties with the one before.
+        holders[1:] = [F.when(b["miles"] > a["miles"], b) for a, b in pairwise(holders)]
     slots = {
         slot: holder[field]
         for name, field in {distance: "miles", **dict(zip(payload, payload))}.items()
@@ -149,7 +150,8 @@ def _nearest_by_shared_rank(
     A pile of tied events is thus joined in row by row, and never held in an array.
     """
     members, site = match.events(events, carry), match.site_columns
-    sites = members.groupBy(*site).agg(F.count("*").alias("_events"), F.struct(*site).alias("_site"))
+    sites = members.groupBy(*site).agg(F.count("*").alias("_events"))
+    sites = sites.withColumn("_site", F.struct(*site))
     measure = Nearest(NEAREST, _RADIUS, k, (), ("_events", "_site"), keep_ties=True)
     found = Search(_layout(match), (measure,), condense=lambda rows: rows).run(
         match.points(points).withColumn(_RADIUS, F.lit(math.inf)), sites

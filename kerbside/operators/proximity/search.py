@@ -29,7 +29,7 @@ from kerbside.functions.values import lottery
 from kerbside.operators.joins import sized_join, union_all
 from kerbside.operators.proximity import tasks
 from kerbside.operators.proximity.colocation import GroupSizes, colocate, size_groups
-from kerbside.operators.proximity.match import AT, GROUP, SINCE, UNTIL
+from kerbside.operators.proximity.match import GROUP, SINCE, UNTIL
 from kerbside.operators.proximity.measures import Measure
 from kerbside.operators.proximity.tasks import HIGH, LOT, LOW, REACH, TILE, Layout
 from kerbside.operators.proximity.trees import LEAF_SIZE

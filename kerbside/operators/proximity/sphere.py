@@ -1,7 +1,7 @@
 """Great-circle distances, and bounds on them, for arrays inside a task.
 
-The first two axes of an array of positions are (legs, 3). They hold either *places*, which are
-latitude, longitude and the cosine of the latitude, or unit *vectors*. Distances are summed over legs.
+The first two axes of an array of positions are (legs, 3). They hold unit *vectors*, or *places*:
+latitude, longitude and the cosine of the latitude. Distances are summed over the legs.
 """
 
 from __future__ import annotations
@@ -43,17 +43,42 @@ def least_miles(start: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndar
     gaps = np.maximum(start, low)
     np.minimum(gaps, high, out=gaps)
     gaps -= start
-    return _chord_miles(gaps, -_CHORD_SLACK)
+    return _chord_miles(np.maximum(_lengths(gaps) - _CHORD_SLACK, 0.0))
 
 
-def most_miles(start: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """An upper bound on the distance from vectors to anything in a box."""
-    return _chord_miles(np.maximum(start - low, high - start), _CHORD_SLACK)
+def bounds(start: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A lower and an upper bound on the distance from vectors to anything in a box."""
+    if len(start) > len(low):
+        return _detour_bounds(start, low, high)
+    farthest = _lengths(np.maximum(start - low, high - start)) + _CHORD_SLACK
+    return least_miles(start, low, high), _chord_miles(farthest)
 
 
-def _chord_miles(gaps: np.ndarray, slack: float) -> np.ndarray:
-    gaps *= gaps
-    chords = np.maximum(np.sqrt(gaps.sum(axis=1)) + slack, 0.0)
+def _detour_bounds(start: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple:
+    """``bounds`` for several legs that all end at the same position in one box.
+
+    Between the starts, one leg gains what another loses, which bounds taken leg by leg would miss.
+    The sum is convex, so it lies above its tangent plane at the centre, and below that plane plus
+    the most that the legs can curve within the box.
+    """
+    half = (high - low) / 2 + _CHORD_SLACK
+    offsets = (low + high) / 2 - start
+    chords, radius = np.maximum(_lengths(offsets), 1e-100), _lengths(half)
+    slopes = EARTH_RADIUS_MILES / np.sqrt(np.maximum(1 - chords * chords / 4, 1e-16))
+    gradient = (offsets * (slopes / chords)[:, None]).sum(axis=0)
+    tilt = (np.abs(gradient) * half[0]).sum(axis=0) + _CHORD_SLACK * slopes.sum(axis=0)
+    bend = np.minimum(radius * radius / (2 * chords), 2 * radius)
+    curved = _chord_miles(chords + radius) + (slopes * (bend - radius)).sum(axis=0)
+    # A box that reaches the far side of the globe has no such upper bound.
+    curved[(chords + radius > 2).any(axis=0)] = np.inf
+    return _chord_miles(chords) - tilt, curved + tilt
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt((vectors * vectors).sum(axis=1))
+
+
+def _chord_miles(chords: np.ndarray) -> np.ndarray:
     return _arc_miles(chords * chords / 4)
 
 

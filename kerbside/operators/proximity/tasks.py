@@ -47,9 +47,10 @@ class Layout:
     def index(self, table: pa.Table) -> BoxIndex:
         """Index events by their positions, or tiles by their boxes."""
         if LOW in table.column_names:
-            exact, (low, high) = None, (_box_corners(table, name) for name in (LOW, HIGH))
+            exact = None
+            low, high = _distinct_legs(_box_corners(table, LOW), _box_corners(table, HIGH))
         else:
-            exact = self.places(table)
+            (exact,) = _distinct_legs(self.places(table))
             low = high = unit_vectors(exact)
         items = Items(low, high, *self.times(table, SINCE, UNTIL), exact)
         return BoxIndex(_numbers(table, GROUP), self.axes(table, (low + high) / 2), items)
@@ -90,6 +91,12 @@ def _box_corners(table: pa.Table, name: str) -> np.ndarray:
     return corners.reshape(-1, 3, table.num_rows)
 
 
+def _distinct_legs(*arrays: np.ndarray) -> list[np.ndarray]:
+    """Keep a single leg if all legs end at the same positions, as they do for a detour."""
+    are_alike = all((array == array[:1]).all() for array in arrays)
+    return [array[:1] if are_alike else array for array in arrays]
+
+
 def nearest_lists(
     batch: Batch,
     radius: str,

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from kerbside.operators.proximity.sphere import haversine_miles, least_miles, most_miles
+from kerbside.operators.proximity.sphere import bounds, haversine_miles, least_miles
 
 LEAF_SIZE = 16
 
@@ -65,13 +65,17 @@ class Forest:
         """Sort each node's rows along its widest axis; return that axis and its median."""
         first, node = np.cumsum(size) - size, np.repeat(np.arange(start.size), size)
         slots = (start - first)[node] + np.arange(node.size)
-        values = axes.take(self.order[slots], axis=1)
+        rows = self.order[slots]
+        values = axes.take(rows, axis=1)
         low = np.minimum.reduceat(values, first, axis=1)
         width = np.maximum.reduceat(values, first, axis=1) - low
         axis = width.argmax(axis=0)
         offset = values[axis[node], np.arange(node.size)] - low[axis[node], node]
         share = offset / (2 * width.max(axis=0) + np.finfo(float).tiny)[node]
-        self.order[slots] = self.order[slots][np.argsort(node + share)]
+        # One whole number holds node, share and row, so a single plain sort orders by all three.
+        row_bits = self.order.size.bit_length()
+        keys = ((node + share) * 2 ** (63 - row_bits - start.size.bit_length())).astype(np.int64)
+        self.order[slots] = np.sort(keys << row_bits | rows) & (2**row_bits - 1)
         return axis, axes[axis, self.order[start + size // 2]]
 
     def roots(self, group: np.ndarray) -> np.ndarray:
@@ -195,13 +199,13 @@ class BoxIndex(Forest):
             if who.size > _PAIRS_PER_STEP:
                 pending += zip(np.array_split(who, 2), np.array_split(node, 2))
                 continue
-            reach = probes.radius.take(who)
-            pairs = probes.vectors.take(who, -1), *(corner.take(node, -1) for corner in self.box)
-            touched = least_miles(*pairs) <= reach
+            reach, box = probes.radius.take(who), (corner.take(node, -1) for corner in self.box)
+            least, most = bounds(probes.vectors.take(who, -1), *box)
+            touched = least <= reach
             if probes.at is not None:
                 touched &= _in_force(probes.at[who], self.any_times, node)
             if whole_nodes:
-                whole = touched & (most_miles(*pairs) <= reach)
+                whole = touched & (most <= reach)
                 if probes.at is not None:
                     whole &= _in_force(probes.at[who], self.all_times, node)
                 yield who[whole], node[whole], True
@@ -210,7 +214,8 @@ class BoxIndex(Forest):
             if (leaves := np.flatnonzero(touched & (left < 0))).size:
                 yield who[leaves], node[leaves], False
             if (inner := np.flatnonzero(touched & (left >= 0))).size:
-                pending.append((who[inner].repeat(2), np.ravel([left[inner], left[inner] + 1], "F")))
+                children = np.ravel([left[inner], left[inner] + 1], "F")
+                pending.append((who[inner].repeat(2), children))
 
     def _floor(self, probes: Probes, who: np.ndarray, node: np.ndarray) -> np.ndarray:
         """The best (miles, row) that any item can have, for each probe's column of nodes.
@@ -228,7 +233,7 @@ class BoxIndex(Forest):
         return _ranked(miles, self.first_row.take(node))
 
     def _scan(self, probes: Probes, who: np.ndarray, block: np.ndarray) -> np.ndarray:
-        """Miles from each probe to its block's items. Padding and untimely items are at infinity."""
+        """Miles from each probe to its block's items; infinite for padding and untimely ones."""
         items, usable, who = self.items, self.is_item.take(block, 0), who[:, None]
         if items.places is None:
             box = items.low.take(block, 2), items.high.take(block, 2)

@@ -21,7 +21,7 @@ def report_table(title: str, frame: DataFrame) -> DataFrame:
 
 
 def table_summary(frame: DataFrame) -> DataFrame:
-    """One row per column: its ``position``, ``column_name``, ``data_type`` and the ``row_count``."""
+    """One row per column: ``position``, ``column_name``, ``data_type`` and ``row_count``."""
     columns = [
         F.struct(
             F.lit(position).alias("position"),
@@ -36,7 +36,7 @@ def table_summary(frame: DataFrame) -> DataFrame:
 
 
 def column_profile(frame: DataFrame) -> DataFrame:
-    """One row per column with exact counts of rows, of nulls or NaN, and of other distinct values."""
+    """One row per column with exact counts of rows, nulls or NaN, and other distinct values."""
 
     def profile(field: StructField) -> Column:
         value = F.col(field.name)

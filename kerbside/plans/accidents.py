@@ -24,6 +24,7 @@ from kerbside.plans.records import (
     mph,
 )
 from kerbside.sources.tables import read_accidents, read_trips
+from kerbside.workspace import checkpoint
 
 # The upper ends of the distance bands, in miles. An end belongs to the next band.
 DISTANCE_BANDS = (0.1, 0.25, 0.5, 1)
@@ -75,10 +76,8 @@ def link_duplicate_accident_reports(
     spark: SparkSession, data_dir: str, miles: float = 0.05, minutes: int = 10
 ) -> DataFrame:
     """Join reports that are close in place and time, directly or in chains, into incidents."""
-    reports = read_accidents(spark, data_dir).select(
-        "accident_id", *SITE, _minute(accident_moment()).alias("minute")
-    )
-    minute = F.col("minute")
+    reports = read_accidents(spark, data_dir).withColumn("minute", _minute(accident_moment()))
+    reports, minute = checkpoint(reports.select("accident_id", *SITE, "minute")), F.col("minute")
     can_link = is_valid(SITE) & minute.isNotNull()
     linked = link_nearby(reports.where(can_link), "accident_id", SITE, miles, minute, minutes)
     alone = reports.where(~can_link).select("accident_id", "accident_id", F.lit(1))

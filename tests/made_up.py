@@ -44,7 +44,7 @@ ODD_DATES = [None, "", "2/30/2016", "31/12/2015", "2016-01-01", " 1/1/2016", "1/
 ODD_TIMES = [None, "", "24:00", "7:75", "9.30", "9:5", "noon", "9:30 "]
 ODD_NUMBERS = ["", " ", "n/a", "NaN", "Infinity", '"2,5"', "1e999", "1d", "0x10", "1.2.3", "1.5"]
 FINE_NUMBERS = [" 2 ", '"3"', '" 4 "', "1e1", "+1.", ".0", "-0", "1.0", "3000000000"]
-ODD_TIMESTAMPS = ["", "2016-02-30 10:00:00", "2016-1-5 10:00:00", "2016-01-05", "2016-01-05 25:00:00"]
+ODD_TIMESTAMPS = ["", "2016-02-30 10:00:00", "2016-1-5 10:00:00", "2016-01-05", "1/5/16 9:05 PM"]
 
 YELLOW_HEADER = (
     ",tpep_pickup_datetime,tpep_dropoff_datetime,trip_distance,pickup_longitude,pickup_latitude,"
@@ -200,7 +200,8 @@ class _OddTown(random.Random):
             ("new form.csv", "accidents", "EVENT " + ACCIDENT_HEADER),
         ]
         names = TABLE_SCHEMAS["source_files"].names
-        return [dict(zip(names, (*file, NOON + timedelta(days=n)))) for n, file in enumerate(listed)]
+        rows = [(*file, NOON + timedelta(days=days)) for days, file in enumerate(listed)]
+        return [dict(zip(names, row)) for row in rows]
 
     def lines(self, files: list[dict], feed: str, fields) -> list[dict]:
         own = [file for file in files if file["feed"] == feed and file["header_text"]]

@@ -72,7 +72,8 @@ def test_any_job_runs_from_the_command_line(spark, small_city, tmp_path, capsys)
     cli.main(["jobs"])
     assert re.search("^screen_trip_quality +Judge", capsys.readouterr().out, re.MULTILINE)
     result = str(tmp_path / "result")
-    cli.main(["job", "screen_trip_quality", small_city, "--result", result, "--output-dir", str(tmp_path)])
+    outputs = ["--result", result, "--output-dir", str(tmp_path)]
+    cli.main(["job", "screen_trip_quality", small_city, *outputs])
     assert_matches_sql(spark.read.parquet(result), TRIP_VERDICTS, small_city)
     assert set(pq.read_table(tmp_path / "clean")["verdict"].to_pylist()) == {"ok"}
 

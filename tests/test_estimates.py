@@ -23,7 +23,8 @@ def test_a_tenth_of_each_month_and_fleet_is_sampled_unchanged(spark, city):
     assert_same_rows(kept, run_sql(own_rows, city, kept=kept))
     groups = sql_frame(
         """SELECT count(kept.trip_id) AS hits, count(*) AS trials
-        FROM trips t LEFT JOIN kept USING (trip_id) GROUP BY CUBE (month(t.pickup_datetime), fleet)""",
+        FROM trips t LEFT JOIN kept USING (trip_id)
+        GROUP BY CUBE (month(t.pickup_datetime), fleet)""",
         city,
         kept=kept,
     )
@@ -34,7 +35,8 @@ def test_a_tenth_of_each_month_and_fleet_is_sampled_unchanged(spark, city):
 def test_the_split_holds_within_months_and_within_the_sample(spark, city, job):
     parts = job(spark, city).toArrow()
     groups = sql_frame(
-        f"""SELECT count(*) FILTER (split = 'train') AS hits, count(split) AS placed, count(*) AS trials
+        f"""SELECT count(*) FILTER (split = 'train') AS hits, count(split) AS placed,
+        count(*) AS trials
         FROM trips LEFT JOIN parts USING (trip_id) WHERE {IS_COMPLETE}
         GROUP BY CUBE (month(pickup_datetime), trip_id IN (SELECT trip_id FROM kept))""",
         city,
@@ -48,7 +50,8 @@ def test_the_split_holds_within_months_and_within_the_sample(spark, city, job):
 def test_each_day_gives_the_same_number_of_weighted_trips(spark, odd_town):
     kept = sampling.sample_trips_by_day(spark, odd_town, per_day=20).toArrow()
     found = """SELECT pickup_day, day_trips, count(DISTINCT trip_id) AS kept, sum(weight) AS weight
-        FROM kept JOIN trips USING (trip_id) WHERE pickup_day = pickup_datetime::DATE GROUP BY ALL"""
+        FROM kept JOIN trips USING (trip_id)
+        WHERE pickup_day = pickup_datetime::DATE GROUP BY ALL"""
     expected = """SELECT pickup_datetime::DATE AS pickup_day, count(*) AS day_trips,
         least(count(*), 20) AS kept, count(*)::DOUBLE AS weight
         FROM trips WHERE pickup_day IS NOT NULL GROUP BY ALL"""
@@ -72,7 +75,8 @@ def test_sketched_quantiles_are_close_in_rank(spark, request, tables):
         f"""FROM found FULL JOIN (
             SELECT isodow(pickup_datetime) AS day_of_week, hour(pickup_datetime) AS hour_of_day,
                    list({DURATION}) AS durations
-            FROM trips WHERE {DURATION} IS NOT NULL GROUP BY ALL) USING (day_of_week, hour_of_day)""",
+            FROM trips WHERE {DURATION} IS NOT NULL GROUP BY ALL
+        ) USING (day_of_week, hour_of_day)""",
         data,
         found=travel_times.approx_duration_quantiles(spark, data).toArrow(),
     )
@@ -90,8 +94,8 @@ def test_sketched_distinct_counts_are_within_five_percent(spark, request, tables
     data = request.getfixturevalue(tables)
     periods = sql_frame(
         f"""FROM found FULL JOIN (
-            SELECT grain, date_trunc(grain, pickup_datetime)::DATE AS period_start, count(*) AS trips,
-                   count(DISTINCT ({JOURNEY})) AS true_journeys,
+            SELECT grain, date_trunc(grain, pickup_datetime)::DATE AS period_start,
+                   count(*) AS trips, count(DISTINCT ({JOURNEY})) AS true_journeys,
                    count(DISTINCT (pickup_latitude, pickup_longitude)) FILTER ({located("pickup_")})
                        AS true_pickup_points
             FROM (SELECT *, unnest(['day', 'month', 'year']) AS grain FROM trips)

@@ -5,8 +5,6 @@ from __future__ import annotations
 import logging
 import os
 
-import pytest
-
 from kerbside import settings
 from kerbside.plans import ingest
 from kerbside.plans.ingest_sql import TYPED_ACCIDENT_LINES, TYPED_TRIP_LINES
@@ -24,7 +22,7 @@ ACCIDENT_ROWS = f"SELECT * EXCLUDE (line_id) FROM ({TYPED_ACCIDENT_LINES})"
 def deliver(root, files=TABLES["source_files"]) -> list[str]:
     """Write the files into the two feeds' folders, and return those."""
     return [
-        write_csv_files(root / feed, [file for file in files if file["feed"] == feed], TABLES[lines])
+        write_csv_files(root / feed, [row for row in files if row["feed"] == feed], TABLES[lines])
         for feed, lines in (("trips", "trip_lines"), ("accidents", "accident_lines"))
     ]
 

@@ -21,7 +21,8 @@ def check(spark):
 
     def run(expression, columns: str, cases: dict, close: bool = False) -> None:
         rows = [case if isinstance(case, tuple) else (case,) for case in cases]
-        results = [value for (value,) in small_table(spark, rows, columns).select(expression).collect()]
+        computed = small_table(spark, rows, columns).select(expression)
+        results = [value for (value,) in computed.collect()]
         assert dict(zip(cases, results)) == (pytest.approx(cases) if close else cases)
 
     return run
@@ -59,7 +60,8 @@ def test_map_cells_round_down(check):
 
 def test_dates(check):
     cases = dict.fromkeys(["01/05/2016", "1/5/2016"], date(2016, 1, 5))
-    cases |= dict.fromkeys(["02/30/2016", "oops", "1/5/16", " 1/5/2016", "1/5/2016\n", "1/5/0000", None])
+    cases |= dict.fromkeys(["02/30/2016", "oops", "1/5/16", "1/5/0000", None])
+    cases |= dict.fromkeys([" 1/5/2016", "1/5/2016\n"])
     check(parsing.parse_date("text"), "text string", cases)
 
 

@@ -127,7 +127,8 @@ def test_intervals_hold_nine_in_ten_durations(spark, city):
     calibration, test = rows[rows.split == "calibration"], rows[rows.split == "test"]
     errors = (calibration.prediction - calibration.label).abs()
     margin = np.quantile(errors, 0.9, method="inverted_cdf")
-    assert np.allclose([rows.high_seconds - rows.prediction, rows.prediction - rows.low_seconds], margin)
+    assert np.allclose(rows.low_seconds, rows.prediction - margin)
+    assert np.allclose(rows.high_seconds, rows.prediction + margin)
     assert 0.85 < test.label.between(test.low_seconds, test.high_seconds).mean() < 0.95
 
 
@@ -172,7 +173,8 @@ def test_segments_add_up_to_the_overall_error(spark, city, history, later):
     rows = evaluation.model_error_by_segment(spark, city).toPandas().eval("mse = rmse ** 2")
     overall = rows[rows.dimension == "overall"].squeeze()
     assert overall.mae < (later.label - history.label.mean()).abs().mean()
-    assert rows[rows.segment == "near"].test_rows.item() == (later.pickup_to_accident_1 <= 0.5).sum()
+    near = rows[rows.segment == "near"].squeeze()
+    assert near.test_rows == (later.pickup_to_accident_1 <= 0.5).sum()
     for _, segments in rows.groupby("dimension"):
         assert segments.test_rows.sum() == len(later)
         for name in ("mean_label", "mse", "mae", "bias"):
@@ -184,7 +186,8 @@ def test_the_linear_model_is_the_least_squares_fit(spark, odd_town):
     design = sql_frame(
         f"""SELECT 1 AS intercept, trip_distance,
             coalesce(1 / (1 + pickup_to_accident_1), 0) AS closeness,
-            coalesce(number_of_persons_injured_1, 0) AS injured, isodow(pickup_datetime) > 5 AS weekend,
+            coalesce(number_of_persons_injured_1, 0) AS injured,
+            isodow(pickup_datetime) > 5 AS weekend,
             hour(pickup_datetime) BETWEEN 7 AND 19 AS daytime, {DURATION} AS label
         FROM ({ENRICHED_TRIPS}) WHERE {IS_COMPLETE}""",
         odd_town,

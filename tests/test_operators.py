@@ -49,7 +49,8 @@ def test_identical_rows_get_different_ids_that_stay(spark):
 
 
 def test_missing_values(spark):
-    rows = small_table(spark, [(1.0, "a"), (nan, "b"), (None, "c"), (2.0, None)], "x double, y string")
+    values = [(1.0, "a"), (nan, "b"), (None, "c"), (2.0, None)]
+    rows = small_table(spark, values, "x double, y string")
     assert prepare.drop_incomplete(rows).count() == 1
     assert prepare.drop_incomplete(rows, ["x"]).count() == 2
     assert prepare.fill_missing(rows).collect() == [(1, "a"), (99999, "b"), (99999, "c"), (2, None)]
@@ -58,7 +59,7 @@ def test_missing_values(spark):
 @pytest.mark.parametrize("key", ["id", None])
 def test_a_sample_can_be_split_with_its_own_seed(spark, key):
     sample = prepare.sample_fraction(spark.range(20_000), key, 0.1, seed=1)
-    train, test = ({row.id for row in part.collect()} for part in prepare.train_test_split(sample, key))
+    train, test = (set(part.collect()) for part in prepare.train_test_split(sample, key))
     assert not train & test
     assert len(train | test) == sample.count() == pytest.approx(2_000, abs=200)
     assert len(train) / len(train | test) == pytest.approx(0.7, abs=0.05)
@@ -73,7 +74,8 @@ def test_a_sample_depends_on_the_seed_but_not_the_layout(spark):
 
 
 def test_top_k_and_pivot_with_shared_ranks(spark):
-    rows = [(0, 9 - n, miles, None if n == 1 else n) for n, miles in enumerate([1, 1, 2, 3, 3, 3, 9])]
+    distances = [1, 1, 2, 3, 3, 3, 9]
+    rows = [(0, 9 - n, miles, None if n == 1 else n) for n, miles in enumerate(distances)]
     events = small_table(spark, rows, "point int, event int, miles int, hurt int")
     assert ranking.top_k_per_group(events, ["point"], ["miles", "event"], 5).count() == 5
     shared = ranking.top_k_per_group(events, ["point"], ["miles"], 5, ties="rank")
@@ -93,7 +95,8 @@ def test_a_salted_join_equals_a_plain_one(spark, configure, how):
 
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_running_sums_carry_across_ranges(spark, many_ranges, inclusive):
-    rows = [(key, n) for key, count in (("hot", 300), (None, 90), ("rare", 2)) for n in range(count)]
+    sizes = {"hot": 300, None: 90, "rare": 2}
+    rows = [(key, n) for key, size in sizes.items() for n in range(size)]
     table = small_table(spark, rows, "key string, n int")
     for row in with_running(table, ["key"], ["n"], F.sum, "n", "total", inclusive).collect():
         earlier = range(row.n + inclusive)
@@ -114,7 +117,7 @@ def test_a_value_exactly_three_deviations_out_stays(spark):
     on_the_limit, beyond_it = [-3, 3] + [0] * 17, [-3, 3] + [0] * 18
     rows = [(band, x) for band, xs in enumerate([on_the_limit, beyond_it, [5]]) for x in xs]
     clipped = sigma_clip(small_table(spark, rows, "band int, x long"), "band", 3, "x")
-    assert sorted(clipped.where("clipped_in IS NOT NULL").collect()) == [(1, -3, 1, 0), (1, 3, 1, 0)]
+    assert sorted(clipped.dropna().collect()) == [(1, -3, 1, 0), (1, 3, 1, 0)]
 
 
 @pytest.mark.parametrize("task_edges", [100, 10_000])
@@ -126,10 +129,10 @@ def test_components_of_long_chains_and_a_hub(spark, configure, task_edges):
     edges = [edge for chain in chains for edge in pairwise(chain)]
     edges += [(hub, spoke) for spoke in spokes] + [(loner, loner)]
     found = connected_components(small_table(spark, edges, "a long, b long")).toPandas()
-    assert sorted(map(sorted, found.groupby("component").node.agg(list))) == sorted(map(sorted, groups))
+    assert set(found.groupby("component").node.agg(frozenset)) == set(map(frozenset, groups))
 
 
-def test_dense_clusters_are_connected_before_doubtful_links_are_searched(spark, odd_town, configure):
+def test_dense_areas_are_connected_before_doubtful_links_are_searched(spark, odd_town, configure):
     configure(settings.TASK_ROWS, 20)
     spots = accidents.accident_black_spots(spark, odd_town)
     assert_matches_sql(spots, accidents_sql.BLACK_SPOTS, odd_town)

@@ -75,7 +75,8 @@ def test_an_older_update_does_not_undo_a_withdrawal(spark, tmp_path):
     def merged(update_id: int, hours: int, withdrawn: bool = False) -> list[int]:
         moved = accident(1, NOON + timedelta(days=update_id))
         change = update(update_id, moved, NOON + timedelta(hours=hours), withdrawn)
-        store.merge(str(update_id), spark.createDataFrame(arrow_table("accident_updates", [change])))
+        batch = spark.createDataFrame(arrow_table("accident_updates", [change]))
+        store.merge(str(update_id), batch)
         return [row.last_update_id for row in store.current().collect()]
 
     assert merged(10, hours=2, withdrawn=True) == []

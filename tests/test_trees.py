@@ -38,11 +38,11 @@ def test_distance_is_the_haversine_and_symmetric(lat, lon, north, east):
 class Scene:
     """Random items and probes, clustered, piled up and scattered, with all their distances."""
 
-    def __init__(self, seed: int, legs: int, timed: bool, radius: float):
+    def __init__(self, seed: int, legs: tuple[int, int], timed: bool, radius: float):
         self.random = random = np.random.default_rng(seed)
         items, probes = random.integers(1, 600), 80
         centre = random.choice([[40.7, -74.0], [0.0, 180.0], [90.0, 0.0]])[:, None]
-        where, start = (self._places(centre, legs, count) for count in (items, probes))
+        where, start = (self._places(centre, *shape) for shape in zip(legs, (items, probes)))
         group, own_group = random.integers(0, 2, items), random.integers(0, 3, probes)
         since, at = random.integers(0, 9, items) / 10, random.integers(0, 12, probes) / 10
         until = since + random.integers(0, 4, items) / 10
@@ -69,12 +69,11 @@ class Scene:
 
 
 def scenes(*radii: float):
-    return given(
-        st.builds(Scene, st.integers(0), st.integers(1, 2), st.booleans(), st.sampled_from(radii))
-    )
+    legs = st.sampled_from([(1, 1), (2, 2), (1, 2)])
+    return given(st.builds(Scene, st.integers(0), legs, st.booleans(), st.sampled_from(radii)))
 
 
-repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=60)
+repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=100)
 
 
 @pytest.mark.parametrize("k", [1, 5, 40])
@@ -104,7 +103,7 @@ def test_within(scene):
     assert sorted(zip(who, rows)) == list(zip(*np.nonzero(scene.miles < np.inf)))
 
 
-@scenes(0.0, 0.5, 2.0, 10.0, 9_000.0)
+@scenes(0.0, 0.5, 2.0, 10.0, 9_000.0, 22_000.0)
 @repeatable
 def test_totals(scene):
     values = scene.random.integers(0, 9, (2, scene.miles.shape[1])).astype(float)
