@@ -16,7 +16,8 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.workspace import small_table
+from kerbside.operators.joins import row_hash
+from kerbside.workspace import checkpoint, small_table
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +25,11 @@ FEATURES, INDEXED_FEATURES = "features", "indexed_features"
 
 # Each tree level is a Spark job over all partitions, so very small partitions only add overhead.
 _FEWEST_PARTITION_ROWS = 25_000
+_MOST_PARTITION_ROWS = 500_000
+_MOST_SMALL_PARTITIONS = 8
 
 # One fit leaves a cluster idle between its many short jobs, so a few run side by side.
-_FITS_AT_ONCE = 4
+_FITS_AT_ONCE = 6
 
 Choice = TypeVar("Choice")
 Result = TypeVar("Result")
@@ -80,22 +83,20 @@ def fit_model(
 ) -> PipelineModel:
     """Fit the feature encoding and the trees, both to ``train`` alone, as one savable model.
 
-    ``train`` is scanned several times, so it should be stored or checkpointed. If it is empty, a
-    warning is logged and the model predicts 0.
+    The same rows give the same model, however they are ordered or partitioned. ``train`` is scanned
+    twice. If it is empty, a warning is logged and the model predicts 0.
     """
-    rows = train.count()
-    examples = train.select(*features, "label").coalesce(rows // _FEWEST_PARTITION_ROWS + 1)
+    rows, examples = train.count(), train.select(*features, "label")
     if not rows:
         log.warning("There are no training rows, so the model predicts 0")
-        zeros = dict.fromkeys(examples.columns, F.lit(0))
-        examples = train.sparkSession.range(1, numPartitions=1).withColumns(zeros)
+        examples = train.sparkSession.range(1).select(*map(F.lit(0).alias, examples.columns))
     if rows <= boosting.max_categories:
         # MLlib wants more rows than categories. Repeating all rows alike changes no split.
         copies = F.array_repeat(F.lit(0), boosting.max_categories + 1)
         examples = examples.withColumn("_copy", F.explode(copies))
 
     assembler = _assembler(features)
-    assembled = assembler.transform(examples)
+    assembled = checkpoint(assembler.transform(_shuffled(examples, rows)).select(FEATURES, "label"))
     indexer = index_categoricals(assembled, boosting.max_categories)
     return PipelineModel([assembler, indexer, train_gbt(indexer.transform(assembled), boosting)])
 
@@ -145,3 +146,11 @@ def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=FEATURES)
+
+
+def _shuffled(examples: DataFrame, rows: int) -> DataFrame:
+    """Lay the rows out evenly, by their content alone: MLlib samples split points by position."""
+    if_small = min(rows // _FEWEST_PARTITION_ROWS + 1, _MOST_SMALL_PARTITIONS)
+    hashed = examples.withColumn("_hash", row_hash(examples))
+    partitions = max(rows // _MOST_PARTITION_ROWS + 1, if_small)
+    return hashed.repartition(partitions, "_hash").sortWithinPartitions("_hash")

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import EARTH_RADIUS_MILES
 from kerbside.functions.values import ColumnOrName, or_zero
 from kerbside.operators.joins import lookup_join
-from kerbside.operators.proximity.match import Match, leg_positions
+from kerbside.operators.proximity.match import SINCE, UNTIL, Match, leg_positions
 from kerbside.operators.proximity.measures import Nearest, Totals
 from kerbside.operators.proximity.search import Search
 from kerbside.operators.proximity.tasks import SCATTER, Layout
 from kerbside.operators.ranking import Ties, slot_names, top_k_per_group
+from kerbside.operators.running import with_running
 from kerbside.workspace import checkpoint
 
 NEAREST = "nearest"
@@ -51,7 +52,8 @@ def with_nearest(
 
     def condense(rows: DataFrame) -> DataFrame:
         order = [F.asc_nulls_last(name) for name in order_by]
-        return top_k_per_group(rows, match.site_columns, order, k, out="_place").drop("_place")
+        best = top_k_per_group(rows, match.site_columns, order, k, out="_place").drop("_place")
+        return _end_when_outranked(best, match, order) if match.clock and k == 1 else best
 
     measure = Nearest(NEAREST, _RADIUS, k, tuple(order_by), carry, tolerance=tolerance)
     found = Search(_layout(match), (measure,), condense).run(
@@ -170,6 +172,20 @@ def _nearest_by_shared_rank(
     return listed.select(*points.columns, "rank", "miles", *carry)
 
 
+def _end_when_outranked(events: DataFrame, match: Match, order: Sequence[Column]) -> DataFrame:
+    """End each event once a better one, which lasts as long, comes into force on its position.
+
+    A pile that builds up over time then has one event in force at once, not all the earlier ones.
+    """
+    rivals = [name for name in match.site_columns if name != SINCE]
+    return (
+        with_running(events, rivals, order, F.min, SINCE, "_outranked", inclusive=False)
+        .where(F.isnull("_outranked") | (F.col("_outranked") > F.col(SINCE)))
+        .withColumn(UNTIL, F.least(UNTIL, "_outranked"))
+        .drop("_outranked")
+    )
+
+
 def _carried(order_by: Sequence[str], payload: Sequence[str]) -> tuple[str, ...]:
     return tuple(dict.fromkeys([*order_by, *payload]))
 

@@ -50,8 +50,8 @@ def top_k_per_group(
 ) -> DataFrame:
     """Keep the rows ranked ``k`` or better in their group. With shared ranks there may be more.
 
-    Spark plans this with a partial ``WindowGroupLimit``: each input partition keeps its own best
-    ``k`` before the shuffle, so a hot group never reaches one task in full.
+    For ``k`` up to 1000 Spark plans a partial ``WindowGroupLimit``: each input partition keeps its
+    own best ``k`` before the shuffle, so a hot group never reaches one task in full.
     """
     return rank_within(frame, keys, order, ties, out).where(F.col(out) <= k)
 

@@ -58,7 +58,7 @@ class NeighbourStore:
         if not self.table.batches():
             neighbours = list_neighbours(trips, accidents)
             unchanged = neighbours.withColumn("previous_accident_id", F.col("accident_id"))
-            self.table.commit(FIRST_BATCH, unchanged)
+            self.table.commit(FIRST_BATCH, unchanged, by_day=True)
 
     def refresh(
         self, batch: str, trips: DataFrame, accidents: DataFrame, updates: DataFrame

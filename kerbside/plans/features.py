@@ -33,6 +33,7 @@ from kerbside.sources.outputs import store
 from kerbside.sources.tables import read_trips
 from kerbside.workspace import checkpoint, new_work_folder, small_table
 
+DECILES = range(10, 100, 10)
 SERVICE_AREA = FlatArea((40.4, 41.0), (-74.3, -73.6), miles_per_degree=(69.1, 52.35))
 
 
@@ -155,9 +156,9 @@ def monthly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     period = month_start("pickup_datetime").alias("month_start"), is_history().alias("trains")
     rows = checkpoint(feature_table(spark, data_dir).select(*period, *names))
     values = _one_row_per_value(rows, names, keep=["month_start", "trains"])
-    deciles = {f"p{percent}": quantile("value", percent) for percent in range(10, 100, 10)}
+    deciles = {f"p{percent}": quantile("value", percent) for percent in DECILES}
     edges_per_column = (
-        distribution(values.where("trains"), ["idx"], "value")
+        distribution(values.where("trains"), ["idx"], "value", DECILES)
         .groupBy("idx")
         .agg(*(edge.alias(name) for name, edge in deciles.items()))
     )

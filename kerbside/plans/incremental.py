@@ -74,7 +74,7 @@ class JoinedStore:
         reopened = self._spread(self.accidents.days_changed_by(batch), +1)
         days = self.trips.days_changed_by(batch) | reopened
         joined = self._join(self.trips.read(days), self.accidents.read(self._spread(days, -1)))
-        self.results.commit(batch, joined, replace=days)
+        self.results.commit(batch, joined, replace=days, by_day=True)
 
     def _spread(self, days: set[Day], direction: int) -> set[Day]:
         steps = range(self._days_after + 1)

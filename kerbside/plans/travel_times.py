@@ -37,7 +37,7 @@ def duration_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     keys = ["group_depth", *levels]
     return (
-        cumulative(counts, keys, "seconds", continuous=False)
+        cumulative(counts, keys, "seconds")
         .groupBy(*keys)
         .agg(*_duration_summary(), mph(F.sum("miles"), _total_seconds()).alias("mph"))
     )
@@ -52,7 +52,7 @@ def origin_destination_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*map_cell(PICKUP, "from"), *map_cell(DROPOFF, "to"), duration().alias("seconds"))
     )
     return (
-        cumulative(histogram(trips, keys, "seconds"), keys, "seconds", continuous=False)
+        cumulative(histogram(trips, keys, "seconds"), keys, "seconds")
         .groupBy(*keys)
         .agg(*_duration_summary(), quantile("seconds", 90).alias("p90_seconds"))
     )

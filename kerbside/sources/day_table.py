@@ -76,10 +76,13 @@ class DayTable:
                 partial.append(reader.parquet(path).where(on_days(self.day, wanted)))
         return union_all([reader.parquet(*whole), *partial])
 
-    def commit(self, batch: str, rows: DataFrame, replace: Collection[Day] = ()) -> None:
+    def commit(
+        self, batch: str, rows: DataFrame, replace: Collection[Day] = (), by_day: bool = False
+    ) -> None:
         """Drop the stored rows of the days in ``replace`` and add ``rows``, in one step.
 
-        Does nothing if ``batch`` is among ``batches`` already.
+        Does nothing if ``batch`` is among ``batches`` already. Rows that come partitioned
+        ``by_day``, as those of a same-day join do, are written without another shuffle.
         """
         previous = self._latest()
         if batch in previous["batches"]:
@@ -90,8 +93,9 @@ class DayTable:
             rows, replace = rows.unionByName(self.read(scattered)), {*replace, *scattered}
 
         name = f"part-{uuid.uuid4().hex}"
-        # Sorted by day, so that Parquet's statistics let readers skip the days they do not want.
-        rows.sortWithinPartitions(self.day).write.parquet(f"{self.folder}/{name}")
+        # With days kept together, Parquet's statistics let readers skip those they do not want.
+        together = rows if by_day else rows.hint("rebalance", self.day)
+        together.sortWithinPartitions(self.day).write.parquet(f"{self.folder}/{name}")
         written = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
         days = days_of(written, self.day)
 

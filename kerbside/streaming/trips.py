@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from kerbside.functions.clock import day_of
 from kerbside.functions.geo import is_valid
 from kerbside.functions.values import array_total
 from kerbside.operators.proximity import with_totals_within
+from kerbside.operators.spatial import filter_located
 from kerbside.plans.enrichment import dated_accidents, with_nearest_accidents
 from kerbside.plans.exposure import after_accident
 from kerbside.plans.incremental import JoinedStore
@@ -26,7 +29,7 @@ from kerbside.plans.records import (
     pickup_day,
 )
 from kerbside.plans.training import can_score, save_pickup_time_model, score_trips
-from kerbside.sources.day_table import DayTable
+from kerbside.sources.day_table import DayTable, days_of
 from kerbside.sources.outputs import load_model
 from kerbside.sources.tables import stream_table
 from kerbside.streaming.batches import final_rows, for_each_batch
@@ -43,11 +46,11 @@ def results_table(spark: SparkSession, folder: str) -> DayTable:
 def start_enrichment(
     trips: DataFrame, accidents: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each trip with a summary of its five nearest among the stored, dated ``accidents``."""
-    results = results_table(trips.sparkSession, folder)
+    """Append each trip with a summary of its five nearest ``accidents``, as those stand now."""
+    results, accidents_for = results_table(trips.sparkSession, folder), _daily_lookup(accidents)
 
     def enrich(batch: str, rows: DataFrame) -> None:
-        summaries = with_nearest_accidents(rows, accidents, NEIGHBOURS).select(
+        summaries = with_nearest_accidents(rows, accidents_for(rows), NEIGHBOURS).select(
             "trip_id",
             pickup_day().alias("pickup_day"),
             F.size("nearest").alias("neighbour_count"),
@@ -57,7 +60,7 @@ def start_enrichment(
             array_total(f"nearest.{KILLED}", NEIGHBOURS).alias("killed"),
             array_total(f"nearest.{INJURED}", NEIGHBOURS).alias("injured"),
         )
-        results.commit(batch, summaries)
+        results.commit(batch, summaries, by_day=True)
 
     return for_each_batch(trips.select(*PICKUP_COLUMNS), folder, enrich, every)
 
@@ -93,14 +96,15 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append each trip with the saved model's prediction, or not ``scored`` if it lacks input."""
     model, results = load_model(model_path), results_table(trips.sparkSession, folder)
+    accidents_for = _daily_lookup(accidents)
 
     def score(batch: str, rows: DataFrame) -> None:
-        scored = score_trips(model, rows, accidents).withColumn("scored", F.lit(True))
+        scored = score_trips(model, rows, accidents_for(rows)).withColumn("scored", F.lit(True))
         skipped = rows.where(~can_score(model)).select(
             "trip_id", "pickup_datetime", duration().alias("label"), F.lit(False).alias("scored")
         )
         both = scored.unionByName(skipped, allowMissingColumns=True)
-        results.commit(batch, both.withColumn("pickup_day", pickup_day()))
+        results.commit(batch, both.withColumn("pickup_day", pickup_day()), by_day=True)
 
     return for_each_batch(trips, folder, score, every)
 
@@ -142,6 +146,15 @@ def stream_score_trips(
     return final_rows(query, results_table(spark, folder), columns)
 
 
+def _daily_lookup(accidents: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Store the accidents by day, so that each batch of trips reads only those of its own days."""
+    spark = accidents.sparkSession
+    table = DayTable(spark, new_work_folder(spark, "accidents"), "accident_day")
+    needed = accidents.select("accident_id", "accident_day", *SITE, KILLED, INJURED)
+    table.commit("all", filter_located(needed, SITE))
+    return lambda trips: table.read(days_of(trips, "pickup_datetime"))
+
+
 def _alerts(pickups: DataFrame, reports: DataFrame) -> DataFrame:
     match, reach, count = after_accident(ALERT_HOURS), {"near": ALERT_MILES}, {"alerts": F.lit(1)}
     return with_totals_within(pickups, reports, match, reach, count, "accident_id").select(

@@ -57,6 +57,15 @@ def test_at_most_twenty_values_make_a_category_and_unseen_ones_are_scored(spark)
     assert evaluate_rmse(scored).first()[0] == pytest.approx(RegressionEvaluator().evaluate(scored))
 
 
+def test_the_same_rows_give_the_same_model_in_any_layout(spark):
+    rows = spark.range(30_000).selectExpr("sin(id) AS a", "1000 * sin(id) AS label")
+    first, second = (
+        boosting.predict(boosting.fit_model(train, ["a"], STUMPS), rows)
+        for train in (rows, rows.repartition(3))
+    )
+    assert_same_rows(first, second)
+
+
 def test_only_the_feature_that_matters_gets_credit(spark):
     rows = spark.range(400).selectExpr("id % 2 AS a", "id % 5 AS b", "100 * (id % 2) AS label")
     explained = with_contributions(boosting.fit_model(rows, ["a", "b"], STUMPS), rows)

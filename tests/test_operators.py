@@ -103,13 +103,13 @@ def test_running_sums_carry_across_ranges(spark, many_ranges, inclusive):
         assert row.total == (sum(earlier) if earlier else None)
 
 
-@pytest.mark.parametrize("count", [1, 200, 201])
+@pytest.mark.parametrize("count", [1, 200, 60_001])
 def test_exact_quantiles(spark, many_ranges, count):
     draws = random.Random(count)
-    values = sorted(draws.choice([0.5, draws.random()]) for _ in range(count))
+    values = sorted(draws.choice([0.1, draws.random(), draws.random()]) for _ in range(count))
     rows = small_table(spark, [(None, x) for x in [*values, None]], "key int, x double")
     picks = quantiles.quantile("x", 90), quantiles.median("x")
-    found = quantiles.distribution(rows, ["key"], "x").agg(*picks).first()
+    found = quantiles.distribution(rows, ["key"], "x", [50, 90]).agg(*picks).first()
     assert found == (values[-(-9 * count // 10) - 1], statistics.median(values))
 
 

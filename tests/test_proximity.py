@@ -97,7 +97,7 @@ def test_senseless_options_are_refused(spark, ties, options):
     [
         (enrichment.enrich_trips_with_accidents, enrichment_sql.ENRICHED_TRIPS),
         (enrichment.nearest_accidents_with_ties, enrichment_sql.NEAREST_ACCIDENTS_WITH_TIES),
-        (exposure.nearest_prior_accidents, exposure_sql.NEAREST_PRIOR_ACCIDENTS),
+        (exposure.nearest_accident_known_at_pickup, exposure_sql.NEAREST_KNOWN_AT_PICKUP),
         (exposure.accidents_along_route, exposure_sql.ACCIDENTS_ALONG_ROUTE),
         (baselines.similar_trip_durations, baselines_sql.SIMILAR_TRIP_DURATIONS),
         (trips.stream_accident_alerts, trips_sql.ACCIDENT_ALERTS),
