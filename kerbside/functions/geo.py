@@ -38,15 +38,14 @@ def is_valid(position: Position) -> Column:
 
 
 def haversine_miles(start: Position, end: Position, radius: float = EARTH_RADIUS_MILES) -> Column:
-    """The great-circle distance between two positions; null if a coordinate is null."""
+    """The great-circle distance between two positions; null unless both are located."""
     (start_lat, start_lon), (end_lat, end_lon) = map(F.col, start), map(F.col, end)
     north = F.sin(F.radians(end_lat - start_lat) / 2)
     east = F.sin(F.radians(end_lon - start_lon) / 2)
     shrink = F.cos(F.radians(start_lat)) * F.cos(F.radians(end_lat))
-    haversine = north * north + shrink * (east * east)
-    # Rounding can leave [0, 1]. ``least`` and ``greatest`` would turn a null into a bound.
-    clamped = F.when(haversine.between(1.0, 2.0), 1.0).otherwise(F.abs(haversine))
-    return 2 * radius * F.asin(F.sqrt(clamped))
+    # Rounding can take the haversine just out of [0, 1].
+    haversine = F.least(F.abs(north**2 + shrink * east**2), F.lit(1.0))
+    return F.when(is_finite(*start, *end), 2 * radius * F.asin(F.sqrt(haversine)))
 
 
 def unit_vector(position: Position) -> tuple[Column, Column, Column]:

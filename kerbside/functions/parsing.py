@@ -6,11 +6,13 @@ checks the exact shape first and leaves only the calendar and range checks to th
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import wall_clock
-from kerbside.functions.values import ColumnOrName, as_column, is_finite
+from kerbside.functions.values import ColumnOrName, as_column
 
 # The accepted shapes: M/d/yyyy, H:mm, yyyy-MM-dd HH:mm:ss and a decimal number.
 _DATE = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
@@ -52,7 +54,7 @@ def parse_decimal(text: ColumnOrName) -> Column:
     """A finite decimal number, with or without an exponent."""
     text = as_column(text)
     number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(is_finite(number), number)
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def parse_count(text: ColumnOrName) -> Column:

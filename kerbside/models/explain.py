@@ -7,9 +7,9 @@ credits of all trees and the roots' own means add up to the prediction exactly.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
@@ -29,21 +29,22 @@ def with_contributions(model: PipelineModel, frame: DataFrame) -> DataFrame:
     each row looks them up by its leaves. Nothing is shuffled.
     """
     ensemble, names = model.stages[-1], feature_names(model)
-    baseline, lookups = 0.0, defaultdict(list)
-    for number, tree in enumerate(_trees(frame.sparkSession, ensemble)):
-        weight, leaves = ensemble.treeWeights[number], list(_leaf_credits(tree, 0, Counter()))
-        baseline += weight * tree[0].prediction
-        for feature in set().union(*leaves):
-            by_leaf = ", ".join(f"{weight * leaf[feature]!r}D" for leaf in leaves)
-            lookups[names[feature]].append(f"array({by_leaf})[int(_leaves[{number}])]")
-
-    scored = ensemble.transform(encode(model, frame), {ensemble.leafCol: "_leaves"})
-    credits = [F.expr(" + ".join(["0D", *lookups[name]])).alias(name) for name in names]
-    return scored.withColumn("_leaves", vector_to_array("_leaves")).select(
-        *frame.columns,
-        "prediction",
-        F.lit(baseline).alias("baseline"),
-        F.struct(*credits).alias("contributions"),
+    trees, weights = _trees(frame.sparkSession, ensemble), ensemble.treeWeights
+    baseline = sum(weight * tree[0].prediction for weight, tree in zip(weights, trees))
+
+    credits = F.array_repeat(F.lit(0.0), len(names))
+    for number, (weight, tree) in enumerate(zip(weights, trees)):
+        by_leaf = weight * np.array(list(_leaf_credits(tree, 0, np.zeros(len(names)))))
+        own = F.expr(_literal(by_leaf))[F.col("_leaves")[number].cast("int")]
+        credits = F.zip_with(credits, own, lambda so_far, more: so_far + more)
+
+    by_name = F.struct(*(F.col("_credits")[index].alias(name) for index, name in enumerate(names)))
+    return (
+        ensemble.transform(encode(model, frame), {ensemble.leafCol: "_leaves"})
+        .withColumn("_leaves", vector_to_array("_leaves"))
+        .withColumn("_credits", credits)
+        .withColumns({"baseline": F.lit(baseline), "contributions": by_name})
+        .select(*frame.columns, "prediction", "baseline", "contributions")
     )
 
 
@@ -57,7 +58,7 @@ def _trees(spark: SparkSession, ensemble: GBTRegressionModel) -> list[Tree]:
     return trees
 
 
-def _leaf_credits(tree: Tree, node_id: int, so_far: Counter) -> Iterator[Counter]:
+def _leaf_credits(tree: Tree, node_id: int, so_far: np.ndarray) -> Iterator[np.ndarray]:
     """The credits by feature of each leaf under a node, left to right as MLlib counts them."""
     node = tree[node_id]
     if node.leftChild < 0:
@@ -67,3 +68,8 @@ def _leaf_credits(tree: Tree, node_id: int, so_far: Counter) -> Iterator[Counter
         credits = so_far.copy()
         credits[node.split.featureIndex] += tree[child].prediction - node.prediction
         yield from _leaf_credits(tree, child, credits)
+
+
+def _literal(values: np.ndarray) -> str:
+    """Nested arrays of doubles as SQL, which reaches Spark in one call instead of one per value."""
+    return f"array({', '.join(map(_literal, values))})" if values.ndim else f"{values}D"

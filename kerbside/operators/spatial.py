@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbside.functions.geo import EARTH_RADIUS_MILES, Position, haversine_miles, is_located
 
@@ -17,5 +16,4 @@ def add_distance(
     frame: DataFrame, start: Position, end: Position, out: str, radius: float = EARTH_RADIUS_MILES
 ) -> DataFrame:
     """Add the great-circle distance between two positions, or null if either is not located."""
-    both_located = is_located(start) & is_located(end)
-    return frame.withColumn(out, F.when(both_located, haversine_miles(start, end, radius)))
+    return frame.withColumn(out, haversine_miles(start, end, radius))

@@ -10,7 +10,7 @@ from kerbside.functions.clock import day_of, wall_clock
 from kerbside.functions.parsing import is_blank, split_fields
 from kerbside.functions.values import total
 from kerbside.operators.joins import lookup_join
-from kerbside.operators.prepare import add_row_id, typed_column
+from kerbside.operators.prepare import typed_column
 from kerbside.operators.summary import report_table
 from kerbside.plans.enrichment import enrich_trips
 from kerbside.plans.records import CASUALTIES, NEIGHBOURS
@@ -29,13 +29,13 @@ from kerbside.workspace import checkpoint, new_work_folder
 
 def load_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Load a folder of trip CSV files as one typed table with a ``trip_id`` for every line."""
-    return _with_ids("Trips", csv_scan(spark, folder, TRIP_FILE), "trip_id")
+    return report_table("Trips", csv_scan(spark, folder, TRIP_FILE, row_id="trip_id"))
 
 
 def load_accidents(spark: SparkSession, folder: str) -> DataFrame:
     """Load a folder of accident CSV files as one typed table with an ``accident_id`` per line."""
-    rows = name_accident_columns(csv_scan(spark, folder, ACCIDENT_FILE))
-    return _with_ids("Accidents", rows, "accident_id")
+    rows = csv_scan(spark, folder, ACCIDENT_FILE, row_id="accident_id")
+    return report_table("Accidents", name_accident_columns(rows))
 
 
 def name_accident_columns(rows: DataFrame) -> DataFrame:
@@ -143,7 +143,3 @@ def _check_values(bound: DataFrame, schema: StructType) -> DataFrame:
         .withColumn("line_text", F.when(F.size("faults") > 0, F.col("line_text")))
         .select("line_id", "file_name", "line_text", "values", "faults")
     )
-
-
-def _with_ids(title: str, rows: DataFrame, id_column: str) -> DataFrame:
-    return report_table(title, add_row_id(rows, id_column).select(id_column, *rows.columns))

@@ -58,12 +58,15 @@ def with_verdict(trips: DataFrame) -> DataFrame:
 def screen_trip_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge every trip. Sound ones go to ``<output_dir>/clean`` and the rest to ``/quarantine``."""
-    output_dir = output_dir or new_work_folder(spark, "screened-trips")
-    judged = with_verdict(read_trips(spark, data_dir))
-    clean = store(judged.where(F.col("verdict") == "ok"), f"{output_dir}/clean")
-    quarantined = store(judged.where(F.col("verdict") != "ok"), f"{output_dir}/quarantine")
-    return clean.union(quarantined).select("trip_id", "label", "straight_miles", "verdict")
+    """Judge every trip, and separate the sound ones from the rest in a single pass.
+
+    They go to the tables ``<output_dir>/trips/table=clean`` and ``/trips/table=quarantine``.
+    """
+    output_dir = output_dir or new_work_folder(spark, "screened")
+    table = F.when(F.col("verdict") == "ok", "clean").otherwise("quarantine")
+    judged = with_verdict(read_trips(spark, data_dir)).withColumn("table", table)
+    stored = store(judged, f"{output_dir}/trips", partition_by="table")
+    return stored.select("trip_id", "label", "straight_miles", "verdict")
 
 
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside import settings
 from kerbside.functions.parsing import is_blank, split_fields, unquote
-from kerbside.operators.joins import sized_join
-from kerbside.operators.prepare import conform_schema, normalized_name
+from kerbside.operators.joins import lookup_join, sized_join
+from kerbside.operators.prepare import add_row_id, conform_schema, normalized_name
 from kerbside.sources.filesystem import Files
 from kerbside.workspace import checkpoint, small_table
 
@@ -30,23 +30,39 @@ _ALL_CSV_FILES = {"pathGlobFilter": f"*{CSV_SUFFIX}", "recursiveFileLookup": "tr
 _PATTERN_CHARACTERS = r"[*?\[\]{}\\]"
 
 
-def csv_scan(spark: SparkSession, source: str | list[str], schema: StructType) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, source: str | list[str], schema: StructType, row_id: str | None = None
+) -> DataFrame:
     """Read each ``*.csv`` under a folder, or a list of files, as ``file_name`` and typed columns.
 
     A file in which a column of ``schema`` is missing or doubled is reported and skipped. Each other
-    line that is not blank gives a row, with nulls for values that are absent or unreadable.
+    line that is not blank gives a row, with nulls for values that are absent or unreadable. The
+    files are parsed once, into a checkpoint. ``row_id`` names a first column of unique ids.
     """
-    # No line holds a line break, so with that separator the reader yields whole lines. Unlike the
-    # text reader it can skip the first line of each file.
-    lines = _reader(spark).csv(source, "line_text string", sep="\n", quote="", header=True)
+    lines = spark.read.options(**_ALL_CSV_FILES).text(source)
     paths = lines.inputFiles()
-    layouts = bind_headers(_read_headers(spark, source, paths), schema)
+    lines = lines.select(
+        _file_key(F.col("_metadata.file_path")),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line_text"),
+    )
+    layouts = bind_headers(_read_headers(lines, paths), schema)
     report_rejected(layouts)
 
-    lines = lines.select(_file_key(F.col("_metadata.file_path")), "line_text")
-    accepted = layouts.where("accepted").select("file_key", "file_name", "positions")
-    bound = bind_fields(sized_join(lines, accepted, len(paths), ["file_key"], "inner"), schema)
-    return conform_schema(bound, schema, keep=["file_name"])
+    accepted = layouts.where("accepted").select("file_key", "file_name", "header_text", "positions")
+    header_of = F.when(F.col("line_text") == F.col("header_text"), F.col("file_key"))
+    rows = (
+        sized_join(lines, accepted, len(paths), ["file_key"], "inner")
+        .withColumn("header_of", header_of)
+        .transform(bind_fields, schema)
+        .transform(conform_schema, schema, keep=["file_name", "header_of"])
+        .transform(add_row_id, "_row")
+    )
+    # Only one line of a file is its header. Copies of it further down are rows like any other.
+    headers = rows.where(F.isnotnull("header_of")).groupBy("header_of").agg(F.min("_row"))
+    body = lookup_join(rows, headers.toDF("file_key", "_row"), ["_row"], "left_anti")
+    ids = [F.col("_row").alias(row_id)] if row_id else []
+    return body.select(*ids, "file_name", *schema.fieldNames())
 
 
 def stream_csv_paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -107,13 +123,9 @@ def report_rejected(layouts: DataFrame) -> None:
         log.warning("Rejected %s: missing columns [%s], doubled columns [%s]", *row)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_ALL_CSV_FILES)
-
-
-def _read_headers(spark: SparkSession, source: str | list[str], paths: list[str]) -> DataFrame:
+def _read_headers(lines: DataFrame, paths: list[str]) -> DataFrame:
     """``file_key``, ``file_name`` and ``header_text`` of each file, with null for an empty one."""
-    key = _file_key(F.col("path"))
+    spark, key = lines.sparkSession, _file_key(F.col("path"))
     if len(paths) <= settings.DIRECT_HEADER_FILES.get(spark):
         files = Files(spark)
         texts = [(path, files.first_line(path, is_uri=True)) for path in paths]
@@ -121,13 +133,10 @@ def _read_headers(spark: SparkSession, source: str | list[str], paths: list[str]
         headers = headers.select(key, "header_text")
     else:
         first_lines = (
-            _reader(spark)
-            .text(source)
-            .where(F.col("_metadata.file_block_start") == 0)
-            .select(_file_key(F.col("_metadata.file_path")), "value")
+            lines.where(F.col("block_start") == 0)
             .withColumn("line", F.monotonically_increasing_id())
             .groupBy("file_key")
-            .agg(F.min_by("value", "line").alias("header_text"))
+            .agg(F.min_by("line_text", "line").alias("header_text"))
         )
         listed = small_table(spark, zip(paths), "path string").select(key)
         headers = checkpoint(listed.join(first_lines, "file_key", "left"))

@@ -210,7 +210,8 @@ class _OddTown(random.Random):
         for file in own:
             for _ in range(120):
                 line = ",".join(fields(file["header_text"]))
-                damaged = ["", "  ", file["header_text"], line + ",,", line[: self.randrange(90)]]
+                cut_off = line[: self.randrange(90)]
+                damaged = ["", "  ", "\t", file["header_text"], line + ",,", cut_off]
                 copies = self.mostly(1, [2])
                 texts += [(file["file_name"], self.mostly(line, damaged, 0.25))] * copies
         names = TABLE_SCHEMAS["trip_lines"].names

@@ -75,7 +75,7 @@ def test_any_job_runs_from_the_command_line(spark, small_city, tmp_path, capsys)
     outputs = ["--result", result, "--output-dir", str(tmp_path)]
     cli.main(["job", "screen_trip_quality", small_city, *outputs])
     assert_matches_sql(spark.read.parquet(result), TRIP_VERDICTS, small_city)
-    assert set(pq.read_table(tmp_path / "clean")["verdict"].to_pylist()) == {"ok"}
+    assert set(pq.read_table(tmp_path / "trips/table=clean")["verdict"].to_pylist()) == {"ok"}
 
 
 def test_a_cluster_must_name_its_shared_folder():
