@@ -7,6 +7,8 @@ import sys
 from collections.abc import Iterable
 from functools import reduce
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,19 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def numbers(values: ArrayLike) -> Column:
+    """A literal, possibly nested, array of longs or finite doubles.
+
+    It reaches Spark as one piece of SQL, whereas ``lit`` makes a call for every value.
+    """
+
+    def sql(part: np.ndarray) -> str:
+        suffix = "D" if part.dtype.kind == "f" else "L"
+        return f"array({', '.join(map(sql, part))})" if part.ndim else f"{part}{suffix}"
+
+    return F.expr(sql(np.asarray(values)))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 

@@ -16,6 +16,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.values import numbers
 from kerbside.models.boosting import encode, feature_names
 from kerbside.workspace import new_work_folder
 
@@ -35,7 +36,7 @@ def with_contributions(model: PipelineModel, frame: DataFrame) -> DataFrame:
     credits = F.array_repeat(F.lit(0.0), len(names))
     for number, (weight, tree) in enumerate(zip(weights, trees)):
         by_leaf = weight * np.array(list(_leaf_credits(tree, 0, np.zeros(len(names)))))
-        own = F.expr(_literal(by_leaf))[F.col("_leaves")[number].cast("int")]
+        own = numbers(by_leaf)[F.col("_leaves")[number].cast("int")]
         credits = F.zip_with(credits, own, lambda so_far, more: so_far + more)
 
     by_name = F.struct(*(F.col("_credits")[index].alias(name) for index, name in enumerate(names)))
@@ -68,8 +69,3 @@ def _leaf_credits(tree: Tree, node_id: int, so_far: np.ndarray) -> Iterator[np.n
         credits = so_far.copy()
         credits[node.split.featureIndex] += tree[child].prediction - node.prediction
         yield from _leaf_credits(tree, child, credits)
-
-
-def _literal(values: np.ndarray) -> str:
-    """Nested arrays of doubles as SQL, which reaches Spark in one call instead of one per value."""
-    return f"array({', '.join(map(_literal, values))})" if values.ndim else f"{values}D"

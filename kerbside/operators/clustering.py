@@ -90,7 +90,7 @@ def density_clusters(
         frame.groupBy(*position).agg(F.min(row_id).alias("site"), F.count("*").alias("rows"))
     )
     # The nearest few sites decide who is core, and are all the neighbours of a site that is not.
-    anywhere = Match.same_key(F.lit(0), F.lit(0), (position, position))
+    anywhere = Match.anywhere((position, position))
     sites = checkpoint(
         with_nearest(sites, sites, anywhere, ["site"], ["rows"], k=min_rows, radius=miles).select(
             *sites.columns,

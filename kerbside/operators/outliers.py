@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.values import numbers
 from kerbside.operators.quantiles import ROWS, histogram
 from kerbside.workspace import checkpoint
 
@@ -27,8 +28,8 @@ def sigma_clip(frame: DataFrame, band: str, bands: int, value: str, sigmas: int
     moments = F.sum(ROWS), F.sum(exact * F.col(ROWS)), F.sum(exact * exact * F.col(ROWS))
 
     def is_within(limits: list[tuple[int, int]]) -> Column:
-        lows, highs = (", ".join(f"{end}L" for end in ends) for ends in zip(*limits))
-        return F.col(value).between(*(F.get(F.expr(f"array({e})"), band) for e in (lows, highs)))
+        ends = F.get(numbers(limits), band)
+        return F.col(value).between(ends[0], ends[1])
 
     kept, means, removals = [_ALL_LONGS] * bands, [None] * bands, []
     while True:

@@ -6,14 +6,16 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from kerbside import settings
+from kerbside.functions.values import numbers
 from kerbside.operators.joins import row_hash, sized_join
 from kerbside.operators.proximity import sphere, tasks, trees
 from kerbside.operators.proximity.match import GROUP
@@ -23,8 +25,10 @@ from kerbside.workspace import checkpoint
 for module in (sphere, tasks, trees):
     cloudpickle.register_pickle_by_value(module)
 
-# A task's share is made up of several pieces, which evens out the luck of the deal.
-_PIECES_PER_TASK = 4
+_SIDES = ("left", "right")
+
+# Groups are lined up in this many lanes, each summed by a window of its own.
+_LANES = 256
 
 # Salting copies at most about this many right rows for each left row.
 _MOST_COPIES_PER_ROW = 2
@@ -35,35 +39,50 @@ _TASK_START_ROWS = 5_000
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """Some groups, each with its ``left`` and ``right`` rows, and the totals of all of them."""
+    """Some groups in a line, and how many groups, ``left`` rows and ``right`` rows that makes.
+
+    ``frame`` has each group's own rows, and those ahead of it as ``left_ahead``, ``right_ahead``.
+    """
 
     frame: DataFrame
-    groups: int = 0
-    left: int = 0
-    right: int = 0
+    groups: int
+    left: int
+    right: int
 
     def only(self, side: str) -> GroupSizes:
         """The sizes for meeting one side, as the left, with a right side of negligible size."""
-        frame = self.frame.select(GROUP, F.col(side).alias("left"), F.lit(0).alias("right"))
-        return GroupSizes(frame, self.groups, getattr(self, side))
+        own = {"left": F.col(side), "left_ahead": F.col(f"{side}_ahead")}
+        frame = self.frame.withColumns({**own, "right": F.lit(0), "right_ahead": F.lit(0)})
+        return GroupSizes(frame, self.groups, getattr(self, side), 0)
 
 
 def size_groups(left: DataFrame, right: DataFrame, limit: int) -> tuple[GroupSizes, GroupSizes]:
     """Of the groups with left rows, those with at most ``limit`` right rows, and the others."""
-    is_left, is_crowded = F.col("is_left"), F.col("right") > limit
+    is_left, lane = F.col("is_left"), Window.partitionBy("crowded", "lane").orderBy(GROUP)
     frame = checkpoint(
         left.select(GROUP, F.lit(True).alias("is_left"))
         .union(right.select(GROUP, F.lit(False)))
         .groupBy(GROUP)
         .agg(F.count_if(is_left).alias("left"), F.count_if(~is_left).alias("right"))
         .where(F.col("left") > 0)
+        .withColumns({"crowded": F.col("right") > limit, "lane": F.pmod(F.hash(GROUP), _LANES)})
+        .withColumns({f"{side}_ahead": F.sum(side).over(lane) - F.col(side) for side in _SIDES})
     )
-    summary = frame.groupBy(is_crowded).agg(F.count("*"), F.sum("left"), F.sum("right"))
-    totals = {crowded: figures for crowded, *figures in summary.collect()}
-    return (
-        GroupSizes(frame.where(~is_crowded), *totals.get(False, ())),
-        GroupSizes(frame.where(is_crowded), *totals.get(True, ())),
-    )
+    totals = np.zeros((2, 1 + len(_SIDES), _LANES), np.int64)
+    lanes = frame.groupBy("crowded", "lane").agg(F.count("*"), *map(F.sum, _SIDES))
+    for crowded, number, *figures in lanes.collect():
+        totals[int(crowded), :, number] = figures
+
+    def lined_up(crowded: bool) -> GroupSizes:
+        own = totals[int(crowded)]
+        ahead = {
+            f"{side}_ahead": F.col(f"{side}_ahead") + F.get(numbers(rows.cumsum() - rows), "lane")
+            for side, rows in zip(_SIDES, own[1:])
+        }
+        chosen = frame.where(F.col("crowded") == crowded).withColumns(ahead)
+        return GroupSizes(chosen, *own.sum(axis=1).tolist())
+
+    return lined_up(crowded=False), lined_up(crowded=True)
 
 
 def colocate(
@@ -75,34 +94,36 @@ def colocate(
 ) -> DataFrame:
     """Run ``task``, which returns left rows with ``added`` columns, on matching parts of both.
 
-    Only the groups in ``sizes`` take part, and each one's right rows must fit in a task. Small
-    groups share a task. The left rows of a large group are salted over several tasks, and each of
-    those gets a copy of its right rows.
+    Only the groups in ``sizes`` take part, and each one's right rows must fit in a task. Their line
+    is cut into equal shares. Small groups thus share a task, while the left rows of a large one are
+    salted over all the tasks that it spans, each of which gets a copy of its right rows.
     """
     rows = sizes.left + sizes.right
     task_count = _task_count(left.sparkSession, rows)
-    share = rows // (task_count * _PIECES_PER_TASK) + 1
-    piece = F.greatest(F.lit(share), F.col("right") / _MOST_COPIES_PER_ROW)
-    pieces = F.least(F.ceil(F.col("left") / piece), F.lit(task_count))
-    # Consecutive groups, such as days, go to consecutive tasks. Each such run starts anywhere.
-    run_start = F.hash(F.call_function("div", F.col(GROUP), F.lit(task_count)))
-    first_task = F.col(GROUP) % task_count + run_start
-    plan = sizes.frame.select(GROUP, pieces.alias("_pieces"), first_task.alias("_first_task"))
-    own_task = F.pmod(F.col("_first_task") + F.col("_piece"), F.lit(task_count)).cast("int")
-
-    def deal(side: DataFrame, piece_number: Column) -> GroupedData:
+    partitions = min(task_count, _most_partitions(left.sparkSession))
+    share = rows // task_count + 1
+    most_copies = F.ceil(_MOST_COPIES_PER_ROW * F.col("left") / (F.col("right") + 1))
+    plan = sizes.frame.select(
+        GROUP,
+        (F.col("left_ahead") + F.col("right_ahead")).alias("_start"),
+        F.least(F.col("left") + F.col("right"), most_copies * share).alias("_span"),
+    )
+
+    def task_at(offset: Column | int) -> Column:
+        return F.call_function("div", F.col("_start") + offset, F.lit(share)).cast("int")
+
+    def deal(side: DataFrame, task_number: Column) -> GroupedData:
         return (
             sized_join(side, plan, sizes.groups, [GROUP], "inner")
-            .withColumn("_piece", piece_number)
-            .select(*side.columns, own_task)
+            .select(*side.columns, task_number)
             # Naming the columns anew lets Spark tell the sides apart if they come from one table.
             .toDF(*side.columns, "_task")
-            .repartitionById(task_count, "_task")
+            .repartitionById(partitions, "_task")
             .groupBy("_task")
         )
 
-    salted = deal(left, F.pmod(row_hash(left), F.col("_pieces")))
-    copied = deal(right, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    salted = deal(left, task_at(F.pmod(row_hash(left), F.col("_span"))))
+    copied = deal(right, F.explode(F.sequence(task_at(0), task_at(F.col("_span") - 1))))
     schema = StructType([*left.schema, StructField("_task", IntegerType()), *added]).toNullable()
     run = tasks.as_group_function(task, to_arrow_schema(schema))
     return salted.cogroup(copied).applyInArrow(run, schema).drop("_task")
@@ -118,3 +139,9 @@ def _task_count(spark: SparkSession, rows: int) -> int:
         # Spark would shuffle a single partition again.
         2,
     )
+
+
+def _most_partitions(spark: SparkSession) -> int:
+    """Beyond this, tasks queue up within partitions, so that shuffle blocks do not get tiny."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, 8 * spark.sparkContext.defaultParallelism)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import day_number, period_number
-from kerbside.functions.geo import Position
+from kerbside.functions.geo import Position, is_located
 from kerbside.functions.values import ColumnOrName, as_column, is_finite
 
 GROUP = "_group"
@@ -44,6 +44,11 @@ class Match:
     event_group: Column
     clock: tuple[Column, Column, Column] | None = None
 
+    @classmethod
+    def anywhere(cls, *legs: Leg) -> Match:
+        """Points meet all events: the located rows of both sides form a single group."""
+        return cls(legs, *(is_located(position).cast("int") for position in legs[0]))
+
     @classmethod
     def same_key(cls, point_key: ColumnOrName, event_key: ColumnOrName, *legs: Leg) -> Match:
         """Points meet the events that have the same whole-number key."""

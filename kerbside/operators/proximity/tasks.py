@@ -58,6 +58,7 @@ class Layout:
     def batches(self, points: pa.Table, items: pa.Table) -> Iterator[Batch]:
         """Index ``items`` once and hand out the points in batches, group by group."""
         if not items.num_rows:
+            # An index needs a row. One of nulls belongs to no group, so no point finds it.
             items = pa.table({field.name: pa.nulls(1, field.type) for field in items.schema})
         index = self.index(items)
         order = np.argsort(_numbers(points, GROUP), kind="stable")

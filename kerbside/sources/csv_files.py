@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from kerbside import settings
 from kerbside.functions.parsing import is_blank, split_fields, unquote
-from kerbside.operators.joins import lookup_join, sized_join
+from kerbside.operators.joins import sized_join
 from kerbside.operators.prepare import add_row_id, conform_schema, normalized_name
 from kerbside.sources.filesystem import Files
 from kerbside.workspace import checkpoint, small_table
@@ -60,7 +60,8 @@ def csv_scan(
     )
     # Only one line of a file is its header. Copies of it further down are rows like any other.
     headers = rows.where(F.isnotnull("header_of")).groupBy("header_of").agg(F.min("_row"))
-    body = lookup_join(rows, headers.toDF("file_key", "_row"), ["_row"], "left_anti")
+    headers = checkpoint(headers.drop("header_of").toDF("_row"))
+    body = sized_join(rows, headers, len(paths), ["_row"], "left_anti")
     ids = [F.col("_row").alias(row_id)] if row_id else []
     return body.select(*ids, "file_name", *schema.fieldNames())
 
@@ -118,8 +119,8 @@ def bind_fields(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def report_rejected(layouts: DataFrame) -> None:
     """Log a warning for each file of ``bind_headers`` that is not accepted."""
-    rejected = layouts.where(~F.col("accepted")).coalesce(1)
-    for row in rejected.select("file_name", "missing_columns", "doubled_columns").toLocalIterator():
+    rejected = layouts.where(~F.col("accepted"))
+    for row in rejected.select("file_name", "missing_columns", "doubled_columns").collect():
         log.warning("Rejected %s: missing columns [%s], doubled columns [%s]", *row)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.clock import day_number
 from kerbside.functions.values import ColumnOrName
-from kerbside.operators.joins import union_all
+from kerbside.operators.joins import row_hash, union_all
 from kerbside.sources.filesystem import Files
 
 # Days since 1970-01-01. None stands for the rows that have no day.
@@ -66,15 +66,17 @@ class DayTable:
         if not commit["batches"]:
             raise FileNotFoundError(f"nothing has been committed to {self.folder}")
         reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
-        whole, partial = [], []
+        whole, scans = [], []
         for part in commit["parts"]:
             wanted = [day for day in part["days"] if days is None or day in days]
             path = f"{self.folder}/{part['name']}"
             if len(wanted) == part["days_written"]:
                 whole.append(path)
             elif wanted:
-                partial.append(reader.parquet(path).where(on_days(self.day, wanted)))
-        return union_all([reader.parquet(*whole), *partial])
+                scans.append(reader.parquet(path).where(on_days(self.day, wanted)))
+        if whole or not scans:
+            scans.append(reader.parquet(*whole))
+        return union_all(scans)
 
     def commit(
         self, batch: str, rows: DataFrame, replace: Collection[Day] = (), by_day: bool = False
@@ -94,7 +96,8 @@ class DayTable:
 
         name = f"part-{uuid.uuid4().hex}"
         # With days kept together, Parquet's statistics let readers skip those they do not want.
-        together = rows if by_day else rows.hint("rebalance", self.day)
+        # The hash lets a busy day be split over several ranges.
+        together = rows if by_day else rows.repartitionByRange(self.day, row_hash(rows))
         together.sortWithinPartitions(self.day).write.parquet(f"{self.folder}/{name}")
         written = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
         days = days_of(written, self.day)

@@ -123,12 +123,23 @@ def test_tiles_that_are_still_crowded_are_cut_again(spark, tmp_path, configure):
     assert_matches_sql(found, enrichment_sql.NEAREST_ACCIDENTS, data)
 
 
-def test_a_hot_pickup_point_is_spread_over_tasks(spark, tmp_path, configure):
+def test_hot_days_and_pickup_points_are_spread_evenly_over_tasks(spark, tmp_path, configure):
     configure(settings.TASK_ROWS, 500)
-    data = write_tables(tmp_path, trips=[trip(n) for n in range(3_000)], accidents=[accident(1)])
+    days = [NOON + timedelta(days=day) for day in (0, 0, 1, 2)]
+    data = write_tables(
+        tmp_path,
+        trips=[trip(n, days[n % 4]) for n in range(8_000)],
+        accidents=[accident(n, day) for n, day in enumerate(days)],
+    )
     enriched = enrichment.enrich_trips_with_accidents(spark, data)
     sizes = [rows for _, rows in enriched.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 3_000 and max(sizes) < 600
+    assert sum(sizes) == 8_000 and max(sizes) < 600
+
+
+def test_tasks_share_partitions_when_there_are_very_many(spark, odd_town, configure):
+    configure(settings.TASK_ROWS, 5)
+    found = exposure.nearest_prior_accidents(spark, odd_town)
+    assert_matches_sql(found, exposure_sql.NEAREST_PRIOR_ACCIDENTS, odd_town)
 
 
 def test_the_plan_shuffles_each_side_once_and_reads_only_what_it_needs(spark, small_city, capsys):

@@ -15,6 +15,8 @@ from kerbside.operators.proximity.trees import BoxIndex, Items, Probes
 DEGREES = st.floats(-500, 500)
 NUDGES = st.floats(-1, 1) | DEGREES
 
+repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=100)
+
 
 def textbook_miles(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     north, east = (math.sin(math.radians(angle) / 2) ** 2 for angle in (lat2 - lat1, lon2 - lon1))
@@ -27,7 +29,7 @@ def one_place(latitude: float, longitude: float) -> np.ndarray:
 
 
 @given(DEGREES, DEGREES, NUDGES, NUDGES)
-@settings(deadline=None, database=None)
+@repeatable
 def test_distance_is_the_haversine_and_symmetric(lat, lon, north, east):
     start, end = one_place(lat, lon), one_place(lat + north, lon + east)
     (miles,) = sphere.haversine_miles(start, end)
@@ -73,9 +75,6 @@ def scenes(*radii: float):
     return given(st.builds(Scene, st.integers(0), legs, st.booleans(), st.sampled_from(radii)))
 
 
-repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=100)
-
-
 @pytest.mark.parametrize("k", [1, 5, 40])
 @scenes(0.0, 0.5, math.inf)
 @repeatable
