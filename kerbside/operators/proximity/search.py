@@ -21,7 +21,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
 
 from kerbside import settings
 from kerbside.functions.geo import Position, unit_vector
@@ -36,6 +36,7 @@ from kerbside.operators.proximity.trees import LEAF_SIZE
 from kerbside.workspace import checkpoint
 
 _TILE_FIELD = StructField(TILE, LongType())
+_TILE_LIST_FIELD = StructField(TILE, ArrayType(LongType()))
 
 # Tiles are planned to be at most this full, which leaves room for the error of the sample.
 _TILE_FILL = 1 / 3
@@ -106,13 +107,14 @@ class Search:
         boxes, events = self._tile_boxes(tiled), tiled.drop(GROUP).withColumnRenamed(TILE, GROUP)
 
         def route(travellers: DataFrame, task: Callable, *added: StructField) -> DataFrame:
-            """Make the tile that ``task`` picks each row's group; its old one is its parent."""
+            """Put the tiles that ``task`` picks in place of the group, which becomes the parent."""
             reach = _greatest([F.col(measure.radius) for measure in self.measures])
-            task, fields = partial(task, layout=self.layout), [_TILE_FIELD, *added]
-            routed = colocate(travellers.withColumn(REACH, reach), boxes, sizes, task, fields)
+            task = partial(task, layout=self.layout)
+            routed = colocate(travellers.withColumn(REACH, reach), boxes, sizes, task, added)
             return routed.withColumnsRenamed({GROUP: parent, TILE: GROUP}).drop(REACH)
 
-        homed = route(points, tasks.find_home_tiles, StructField(clearance, DoubleType()))
+        home_fields = _TILE_FIELD, StructField(clearance, DoubleType())
+        homed = route(points, tasks.find_home_tiles, *home_fields)
         at_home = self.run(checkpoint(homed), events, depth + 1)
         at_home = checkpoint(at_home.withColumn(point, F.monotonically_increasing_id()))
         remaining = {measure.radius: measure.remaining_reach() for measure in self.measures}
@@ -126,8 +128,12 @@ class Search:
             *self.layout.point_columns,
             *(reach.alias(radius) for radius, reach in remaining.items()),
         )
-        visits = route(travellers, tasks.list_tiles_in_reach).where(F.col(GROUP) != F.col("_home"))
-        elsewhere = self.run(checkpoint(visits.drop("_home", parent)), events, depth + 1)
+        visits = (
+            route(travellers, tasks.list_tiles_in_reach, _TILE_LIST_FIELD)
+            .withColumn(GROUP, F.explode(F.array_remove(GROUP, F.col("_home"))))
+            .drop("_home", parent)
+        )
+        elsewhere = self.run(checkpoint(visits), events, depth + 1)
 
         answers = unsettled.select(point, *names).union(elsewhere.select(point, *names))
         combined = answers.groupBy(point).agg(

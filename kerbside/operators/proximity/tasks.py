@@ -82,6 +82,11 @@ class Batch:
         """The probes, each looking as far as that column of the points says."""
         return self.probes._replace(radius=_numbers(self.points, radius))
 
+    def lists(self, who: np.ndarray, values: pa.Array) -> pa.Array:
+        """One list for each point, from ``values`` that are ordered by their point, ``who``."""
+        offsets = np.searchsorted(who, np.arange(self.points.num_rows + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
 
 def _numbers(table: pa.Table, name: str) -> np.ndarray:
     return table[name].to_numpy()
@@ -115,8 +120,7 @@ def nearest_lists(
         who, rows, miles = np.nonzero(found)[0], rows[found], miles[found]
     fields = [batch.items[name].take(rows).combine_chunks() for name in carry]
     events = pa.StructArray.from_arrays([pa.array(miles), *fields], ["miles", *carry])
-    offsets = np.searchsorted(who, np.arange(batch.points.num_rows + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), events)
+    return batch.lists(who, events)
 
 
 def total_structs(batch: Batch, radius: str, values: Sequence[str]) -> pa.Array:
@@ -168,10 +172,11 @@ def find_home_tiles(points: pa.Table, tiles: pa.Table, layout: Layout) -> Iterat
 
 
 def list_tiles_in_reach(points: pa.Table, tiles: pa.Table, layout: Layout) -> Iterator[pa.Table]:
-    """One row for each point and each tile whose box is within its reach."""
+    """Append the list of tiles whose boxes are within each point's reach."""
     for batch in layout.batches(points, tiles):
         who, rows, _ = batch.index.within(batch.reaching(REACH))
-        yield batch.points.take(who).append_column(TILE, batch.items[TILE].take(rows))
+        in_reach = batch.items[TILE].take(rows).combine_chunks()
+        yield batch.points.append_column(TILE, batch.lists(who, in_reach))
 
 
 def as_group_function(

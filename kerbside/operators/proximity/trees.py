@@ -12,7 +12,7 @@ import numpy as np
 
 from kerbside.operators.proximity.sphere import bounds, haversine_miles, least_miles
 
-LEAF_SIZE = 16
+LEAF_SIZE = 12
 
 # Probe-node pairs examined at once, which bounds the memory of a search.
 _PAIRS_PER_STEP = 8_192
@@ -56,13 +56,13 @@ class Forest:
             if inner.any():
                 axis[inner], cut[inner] = self._sort_widest_axis(axes, start[inner], size[inner])
             levels.append((start, size, left, axis, cut))
-            start, size, half = start[inner], size[inner], size[inner] // 2
+            start, size, half = start[inner], size[inner], _left_size(size[inner])
             start, size = np.ravel([start, start + half], "F"), np.ravel([half, size - half], "F")
         self.depth = len(levels)
         self.start, self.size, self.left, self.axis, self.cut = map(np.concatenate, zip(*levels))
 
     def _sort_widest_axis(self, axes: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple:
-        """Sort each node's rows along its widest axis; return that axis and its median."""
+        """Sort each node's rows along its widest axis; return that axis and where to cut it."""
         first, node = np.cumsum(size) - size, np.repeat(np.arange(start.size), size)
         slots = (start - first)[node] + np.arange(node.size)
         rows = self.order[slots]
@@ -76,7 +76,7 @@ class Forest:
         row_bits = self.order.size.bit_length()
         keys = ((node + share) * 2 ** (63 - row_bits - start.size.bit_length())).astype(np.int64)
         self.order[slots] = np.sort(keys << row_bits | rows) & (2**row_bits - 1)
-        return axis, axes[axis, self.order[start + size // 2]]
+        return axis, axes[axis, self.order[start + _left_size(size)]]
 
     def roots(self, group: np.ndarray) -> np.ndarray:
         """The root of each group's tree, or -1 if it has none."""
@@ -245,6 +245,11 @@ class BoxIndex(Forest):
         return np.where(usable, miles, np.inf)
 
 
+def _left_size(size: np.ndarray) -> np.ndarray:
+    """About half of a node's rows, such that all leaves of a tree but its last are full."""
+    return (size + LEAF_SIZE - 1) // (2 * LEAF_SIZE) * LEAF_SIZE
+
+
 def _in_force(at: np.ndarray, times: tuple[np.ndarray, np.ndarray], which: np.ndarray):
     since, until = times
     return (since.take(which, 0) <= at) & (at <= until.take(which, 0))

@@ -9,7 +9,7 @@ import pytest
 from kerbside.session import build_session
 from kerbside.settings import Limit
 from kerbside.sources.filesystem import Files
-from tests.made_up import odd_tables, write_tables
+from tests.made_up import busy_tables, odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -61,6 +61,11 @@ def odd_town(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd-town"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def busy_town(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("busy-town"), **busy_tables())
+
+
 @pytest.fixture(scope="session")
 def ghost_town(tmp_path_factory) -> str:
     """All tables, without any rows."""

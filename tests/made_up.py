@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from math import inf, nan
 from pathlib import Path
@@ -126,10 +127,19 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     return _OddTown(seed).tables()
 
 
+def busy_tables(seed: int = 7) -> dict[str, list[dict]]:
+    """A year of the same town with the same faults, but with durations a model can learn."""
+    return _BusyTown(seed).tables()
+
+
 class _OddTown(random.Random):
+    trip_count = 400
+    days = DAYS
+    odd_seconds = (0, -60, 0.4, 10_800, 90_000)
+
     def tables(self) -> dict[str, list[dict]]:
-        ids = self.sample(range(-500, 2**40, 2**20), 2_000)
-        trips = [self.trip(ids.pop()) for _ in range(400)]
+        ids = self.sample(range(-500, 2**40, 2**20), self.trip_count + 1_600)
+        trips = [self.trip(ids.pop()) for _ in range(self.trip_count)]
         trips += [{**each, "trip_id": ids.pop()} for each in self.sample(trips, 40)]
         accidents = [self.accident(ids.pop()) for _ in range(300)]
         accidents += [{**each, "accident_id": ids.pop()} for each in self.sample(accidents, 20)]
@@ -151,11 +161,11 @@ class _OddTown(random.Random):
             "accident_lines": self.lines(files, "accidents", self.accident_fields),
         }
 
-    def mostly(self, usual, odd: list, share: float = 0.12):
+    def mostly(self, usual, odd: Sequence, share: float = 0.12):
         return self.choice(odd) if self.random() < share else usual
 
     def hour(self) -> datetime:
-        return self.choice(DAYS) + timedelta(hours=self.choice([0, 1, 2, 3, 22, 23]))
+        return self.choice(self.days) + timedelta(hours=self.choice([0, 1, 2, 3, 22, 23]))
 
     def moment(self) -> datetime:
         return self.hour() + timedelta(minutes=5 * self.randrange(12))
@@ -168,7 +178,7 @@ class _OddTown(random.Random):
     def trip(self, trip_id: int) -> dict:
         at = self.moment() + timedelta(microseconds=self.choice([0, 0, 1, -1, 61_700_000]))
         miles = round(self.expovariate(0.5), 1)
-        seconds = self.mostly(200 + 240 * miles + self.gauss(0, 30), [0, -60, 0.4, 10_800, 90_000])
+        seconds = self.mostly(200 + 240 * miles + self.gauss(0, 30), self.odd_seconds)
         row = trip(trip_id, at, self.place(), self.place(), seconds)
         row["received_at"] = self.mostly(row["received_at"], [NOON, at + timedelta(days=20)])
         row["trip_distance"] = self.mostly(miles, [None, nan, inf, 0.0, -0.0, -1.5, 20.0, 400.0])
@@ -234,3 +244,9 @@ class _OddTown(random.Random):
     def accident_fields(self, header: str) -> list[str]:
         date, time, *numbers, _ = list(self.accident(0).values())[1:]
         return [(date or "").rstrip(), time or "", self.remark(), *map(self.number, numbers)]
+
+
+class _BusyTown(_OddTown):
+    trip_count = 6_000
+    days = [datetime(2015, 7, 1) + timedelta(days=day) for day in range(0, 366, 6)]
+    odd_seconds = (0, -60, 0.4)

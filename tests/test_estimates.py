@@ -17,31 +17,31 @@ def is_plausible(hits, trials, chance: float) -> bool:
     return np.all(abs(hits - trials * chance) <= 5 * np.sqrt(trials * chance * (1 - chance)) + 1)
 
 
-def test_a_tenth_of_each_month_and_fleet_is_sampled_unchanged(spark, city):
-    kept = sampling.sample_trips(spark, city).toArrow()
+def test_a_tenth_of_each_month_and_fleet_is_sampled_unchanged(spark, busy_town):
+    kept = sampling.sample_trips(spark, busy_town).toArrow()
     own_rows = f"SELECT trip_id, {JOURNEY} FROM trips SEMI JOIN kept USING (trip_id)"
-    assert_same_rows(kept, run_sql(own_rows, city, kept=kept))
+    assert_same_rows(kept, run_sql(own_rows, busy_town, kept=kept))
     groups = sql_frame(
         """SELECT count(kept.trip_id) AS hits, count(*) AS trials
         FROM trips t LEFT JOIN kept USING (trip_id)
         GROUP BY CUBE (month(t.pickup_datetime), fleet)""",
-        city,
+        busy_town,
         kept=kept,
     )
     assert is_plausible(groups.hits, groups.trials, 0.1)
 
 
 @pytest.mark.parametrize("job", [sampling.split_train_test, steps.split_labels])
-def test_the_split_holds_within_months_and_within_the_sample(spark, city, job):
-    parts = job(spark, city).toArrow()
+def test_the_split_holds_within_months_and_within_the_sample(spark, busy_town, job):
+    parts = job(spark, busy_town).toArrow()
     groups = sql_frame(
         f"""SELECT count(*) FILTER (split = 'train') AS hits, count(split) AS placed,
         count(*) AS trials
         FROM trips LEFT JOIN parts USING (trip_id) WHERE {IS_COMPLETE}
         GROUP BY CUBE (month(pickup_datetime), trip_id IN (SELECT trip_id FROM kept))""",
-        city,
+        busy_town,
         parts=parts,
-        kept=sampling.sample_trips(spark, city).toArrow(),
+        kept=sampling.sample_trips(spark, busy_town).toArrow(),
     )
     assert (groups.placed == groups.trials).all() and groups.trials.max() == parts.num_rows
     assert is_plausible(groups.hits, groups.trials, 0.7)
@@ -58,13 +58,13 @@ def test_each_day_gives_the_same_number_of_weighted_trips(spark, odd_town):
     assert_same_rows(run_sql(found, odd_town, kept=kept), run_sql(expected, odd_town))
 
 
-def test_row_count_estimates(spark, city, ghost_town):
+def test_row_count_estimates(spark, busy_town, ghost_town):
     counts = f"SELECT count(*), count(*) FILTER ({IS_COMPLETE}), (FROM accidents SELECT count(*))"
-    trips, complete, accidents = sql_frame(f"{counts} FROM trips", city).iloc[0]
-    (estimate,) = features.approx_prepared_row_count(spark, city).first()
+    trips, complete, accidents = sql_frame(f"{counts} FROM trips", busy_town).iloc[0]
+    (estimate,) = features.approx_prepared_row_count(spark, busy_town).first()
     assert estimate == pytest.approx(complete, abs=10 * sqrt(complete))
-    assert is_plausible(steps.estimated_trip_count(spark, city).first()[0] / 10, trips, 0.1)
-    assert is_plausible(steps.sampled_accidents(spark, city).count(), accidents, 0.1)
+    assert is_plausible(steps.estimated_trip_count(spark, busy_town).first()[0] / 10, trips, 0.1)
+    assert is_plausible(steps.sampled_accidents(spark, busy_town).count(), accidents, 0.1)
     assert features.approx_prepared_row_count(spark, ghost_town).first() == (0,)
 
 

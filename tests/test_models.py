@@ -12,7 +12,7 @@ from kerbside.models import boosting
 from kerbside.models.errors import evaluate_rmse
 from kerbside.models.explain import with_contributions
 from kerbside.models.linear import least_squares
-from kerbside.plans import baselines, evaluation, features, training
+from kerbside.plans import baselines, evaluation, features, steps, training
 from kerbside.plans.enrichment_sql import ENRICHED_TRIPS
 from kerbside.plans.features_sql import FEATURE_TABLE
 from kerbside.plans.records_sql import DURATION, IS_COMPLETE, IS_HISTORY
@@ -25,8 +25,8 @@ STUMPS = boosting.Boosting(rounds=2, max_depth=2)
 
 
 @pytest.fixture(scope="module")
-def prepared(city) -> pd.DataFrame:
-    return sql_frame(f"SELECT *, {IS_HISTORY} AS is_history FROM ({FEATURE_TABLE})", city)
+def prepared(busy_town) -> pd.DataFrame:
+    return sql_frame(f"SELECT *, {IS_HISTORY} AS is_history FROM ({FEATURE_TABLE})", busy_town)
 
 
 @pytest.fixture(scope="module")
@@ -79,10 +79,12 @@ def test_a_model_can_be_fitted_to_very_few_rows(spark, rows, expected):
     assert boosting.predict(model, small_table(spark, [(1,)], "a int")).first() == (1, expected)
 
 
-def test_training_saves_the_model_and_its_test_predictions(spark, city, prepared, tmp_path):
-    result = training.train_duration_model(spark, city, str(tmp_path))
+@pytest.mark.parametrize("tables", ["city", "busy_town"])
+def test_training_saves_the_model_and_its_test_predictions(spark, request, tables, tmp_path):
+    data = request.getfixturevalue(tables)
+    result = training.train_duration_model(spark, data, str(tmp_path))
     scored = result.toPandas()
-    assert sorted(scored.trip_id) == sorted(prepared.trip_id)
+    assert sorted(scored.trip_id) == sorted(sql_frame(FEATURE_TABLE, data).trip_id)
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
     assert_learned(test, train)
     for part in (train, test):
@@ -92,33 +94,51 @@ def test_training_saves_the_model_and_its_test_predictions(spark, city, prepared
     assert model_path.parent.name == csv_path.parent.name
     written = result.where("split = 'test'").select("prediction", "label")
     assert_same_rows(read_predictions(spark, str(csv_path)), written)
-    again = boosting.predict(load_model(str(model_path)), features.feature_table(spark, city))
+    again = boosting.predict(load_model(str(model_path)), features.feature_table(spark, data))
     assert_same_rows(*(each.select("trip_id", "prediction") for each in (again, result)))
 
 
-def test_importances(spark, small_city):
-    found = training.feature_importances(spark, small_city).toPandas().set_index("name")
+def test_fitted_and_held_out_trips_make_up_all_complete_ones(spark, busy_town, prepared):
+    train = steps.fitted_durations(spark, busy_town).toPandas()
+    test = steps.held_out_predictions(spark, busy_town).toPandas()
+    assert sorted([*train.trip_id, *test.trip_id]) == sorted(prepared.trip_id)
+    assert rmse(train) < train.label.std()
+    assert_learned(test, train)
+
+
+def test_a_reloaded_model_predicts_exactly_the_same(spark, odd_town):
+    rows = steps.reloaded_model_predictions(spark, odd_town).toPandas()
+    assert np.isfinite(rows.prediction).all() and rows.prediction.equals(rows.fitted_prediction)
+
+
+def test_there_are_ten_trees_of_at_most_five_levels(spark, odd_town):
+    trees = steps.fitted_trees(spark, odd_town).toPandas()
+    assert trees.weight.tolist() == [1.0] + [0.1] * 9 and trees.depth.max() == 5
+
+
+def test_importances(spark, busy_town):
+    found = training.feature_importances(spark, busy_town).toPandas().set_index("name")
     assert found.idx.tolist() == list(range(26))
     assert found.importance.min() >= 0 and found.importance.sum() == pytest.approx(1)
     assert "trip_distance" in found.importance.nlargest(3)
 
 
-def test_a_saved_model_scores_a_stream_like_a_batch(spark, city, history, tmp_path):
-    streamed = stream_score_trips(spark, city, str(tmp_path))
+def test_a_saved_model_scores_a_stream_like_a_batch(spark, busy_town, history, tmp_path):
+    streamed = stream_score_trips(spark, busy_town, str(tmp_path))
     (model_path,) = tmp_path.glob("models/*/*")
-    batch = training.score_with_model_at(spark, city, str(model_path), str(tmp_path))
+    batch = training.score_with_model_at(spark, busy_town, str(model_path), str(tmp_path))
     assert_same_rows(streamed.where("scored").drop("scored"), batch)
 
     rows = streamed.toPandas()
-    assert len(rows) == len(sql_frame(f"FROM trips WHERE NOT {IS_HISTORY}", city))
+    assert len(rows) == len(sql_frame(f"FROM trips WHERE NOT {IS_HISTORY}", busy_town))
     assert (rows.scored == rows.prediction.notna()).all() and not rows.scored.all()
     assert rows[rows.scored].label.isna().any()
     assert_learned(rows.dropna(), history)
 
 
-def test_tuning_saves_the_best_setting(spark, small_city, tmp_path):
-    trials = training.tune_duration_model(spark, small_city, str(tmp_path)).toPandas()
-    labels = sql_frame(FEATURE_TABLE, small_city).label
+def test_tuning_saves_the_best_setting(spark, busy_town, tmp_path):
+    trials = training.tune_duration_model(spark, busy_town, str(tmp_path)).toPandas()
+    labels = sql_frame(FEATURE_TABLE, busy_town).label
     by_setting = trials.groupby(["max_depth", "rounds"])
     assert len(trials) == 12 and (trials.total_rows == len(labels)).all()
     assert (by_setting.fold_rows.sum() == len(labels)).all()
@@ -131,8 +151,8 @@ def test_tuning_saves_the_best_setting(spark, small_city, tmp_path):
     assert (saved.getMaxDepth(), len(saved.trees)) == (best.max_depth.max(), best.rounds.max())
 
 
-def test_intervals_hold_nine_in_ten_durations(spark, city):
-    rows = training.duration_prediction_intervals(spark, city).toPandas()
+def test_intervals_hold_nine_in_ten_durations(spark, busy_town):
+    rows = training.duration_prediction_intervals(spark, busy_town).toPandas()
     calibration, test = rows[rows.split == "calibration"], rows[rows.split == "test"]
     errors = (calibration.prediction - calibration.label).abs()
     margin = np.quantile(errors, 0.9, method="inverted_cdf")
@@ -149,8 +169,8 @@ def test_contributions_add_up_to_the_prediction(spark, odd_town):
     assert np.allclose(credits.filter(regex=r"_\d_").sum(axis=1), rows.accident_seconds)
 
 
-def test_every_ablated_model_still_learns(spark, city, history, later):
-    variants = evaluation.accident_feature_ablation(spark, city).toPandas().groupby("variant")
+def test_every_ablated_model_still_learns(spark, busy_town, history, later):
+    variants = evaluation.accident_feature_ablation(spark, busy_town).toPandas().groupby("variant")
     assert set(variants.groups) == {"all", "no_dropoff_time", "no_accidents"}
     for _, scored in variants:
         assert sorted(scored.trip_id) == sorted(later.trip_id)
@@ -158,8 +178,8 @@ def test_every_ablated_model_still_learns(spark, city, history, later):
         assert_learned(scored, history)
 
 
-def test_the_backtest_trains_on_all_earlier_trips(spark, city, prepared):
-    quarters = evaluation.rolling_backtest(spark, city).toPandas().groupby("quarter_start")
+def test_the_backtest_trains_on_all_earlier_trips(spark, busy_town, prepared):
+    quarters = evaluation.rolling_backtest(spark, busy_town).toPandas().groupby("quarter_start")
     assert [str(start) for start in quarters.groups] == ["2015-10-01", "2016-01-01", "2016-04-01"]
     for start, scored in quarters:
         earlier = prepared[prepared.pickup_datetime < pd.Timestamp(start)]
@@ -168,8 +188,9 @@ def test_the_backtest_trains_on_all_earlier_trips(spark, city, prepared):
         assert_learned(scored, earlier)
 
 
-def test_the_error_curve_starts_at_the_mean_and_falls(spark, city, history, later):
-    curve = evaluation.boosting_error_curve(spark, city).toPandas().set_index("trees").sort_index()
+def test_the_error_curve_starts_at_the_mean_and_falls(spark, busy_town, history, later):
+    curve = evaluation.boosting_error_curve(spark, busy_town).toPandas()
+    curve = curve.set_index("trees").sort_index()
     of_the_mean = later.label - history.label.mean()
     start = history.label.std(ddof=0), np.sqrt((of_the_mean**2).mean()), of_the_mean.abs().median()
     assert curve.index.tolist() == list(range(11))
@@ -178,8 +199,8 @@ def test_the_error_curve_starts_at_the_mean_and_falls(spark, city, history, late
     assert curve.test_median_error[10] < 0.6 * curve.test_median_error[0]
 
 
-def test_segments_add_up_to_the_overall_error(spark, city, history, later):
-    rows = evaluation.model_error_by_segment(spark, city).toPandas().eval("mse = rmse ** 2")
+def test_segments_add_up_to_the_overall_error(spark, busy_town, history, later):
+    rows = evaluation.model_error_by_segment(spark, busy_town).toPandas().eval("mse = rmse ** 2")
     overall = rows[rows.dimension == "overall"].squeeze()
     assert overall.mae < (later.label - history.label.mean()).abs().mean()
     near = rows[rows.segment == "near"].squeeze()
@@ -214,16 +235,33 @@ def test_least_squares_copes_with_constant_and_collinear_features(spark):
     assert (intercept, slopes["a"] + 2 * slopes["b"], slopes["c"]) == pytest.approx((3, 5, 0))
 
 
-def test_each_pickup_is_in_its_nearest_zone(spark, city):
-    zones = sql_frame(
+def zoned_pickups(spark, data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The pickups of the service area and the zones' centres, in flat miles, indexed by zone."""
+    rows = sql_frame(
         """FROM trips LEFT JOIN zones USING (trip_id)
         WHERE pickup_latitude BETWEEN 40.4 AND 41 AND pickup_longitude BETWEEN -74.3 AND -73.6""",
-        city,
-        zones=features.pickup_zones(spark, city).toArrow(),
-    )
+        data_dir,
+        zones=features.pickup_zones(spark, data_dir).toArrow(),
+    ).set_index("zone_id")
     scale = features.SERVICE_AREA.miles_per_degree
-    points = zones[["pickup_latitude", "pickup_longitude"]].to_numpy() * scale
-    centres = zones.groupby("zone_id")[["centre_latitude", "centre_longitude"]].first()
-    squares = ((points[:, None] - centres.to_numpy() * scale) ** 2).sum(axis=2)
-    assert len(centres) <= 20 and (centres.index[squares.argmin(axis=1)] == zones.zone_id).all()
-    assert squares.min(axis=1).mean() < 0.08 * points.var(axis=0).sum()
+    centres = rows[["centre_latitude", "centre_longitude"]].drop_duplicates().sort_index()
+    return rows[["pickup_latitude", "pickup_longitude"]] * scale, centres * scale
+
+
+def squared_miles(points: pd.DataFrame, centres: pd.DataFrame) -> np.ndarray:
+    return ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
+
+
+def test_twenty_zones_account_for_most_of_a_city(spark, city):
+    points, centres = zoned_pickups(spark, city)
+    assert len(centres) <= 20
+    assert squared_miles(points, centres).min(axis=1).mean() < 0.08 * points.var().sum()
+
+
+def test_zones_are_the_nearest_and_plain_k_means_hardly_improves_them(spark, busy_town):
+    points, centres = zoned_pickups(spark, busy_town)
+    ours = refined = squared_miles(points, centres)
+    assert (centres.index[ours.argmin(axis=1)] == points.index).all()
+    for _ in range(10):
+        refined = squared_miles(points, points.groupby(refined.argmin(axis=1)).mean())
+    assert ours.min(axis=1).sum() < 1.05 * refined.min(axis=1).sum()
