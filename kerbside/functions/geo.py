@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.values import is_finite
 
+# The mean radius of the earth, and how finely reports divide the map.
 EARTH_RADIUS_MILES = 3959.0
 MAP_CELLS_PER_DEGREE = 100
 

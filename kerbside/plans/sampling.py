@@ -12,6 +12,7 @@ from kerbside.operators.ranking import top_k_per_group
 from kerbside.plans.records import TRIP_COLUMNS, is_complete, pickup_day
 from kerbside.sources.tables import read_trips
 
+# The default seed, the share of trips that the whole job samples, and how it divides them.
 SEED = 1
 SAMPLE_FRACTION = 0.1
 TRAIN_AND_TEST = {"train": 0.7, "test": 0.3}

@@ -31,6 +31,9 @@ REMEMBERED_BATCHES = 100
 # A day that has been appended to this many times is gathered into the next batch's folder.
 MOST_FOLDERS_PER_DAY = 32
 
+# 1582-10-15. Spark shifts some earlier dates when it pushes them down to a scan, and loses rows.
+_FIRST_GREGORIAN_DAY = -141_427
+
 
 def days_of(frame: DataFrame, time: ColumnOrName) -> set[Day]:
     """The days on which ``time`` falls. The calendar bounds their number, not the rows."""
@@ -39,8 +42,13 @@ def days_of(frame: DataFrame, time: ColumnOrName) -> set[Day]:
 
 def on_days(column: str, days: Collection[Day]) -> Column:
     """True if the date ``column`` is one of ``days``. Never null, and pushed down to scans."""
-    dates = ", ".join(f"date_from_unix_date({day})" for day in days if day is not None)
-    listed = F.col(column).isNotNull() & F.expr(f"`{column}` IN ({dates})" if dates else "false")
+    real = [day for day in days if day is not None]
+    if real and min(real) >= _FIRST_GREGORIAN_DAY:
+        dates = ", ".join(f"date_from_unix_date({day})" for day in real)
+        listed = F.expr(f"`{column}` IN ({dates})")
+    else:
+        listed = day_number(column).isin(real)
+    listed &= F.col(column).isNotNull()
     return listed | F.col(column).isNull() if None in days else listed
 
 

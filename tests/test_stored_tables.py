@@ -32,7 +32,7 @@ def table(spark, tmp_path) -> DayTable:
 
 
 def commit(table: DayTable, batch: str, replace=(), **days: int | None) -> None:
-    rows = [(day and date(1970, 1, 1 + day), note) for note, day in days.items()]
+    rows = [(day and date(1970, 1, 1) + timedelta(day), note) for note, day in days.items()]
     table.commit(batch, small_table(table.spark, rows, "day date, note string"), replace)
 
 
@@ -52,6 +52,11 @@ def test_days_are_appended_to_and_replaced(table):
     assert len(table.unused_folders()) == 1
 
 
+def test_a_stray_day_that_the_calendar_reform_skipped_is_found(table):
+    commit(table, "first", a=-141_432, b=-141_431)
+    assert notes(table, {-141_432}) == "a"
+
+
 def test_a_stopped_batch_is_never_seen(table, stop_once):
     commit(table, "first", a=1)
     with stop_once("notes"):
