@@ -49,7 +49,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     Only the lookup rows of hot keys are copied, once for each of those tasks.
     """
-    keys = list(keys)
+    # Inside a struct nulls are equal, so a mass of rows without a key is spread out too.
+    whole_key = F.struct(*keys)
     task_rows = settings.TASK_ROWS.get(facts.sparkSession)
     hot_keys = checkpoint(
         facts.groupBy(*keys)
@@ -57,12 +58,13 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(MOST_SALTED_KEYS)
+        .select(whole_key.alias("_hot_key"), "_salts")
     )
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        flagged = side.join(F.broadcast(hot_keys), keys, "left")
-        return flagged.withColumn("_salt", salt).drop("_salts")
+        flagged = side.join(F.broadcast(hot_keys), whole_key == F.col("_hot_key"), "left")
+        return flagged.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     spread_facts = salted(facts, F.pmod(row_hash(facts), salts))
     copied_lookup = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -23,7 +23,6 @@ from kerbside.operators.proximity.search import Search
 from kerbside.operators.proximity.tasks import SCATTER, Layout
 from kerbside.operators.ranking import Ties, slot_names, top_k_per_group
 from kerbside.operators.running import with_running
-from kerbside.workspace import checkpoint
 
 NEAREST = "nearest"
 _RADIUS = "_radius"
@@ -168,7 +167,7 @@ def _nearest_by_shared_rank(
         .where(F.col("rank") <= k)
         .select(*points.columns, F.col("rank").cast("int"), "miles", "_site.*")
     )
-    listed = lookup_join(checkpoint(ranked), members, site, "inner")
+    listed = lookup_join(ranked, members, site, "inner")
     return listed.select(*points.columns, "rank", "miles", *carry)
 
 

@@ -102,6 +102,10 @@ class Search:
     def _tile_by_tile(
         self, points: DataFrame, tiled: DataFrame, sizes: GroupSizes, depth: int
     ) -> DataFrame:
+        """Search each point in its home tile, and then in every other tile that can still matter.
+
+        A point's clearance is the least distance to any tile but its home, or null without one.
+        """
         parent, clearance, point = (f"_{name}_{depth}" for name in ("parent", "clearance", "point"))
         names = [measure.name for measure in self.measures]
         boxes, events = self._tile_boxes(tiled), tiled.drop(GROUP).withColumnRenamed(TILE, GROUP)

@@ -93,6 +93,15 @@ def test_a_salted_join_equals_a_plain_one(spark, configure, how):
     assert_same_rows(joins.salted_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_salted_join_spreads_a_hot_key(spark, configure, many_ranges, hot_key):
+    configure(settings.TASK_ROWS, 10)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    facts = spark.range(2_000).withColumn("key", F.lit(hot_key).cast("int"))
+    joined = joins.salted_join(facts, small_table(spark, [(7,)], "key int"), ["key"], "left")
+    assert max(rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()) < 500
+
+
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_running_sums_carry_across_ranges(spark, many_ranges, inclusive):
     sizes = {"hot": 300, None: 90, "rare": 2}

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside import settings
+from kerbside.functions.geo import Position
+from kerbside.operators.proximity import Match, nearest_events
 from kerbside.plans import (
     baselines,
     baselines_sql,
@@ -85,6 +87,17 @@ def test_every_trip_survives_without_accidents(spark, tmp_path):
     assert [row[8:] for row in rows] == [(None,) * 15] * 3
 
 
+def test_the_join_takes_any_names_and_carries_any_columns(spark):
+    deliveries = spark.sql(
+        "SELECT TIMESTAMP '2016-01-05 23:30:00' AS ordered_at, 0F AS lat, 0 AS lon,"
+        " map('items', array(1.5)) AS basket"
+    )
+    closures = spark.sql("SELECT 'A1' AS closure_id, DATE '2016-01-05' AS closed_on, 0 y, 1.0 x")
+    match = Match.same_day("ordered_at", "closed_on", (Position("lat", "lon"), Position("y", "x")))
+    (row,) = nearest_events(deliveries, closures, match, order_by=["closure_id"], k=3).collect()
+    assert row == (*deliveries.first(), 1, pytest.approx(MILES_PER_DEGREE), "A1")
+
+
 @pytest.mark.parametrize("options", [{"k": 0}, {"ties": "dense"}])
 def test_senseless_options_are_refused(spark, ties, options):
     points, events = read_trips(spark, ties), enrichment.dated_accidents(spark, ties)
