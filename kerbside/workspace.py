@@ -41,6 +41,22 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` to the new folder ``path`` as Parquet, and return it as read from there."""
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def work_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but compressed, and readers pay only for the columns that they use."""
+    return write_table(frame, new_work_folder(frame.sparkSession, purpose))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A few rows, with ``columns`` given as DDL, as a table that is part of the plan itself.
 
