@@ -11,6 +11,7 @@ not clustered, and each of those two is alone in the class of the same number.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,11 +25,12 @@ from kerbside.workspace import work_table
 
 BOUNDARY, RARE, FIRST_FREE = 0, 1, 2
 
-# In each sweep one word in this many stays put, so that neighbours do not chase each other.
-RESTING_PERIOD = 4
+# Each move is judged as if it were the only one, so too many at once can undo one another. A sweep
+# makes the first of these shares of its moves that raises the likelihood.
+MOVE_SHARES = (3 / 4, 1 / 4, 1 / 16)
 
 # Clustering stops when a sweep gains less log likelihood than this per token.
-LEAST_GAIN = 1e-3
+LEAST_GAIN = 1e-4
 
 NEIGHBOUR = np.dtype([("word", "<i4"), ("follows", "?"), ("count", "<f8")])
 
@@ -55,7 +57,7 @@ class Clustering:
         rest[own, :] -= after
         rest[:, own] -= before
         rest[own, own] -= doubled
-        without, totals, inner = _x_log_x(rest), rest.sum(axis=1), rest.diagonal()
+        without, totals, inner = _x_log_x(rest), rest.sum(axis=1) + before, rest.diagonal()
         # Joining a class raises its row and its column. Where the two cross, it raises one cell.
         raised = _x_log_x(rest + after) - without + _x_log_x(rest.T + before) - without.T
         gains = (
@@ -75,18 +77,25 @@ def cluster_words(bigrams: DataFrame, n_words: int, n_classes: int, sweeps: int)
     words, size = work_table(_neighbour_lists(bigrams), "neighbours"), FIRST_FREE + n_classes
     dealt = np.concatenate([[BOUNDARY, RARE], FIRST_FREE + np.arange(n_words) % n_classes])
     best = Clustering(dealt, _count_transitions(words, dealt, size))
-    for sweep in range(sweeps if n_words > n_classes else 0):
-        rests = F.pmod(F.hash("word"), F.lit(RESTING_PERIOD)) == sweep % RESTING_PERIOD
-        classes = _exchange(words.where((F.col("word") >= FIRST_FREE) & ~rests), best)
-        moved = Clustering(classes, _count_transitions(words, classes, size))
-        gain = moved.log_likelihood - best.log_likelihood
-        if gain > 0:
-            best = moved
-        if gain < LEAST_GAIN * best.transitions.sum():
+    for number in range(sweeps if n_words > n_classes else 0):
+        last, best = best, _sweep(words, best, np.random.default_rng(number))
+        if best.log_likelihood - last.log_likelihood < LEAST_GAIN * best.transitions.sum():
             break
     return best
 
 
+def _sweep(words: DataFrame, current: Clustering, draws: np.random.Generator) -> Clustering:
+    wanted = _best_classes(words.where(F.col("word") >= FIRST_FREE), current)
+    movers = draws.permutation(np.flatnonzero(wanted != current.classes))
+    for share in MOVE_SHARES if movers.size else ():
+        classes, moving = current.classes.copy(), movers[: math.ceil(share * movers.size)]
+        classes[moving] = wanted[moving]
+        moved = Clustering(classes, _count_transitions(words, classes, len(current.transitions)))
+        if moved.log_likelihood > current.log_likelihood:
+            return moved
+    return current
+
+
 def _neighbour_lists(bigrams: DataFrame) -> DataFrame:
     """Each ``word`` with its packed ``neighbours``, of which it has at most two per word."""
 
@@ -118,7 +127,7 @@ def _count_transitions(words: DataFrame, classes: np.ndarray, size: int) -> np.n
     return np.bincount(cells, counts, size * size).reshape(size, size)
 
 
-def _exchange(words: DataFrame, current: Clustering) -> np.ndarray:
+def _best_classes(words: DataFrame, current: Clustering) -> np.ndarray:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen = [current.best_class(*entry) for entry in _unpack([batch])]
