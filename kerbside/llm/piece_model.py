@@ -16,14 +16,15 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from kerbside.llm.arrays import binary_rows, bytes_of
-from kerbside.llm.encoding import ID_LISTS
+from kerbside.llm.arrays import bytes_of
+from kerbside.llm.encoding import ID_LISTS, WordTable
 
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
@@ -60,7 +61,7 @@ class PieceModel:
                 surfaces.append(bytes.fromhex(text[3:5]))
                 self._byte_ids[surfaces[-1][0]] = number
             elif kind == UNKNOWN:
-                self.unknown_id = number
+                self._unknown_id = number
                 surfaces.append(UNKNOWN_TEXT.encode())
             elif kind == CONTROL:
                 surfaces.append(b"")
@@ -77,7 +78,8 @@ class PieceModel:
         self._unknown_score = min(self._scores.values(), default=0.0) - UNKNOWN_PENALTY
         self._breaks_at_lines = not any("\n" in text for text in self._ids)
         self._adds_prefix = normalizer.get(DUMMY_PREFIX, True)
-        rewrites = normalizer.get(CHARACTER_MAP) or normalizer.get(SQUEEZE_SPACES, True)
+        self._trims = normalizer.get(SQUEEZE_SPACES, True)
+        rewrites = normalizer.get(CHARACTER_MAP) or self._trims
         self._normalizer = SentencePieceProcessor(model_proto=serialized) if rewrites else None
 
     def mark(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,19 +100,33 @@ class PieceModel:
         in_order = words.take(order).to_numpy(zero_copy_only=False)
         return pa.array(self._walk_trie(in_order), ID_LISTS, size=len(words)).take(order.argsort())
 
+    def encode(self, texts: pa.Array, table: WordTable) -> tuple[np.ndarray, np.ndarray]:
+        """The ragged ids of the texts. A run of unknown characters is one unknown piece."""
+        ids, offsets = table.encode(*self.mark(texts))
+        unknown = np.flatnonzero(ids == self._unknown_id)
+        repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        return np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets)
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of ragged ids. Ids outside the vocabulary read as the unknown piece."""
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self.unknown_id)
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
         data, piece_starts = bytes_of(self._surfaces.take(ids))
-        text_starts = piece_starts[offsets]
-        first_pieces = np.searchsorted(piece_starts, text_starts[:-1], "right") - 1
-        texts, unmarked = [], (self.unknown_id, self._byte_ids.get(ord(" ")))
-        for text, first in zip(binary_rows(data, text_starts).to_pylist(), first_pieces):
-            if text and self._adds_prefix and ids[first] not in unmarked:
-                text = text.removeprefix(b" ")
-            texts.append(text.decode(errors="replace"))
+        texts = []
+        for first, end in pairwise(offsets):
+            start = piece_starts[first] + self._added_marks(ids[first:end])
+            texts.append(data[start : piece_starts[end]].tobytes().decode(errors="replace"))
         return pa.array(texts, pa.string())
 
+    def _added_marks(self, ids: np.ndarray) -> int:
+        """How many marks at the start of a text stand for no space."""
+        count = 0
+        for number in ids if self._adds_prefix or self._trims else ():
+            piece = self._surfaces[number].as_py().decode(errors="replace")
+            count += piece.startswith(" ") and self._ids.get(piece) == number
+            if piece and not (self._trims and number == self._ids.get(" ")):
+                break
+        return count
+
     def _walk_trie(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
         branch, states = "", [(0.0, "")]
         for word in sorted_words:
@@ -166,7 +182,7 @@ class PieceModel:
             elif self._byte_ids:
                 backwards += [self._byte_ids[byte] for byte in reversed(piece.encode())]
             else:
-                backwards.append(self.unknown_id)
+                backwards.append(self._unknown_id)
             end -= len(piece)
         return backwards[::-1]
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -39,8 +38,7 @@ def encode_pieces(docs: DataFrame, model_path: str, lexicon_words: int = 500_000
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
             model = get_model()
-            ids, offsets = get_table().encode(*model.mark(batch["text"]))
-            ids, offsets = _merge_runs(ids, offsets, model.unknown_id)
+            ids, offsets = model.encode(batch["text"], get_table())
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -79,13 +77,3 @@ def _lexicon(texts: DataFrame, get_model: Callable[[], PieceModel], most: int) -
     words = frequent_words(work_table(counts, "marked-words"), most).select("word")
     stretches = words.repartitionByRange(shuffle_partitions(texts.sparkSession), "word")
     return stretches.sortWithinPartitions("word").mapInArrow(segment, "word string, ids array<int>")
-
-
-def _merge_runs(
-    ids: np.ndarray, offsets: np.ndarray, unknown_id: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A run of unknown characters is one unknown piece."""
-    is_repeat = np.zeros(ids.size + 1, bool)
-    is_repeat[1:-1] = (ids[1:] == unknown_id) & (ids[:-1] == unknown_id)
-    is_repeat[offsets] = False
-    return ids[~is_repeat[:-1]], offsets - np.searchsorted(np.flatnonzero(is_repeat), offsets)
