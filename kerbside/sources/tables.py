@@ -15,6 +15,9 @@ TABLE_SCHEMAS = {
     "accident_lines": schemas.LINES,
 }
 
+# By default a stream overlooks files dated a week before the newest, as late ones can be.
+ANY_FILE_AGE = "3650000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -31,10 +34,10 @@ def read_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The table as a stream that takes up its files as they appear."""
+    """The table as a stream that takes up its files as they appear, whatever their dates."""
     # A file stream accepts a folder or a pattern. The braces make a pattern of a single file.
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )

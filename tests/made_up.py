@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -98,11 +99,13 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[name]))
 
 
-def add_rows(folder: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one more file to a table, as a feed would."""
+def add_rows(folder: Path | str, name: str, rows: list[dict], days_old: int = 0) -> None:
+    """Add one more file to a table, as a feed would, or as a backfill that keeps its date."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    file = table / f"{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), file)
+    os.utime(file, (file.stat().st_mtime - 86_400 * days_old,) * 2)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
