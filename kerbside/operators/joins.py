@@ -11,7 +11,7 @@ from pyspark.sql.types import AtomicType
 
 from kerbside import settings
 from kerbside.functions.clock import day_of
-from kerbside.workspace import checkpoint
+from kerbside.workspace import checkpoint, shuffle_partitions
 
 # Only the heaviest keys are salted, which bounds the size of the list that is broadcast.
 MOST_SALTED_KEYS = 100_000
@@ -71,6 +71,39 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return spread_facts.join(copied_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose tasks are sized by the pairs they emit, for keys crowded on both sides.
+
+    The pairs of such a key are cut into a grid. A left row is dealt to one row of cells and a right
+    row to one column, so each pair meets in exactly one cell. Both sides are scanned twice.
+    """
+    spark = left.sparkSession
+    task_rows = settings.TASK_ROWS.get(spark)
+    sizes = [side.groupBy(*keys).count() for side in (left, right)]
+    both = sizes[0].toDF(*keys, "_left").join(sizes[1].toDF(*keys, "_right"), list(keys))
+
+    def strips(own: str, other: str) -> Column:
+        rows_per_strip = F.greatest(F.lit(task_rows**0.5), task_rows / F.col(other))
+        return F.ceil(F.col(own) / rows_per_strip)
+
+    cells = {"_rows": strips("_left", "_right"), "_columns": strips("_right", "_left")}
+    grids = checkpoint(both.withColumns(cells).where("_rows * _columns > 1").select(*keys, *cells))
+    if not (crowded_keys := grids.count()):
+        return lookup_join(left, right, keys, "inner")
+
+    def deal(side: DataFrame, one_of: str, all_of: str) -> DataFrame:
+        sized = sized_join(side, grids, crowded_keys, keys, "left").fillna(1, list(cells))
+        return (
+            sized.withColumn(one_of, F.pmod(row_hash(side), F.col(one_of)))
+            .withColumn(all_of, F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)))
+            # Spark would merge these tasks by their small input, hence the explicit count.
+            .repartition(shuffle_partitions(spark), *keys, *cells)
+        )
+
+    dealt = deal(left, "_rows", "_columns").join(deal(right, "_columns", "_rows"), [*keys, *cells])
+    return dealt.drop(*cells)
+
+
 def same_day_join(
     left: DataFrame, right: DataFrame, left_time: str, right_time: str, *summaries: Column
 ) -> DataFrame:

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.geo import EARTH_RADIUS_MILES
 from kerbside.functions.values import ColumnOrName, or_zero
-from kerbside.operators.joins import lookup_join
+from kerbside.operators.joins import grid_join
 from kerbside.operators.proximity.match import SINCE, UNTIL, Match, leg_positions
 from kerbside.operators.proximity.measures import Nearest, Totals
 from kerbside.operators.proximity.search import Search
 from kerbside.operators.proximity.tasks import SCATTER, Layout
 from kerbside.operators.ranking import Ties, slot_names, top_k_per_group
 from kerbside.operators.running import with_running
+from kerbside.workspace import checkpoint
 
 NEAREST = "nearest"
 _RADIUS = "_radius"
@@ -167,7 +168,7 @@ def _nearest_by_shared_rank(
         .where(F.col("rank") <= k)
         .select(*points.columns, F.col("rank").cast("int"), "miles", "_site.*")
     )
-    listed = lookup_join(ranked, members, site, "inner")
+    listed = grid_join(checkpoint(ranked), members, site)
     return listed.select(*points.columns, "rank", "miles", *carry)
 
 

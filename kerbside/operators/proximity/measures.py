@@ -28,6 +28,7 @@ class Nearest:
     carry: tuple[str, ...]
     keep_ties: bool = False
     tolerance: tuple[float, float] = (0.0, 0.0)
+    values = ()
 
     def __post_init__(self) -> None:
         if self.k < 1:

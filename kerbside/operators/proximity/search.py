@@ -7,7 +7,8 @@ very busy day, never goes to one task:
    along the medians of a bounded sample.
 2. Each point is searched in its nearest tile. That settles it if no other tile lies within its
    remaining reach: its radius, or the distance of the ``k``-th event found.
-3. The other points visit every further tile in reach, and their answers are combined.
+3. The other points visit the further tiles in reach, and their answers are combined. For sums they
+   visit only those on the rim of the reach; the tiles inside it are added from their totals.
 
 Routing uses the true bounding box of each tile, so the sample affects speed and never the result.
 Tiles are groups again, and one that is still crowded is cut once more.
@@ -31,7 +32,7 @@ from kerbside.operators.proximity import tasks
 from kerbside.operators.proximity.colocation import GroupSizes, colocate, size_groups
 from kerbside.operators.proximity.match import GROUP, SINCE, UNTIL
 from kerbside.operators.proximity.measures import Measure
-from kerbside.operators.proximity.tasks import HIGH, LOT, LOW, REACH, TILE, Layout
+from kerbside.operators.proximity.tasks import HIGH, HOME, LOT, LOW, REACH, TILE, Layout
 from kerbside.operators.proximity.trees import LEAF_SIZE
 from kerbside.workspace import checkpoint
 
@@ -127,19 +128,24 @@ class Search:
 
         travellers = unsettled.select(
             point,
-            F.col(GROUP).alias("_home"),
+            F.col(GROUP).alias(HOME),
             F.col(parent).alias(GROUP),
             *self.layout.point_columns,
             *(reach.alias(radius) for radius, reach in remaining.items()),
         )
-        visits = (
-            route(travellers, tasks.list_tiles_in_reach, _TILE_LIST_FIELD)
-            .withColumn(GROUP, F.explode(F.array_remove(GROUP, F.col("_home"))))
-            .drop("_home", parent)
-        )
-        elsewhere = self.run(checkpoint(visits), events, depth + 1)
+        summed = [measure for measure in self.measures if measure.values]
+        radii = {measure.radius: measure.values for measure in self.measures}
+        inner_fields = (measure.field(events.schema) for measure in summed)
+        list_rim = partial(tasks.list_rim_tiles, radii=radii)
+        routed = checkpoint(route(travellers, list_rim, _TILE_LIST_FIELD, *inner_fields))
+        inner = routed.select(point, *(measure.name for measure in summed))
+        search_columns = *self.layout.point_columns, *radii
+        visits = routed.select(point, F.explode(GROUP).alias(GROUP), *search_columns)
+        elsewhere = self.run(visits, events, depth + 1)
 
         answers = unsettled.select(point, *names).union(elsewhere.select(point, *names))
+        if summed:
+            answers = answers.unionByName(inner, allowMissingColumns=True)
         combined = answers.groupBy(point).agg(
             *(measure.combined().alias(measure.name) for measure in self.measures)
         )
@@ -151,16 +157,18 @@ class Search:
         )
 
     def _tile_boxes(self, tiled: DataFrame) -> DataFrame:
-        """One row per tile with the box, and the span of time, that holds all its events."""
+        """Each tile's box and totals, and the times when any and when all of its events count."""
         axes = [axis for names in self.layout.positions for axis in unit_vector(Position(*names))]
         corners = [
             F.struct(*(bound(axis).alias(f"axis_{n}") for n, axis in enumerate(axes))).alias(name)
             for name, bound in ((LOW, F.min), (HIGH, F.max))
         ]
-        span = [F.min(SINCE).alias(SINCE), F.max(UNTIL).alias(UNTIL)]
-        return checkpoint(
-            tiled.groupBy(GROUP, TILE).agg(*corners, *(span if self.layout.time_weight else []))
-        )
+        figures = {name: F.sum(name) for measure in self.measures for name in measure.values}
+        if self.layout.time_weight:
+            figures |= {SINCE: F.min(SINCE), UNTIL: F.max(UNTIL)}
+            figures |= {tasks.ALL_SINCE: F.max(SINCE), tasks.ALL_UNTIL: F.min(UNTIL)}
+        named = (figure.alias(name) for name, figure in figures.items())
+        return checkpoint(tiled.groupBy(GROUP, TILE).agg(*corners, *named))
 
 
 def _greatest(miles: Iterable[Column]) -> Column:

@@ -10,10 +10,6 @@ import numpy as np
 
 from kerbside.functions.geo import EARTH_RADIUS_MILES
 
-# Up to this squared half angle, about 30 miles, three terms of a series give the sine and its
-# inverse to the last digit, several times faster than the library functions.
-_SMALL = 1.6e-5
-
 # Widens every bound on a chord of the unit sphere by far more than rounding can amount to.
 _CHORD_SLACK = 1e-11
 
@@ -29,12 +25,7 @@ def unit_vectors(places: np.ndarray) -> np.ndarray:
 
 def haversine_miles(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The distance between places. Mirror images of one another come out exactly equal."""
-    angles = end[:, :2] - start[:, :2]
-    angles *= np.pi / 360
-    squares = angles * angles
-    sines = _series(squares, -1 / 3, 2 / 45, squares)
-    if (large := np.flatnonzero(squares > _SMALL)).size:
-        sines.put(large, np.sin(angles.take(large)) ** 2)
+    sines = np.sin((end[:, :2] - start[:, :2]) * (np.pi / 360)) ** 2
     return _arc_miles(np.abs(sines[:, 0] + start[:, 2] * end[:, 2] * sines[:, 1]))
 
 
@@ -83,18 +74,4 @@ def _chord_miles(chords: np.ndarray) -> np.ndarray:
 
 
 def _arc_miles(haversines: np.ndarray) -> np.ndarray:
-    roots = np.sqrt(haversines)
-    angles = _series(haversines, 1 / 6, 3 / 40, roots)
-    if (large := np.flatnonzero(~(haversines <= _SMALL))).size:
-        angles.put(large, np.arcsin(np.fmin(roots.take(large), 1.0)))
-    return 2 * EARTH_RADIUS_MILES * angles.sum(axis=0)
-
-
-def _series(x: np.ndarray, linear: float, quadratic: float, factor: np.ndarray) -> np.ndarray:
-    """``factor * (1 + linear * x + quadratic * x^2)`` without temporary arrays."""
-    result = x * quadratic
-    result += linear
-    result *= x
-    result += 1.0
-    result *= factor
-    return result
+    return 2 * EARTH_RADIUS_MILES * np.arcsin(np.fmin(np.sqrt(haversines), 1.0)).sum(axis=0)

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
 from kerbside.operators.proximity.match import AT, GROUP, NO_GROUP, SINCE, UNTIL
-from kerbside.operators.proximity.sphere import places, unit_vectors
+from kerbside.operators.proximity.sphere import bounds, places, unit_vectors
 from kerbside.operators.proximity.trees import BoxIndex, Forest, Items, Probes
 
 TILE, LOW, HIGH, LOT, REACH = "_tile", "_low", "_high", "_lot", "_reach"
+HOME, ALL_SINCE, ALL_UNTIL = "_home", "_all_since", "_all_until"
 
 # Points searched together: enough to keep numpy busy, few enough to stay in the processor's cache.
 _POINTS_PER_BATCH = 32_768
 
+# Most pairs of a point and a tile that routing looks at together.
+_ROUTED_PAIRS = 2_000_000
+
 # Half a millimetre on the unit sphere. Events are scattered by up to this much while they are
 # assigned to tiles, so that a pile on one position can be divided like any other crowd.
 SCATTER = 1e-10
@@ -55,15 +60,17 @@ class Layout:
         items = Items(low, high, *self.times(table, SINCE, UNTIL), exact)
         return BoxIndex(_numbers(table, GROUP), self.axes(table, (low + high) / 2), items)
 
-    def batches(self, points: pa.Table, items: pa.Table) -> Iterator[Batch]:
+    def batches(
+        self, points: pa.Table, items: pa.Table, size: int = _POINTS_PER_BATCH
+    ) -> Iterator[Batch]:
         """Index ``items`` once and hand out the points in batches, group by group."""
         if not items.num_rows:
             # An index needs a row. One of nulls belongs to no group, so no point finds it.
             items = pa.table({field.name: pa.nulls(1, field.type) for field in items.schema})
         index = self.index(items)
         order = np.argsort(_numbers(points, GROUP), kind="stable")
-        for start in range(0, points.num_rows, _POINTS_PER_BATCH):
-            rows = points.take(order[start : start + _POINTS_PER_BATCH])
+        for start in range(0, points.num_rows, size):
+            rows = points.take(order[start : start + size])
             roots, where = index.roots(_numbers(rows, GROUP)), self.places(rows)
             probes = Probes(roots, None, where, unit_vectors(where), *self.times(rows, AT))
             yield Batch(rows, items, index, probes)
@@ -171,12 +178,37 @@ def find_home_tiles(points: pa.Table, tiles: pa.Table, layout: Layout) -> Iterat
         yield homed.append_column("clearance", clearance)
 
 
-def list_tiles_in_reach(points: pa.Table, tiles: pa.Table, layout: Layout) -> Iterator[pa.Table]:
-    """Append the list of tiles whose boxes are within each point's reach."""
-    for batch in layout.batches(points, tiles):
+def list_rim_tiles(
+    points: pa.Table, tiles: pa.Table, layout: Layout, radii: Mapping[str, Sequence[str]]
+) -> Iterator[pa.Table]:
+    """Append the tiles besides its home that each point must visit, and the sums of the others.
+
+    ``radii`` maps each radius column to the values summed within it, or to none if events have to
+    be seen one by one. A tile needs no visit if every radius holds all of it or none of it.
+    """
+    for batch in layout.batches(points, tiles, 1 + _ROUTED_PAIRS // (tiles.num_rows + 1)):
         who, rows, _ = batch.index.within(batch.reaching(REACH))
-        in_reach = batch.items[TILE].take(rows).combine_chunks()
-        yield batch.points.append_column(TILE, batch.lists(who, in_reach))
+        is_away = _numbers(batch.items, TILE)[rows] != _numbers(batch.points, HOME)[who]
+        who, rows = who[is_away], rows[is_away]
+        box = _distinct_legs(_box_corners(batch.items, LOW), _box_corners(batch.items, HIGH))
+        least, most = bounds(batch.probes.vectors.take(who, -1), *(c.take(rows, -1) for c in box))
+        if layout.time_weight:
+            since, until = layout.times(batch.items, ALL_SINCE, ALL_UNTIL)
+            at = batch.probes.at[who]
+            most[(at < since[rows]) | (until[rows] < at)] = np.inf
+
+        reaches = {radius: _numbers(batch.points, radius)[who] for radius in radii}
+        is_rim = np.zeros(who.size, bool)
+        for radius, reach in reaches.items():
+            is_rim |= (least <= reach) & ((most > reach) | (not radii[radius]))
+        rim = batch.items[TILE].take(rows[is_rim]).combine_chunks()
+        routed = batch.points.append_column(TILE, batch.lists(who[is_rim], rim))
+        for radius, values in filter(itemgetter(1), radii.items()):
+            inner = ~is_rim & (most <= reaches[radius])
+            shares = (_numbers(batch.items, name)[rows[inner]] for name in values)
+            sums = [np.bincount(who[inner], share, routed.num_rows) for share in shares]
+            routed = routed.append_column("inner", pa.StructArray.from_arrays(sums, list(values)))
+        yield routed
 
 
 def as_group_function(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbside import settings
 from kerbside.functions.geo import Position
 from kerbside.operators.proximity import Match, nearest_events
+from kerbside.operators.proximity.search import Search
 from kerbside.plans import (
     baselines,
     baselines_sql,
@@ -136,6 +137,42 @@ def test_tiles_that_are_still_crowded_are_cut_again(spark, tmp_path, configure):
     assert_matches_sql(found, enrichment_sql.NEAREST_ACCIDENTS, data)
 
 
+def test_sums_visit_only_the_tiles_on_the_rim(spark, tmp_path, configure, monkeypatch):
+    configure(settings.TILE_EVENTS, 60)
+    draws, searched, run = random.Random(2), [], Search.run
+
+    def counting(search, points, events, depth=0):
+        searched.append((depth, points.count()))
+        return run(search, points, events, depth)
+
+    def near(spread: float) -> tuple[float, float]:
+        return draws.gauss(40.7, spread), draws.gauss(-74, spread)
+
+    monkeypatch.setattr(Search, "run", counting)
+    data = write_tables(
+        tmp_path,
+        trips=[trip(n, start=near(0.0001)) for n in range(100)],
+        accidents=[
+            accident(n, place=near(0.0001 if n % 50 else 0.01), injured=n % 3) for n in range(2_000)
+        ],
+    )
+    found = exposure.accidents_within_radius(spark, data)
+    assert_matches_sql(found, exposure_sql.ACCIDENTS_WITHIN_RADIUS, data)
+    # Each trip has about a hundred tiles in reach.
+    assert sum(points for depth, points in searched if depth == 1) < 100 * 35
+
+
+def test_the_pairs_of_a_busy_stand_and_a_pile_are_spread_over_tasks(spark, tmp_path, configure):
+    configure(settings.TASK_ROWS, 400)
+    data = write_tables(
+        tmp_path, trips=[*map(trip, range(300))], accidents=[*map(accident, range(200))]
+    )
+    pairs = enrichment.nearest_accidents_with_ties(spark, data)
+    sizes = [rows for _, rows in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == pairs.distinct().count() == 60_000 and max(sizes) < 15_000
+    assert "InArrow" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hot_days_and_pickup_points_are_spread_evenly_over_tasks(spark, tmp_path, configure):
     configure(settings.TASK_ROWS, 500)
     days = [NOON + timedelta(days=day) for day in (0, 0, 1, 2)]
