@@ -20,9 +20,9 @@ _TIME_OF_DAY = r"\A(?:[01]?\d|2[0-3]):[0-5]\d\z"
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
-# A quoted text, in which "" is a quote. Without a closing quote it runs to the end of the line.
+# Spaces and a quoted text, in which "" is a quote. If it is not closed it runs to the line's end.
 # The possessive quantifiers keep matching linear, and off the stack, on very long fields.
-_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"?+'
+_QUOTED = r' *+"([^"]*+(?:""[^"]*+)*+)"?+'
 _COMMA_AND_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 
 
@@ -87,4 +87,4 @@ def unquote(field: ColumnOrName) -> Column:
     """A field from ``split_fields`` without its enclosing quotes."""
     field = as_column(field)
     inside = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+    return F.when(field.contains('"'), inside).otherwise(field)

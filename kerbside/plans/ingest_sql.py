@@ -6,9 +6,10 @@ from kerbside.sources.schemas import ACCIDENT_FILE, TRIP_FILE
 
 def _fields(line: str) -> str:
     return rf"""list_transform(
-        regexp_extract_all(',' || {line}, ',(("([^"]|"")*"?)?[^,]*)', 1),
+        regexp_extract_all(',' || {line}, ',(( *"([^"]|"")*"?)?[^,]*)', 1),
         lambda field: if(
-            field LIKE '"%', replace(regexp_replace(field, '^"(([^"]|"")*)"?', '\1'), '""', '"'),
+            ltrim(field, ' ') LIKE '"%',
+            replace(regexp_replace(field, '^ *"(([^"]|"")*)"?', '\1'), '""', '"'),
             field))"""
 
 
