@@ -7,7 +7,7 @@ The ranges are checkpointed, because Spark draws new boundaries every time it co
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,6 +56,18 @@ def with_running(
     It runs over the rows with the same ``keys``, nulls being equal, and takes in the row itself if
     ``inclusive``. ``order_by`` should end in a unique column, so that any pile can be split.
     """
+    return with_running_columns(frame, keys, order_by, aggregate, {out: value}, inclusive)
+
+
+def with_running_columns(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    aggregate: Callable[[str], Column],
+    values: Mapping[str, str],
+    inclusive: bool = True,
+) -> DataFrame:
+    """``with_running`` for several columns in one pass. ``values`` maps new names to columns."""
     ranged = checkpoint(
         frame.repartitionByRange(*keys, *order_by).withColumn("_range", F.spark_partition_id())
     ).withColumn("_stretch", F.struct("_range", *keys))
@@ -66,19 +78,22 @@ def with_running(
     # Only a range's first group can have begun before it, so there is one row per range at most.
     carried = (
         ranged.groupBy("_range", *keys)
-        .agg(aggregate(value).alias("_part"))
+        .agg(*(aggregate(value).alias(out) for out, value in values.items()))
         .select(
             F.struct("_range", *keys).alias("_stretch"),
-            aggregate("_part").over(earlier_ranges).alias("_earlier"),
+            F.count("*").over(earlier_ranges).alias("_ranges"),
+            *(aggregate(out).over(earlier_ranges).alias(f"_earlier_{out}") for out in values),
         )
-        .where(F.col("_earlier").isNotNull())
+        .where(F.col("_ranges") > 0)
     )
     within_range = (
         Window.partitionBy("_range", *keys)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
-    running = _CARRY_IN[aggregate](aggregate(value).over(within_range), F.col("_earlier"))
-    return ranged.join(F.broadcast(carried), "_stretch", "left").select(
-        *frame.columns, running.alias(out)
-    )
+    carry_in = _CARRY_IN[aggregate]
+    running = [
+        carry_in(aggregate(value).over(within_range), F.col(f"_earlier_{out}")).alias(out)
+        for out, value in values.items()
+    ]
+    return ranged.join(F.broadcast(carried), "_stretch", "left").select(*frame.columns, *running)

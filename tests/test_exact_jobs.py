@@ -28,6 +28,8 @@ from kerbside.plans import (
     sampling_sql,
     steps,
     steps_sql,
+    traffic,
+    traffic_sql,
     travel_times,
     travel_times_sql,
     volumes,
@@ -66,6 +68,7 @@ EXPECTED = {
     sampling.number_trips_in_time_order: sampling_sql.TRIP_NUMBERS,
     travel_times.duration_calendar_rollup: travel_times_sql.CALENDAR_ROLLUP,
     travel_times.origin_destination_times: travel_times_sql.ORIGIN_DESTINATION_TIMES,
+    traffic.traffic_at_pickup: traffic_sql.TRAFFIC_AT_PICKUP,
     features.build_feature_table: features_sql.FEATURE_TABLE,
     features.index_categorical_features: features_sql.CATEGORY_INDEXES,
     features.feature_statistics: features_sql.FEATURE_STATISTICS,
@@ -117,6 +120,7 @@ def test_on_odd_rows(spark, odd_town, job):
     features.build_feature_table,
     ingest.audit_source_files,
     ingest.quarantine_trip_lines,
+    traffic.traffic_at_pickup,
 )
 def test_on_a_city(spark, city, job):
     assert_matches_sql(job(spark, city), EXPECTED[job], city)
@@ -130,6 +134,7 @@ def test_on_a_city(spark, city, job):
     quality.profile_columns,
     quality.trim_duration_outliers,
     sampling.number_trips_in_time_order,
+    traffic.traffic_at_pickup,
 )
 def test_without_rows(spark, ghost_town, job):
     assert_matches_sql(job(spark, ghost_town), EXPECTED[job], ghost_town)
@@ -141,6 +146,7 @@ def test_without_rows(spark, ghost_town, job):
     exposure.nearest_accident_known_at_pickup,
     exposure.time_since_last_accident,
     sampling.number_trips_in_time_order,
+    traffic.traffic_at_pickup,
     volumes.arrival_lateness,
 )
 def test_when_nothing_fits_in_one_piece(spark, odd_town, configure, job):
