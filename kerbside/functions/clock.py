@@ -7,6 +7,8 @@ a clock change therefore seems an hour longer or shorter than it was, as it does
 
 from __future__ import annotations
 
+from collections.abc import Set
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,7 +61,20 @@ def epoch_micros(time: ColumnOrName) -> Column:
 
 def from_epoch_micros(micros: int) -> Column:
     """The wall-clock time that many microseconds after 1970-01-01 00:00:00, as a literal."""
-    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL {micros} MICROSECONDS")
+    return F.expr(_time_sql(micros))
+
+
+def on_days(time: str, days: Set[int]) -> Column:
+    """True if ``time`` falls on one of these ``day_number``s, as ranges that a scan can use."""
+    firsts = sorted(day for day in days if day - 1 not in days)
+    ends = sorted(day + 1 for day in days if day + 1 not in days)
+    midnights = ([_time_sql(day * MICROS_PER_DAY) for day in run] for run in zip(firsts, ends))
+    ranges = (f"`{time}` >= {first} AND `{time}` < {end}" for first, end in midnights)
+    return F.expr(" OR ".join(ranges) or "false")
+
+
+def _time_sql(micros: int) -> str:
+    return f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL {micros} MICROSECONDS"
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -35,6 +35,10 @@ Choice = TypeVar("Choice")
 Result = TypeVar("Result")
 
 
+class NoTrainingRows(ValueError):
+    """There is nothing to learn from."""
+
+
 @dataclass(frozen=True)
 class Boosting:
     """The settings of a model. The loss is always squared error."""
@@ -84,12 +88,11 @@ def fit_model(
     """Fit the feature encoding and the trees, both to ``train`` alone, as one savable model.
 
     The same rows give the same model, however they are ordered or partitioned. ``train`` is scanned
-    twice. If it is empty, a warning is logged and the model predicts 0.
+    twice. It must not be empty.
     """
     rows, examples = train.count(), train.select(*features, "label")
     if not rows:
-        log.warning("There are no training rows, so the model predicts 0")
-        examples = train.sparkSession.range(1).select(*map(F.lit(0).alias, examples.columns))
+        raise NoTrainingRows("a model cannot be fitted without training rows")
     if rows <= boosting.max_categories:
         # MLlib wants more rows than categories. Repeating all rows alike changes no split.
         copies = F.array_repeat(F.lit(0), boosting.max_categories + 1)
@@ -101,6 +104,17 @@ def fit_model(
     return PipelineModel([assembler, indexer, train_gbt(indexer.transform(assembled), boosting)])
 
 
+def fit_model_if_any(
+    train: DataFrame, features: Sequence[str], boosting: Boosting = Boosting()
+) -> PipelineModel | None:
+    """``fit_model``, or None without training rows, for jobs that then report null predictions."""
+    try:
+        return fit_model(train, features, boosting)
+    except NoTrainingRows:
+        log.warning("There are no training rows, so there is no model")
+        return None
+
+
 def side_by_side(
     spark: SparkSession, fit: Callable[[Choice], Result], choices: Iterable[Choice]
 ) -> list[Result]:
@@ -119,8 +133,10 @@ def encode(model: PipelineModel, frame: DataFrame) -> DataFrame:
     return PipelineModel(model.stages[:-1]).transform(frame)
 
 
-def predict(model: PipelineModel, frame: DataFrame) -> DataFrame:
-    """Add ``prediction``."""
+def predict(model: PipelineModel | None, frame: DataFrame) -> DataFrame:
+    """Add ``prediction``, which is null without a model."""
+    if model is None:
+        return frame.withColumn("prediction", F.lit(None).cast("double"))
     return model.transform(frame).drop(FEATURES, INDEXED_FEATURES)
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from kerbside.functions.clock import day_of, wall_clock
-from kerbside.functions.values import ColumnOrName, lottery
+from kerbside.functions.values import ColumnOrName
+from kerbside.operators.prepare import sample_fraction
 
 log = logging.getLogger(__name__)
 
@@ -53,16 +55,25 @@ def column_profile(frame: DataFrame) -> DataFrame:
     return frame.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
-def approx_row_count(frame: DataFrame, key: str, fraction: float = 0.1, seed: int = 1) -> DataFrame:
-    """``estimated_rows``, scaled up from a repeatable sample by ``key``.
+def approx_row_count(
+    frame: DataFrame,
+    costly: Callable[[DataFrame], DataFrame] | None = None,
+    key: str | None = None,
+    fraction: float = 0.1,
+    seed: int = 1,
+) -> DataFrame:
+    """``estimated_rows`` of ``frame``, or of what a ``costly`` row-by-row step would make of it.
 
-    For n rows the standard error is ``sqrt(n * (1 - fraction) / fraction)``.
+    Drawing a sample reads more than counting does, so without such a step the count is exact. With
+    one, the step runs on a sample by ``key`` and its rows are scaled up. If it gives n rows in all,
+    at most one per key, the standard error is ``sqrt(n * (1 - fraction) / fraction)``.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
+    if costly is None:
+        return frame.agg(F.count("*").alias("estimated_rows"))
     estimate = F.round(F.count("*") / fraction).cast("long")
-    sample = frame.where(lottery("estimate", seed, key) < fraction)
-    return sample.agg(estimate.alias("estimated_rows"))
+    return costly(sample_fraction(frame, key, fraction, seed)).agg(estimate.alias("estimated_rows"))
 
 
 def daily_volume(frame: DataFrame, time: ColumnOrName, key: str, unique: bool = False) -> DataFrame:

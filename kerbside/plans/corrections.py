@@ -7,37 +7,63 @@ older update that arrives afterwards cannot bring the accident back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.clock import on_days
+from kerbside.operators.joins import sized_join
 from kerbside.operators.ranking import top_k_per_group
-from kerbside.plans.enrichment import dated_accidents, list_neighbours
-from kerbside.plans.incremental import time_spans
-from kerbside.plans.records import accident_day, pickup_day
-from kerbside.sources.day_table import Day, DayTable, days_of, on_days
+from kerbside.plans.enrichment import list_neighbours
+from kerbside.plans.records import accident_day
+from kerbside.sources.arrivals import batch_name, new_arrival, time_batches
+from kerbside.sources.day_table import Day, DayTable, StoredTable, days_of
 from kerbside.sources.schemas import REPORT_COLUMNS
-from kerbside.sources.tables import read_accidents, read_table, read_trips
+from kerbside.sources.tables import read_accidents, read_trips
 from kerbside.workspace import checkpoint, new_work_folder
 
 FIRST_BATCH = "first load"
 
+# Part of the stored layout: a store must always be opened with the number that it was made with.
+INDEX_BUCKETS = 32
+
 
 class AccidentStore:
-    """The current version of every accident, stored by accident day."""
+    """The current version of every accident, stored by accident day.
+
+    An index, bucketed by id, lists the days on which each accident has ever been dated, so a merge
+    opens those days alone.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = DayTable(spark, folder, "accident_day")
+        bucket = F.pmod(F.xxhash64("accident_id"), F.lit(INDEX_BUCKETS))
+        self._index = StoredTable(spark, f"{folder}/index", bucket)
 
     def load(self, accidents: DataFrame) -> None:
         """Start from the loaded reports, unless that has been done."""
-        if not self.table.batches():
-            self.table.commit(FIRST_BATCH, _loaded_versions(accidents))
+        versions = _loaded_versions(accidents)
+        self._index.commit(FIRST_BATCH, versions.select("accident_id", "accident_day"))
+        self.table.commit(FIRST_BATCH, versions)
+
+    def merge(self, batch: str, updates: DataFrame, covers: Sequence[str] = ()) -> None:
+        """Apply a batch of updates, once, rewriting the days on which a current version changes."""
+        if self.table.has(batch):
+            return
+        changes = checkpoint(_newest(_versions(updates)))
+        n_changes = changes.count()
+
+        def among(rows: DataFrame, others: DataFrame, how: str = "left_semi") -> DataFrame:
+            return sized_join(rows, others.select("accident_id"), n_changes, ["accident_id"], how)
 
-    def merge(self, batch: str, updates: DataFrame) -> None:
-        """Apply a batch of updates, once, by rewriting the days it touches."""
-        if batch not in self.table.batches():
-            days, versions = _apply(self.table.read(), updates)
-            self.table.commit(batch, versions, replace=days)
+        self._index.commit(batch, changes.select("accident_id", "accident_day"))
+        listed = among(self._index.read(self._index.changed_by(batch)), changes)
+        stored = checkpoint(among(self.table.read(days_of(listed, "accident_day")), changes))
+        winners = checkpoint(_newest(stored.unionByName(changes)).subtract(stored))
+        days = days_of(among(stored, winners).unionByName(winners), "accident_day")
+        untouched = among(self.table.read(days), winners, "left_anti")
+        self.table.commit(batch, untouched.unionByName(winners), replace=days, covers=covers)
 
     def current(self, days: set[Day] | None = None) -> DataFrame:
         """The accidents that are not withdrawn, or those among them that fall on ``days``."""
@@ -47,72 +73,69 @@ class AccidentStore:
 class NeighbourStore:
     """Each trip's nearest accidents, stored by pickup day.
 
-    ``previous_accident_id`` is the accident that held a rank before its day was last refreshed.
+    ``previous_accident_id`` is the accident that held a rank before any update, however the updates
+    were batched. It is looked up in the rows of ``FIRST_BATCH``, whose folder must be kept.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = DayTable(spark, folder, "pickup_day")
 
-    def build(self, trips: DataFrame, accidents: DataFrame) -> None:
-        """Store the neighbours among the loaded accidents, unless that has been done."""
-        if not self.table.batches():
-            neighbours = list_neighbours(trips, accidents)
+    def catch_up(self, trips: DataFrame, accidents: AccidentStore) -> None:
+        """Recompute the days that the accidents' latest batch changed, unless that is done."""
+        batch, slot = accidents.table.last_batch(), ["trip_id", "distance_rank"]
+        if self.table.has(batch):
+            return
+        if batch == FIRST_BATCH:
+            neighbours = list_neighbours(trips, accidents.current())
             unchanged = neighbours.withColumn("previous_accident_id", F.col("accident_id"))
-            self.table.commit(FIRST_BATCH, unchanged, by_day=True)
-
-    def refresh(
-        self, batch: str, trips: DataFrame, accidents: DataFrame, updates: DataFrame
-    ) -> None:
-        """Given all ``updates`` so far, recompute the days that an accident leaves or enters."""
-        if batch in self.table.batches():
+            self.table.commit(batch, unchanged, clustered=True)
             return
-        days, versions = _apply(_loaded_versions(accidents), updates)
-        affected = trips.withColumn("pickup_day", pickup_day()).where(on_days("pickup_day", days))
-        neighbours = list_neighbours(affected, checkpoint(versions.where(~F.col("withdrawn"))))
-        slot = ["trip_id", "distance_rank"]
-        before = self.table.read(days).select(
-            *slot, F.col("accident_id").alias("previous_accident_id")
-        )
+        days = accidents.table.changed_by(batch) - {None}
+        affected = trips.where(on_days("pickup_datetime", days))
+        neighbours = list_neighbours(affected, accidents.current(days))
+        before = self.table.added_by(FIRST_BATCH, days).select(*slot, "previous_accident_id")
         self.table.commit(batch, neighbours.join(before, slot, "left"), replace=days)
 
 
 def upsert_accident_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Store the accidents in ``<output_dir>/accidents`` and merge in the updates, in batches."""
+    """Store the accidents in ``<output_dir>/accidents`` and merge new update files in batches."""
     output_dir = output_dir or new_work_folder(spark, "upsert")
     store = AccidentStore(spark, f"{output_dir}/accidents")
     store.load(read_accidents(spark, data_dir))
-    updates = read_table(spark, data_dir, "accident_updates")
-    # The count is part of a batch's name, so a rerun merges again if more updates have come.
-    delivered = updates.count()
-    for span in time_spans(updates, "updated_at", batches):
-        store.merge(f"{span} of {delivered}", updates.where(span.holds("updated_at")))
+    updates, files = new_arrival(store.table, data_dir, "accident_updates")
+    if files:
+        for name, holds, covers in time_batches(updates, "updated_at", batches, files):
+            store.merge(name, updates.where(holds), covers)
     return store.current().select("accident_id", *REPORT_COLUMNS, "last_update_id")
 
 
 def refresh_nearest_accidents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store all neighbours in ``<output_dir>/neighbours``, then refresh the days with updates."""
+    """Store all neighbours in ``<output_dir>/neighbours``, then refresh the days that change."""
     output_dir = output_dir or new_work_folder(spark, "refresh")
-    trips, accidents = read_trips(spark, data_dir), dated_accidents(spark, data_dir)
-    updates = read_table(spark, data_dir, "accident_updates")
-    store = NeighbourStore(spark, f"{output_dir}/neighbours")
-    store.build(trips, accidents)
-    store.refresh(f"{updates.count()} updates", trips, accidents, updates)
-    return store.table.read().drop("pickup_day")
-
-
-def _apply(versions: DataFrame, updates: DataFrame) -> tuple[set[Day], DataFrame]:
-    """The days that ``updates`` touch, and all the current versions that belong to those days."""
-    changes = _versions(updates)
-    changed_ids = changes.select("accident_id").distinct()
-    replaced = versions.join(changed_ids, "accident_id", "left_semi")
-    days = days_of(replaced.unionByName(changes), "accident_day")
-    candidates = versions.where(on_days("accident_day", days)).unionByName(changes)
+    trips, accidents = read_trips(spark, data_dir), AccidentStore(spark, f"{output_dir}/accidents")
+    neighbours = NeighbourStore(spark, f"{output_dir}/neighbours")
+    accidents.load(read_accidents(spark, data_dir))
+    neighbours.catch_up(trips, accidents)
+    updates, files = new_arrival(accidents.table, data_dir, "accident_updates")
+    if files:
+        accidents.merge(batch_name(files), updates, covers=files)
+        neighbours.catch_up(trips, accidents)
+    return neighbours.table.read().drop("pickup_day")
+
+
+def apply_updates(accidents: DataFrame, updates: DataFrame) -> DataFrame:
+    """The current version of every accident that is not withdrawn, computed without a store."""
+    versions = _loaded_versions(accidents).unionByName(_versions(updates))
+    return _newest(versions).where(~F.col("withdrawn"))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
     newest_first = [F.desc_nulls_last("updated_at"), F.desc("last_update_id")]
-    return days, top_k_per_group(candidates, ["accident_id"], newest_first, 1).drop("rank")
+    return top_k_per_group(versions, ["accident_id"], newest_first, 1).drop("rank")
 
 
 def _loaded_versions(accidents: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.models.boosting import FEATURES, Boosting, fit_model, importances, predict
+from kerbside.models.boosting import FEATURES, Boosting, fit_model_if_any, importances, predict
 from kerbside.models.errors import evaluate_rmse
 from kerbside.operators.joins import attach_features
 from kerbside.operators.prepare import is_sampled, preview, train_test_split
@@ -20,7 +20,7 @@ from kerbside.plans.ingest import load_dated_accidents, load_trips
 from kerbside.plans.records import NEIGHBOURS, duration, is_complete
 from kerbside.plans.sampling import SAMPLE_FRACTION, SEED
 from kerbside.sources.outputs import Run, save_model, write_predictions
-from kerbside.workspace import checkpoint
+from kerbside.workspace import checkpoint, work_table
 
 log = logging.getLogger(__name__)
 
@@ -58,55 +58,65 @@ class JobSettings:
 
 @dataclass(frozen=True)
 class JobResult:
-    """``trips`` gives every loaded trip its ``role``: unsampled, incomplete, train or test."""
+    """``trips`` gives every loaded trip its ``role``: unsampled, incomplete, train or test.
+
+    Without training trips there is no model, nothing is saved, and the other fields are None.
+    """
 
     trips: DataFrame
-    model: PipelineModel
-    importances: DataFrame
-    rmse: float | None
-    model_path: str
-    predictions_path: str
+    model: PipelineModel | None = None
+    importances: DataFrame | None = None
+    rmse: float | None = None
+    model_path: str | None = None
+    predictions_path: str | None = None
 
 
 def run_duration_job(
     spark: SparkSession, root: str, mode: str = "dev", settings: JobSettings = JobSettings()
 ) -> JobResult:
-    """Load, sample, enrich, split, fit, evaluate and save, under a new run id."""
+    """Load, sample, enrich, split, fit, evaluate and save, under a new run id.
+
+    The same files and seed give the same sample, split and model on any cluster.
+    """
     run, folders = Run(mode), JobFolders.under(root, mode)
     trips = load_trips(spark, folders.trips)
     accidents = load_dated_accidents(spark, folders.accidents)
 
     in_sample = is_sampled("trip_id", settings.sample_fraction, settings.seed)
     usable = trips.where(in_sample & is_complete())
-    prepared = checkpoint(
-        add_features(usable, accidents, settings.neighbours, settings.ties, settings.drop_gaps)
-    )
-    (estimate,) = approx_row_count(prepared, "trip_id").first()
-    log.info("Prepared table: about %d rows\n%s", estimate, prepared.schema.treeString())
+    joined = add_features(usable, accidents, settings.neighbours, settings.ties, settings.drop_gaps)
+    prepared = work_table(joined, "features")
+    (rows,) = approx_row_count(prepared).first()
+    log.info("Prepared table: %d rows\n%s", rows, prepared.schema.treeString())
 
     train, test = train_test_split(prepared, "trip_id", seed=settings.seed)
-    model = fit_model(train, feature_columns(settings.neighbours), settings.boosting)
+    model = fit_model_if_any(train, feature_columns(settings.neighbours), settings.boosting)
     scored = checkpoint(predict(model, test).select("trip_id", "prediction", "label"))
+    (rmse,) = evaluate_rmse(scored).first()
+    outcome = _roles(trips, in_sample, train, scored).withColumn("rmse", F.lit(rmse).cast("double"))
+    if model is None:
+        return JobResult(outcome)
+
     model_path = save_model(model, folders.models, run)
     predictions_path = write_predictions(scored, folders.predictions, run)
     log.info("Saved the model to %s and its predictions to %s", model_path, predictions_path)
-
     for example in preview(model.transform(test), ["prediction", "label", FEATURES]).collect():
         log.info("Example: prediction %.1f, label %d, features %s", *example)
-    (rmse,) = evaluate_rmse(scored).first()
     log.info("Test RMSE: %s seconds", rmse)
+    return JobResult(outcome, model, importances(spark, model), rmse, model_path, predictions_path)
 
+
+def _roles(trips: DataFrame, in_sample: Column, train: DataFrame, scored: DataFrame) -> DataFrame:
+    """Every trip with its role and prediction. Only the sampled ones go through a join."""
     roles = scored.select("trip_id", F.lit("test").alias("role"), "prediction").union(
         train.select("trip_id", F.lit("train"), F.lit(None))
     )
     sampled = attach_features(trips.where(in_sample), roles, "trip_id")
     unsampled = trips.where(~in_sample).withColumn("role", F.lit("unsampled"))
-    outcome = sampled.unionByName(unsampled, allowMissingColumns=True).select(
+    return sampled.unionByName(unsampled, allowMissingColumns=True).select(
         "file_name",
         "pickup_datetime",
         duration().alias("label"),
         F.coalesce("role", F.lit("incomplete")).alias("role"),
         "prediction",
-        F.lit(rmse).cast("double").alias("rmse"),
     )
-    return JobResult(outcome, model, importances(spark, model), rmse, model_path, predictions_path)

@@ -56,10 +56,11 @@ def enrich_trips(
     k: int = NEIGHBOURS,
     ties: Ties = "id",
     order_by: Sequence[str] = ("accident_id",),
+    payload: Sequence[str] = CASUALTIES,
 ) -> DataFrame:
     """Add the distance, deaths and injuries of each trip's ``k`` nearest accidents as columns."""
     match = on_pickup_day(PICKUP)
-    return enrich_with_nearest(trips, accidents, match, order_by, CASUALTIES, k, ties, DISTANCE)
+    return enrich_with_nearest(trips, accidents, match, order_by, payload, k, ties, DISTANCE)
 
 
 def with_nearest_accidents(trips: DataFrame, accidents: DataFrame, k: int) -> DataFrame:

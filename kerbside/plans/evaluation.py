@@ -1,4 +1,7 @@
-"""How well the model predicts later trips from earlier ones, and where it fails."""
+"""How well the model predicts later trips from earlier ones, and where it fails.
+
+Given a ``features_path``, a job reads the stored feature table instead of joining accidents again.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +11,17 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.models.boosting import Boosting, fit_model, predict, predict_by_round, side_by_side
+from kerbside.models.boosting import (
+    Boosting,
+    fit_model,
+    fit_model_if_any,
+    predict,
+    predict_by_round,
+    side_by_side,
+)
 from kerbside.models.errors import error, error_summary, median_errors, with_group_rmse
 from kerbside.operators.joins import union_all
-from kerbside.plans.features import feature_columns, feature_table
+from kerbside.plans.features import feature_columns, stored_features
 from kerbside.plans.records import is_history, pickup_day
 from kerbside.workspace import checkpoint, small_table
 
@@ -24,12 +34,14 @@ FEWEST_BACKTEST_TRAINING_ROWS = 500
 NEAR_ACCIDENT_MILES = 0.5
 
 
-def accident_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def accident_feature_ablation(
+    spark: SparkSession, data_dir: str, features_path: str | None = None
+) -> DataFrame:
     """Predict the later trips with all features, without the dropoff time, and without accidents.
 
     The errors show how much the dropoff time flatters the model and whether accidents help it.
     """
-    prepared = checkpoint(feature_table(spark, data_dir))
+    prepared = stored_features(spark, data_dir, features_path)
 
     def predictions(variant: str) -> DataFrame:
         model = fit_model(prepared.where(is_history()), ABLATIONS[variant])
@@ -41,10 +53,12 @@ def accident_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_group_rmse(scored, "variant")
 
 
-def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_backtest(
+    spark: SparkSession, data_dir: str, features_path: str | None = None
+) -> DataFrame:
     """Predict each quarter's trips with a model of all trips before it, as it would run in use."""
     quarter = F.trunc(pickup_day(), "quarter")
-    prepared = checkpoint(feature_table(spark, data_dir)).withColumn("quarter_start", quarter)
+    prepared = stored_features(spark, data_dir, features_path).withColumn("quarter_start", quarter)
     quarters = sorted(prepared.groupBy("quarter_start").count().collect())
     rows_before = accumulate((rows for _, rows in quarters), initial=0)
     tested = {
@@ -65,13 +79,21 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_group_rmse(checkpoint(scored), "quarter_start")
 
 
-def boosting_error_curve(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
-    """Training and test error after each tree, starting from the mean training duration."""
-    prepared = checkpoint(feature_table(spark, data_dir)).withColumn("trains", is_history())
-    model = fit_model(prepared.where("trains"), feature_columns(), Boosting(rounds))
-    staged = checkpoint(predict_by_round(model, prepared).select("trains", "label", "predictions"))
+def boosting_error_curve(
+    spark: SparkSession, data_dir: str, rounds: int = 10, features_path: str | None = None
+) -> DataFrame:
+    """Training and test error after each tree, starting from the mean training duration.
+
+    Without training rows there is no model, and all errors are null.
+    """
+    prepared = stored_features(spark, data_dir, features_path).withColumn("trains", is_history())
+    if model := fit_model_if_any(prepared.where("trains"), feature_columns(), Boosting(rounds)):
+        staged = predict_by_round(model, prepared)
+    else:
+        staged = prepared.withColumn("predictions", F.lit([None] * rounds).cast("array<double>"))
+    staged = checkpoint(staged.select("trains", "label", "predictions"))
     (mean,) = staged.where("trains").agg(F.avg("label")).first()
-    from_mean = F.array_prepend("predictions", F.lit(mean or 0.0))
+    from_mean = F.array_prepend("predictions", F.lit(mean).cast("double"))
     scored = staged.select("trains", "label", F.posexplode(from_mean).alias("trees", "prediction"))
 
     sets = {"train": F.col("trains"), "test": ~F.col("trains")}
@@ -91,9 +113,11 @@ def boosting_error_curve(spark: SparkSession, data_dir: str, rounds: int = 10) -
     )
 
 
-def model_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_error_by_segment(
+    spark: SparkSession, data_dir: str, features_path: str | None = None
+) -> DataFrame:
     """The test error overall and by pickup hour, weekday and nearness of the nearest accident."""
-    prepared = checkpoint(feature_table(spark, data_dir))
+    prepared = stored_features(spark, data_dir, features_path)
     model = fit_model(prepared.where(is_history()), feature_columns())
     is_near = F.col("pickup_to_accident_1") <= NEAR_ACCIDENT_MILES
     segments = {

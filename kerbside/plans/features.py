@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,11 +18,12 @@ from kerbside.models.boosting import (
 from kerbside.models.zones import FlatArea, learn_centres, with_zone
 from kerbside.operators.prepare import FILL_VALUE, drop_incomplete, fill_missing
 from kerbside.operators.quantiles import distribution, quantile
-from kerbside.operators.ranking import Ties
+from kerbside.operators.ranking import Ties, slot_names
 from kerbside.operators.summary import approx_row_count, report_table
 from kerbside.operators.temporal import calendar_features, calendar_names, duration_label
 from kerbside.plans.enrichment import dated_accidents, enrich_trips, slot_columns
 from kerbside.plans.records import (
+    CASUALTIES,
     NEIGHBOURS,
     PICKUP,
     ROUTE_COLUMNS,
@@ -31,7 +34,7 @@ from kerbside.plans.records import (
 )
 from kerbside.sources.outputs import store
 from kerbside.sources.tables import read_trips
-from kerbside.workspace import checkpoint, new_work_folder, small_table
+from kerbside.workspace import checkpoint, new_work_folder, small_table, work_table
 
 DECILES = range(10, 100, 10)
 SERVICE_AREA = FlatArea((40.4, 41.0), (-74.3, -73.6), miles_per_degree=(69.1, 52.35))
@@ -54,15 +57,22 @@ def add_features(
     k: int = NEIGHBOURS,
     ties: Ties = "id",
     drop_gaps: bool = False,
+    keep: Sequence[str] = (),
+    nearest_id: str | None = None,
 ) -> DataFrame:
     """The trips' own columns, their accident slots, their calendar features and the ``label``.
 
     An empty slot or unknown count becomes 99999. With ``drop_gaps`` it removes the trip instead.
+    ``keep`` names further columns to carry, and ``nearest_id`` one for the first slot's accident.
     """
     close_gaps = drop_incomplete if drop_gaps else fill_missing
+    payload = (*CASUALTIES, "accident_id") if nearest_id else CASUALTIES
+    enriched = enrich_trips(trips.select(*TRIP_COLUMNS, *keep), accidents, k, ties, payload=payload)
+    if nearest_id:
+        first, *others = slot_names("accident_id", k)
+        enriched = enriched.withColumnRenamed(first, nearest_id).drop(*others)
     return (
-        enrich_trips(trips.select(*TRIP_COLUMNS), accidents, k, ties)
-        .transform(close_gaps, subset=slot_columns(k))
+        enriched.transform(close_gaps, subset=slot_columns(k))
         .transform(calendar_features, *TRIP_TIMES)
         .transform(duration_label, *TRIP_TIMES)
     )
@@ -77,6 +87,19 @@ def feature_table(
     return add_features(chosen, dated_accidents(spark, data_dir), k)
 
 
+def stored_features(
+    spark: SparkSession,
+    data_dir: str,
+    features_path: str | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """``feature_table`` as Parquet: what ``build_feature_table`` left at a path, or built now."""
+    if features_path is None:
+        return work_table(feature_table(spark, data_dir, where=where), "features")
+    stored = spark.read.parquet(features_path)
+    return stored if where is None else stored.where(where)
+
+
 def build_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = NEIGHBOURS
 ) -> DataFrame:
@@ -87,8 +110,8 @@ def build_feature_table(
 
 
 def approx_prepared_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the feature table's size from a fifth of the trips, without joining accidents."""
-    return approx_row_count(read_trips(spark, data_dir).where(is_complete()), "trip_id", 0.2)
+    """The feature table's size without joining accidents, as that join keeps one row per trip."""
+    return approx_row_count(read_trips(spark, data_dir).where(is_complete()))
 
 
 def index_categorical_features(
@@ -100,7 +123,7 @@ def index_categorical_features(
     """
     output_dir = output_dir or new_work_folder(spark, "vectors")
     names = feature_columns()
-    assembled = assemble_features(checkpoint(feature_table(spark, data_dir)), names)
+    assembled = assemble_features(stored_features(spark, data_dir), names)
     if assembled.isEmpty():
         indexed, categorical = assembled.withColumn(INDEXED_FEATURES, F.col(FEATURES)), []
     else:

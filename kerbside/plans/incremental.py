@@ -2,55 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.functions.clock import epoch_micros, from_epoch_micros
 from kerbside.operators.spatial import filter_located
-from kerbside.plans.enrichment import dated_accidents, enrich_trips, slot_columns
-from kerbside.plans.records import CASUALTIES, PICKUP_COLUMNS, SITE, pickup_day
+from kerbside.plans.enrichment import enrich_trips, slot_columns
+from kerbside.plans.records import CASUALTIES, PICKUP_COLUMNS, SITE, accident_day, pickup_day
+from kerbside.sources.arrivals import batch_name, new_arrival, time_batches
 from kerbside.sources.day_table import Day, DayTable
-from kerbside.sources.tables import read_trips
 from kerbside.workspace import new_work_folder
 
 
-class Span(NamedTuple):
-    """The times later than ``after`` and up to ``until``, both in microseconds since 1970."""
-
-    after: int
-    until: int
-
-    def __str__(self) -> str:
-        return f"{self.after} to {self.until}"
-
-    @classmethod
-    def parse(cls, text: str) -> Span:
-        return cls(*map(int, text.split(" to ")))
-
-    def holds(self, time: str) -> Column:
-        after, until = map(from_epoch_micros, self)
-        return (F.col(time) > after) & (F.col(time) <= until)
-
-
-def time_spans(frame: DataFrame, time: str, count: int, after: int | None = None) -> list[Span]:
-    """Cut the times of ``frame``, or those later than ``after``, into ``count`` equal spans."""
-    first, last = frame.agg(epoch_micros(F.min(time)), epoch_micros(F.max(time))).first()
-    start = (first or 0) - count if after is None else after
-    length = max((last or 0) - start, 0)
-    cuts = sorted({start + length * step // count for step in range(count + 1)})
-    return [Span(*ends) for ends in pairwise(cuts)]
-
-
 class JoinedStore:
     """The trips and accidents received so far, and ``results`` of joining them, all stored by day.
 
-    ``join`` takes trips and accidents and returns rows with the trips' ``pickup_day``. An accident
-    may affect the trips of its own day and of ``days_after`` more. However late a row comes, only
-    the days that it can affect are read and written again.
+    ``join`` takes trips and accidents and returns rows with the trips' ``pickup_day``. New trips
+    are joined and appended. Stored results are rewritten only on the days that a new accident,
+    however late, can affect: its own and ``days_after`` more.
     """
 
     def __init__(
@@ -65,16 +34,32 @@ class JoinedStore:
         self.results = DayTable(spark, f"{folder}/results", "pickup_day")
         self._join, self._days_after = join, days_after
 
-    def add(self, batch: str, trips: DataFrame, accidents: DataFrame) -> None:
-        """Take in a batch. One that was stopped is finished, and a finished one is skipped."""
-        if batch in self.results.batches():
+    def add(
+        self, batch: str, trips: DataFrame, accidents: DataFrame, covers: Sequence[str] = ()
+    ) -> None:
+        """Take in a batch, less the ids that are stored already. A finished batch is skipped.
+
+        A batch that was stopped is finished first, whether or not it is the one that comes now.
+        """
+        if self.results.has(batch):
             return
-        self.trips.commit(batch, trips)
-        self.accidents.commit(batch, accidents)
-        reopened = self._spread(self.accidents.days_changed_by(batch), +1)
-        days = self.trips.days_changed_by(batch) | reopened
-        joined = self._join(self.trips.read(days), self.accidents.read(self._spread(days, -1)))
-        self.results.commit(batch, joined, replace=days, by_day=True)
+        self.accidents.commit("empty", accidents.limit(0))
+        if (begun := self.trips.last_batch()) not in (None, batch):
+            self._join_batch(begun)
+        if not self.trips.has(batch):
+            self.trips.commit(batch, self.trips.unseen(trips, ["trip_id"]))
+        if not self.accidents.has(batch):
+            self.accidents.commit(batch, self.accidents.unseen(accidents, ["accident_id"]))
+        self._join_batch(batch, covers)
+
+    def _join_batch(self, batch: str, covers: Sequence[str] = ()) -> None:
+        if self.results.has(batch):
+            return
+        reopened = self._spread(self.accidents.changed_by(batch), +1)
+        extended = self.trips.changed_by(batch) - reopened
+        trips = self.trips.read(reopened).union(self.trips.added_by(batch, extended))
+        joined = self._join(trips, self.accidents.read(self._spread(reopened | extended, -1)))
+        self.results.commit(batch, joined, replace=reopened, clustered=True, covers=covers)
 
     def _spread(self, days: set[Day], direction: int) -> set[Day]:
         steps = range(self._days_after + 1)
@@ -86,25 +71,37 @@ def incremental_enrichment(
 ) -> DataFrame:
     """Bring the enriched trips in ``<output_dir>/results`` up to date, in order of receipt.
 
-    Each batch is a span of ``received_at``. Run on the same folder again, the job first finishes a
-    batch that was stopped, and then takes what has been received since in ``batches`` more.
+    A run reads only the input files that are new to this folder, in ``batches`` spans of
+    ``received_at``, and adds the ids that it has not stored yet.
     """
-    output_dir = output_dir or new_work_folder(spark, "incremental")
-    trips = read_trips(spark, data_dir).select(
-        *PICKUP_COLUMNS, pickup_day().alias("pickup_day"), "received_at"
-    )
-    accidents = filter_located(dated_accidents(spark, data_dir), SITE).select(
-        "accident_id", "accident_day", *SITE, *CASUALTIES, "received_at"
-    )
-    store = JoinedStore(spark, output_dir, _slots_by_day)
-    begun = [Span.parse(batch) for batch in store.trips.batches()]
-    received = trips.select("received_at").union(accidents.select("received_at"))
-    coming = time_spans(received, "received_at", batches, begun[-1].until if begun else None)
-    for span in [*begun[-1:], *coming]:
-        arrived = span.holds("received_at")
-        store.add(str(span), trips.where(arrived), accidents.where(arrived))
+    store = JoinedStore(spark, output_dir or new_work_folder(spark, "incremental"), _slots_by_day)
+    trips, accidents = (new_arrival(store.results, data_dir, n) for n in ("trips", "accidents"))
+    files = trips.files + accidents.files
+    if files or store.results.last_batch() is None:
+        received = trips.rows.select("received_at").union(accidents.rows.select("received_at"))
+        for name, holds, covers in time_batches(received, "received_at", batches, files):
+            pickups = trips.rows.where(holds).withColumn("pickup_day", pickup_day())
+            sites = accident_sites(accidents.rows.where(holds))
+            store.add(name, pickups.select(*PICKUP_COLUMNS, "pickup_day"), sites, covers)
     return store.results.read()
 
 
+def accident_sites(accidents: DataFrame) -> DataFrame:
+    """What the enrichment needs of the accidents that have a position."""
+    return filter_located(accidents, SITE).select(
+        "accident_id", accident_day().alias("accident_day"), *SITE, *CASUALTIES
+    )
+
+
+def store_accident_sites(spark: SparkSession, data_dir: str, folder: str) -> DayTable:
+    """Keep ``accident_sites`` by day in ``folder``, adding only those from new input files."""
+    table = DayTable(spark, folder, "accident_day")
+    rows, files = new_arrival(table, data_dir, "accidents")
+    if files or table.last_batch() is None:
+        sites = table.unseen(accident_sites(rows), ["accident_id"])
+        table.commit(batch_name(files), sites, covers=files)
+    return table
+
+
 def _slots_by_day(trips: DataFrame, accidents: DataFrame) -> DataFrame:
     return enrich_trips(trips, accidents).select("trip_id", "pickup_day", *slot_columns())

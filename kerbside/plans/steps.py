@@ -20,7 +20,7 @@ from kerbside.plans.enrichment import (
     nearest_accidents,
     on_pickup_day,
 )
-from kerbside.plans.features import feature_columns, feature_table
+from kerbside.plans.features import feature_columns, feature_table, stored_features
 from kerbside.plans.records import (
     CASUALTIES,
     DISTANCE,
@@ -39,7 +39,7 @@ from kerbside.plans.training import fit_on_random_split
 from kerbside.sources import outputs
 from kerbside.sources.schemas import ACCIDENT_FILE
 from kerbside.sources.tables import read_accidents, read_trips
-from kerbside.workspace import checkpoint, new_work_folder, small_table
+from kerbside.workspace import new_work_folder, small_table
 
 
 def trip_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +48,8 @@ def trip_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimated_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of trips, estimated from a tenth of them."""
-    return summary.approx_row_count(read_trips(spark, data_dir), "trip_id")
+    """The number of trips, which Parquet's footers give without reading a column."""
+    return summary.approx_row_count(read_trips(spark, data_dir))
 
 
 def daily_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +207,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the features have few enough values to be treated as categories."""
     names = feature_columns()
-    assembled = boosting.assemble_features(checkpoint(feature_table(spark, data_dir)), names)
+    assembled = boosting.assemble_features(stored_features(spark, data_dir), names)
     categorical = {} if assembled.isEmpty() else boosting.index_categoricals(assembled).categoryMaps
     rows = [(idx, name, idx in categorical) for idx, name in enumerate(names)]
     return small_table(spark, rows, "idx int, name string, is_categorical boolean")
@@ -215,7 +215,7 @@ def categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight, depth and size of each tree that boosting fits to the training trips."""
-    train = checkpoint(feature_table(spark, data_dir, where=trip_split() == "train"))
+    train = stored_features(spark, data_dir, where=trip_split() == "train")
     ensemble = boosting.fit_model(train, feature_columns()).stages[-1]
     rows = [
         (number, weight, tree.depth, tree.numNodes)
@@ -226,7 +226,7 @@ def fitted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the model predicts for the trips that it was fitted to."""
-    train = checkpoint(feature_table(spark, data_dir, where=trip_split() == "train"))
+    train = stored_features(spark, data_dir, where=trip_split() == "train")
     model = boosting.fit_model(train, feature_columns())
     return boosting.predict(model, train).select("trip_id", "label", "prediction")
 

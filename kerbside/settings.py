@@ -35,6 +35,3 @@ TILES_PER_GROUP = Limit("spark.kerbside.tilesPerGroup", 16_384)
 
 # A graph is contracted by joins until it has at most this many edges, which one task finishes.
 TASK_EDGES = Limit("spark.kerbside.taskEdges", 2_000_000)
-
-# Most CSV files whose header lines are read one by one. More are read by a Spark job.
-DIRECT_HEADER_FILES = Limit("spark.kerbside.directHeaderFiles", 256)

@@ -8,74 +8,86 @@ all files picks every line's fields by the positions of its own file.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside import settings
 from kerbside.functions.parsing import is_blank, split_fields, unquote
 from kerbside.operators.joins import sized_join
-from kerbside.operators.prepare import add_row_id, conform_schema, normalized_name
-from kerbside.sources.filesystem import Files
-from kerbside.workspace import checkpoint, small_table
+from kerbside.operators.prepare import conform_schema, normalized_name
+from kerbside.sources.filesystem import FileEntry, Files, concurrently
+from kerbside.sources.tables import ANY_FILE_AGE
+from kerbside.workspace import small_table, work_table
 
 log = logging.getLogger(__name__)
 
 CSV_SUFFIX = ".csv"
 
-_ALL_CSV_FILES = {"pathGlobFilter": f"*{CSV_SUFFIX}", "recursiveFileLookup": "true"}
+# Spark's readers take files with such names for bookkeeping and refuse to open them.
+_HIDDEN_PREFIXES = ("_", ".")
 
-# What Spark's readers take for a pattern in a path unless it is escaped.
-_PATTERN_CHARACTERS = r"[*?\[\]{}\\]"
+
+def csv_files_in(spark: SparkSession, folder: str) -> list[FileEntry]:
+    """The ``*.csv`` files right inside a folder. Sub-folders, such as archives, are left alone."""
+    return [file for file in Files(spark).files_in(folder) if file.name.endswith(CSV_SUFFIX)]
 
 
 def csv_scan(
-    spark: SparkSession, source: str | list[str], schema: StructType, row_id: str | None = None
+    spark: SparkSession,
+    source: str | Sequence[FileEntry],
+    schema: StructType,
+    row_id: str | None = None,
 ) -> DataFrame:
-    """Read each ``*.csv`` under a folder, or a list of files, as ``file_name`` and typed columns.
+    """Read the CSV files of a folder, or some of them, as ``file_name`` and typed columns.
+
+    A file that is empty, has a hidden name, or lacks or doubles a column of ``schema`` is reported
+    and skipped. Each other line after a header that is not blank gives a row, with nulls for values
+    that are absent or unreadable. The files are parsed once, into a Parquet work table.
 
-    A file in which a column of ``schema`` is missing or doubled is reported and skipped. Each other
-    line that is not blank gives a row, with nulls for values that are absent or unreadable. The
-    files are parsed once, into a checkpoint. ``row_id`` names a first column of unique ids.
+    ``row_id`` names a first column of unique ids. They number the lines in the order of the files'
+    names, so the same files get the same ids however Spark splits them, and nothing is shuffled.
     """
-    lines = spark.read.options(**_ALL_CSV_FILES).text(source)
-    paths = lines.inputFiles()
-    lines = lines.select(
-        _file_key(F.col("_metadata.file_path")),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
+    files = csv_files_in(spark, source) if isinstance(source, str) else sorted(source)
+    accepted = accepted_layouts(spark, files, schema)
+    layouts = small_table(
+        spark,
+        [(file.uri.rpartition("/")[2], file.name, places) for file, places in accepted.items()],
+        "encoded_name string, file_name string, positions array<long>",
     )
-    layouts = bind_headers(_read_headers(lines, paths), schema)
-    report_rejected(layouts)
-
-    accepted = layouts.where("accepted").select("file_key", "file_name", "header_text", "positions")
-    header_of = F.when(F.col("line_text") == F.col("header_text"), F.col("file_key"))
-    rows = (
-        sized_join(lines, accepted, len(paths), ["file_key"], "inner")
-        .withColumn("header_of", header_of)
-        .transform(bind_fields, schema)
-        .transform(conform_schema, schema, keep=["file_name", "header_of"])
-        .transform(add_row_id, "_row")
+    lines = (
+        spark.read.text([file.pattern for file in accepted])
+        .where(~is_blank("value"))
+        .select(
+            F.col("_metadata.file_name").alias("encoded_name"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_serial"),
+            F.col("value").alias("line_text"),
+        )
     )
-    # Only one line of a file is its header. Copies of it further down are rows like any other.
-    headers = rows.where(F.isnotnull("header_of")).groupBy("header_of").agg(F.min("_row"))
-    headers = checkpoint(headers.drop("header_of").toDF("_row"))
-    body = sized_join(rows, headers, len(paths), ["_row"], "left_anti")
-    ids = [F.col("_row").alias(row_id)] if row_id else []
+    typed = bind_fields(sized_join(lines, layouts, len(files), ["encoded_name"], "inner"), schema)
+    rows = work_table(conform_schema(typed, schema, ["file_name", "_split", "_serial"]), "lines")
+
+    split = ["file_name", "_split"]
+    sizes = sorted(rows.groupBy(*split).agg(F.min("_serial"), F.count("*")).collect())
+    columns = "file_name string, _split long, _shift long, _header long"
+    shifts = small_table(spark, _number(sizes), columns)
+    numbered = sized_join(rows, shifts, len(sizes), split, "inner")
+    ids = [(F.col("_serial") + F.col("_shift")).alias(row_id)] if row_id else []
+    body = numbered.where(F.col("_serial") != F.col("_header"))
     return body.select(*ids, "file_name", *schema.fieldNames())
 
 
-def stream_csv_paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream with the ``path`` of each ``*.csv`` that appears, ready for ``csv_scan``."""
-    listing = (
+def stream_csv_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with the ``path`` of each ``*.csv`` that appears in a folder, whatever its date."""
+    return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        # By default a stream overlooks files dated a week before the newest, as late ones can be.
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **_ALL_CSV_FILES)
-        .load(folder)
+        .option("maxFileAge", ANY_FILE_AGE)
+        .load(f"{folder}/*{CSV_SUFFIX}")
+        .select("path")
     )
-    return listing.select(F.regexp_replace("path", _PATTERN_CHARACTERS, r"\\$0").alias("path"))
 
 
 def bind_headers(files: DataFrame, schema: StructType) -> DataFrame:
@@ -119,33 +131,40 @@ def bind_fields(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def report_rejected(layouts: DataFrame) -> None:
     """Log a warning for each file of ``bind_headers`` that is not accepted."""
-    rejected = layouts.where(~F.col("accepted"))
-    for row in rejected.select("file_name", "missing_columns", "doubled_columns").collect():
-        log.warning("Rejected %s: missing columns [%s], doubled columns [%s]", *row)
-
-
-def _read_headers(lines: DataFrame, paths: list[str]) -> DataFrame:
-    """``file_key``, ``file_name`` and ``header_text`` of each file, with null for an empty one."""
-    spark, key = lines.sparkSession, _file_key(F.col("path"))
-    if len(paths) <= settings.DIRECT_HEADER_FILES.get(spark):
-        files = Files(spark)
-        texts = [(path, files.first_line(path, is_uri=True)) for path in paths]
-        headers = small_table(spark, texts, "path string, header_text string")
-        headers = headers.select(key, "header_text")
-    else:
-        first_lines = (
-            lines.where(F.col("block_start") == 0)
-            .withColumn("line", F.monotonically_increasing_id())
-            .groupBy("file_key")
-            .agg(F.min_by("line_text", "line").alias("header_text"))
-        )
-        listed = small_table(spark, zip(paths), "path string").select(key)
-        headers = checkpoint(listed.join(first_lines, "file_key", "left"))
-    # In a path a plus sign is itself, whereas ``url_decode`` reads it as a space.
-    name = F.replace(F.substring_index("file_key", "/", -1), F.lit("+"), F.lit("%2B"))
-    return headers.withColumn("file_name", F.url_decode(name))
-
-
-def _file_key(uri: Column) -> Column:
-    """A URI without its scheme, which Spark spells both ``file:/`` and ``file:///``."""
-    return F.regexp_replace(uri, r"\A[^/]*/+", "").alias("file_key")
+    for layout in layouts.where(~F.col("accepted")).collect():
+        _report(layout)
+
+
+def accepted_layouts(
+    spark: SparkSession, files: Sequence[FileEntry], schema: StructType
+) -> dict[FileEntry, list[int]]:
+    """The positions of the schema's columns in each loadable file, from its first line."""
+    visible = {}
+    for file in files:
+        if file.name.startswith(_HIDDEN_PREFIXES):
+            log.warning("Rejected %s: Spark cannot open a file with a hidden name", file.name)
+        else:
+            visible[file.name] = file
+
+    texts = concurrently(Files(spark).first_line, [file.path for file in visible.values()])
+    headers = small_table(spark, zip(visible, texts), "file_name string, header_text string")
+    accepted = {}
+    for layout in bind_headers(headers, schema).collect():
+        if layout.accepted:
+            accepted[visible[layout.file_name]] = layout.positions
+        else:
+            _report(layout)
+    return accepted
+
+
+def _report(layout: Row) -> None:
+    faults = layout.file_name, layout.missing_columns, layout.doubled_columns
+    log.warning("Rejected %s: missing columns [%s], doubled columns [%s]", *faults)
+
+
+def _number(splits: Sequence[Row]) -> Iterator[tuple]:
+    """For each split, what turns its serials into line numbers, and its header's serial."""
+    lines_before = 0
+    for file_name, start, first_serial, lines in splits:
+        yield file_name, start, lines_before - first_serial, first_serial if start == 0 else -1
+        lines_before += lines

@@ -1,17 +1,18 @@
-"""A Parquet table that is changed a day at a time, safely across reruns and stops.
+"""Parquet tables that are changed a partition at a time, safely across reruns and stops.
 
 Overwriting Parquet in place is not atomic, so a batch never does. It writes a new folder and then
-publishes a small commit file, which lists the folders that make up the table and the days each one
-still answers for. A batch that stops halfway is never seen, and one that was committed is not
-applied again. Nothing is ever deleted. There must be one writer at a time.
+publishes a small commit file, which lists the folders that make up the table and the partitions
+each one still answers for. A batch that stops halfway is never seen, and one that was committed is
+never applied again. Nothing is ever deleted. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,20 +20,18 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.clock import day_number
 from kerbside.functions.values import ColumnOrName
-from kerbside.operators.joins import row_hash, union_all
-from kerbside.sources.filesystem import Files
+from kerbside.operators.joins import sized_join
+from kerbside.sources.filesystem import Files, concurrently
+from kerbside.workspace import checkpoint
 
-# Days since 1970-01-01. None stands for the rows that have no day.
-Day = int | None
+# The number of a partition, which in a DayTable is the days since 1970-01-01. None stands for the
+# rows that have no such number.
+Partition = Day = int | None
 
-# A replay is recognised if the batch is among this many latest. A stream replays only its last.
-REMEMBERED_BATCHES = 100
+# A partition that has been appended to this many times is gathered into one folder.
+MOST_FOLDERS_PER_PARTITION = 32
 
-# A day that has been appended to this many times is gathered into the next batch's folder.
-MOST_FOLDERS_PER_DAY = 32
-
-# 1582-10-15. Spark shifts some earlier dates when it pushes them down to a scan, and loses rows.
-_FIRST_GREGORIAN_DAY = -141_427
+_PARTITION = "partition"
 
 
 def days_of(frame: DataFrame, time: ColumnOrName) -> set[Day]:
@@ -40,105 +39,143 @@ def days_of(frame: DataFrame, time: ColumnOrName) -> set[Day]:
     return {day for (day,) in frame.select(day_number(time)).distinct().collect()}
 
 
-def on_days(column: str, days: Collection[Day]) -> Column:
-    """True if the date ``column`` is one of ``days``. Never null, and pushed down to scans."""
-    real = [day for day in days if day is not None]
-    if real and min(real) >= _FIRST_GREGORIAN_DAY:
-        dates = ", ".join(f"date_from_unix_date({day})" for day in real)
-        listed = F.expr(f"`{column}` IN ({dates})")
-    else:
-        listed = day_number(column).isin(real)
-    listed &= F.col(column).isNotNull()
-    return listed | F.col(column).isNull() if None in days else listed
+class StoredTable:
+    """The table in ``folder``, partitioned by the whole number that ``partition`` gives a row."""
 
+    def __init__(self, spark: SparkSession, folder: str, partition: Column):
+        self.spark, self.folder, self._partition = spark, folder, partition
+        self._files = Files(spark)
+        self._seen = {"number": 0, "names": [], "parts": {}}
 
-class DayTable:
-    """The table in ``folder``, whose rows belong to the day in their date column ``day``."""
+    def last_batch(self) -> str | None:
+        """The name of the latest committed batch. A new table has none."""
+        return next(iter(self._latest()["names"]), None)
 
-    def __init__(self, spark: SparkSession, folder: str, day: str):
-        self.spark, self.folder, self.day = spark, folder, day
-        self._files = Files(spark)
-        self._seen = {"number": 0, "batches": {}, "parts": []}
+    def has(self, name: str) -> bool:
+        """Whether a batch of this name, or one that covered it, was ever committed."""
+        return name in self._latest()["names"] or self._files.exists(self._marker(name))
 
-    def batches(self) -> list[str]:
-        """The names of the latest committed batches, oldest first. A new table has none."""
-        return list(self._latest()["batches"])
+    def lacks(self, names: Sequence[str]) -> set[str]:
+        """Those of many ``names`` for which ``has`` is false."""
+        latest = set(self._latest()["names"])
+        marked = concurrently(lambda name: self._files.exists(self._marker(name)), names)
+        return {name for name, is_marked in zip(names, marked) if not is_marked} - latest
 
-    def days_changed_by(self, batch: str) -> set[Day]:
-        """The days that one of ``batches`` replaced or added to."""
-        return set(self._latest()["batches"][batch])
+    def changed_by(self, batch: str) -> set[Partition]:
+        """The partitions that a batch replaced or added to; none if it was not committed."""
+        return set(self._commit_of(batch)["changed"]) if self.has(batch) else set()
 
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The rows as of the latest commit, or only those of ``days``."""
-        commit = self._latest()
-        if not commit["batches"]:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows as of the latest commit. Only the files of ``partitions`` are opened."""
+        if self.last_batch() is None:
             raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
-        whole, scans = [], []
-        for part in commit["parts"]:
-            wanted = [day for day in part["days"] if days is None or day in days]
-            path = f"{self.folder}/{part['name']}"
-            if len(wanted) == part["days_written"]:
-                whole.append(path)
-            elif wanted:
-                scans.append(reader.parquet(path).where(on_days(self.day, wanted)))
-        if whole or not scans:
-            scans.append(reader.parquet(*whole))
-        return union_all(scans)
+        return self._scan(self._latest()["parts"], partitions)
+
+    def added_by(self, batch: str, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows that a committed batch brought, whatever has become of them since."""
+        return self._scan(self._commit_of(batch)["added"], partitions)
+
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """One of ``rows`` for each ``key`` that their partitions lack, nulls being equal.
+
+        Those partitions are scanned for the key columns, but a small batch shuffles none of them.
+        """
+        rows = rows.dropDuplicates(list(key))
+        if self.last_batch() is None:
+            return rows
+        rows, whole_key = checkpoint(rows), F.struct(*key).alias("_key")
+        sizes = dict(rows.groupBy(self._partition).count().collect())
+        stored, brought = self.read(sizes).select(whole_key), rows.select(whole_key)
+        known = sized_join(stored, brought, sum(sizes.values()), ["_key"], "left_semi")
+        return rows.select("*", whole_key).join(known, "_key", "left_anti").drop("_key")
 
     def commit(
-        self, batch: str, rows: DataFrame, replace: Collection[Day] = (), by_day: bool = False
+        self,
+        batch: str,
+        rows: DataFrame,
+        replace: Collection[Partition] = (),
+        clustered: bool = False,
+        covers: Sequence[str] = (),
     ) -> None:
-        """Drop the stored rows of the days in ``replace`` and add ``rows``, in one step.
+        """Drop the stored rows of the partitions in ``replace`` and add ``rows``, in one step.
 
-        Does nothing if ``batch`` is among ``batches`` already. Rows that come partitioned
-        ``by_day``, as those of a same-day join do, are written without another shuffle.
+        Does nothing if the table ``has`` the batch. The names in ``covers``, such as those of input
+        files, are recorded with it. Rows that come ``clustered`` by partition, as those of a
+        same-day join do, are written without another shuffle.
         """
-        previous = self._latest()
-        if batch in previous["batches"]:
+        if self.has(batch):
             return
-        folders = Counter(day for part in previous["parts"] for day in part["days"])
-        scattered = {day for day in folders if folders[day] >= MOST_FOLDERS_PER_DAY} - {*replace}
-        if scattered:
-            rows, replace = rows.unionByName(self.read(scattered)), {*replace, *scattered}
-
-        name = f"part-{uuid.uuid4().hex}"
-        # With days kept together, Parquet's statistics let readers skip those they do not want.
-        # The hash lets a busy day be split over several ranges.
-        together = rows if by_day else rows.repartitionByRange(self.day, row_hash(rows))
-        together.sortWithinPartitions(self.day).write.parquet(f"{self.folder}/{name}")
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
-        days = days_of(written, self.day)
-
-        parts = [
-            {**part, "days": [day for day in part["days"] if day not in replace]}
-            for part in previous["parts"]
-        ]
-        parts.append({"name": name, "days": list(days), "days_written": len(days)})
-        batches = [*previous["batches"].items(), (batch, list(days.union(replace)))]
+        previous = self._latest()
+        added = self._write(rows, clustered)
+        folders = Counter(number for numbers in previous["parts"].values() for number in numbers)
+        scattered = {n for n in folders if folders[n] >= MOST_FOLDERS_PER_PARTITION} - {*replace}
+        gathered = self._write(self.read(scattered), clustered=False) if scattered else {}
+
+        gone = {*replace, *scattered}
+        kept = {name: [*set(numbers) - gone] for name, numbers in previous["parts"].items()}
         commit = {
             "number": previous["number"] + 1,
-            "batches": dict(batches[-REMEMBERED_BATCHES:]),
-            "parts": [part for part in parts if part["days"]],
-            "schema": written.schema.jsonValue(),
+            "names": [batch, *covers],
+            "added": added,
+            "changed": [*set(replace).union(*added.values())],
+            "parts": {name: held for name, held in (kept | gathered | added).items() if held},
+            "schema": rows.schema.jsonValue(),
         }
-        self._files.publish(self._commit_path(commit["number"]), json.dumps(commit))
+        # The latest commit vouches for its own names, so markers are due only as it is succeeded.
+        concurrently(lambda name: self._mark(name, previous["number"]), set(previous["names"]))
+        self._files.publish(f"{self.folder}/_commits/{commit['number']}", json.dumps(commit))
 
-    def unused_folders(self) -> list[str]:
-        """Superseded or abandoned folders, which may be removed while no job uses the table."""
-        in_use = {part["name"] for part in self._latest()["parts"]}
-        names = set(self._files.names_in(self.folder)) - in_use
+    def unused_folders(self, keep: Sequence[str] = ()) -> list[str]:
+        """Superseded or abandoned folders, which may be removed while no job uses the table.
+
+        Those of the batches in ``keep`` count as used, for jobs that come back to ``added_by``.
+        """
+        added = (self._commit_of(batch)["added"] for batch in keep)
+        names = set(self._files.names_in(self.folder)).difference(self._latest()["parts"], *added)
         return sorted(f"{self.folder}/{name}" for name in names if name.startswith("part-"))
 
+    def _write(self, rows: DataFrame, clustered: bool) -> dict[str, list[Partition]]:
+        name, numbered = f"part-{uuid.uuid4().hex}", rows.withColumn(_PARTITION, self._partition)
+        # Rebalancing keeps a quiet partition in one file and splits a busy one over many tasks.
+        together = numbered if clustered else numbered.hint("rebalance", F.col(_PARTITION))
+        together.write.parquet(f"{self.folder}/{name}", partitionBy=_PARTITION)
+        values = (each.partition("=")[2] for each in self._files.names_in(f"{self.folder}/{name}"))
+        return {name: [int(value) if value[-1].isdigit() else None for value in values if value]}
+
+    def _scan(self, parts: dict, wanted: Collection[Partition] | None) -> DataFrame:
+        paths = [
+            f"{self.folder}/{name}/{_PARTITION}={'__HIVE_DEFAULT_PARTITION__' if n is None else n}"
+            for name, numbers in parts.items()
+            for n in numbers
+            if wanted is None or n in wanted
+        ]
+        return self.spark.read.schema(StructType.fromJson(self._latest()["schema"])).parquet(*paths)
+
     def _latest(self) -> dict:
-        """Commits are numbered without gaps, so stride onwards from the last one seen."""
-        number, step = self._seen["number"], 1
-        while step:
-            found = self._files.exists(self._commit_path(number + step))
-            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        number = self._files.last_number(f"{self.folder}/_commits", self._seen["number"])
         if number > self._seen["number"]:
-            self._seen = json.loads(self._files.first_line(self._commit_path(number)))
+            self._seen = self._load(number)
         return self._seen
 
-    def _commit_path(self, number: int) -> str:
-        return f"{self.folder}/_commits/{number}"
+    def _commit_of(self, name: str) -> dict:
+        if name in self._latest()["names"]:
+            return self._seen
+        return self._load(int(self._files.first_line(self._marker(name))))
+
+    def _load(self, number: int) -> dict:
+        return json.loads(self._files.first_line(f"{self.folder}/_commits/{number}"))
+
+    def _mark(self, name: str, number: int) -> None:
+        if not self._files.exists(self._marker(name)):
+            self._files.publish(self._marker(name), str(number))
+
+    def _marker(self, name: str) -> str:
+        return f"{self.folder}/_names/{hashlib.sha256(name.encode()).hexdigest()}"
+
+
+class DayTable(StoredTable):
+    """A stored table whose rows belong to the day in their date column ``day``."""
+
+    def __init__(self, spark: SparkSession, folder: str, day: str):
+        super().__init__(spark, folder, day_number(day))
+        self.day = day

@@ -2,19 +2,52 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import SparkSession
 
+Item, Result = TypeVar("Item"), TypeVar("Result")
+
+# A request to a remote store is nearly all waiting, so many are kept under way.
+_REQUESTS_AT_ONCE = 32
+
+
+class FileEntry(NamedTuple):
+    """A file's plain ``path``, the same as a percent-encoded ``uri``, its bytes and its time."""
+
+    path: str
+    uri: str
+    size: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would take some characters for wildcards."""
+        return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path)
+
+
+def concurrently(request: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Make one small file request for each item, and return the answers in order."""
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return list(pool.map(request, items))
+
 
 class Files:
-    """Reads and writes one-line files with the session's own file system settings."""
+    """Lists files, and reads and writes one-line files, with the session's own settings."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path, self._uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+        self._io = spark._jvm.java.io
 
     def _locate(self, location):
         path = self._path(location)
@@ -30,11 +63,28 @@ class Files:
         entries = system.listStatus(path) if system.exists(path) else []
         return [entry.getPath().getName() for entry in entries]
 
-    def first_line(self, location: str, is_uri: bool = False) -> str | None:
-        """A file's first line, or None if it is empty. ``is_uri`` marks a percent-encoded path."""
-        system, path = self._locate(self._jvm.java.net.URI(location) if is_uri else location)
-        io = self._jvm.java.io
-        with closing(io.BufferedReader(io.InputStreamReader(system.open(path), "UTF-8"))) as reader:
+    def files_in(self, folder: str) -> list[FileEntry]:
+        """The files right inside a folder, by name, the hidden and the empty ones too."""
+        system, path = self._locate(folder)
+        return sorted(_entry(status) for status in system.listStatus(path) if status.isFile())
+
+    def describe(self, uri: str) -> FileEntry:
+        system, path = self._locate(self._uri(uri))
+        return _entry(system.getFileStatus(path))
+
+    def last_number(self, folder: str, known: int = 0) -> int:
+        """The last of a folder's files ``1``, ``2`` and so on, by striding on from a known one."""
+        step = 1
+        while step:
+            found = self.exists(f"{folder}/{known + step}")
+            known, step = (known + step, 2 * step) if found else (known, step // 2)
+        return known
+
+    def first_line(self, location: str) -> str | None:
+        """A file's first line, or None if it is empty."""
+        system, path = self._locate(location)
+        characters = self._io.InputStreamReader(system.open(path), "UTF-8")
+        with closing(self._io.BufferedReader(characters)) as reader:
             line = reader.readLine()
         return line and line.removeprefix("\N{BYTE ORDER MARK}")
 
@@ -46,3 +96,9 @@ class Files:
             stream.write(line.encode())
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(location)
+
+
+def _entry(status) -> FileEntry:
+    path = status.getPath()
+    size, modified = status.getLen(), status.getModificationTime()
+    return FileEntry(path.toString(), path.toUri().toString(), size, modified)

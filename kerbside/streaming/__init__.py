@@ -2,9 +2,10 @@
 
 Trips arrive up to weeks late and corrections months late, and every one of them has to count. A
 watermark would drop them, and Spark's state store without one would grow for ever. So these jobs
-keep their state in ``DayTable``s: a micro-batch reads and rewrites only the days it touches, and
-commits under its batch number, which makes a replay after a stop harmless.
+keep their state in stored tables: a micro-batch opens only the days it touches, and commits under
+its batch number, which makes a replay after a stop harmless.
 
 Each ``start_*`` function takes streaming DataFrames and a folder and returns the running query.
-Each ``stream_*`` function runs one of them over the input tables until it has caught up.
+Each ``stream_*`` function runs one of them over the input tables until it has caught up. It can
+resume only where it is given an ``output_dir``; without one, each call starts afresh.
 """

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.sources.day_table import DayTable
+from kerbside.sources.day_table import StoredTable
 from kerbside.workspace import small_table
 
 
@@ -31,8 +31,8 @@ def for_each_batch(
     )
 
 
-def final_rows(query: StreamingQuery, table: DayTable, columns: str) -> DataFrame:
+def final_rows(query: StreamingQuery, table: StoredTable, columns: str) -> DataFrame:
     """Wait for ``query`` to end and read ``columns``, given as DDL, from the table it writes."""
     query.awaitTermination()
     no_rows = small_table(table.spark, [], columns)
-    return table.read().select(*no_rows.columns) if table.batches() else no_rows
+    return table.read().select(*no_rows.columns) if table.last_batch() else no_rows

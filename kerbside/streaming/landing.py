@@ -1,4 +1,4 @@
-"""Landing CSV files as they appear, each of them once."""
+"""Landing CSV files as they appear, each name once."""
 
 from __future__ import annotations
 
@@ -15,8 +15,9 @@ from kerbside.operators.joins import union_all
 from kerbside.operators.temporal import add_day_key
 from kerbside.plans.ingest import name_accident_columns
 from kerbside.plans.records import PICKUP, SITE
-from kerbside.sources.csv_files import csv_scan, stream_csv_paths
-from kerbside.sources.day_table import DayTable
+from kerbside.sources.arrivals import batch_name
+from kerbside.sources.csv_files import accepted_layouts, csv_files_in, csv_scan, stream_csv_paths
+from kerbside.sources.day_table import DayTable, StoredTable
 from kerbside.sources.schemas import ACCIDENT_FILE, TRIP_FILE
 from kerbside.streaming.batches import for_each_batch
 from kerbside.workspace import small_table
@@ -42,39 +43,54 @@ class Feed:
     def table(self, spark: SparkSession, store_dir: str) -> DayTable:
         return DayTable(spark, f"{store_dir}/{self.name}/rows", "day")
 
+    def land(self, spark: SparkSession, folder: str, store_dir: str) -> None:
+        """Append the typed rows of each new CSV file in ``folder`` to the feed's stored table."""
+
+        def as_stored(rows: DataFrame) -> DataFrame:
+            return add_day_key(self.reshape(rows.drop("line")), self.time, "day")
+
+        land_folder(self.table(spark, store_dir), folder, self.schema, as_stored)
+
 
 TRIP_FEED = Feed("trips", TRIP_FILE, "pickup_datetime", PICKUP)
 ACCIDENT_FEED = Feed("accidents", ACCIDENT_FILE, "accident_timestamp", SITE, name_accident_columns)
 
 
-def start_landing(
-    spark: SparkSession, feed: Feed, folder: str, store_dir: str, every: str | None = None
-) -> StreamingQuery:
-    """Append the typed rows of each new CSV file in ``folder`` to the feed's stored table.
+def land_folder(
+    table: StoredTable, folder: str, schema: StructType, reshape: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append the rows of each CSV file in ``folder`` whose name ``table`` has not recorded.
 
-    The stream's progress remembers the landed files. Rejected files are reported and skipped.
+    ``reshape`` gets the typed rows of a batch of files, numbered in ``line``. Names are committed
+    with their rows, so a stop loses and repeats nothing. A rejected file is reported and not
+    recorded, so it lands once it has been mended.
     """
-    table = feed.table(spark, store_dir)
+    listed = csv_files_in(table.spark, folder)
+    new_names = table.lacks([file.name for file in listed])
+    new = list(accepted_layouts(table.spark, [f for f in listed if f.name in new_names], schema))
+    for first in range(0, len(new), FILES_PER_BATCH):
+        files = new[first : first + FILES_PER_BATCH]
+        rows, names = csv_scan(table.spark, files, schema, "line"), [file.name for file in files]
+        table.commit(batch_name(names), reshape(rows), covers=names)
 
-    def land(batch: str, files: DataFrame) -> None:
-        rows = feed.reshape(csv_scan(spark, [file.path for file in files.collect()], feed.schema))
-        table.commit(batch, add_day_key(rows, feed.time, table.day))
 
-    new_files = stream_csv_paths(spark, folder, FILES_PER_BATCH)
-    return for_each_batch(new_files, f"{store_dir}/{feed.name}", land, every)
+def land_files(spark: SparkSession, trip_folder: str, accident_folder: str, store_dir: str) -> None:
+    """Land whatever is new in both folders."""
+    TRIP_FEED.land(spark, trip_folder, store_dir)
+    ACCIDENT_FEED.land(spark, accident_folder, store_dir)
 
 
-def land_files(spark: SparkSession, trip_folder: str, accident_folder: str, store_dir: str) -> None:
-    """Land whatever is new in both folders, and return when that is done."""
-    queries = []
-    try:
-        for feed, folder in ((TRIP_FEED, trip_folder), (ACCIDENT_FEED, accident_folder)):
-            queries.append(start_landing(spark, feed, folder, store_dir))
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+def start_landing(
+    spark: SparkSession, feed: Feed, folder: str, store_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Land what is new in ``folder`` now, and again whenever a file appears there."""
+    feed.land(spark, folder, store_dir)
+    return for_each_batch(
+        stream_csv_paths(spark, folder),
+        f"{store_dir}/{feed.name}",
+        lambda batch, files: feed.land(spark, folder, store_dir),
+        every,
+    )
 
 
 def landed_files(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -82,7 +98,7 @@ def landed_files(spark: SparkSession, store_dir: str) -> DataFrame:
     summaries = [small_table(spark, [], _SUMMARY)]
     for feed in (TRIP_FEED, ACCIDENT_FEED):
         table = feed.table(spark, store_dir)
-        if table.batches():
+        if table.last_batch():
             counts = F.count("*"), F.count_if(is_located(feed.position))
             files = table.read().groupBy("file_name", F.lit(feed.name))
             summaries.append(files.agg(*counts, F.min(feed.time), F.max(feed.time)))

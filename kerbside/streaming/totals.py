@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.clock import day_of, wall_clock
+from kerbside.functions.clock import day_number, day_of, wall_clock
 from kerbside.functions.geo import is_valid, map_cell
+from kerbside.operators.joins import union_all
 from kerbside.operators.temporal import add_day_key
 from kerbside.plans.corrections import FIRST_BATCH, AccidentStore
 from kerbside.plans.records import (
@@ -19,7 +20,7 @@ from kerbside.plans.records import (
     mph,
     pickup_day,
 )
-from kerbside.sources.day_table import DayTable, days_of
+from kerbside.sources.day_table import DayTable, StoredTable, days_of
 from kerbside.sources.schemas import JOURNEY_COLUMNS
 from kerbside.sources.tables import read_accidents, stream_table
 from kerbside.streaming.batches import final_rows, for_each_batch
@@ -28,9 +29,12 @@ from kerbside.workspace import checkpoint, new_work_folder
 # A trip received later than this after its dropoff no longer says anything about current traffic.
 LATE_AFTER_HOURS = 24
 
+# A table with one row per day is small at any scale, and is kept as this single partition.
+ALL_DAYS = 0
 
-def volumes_table(spark: SparkSession, folder: str) -> DayTable:
-    return DayTable(spark, f"{folder}/volumes", "pickup_day")
+
+def volumes_table(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/volumes", F.lit(ALL_DAYS))
 
 
 def speeds_table(spark: SparkSession, folder: str) -> DayTable:
@@ -41,32 +45,35 @@ def late_trips_table(spark: SparkSession, folder: str) -> DayTable:
     return DayTable(spark, f"{folder}/late_trips", "received_day")
 
 
-def casualties_table(spark: SparkSession, folder: str) -> DayTable:
-    return DayTable(spark, f"{folder}/casualties", "accident_day")
+def casualties_table(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/casualties", F.lit(ALL_DAYS))
 
 
 def start_daily_volume(trips: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep the exact numbers of distinct trip ids and distinct journeys per pickup day."""
-    seen = DayTable(trips.sparkSession, f"{folder}/trips", "pickup_day")
-    volumes = volumes_table(trips.sparkSession, folder)
-
-    def recount(batch: str, rows: DataFrame) -> None:
-        seen.commit(batch, rows)
-        days = seen.days_changed_by(batch)
-        counts = (
-            seen.read(days)
-            .groupBy("pickup_day")
-            .agg(
-                F.count_distinct("trip_id").alias("count_distinct"),
-                F.count_distinct(F.struct(*JOURNEY_COLUMNS)).alias("journeys"),
-            )
-            .withColumn("window_start", wall_clock("pickup_day"))
-        )
-        volumes.commit(batch, counts, replace=days)
+    """Keep the exact numbers of distinct trip ids and distinct journeys per pickup day.
+
+    A batch appends the ids and journeys that its days have not seen, and adds their numbers.
+    """
+    spark, volumes = trips.sparkSession, volumes_table(trips.sparkSession, folder)
+    counted = {
+        "count_distinct": (DayTable(spark, f"{folder}/trips", "pickup_day"), ["trip_id"]),
+        "journeys": (DayTable(spark, f"{folder}/journeys", "pickup_day"), JOURNEY_COLUMNS),
+    }
+
+    def add(batch: str, rows: DataFrame) -> None:
+        counts = [volumes.read()] if volumes.last_batch() else []
+        for name, (seen, key) in counted.items():
+            keys = rows.select("pickup_day", *key)
+            seen.commit(batch, seen.unseen(keys, keys.columns))
+            ones = (F.lit(int(other == name)).alias(other) for other in counted)
+            counts.append(seen.added_by(batch).select(wall_clock("pickup_day"), *ones))
+        days = union_all(counts).toDF("window_start", *counted).groupBy("window_start")
+        totals = days.agg(*(F.sum(name).alias(name) for name in counted))
+        volumes.commit(batch, totals, replace=[ALL_DAYS])
 
     dated = trips.where(F.isnotnull("pickup_datetime"))
     dated = dated.select(*TRIP_COLUMNS, pickup_day().alias("pickup_day"))
-    return for_each_batch(dated, folder, recount, every)
+    return for_each_batch(dated, folder, add, every)
 
 
 def start_cell_speeds(trips: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -95,7 +102,7 @@ def start_cell_speeds(trips: DataFrame, folder: str, every: str | None = None) -
             .agg(*sums)
         )
         days = days_of(windows, "window_day")
-        if speeds.batches():
+        if speeds.last_batch():
             windows = windows.union(speeds.read(days).drop("mph")).groupBy(*keys).agg(*sums)
         speeds.commit(batch, windows.withColumn("mph", mph("miles", "seconds")), replace=days)
 
@@ -110,16 +117,18 @@ def start_daily_casualties(
     casualties = casualties_table(accidents.sparkSession, folder)
 
     def retotal(batch: str) -> None:
-        days = store.table.days_changed_by(batch) - {None}
+        days = store.table.changed_by(batch) - {None}
         totals = store.current(days).groupBy("accident_day").agg(*casualty_totals())
-        casualties.commit(batch, totals, replace=days)
+        if casualties.last_batch():
+            totals = totals.union(casualties.read().where(~day_number("accident_day").isin(days)))
+        casualties.commit(batch, totals, replace=[ALL_DAYS])
 
     def correct(batch: str, rows: DataFrame) -> None:
         store.merge(batch, rows)
         retotal(batch)
 
     store.load(accidents)
-    if not casualties.batches():
+    if not casualties.last_batch():
         retotal(FIRST_BATCH)
     return for_each_batch(updates, folder, correct, every)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,9 +11,9 @@ from kerbside.functions.geo import is_valid
 from kerbside.functions.values import array_total
 from kerbside.operators.proximity import with_totals_within
 from kerbside.operators.spatial import filter_located
-from kerbside.plans.enrichment import dated_accidents, with_nearest_accidents
+from kerbside.plans.enrichment import with_nearest_accidents
 from kerbside.plans.exposure import after_accident
-from kerbside.plans.incremental import JoinedStore
+from kerbside.plans.incremental import JoinedStore, store_accident_sites
 from kerbside.plans.records import (
     INJURED,
     KILLED,
@@ -30,7 +28,7 @@ from kerbside.plans.records import (
 )
 from kerbside.plans.training import can_score, save_pickup_time_model, score_trips
 from kerbside.sources.day_table import DayTable, days_of
-from kerbside.sources.outputs import load_model
+from kerbside.sources.outputs import ModelRegistry, load_model
 from kerbside.sources.tables import stream_table
 from kerbside.streaming.batches import final_rows, for_each_batch
 from kerbside.workspace import new_work_folder
@@ -44,13 +42,14 @@ def results_table(spark: SparkSession, folder: str) -> DayTable:
 
 
 def start_enrichment(
-    trips: DataFrame, accidents: DataFrame, folder: str, every: str | None = None
+    trips: DataFrame, accidents: DayTable, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each trip with a summary of its five nearest ``accidents``, as those stand now."""
-    results, accidents_for = results_table(trips.sparkSession, folder), _daily_lookup(accidents)
+    """Append each trip with a summary of its five nearest among the stored ``accidents``."""
+    results = results_table(trips.sparkSession, folder)
 
     def enrich(batch: str, rows: DataFrame) -> None:
-        summaries = with_nearest_accidents(rows, accidents_for(rows), NEIGHBOURS).select(
+        same_days = accidents.read(days_of(rows, "pickup_datetime"))
+        summaries = with_nearest_accidents(rows, same_days, NEIGHBOURS).select(
             "trip_id",
             pickup_day().alias("pickup_day"),
             F.size("nearest").alias("neighbour_count"),
@@ -60,7 +59,7 @@ def start_enrichment(
             array_total(f"nearest.{KILLED}", NEIGHBOURS).alias("killed"),
             array_total(f"nearest.{INJURED}", NEIGHBOURS).alias("injured"),
         )
-        results.commit(batch, summaries, by_day=True)
+        results.commit(batch, summaries, clustered=True)
 
     return for_each_batch(trips.select(*PICKUP_COLUMNS), folder, enrich, every)
 
@@ -92,19 +91,19 @@ def start_alerts(
 
 
 def start_scoring(
-    trips: DataFrame, accidents: DataFrame, model_path: str, folder: str, every: str | None = None
+    trips: DataFrame, accidents: DayTable, model_path: str, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each trip with the saved model's prediction, or not ``scored`` if it lacks input."""
     model, results = load_model(model_path), results_table(trips.sparkSession, folder)
-    accidents_for = _daily_lookup(accidents)
 
     def score(batch: str, rows: DataFrame) -> None:
-        scored = score_trips(model, rows, accidents_for(rows)).withColumn("scored", F.lit(True))
+        same_days = accidents.read(days_of(rows, "pickup_datetime"))
+        scored = score_trips(model, rows, same_days).withColumn("scored", F.lit(True))
         skipped = rows.where(~can_score(model)).select(
             "trip_id", "pickup_datetime", duration().alias("label"), F.lit(False).alias("scored")
         )
         both = scored.unionByName(skipped, allowMissingColumns=True)
-        results.commit(batch, both.withColumn("pickup_day", pickup_day()), by_day=True)
+        results.commit(batch, both.withColumn("pickup_day", pickup_day()), clustered=True)
 
     return for_each_batch(trips, folder, score, every)
 
@@ -114,8 +113,8 @@ def stream_enrich_trips(
 ) -> DataFrame:
     """Every streamed trip with the count, distances and casualties of its nearest accidents."""
     folder = output_dir or new_work_folder(spark, "enriched-stream")
-    trips = stream_table(spark, data_dir, "trips")
-    query = start_enrichment(trips, dated_accidents(spark, data_dir), folder)
+    accidents = store_accident_sites(spark, data_dir, f"{folder}/accidents")
+    query = start_enrichment(stream_table(spark, data_dir, "trips"), accidents, folder)
     columns = (
         "trip_id long, neighbour_count int, nearest_accident_id long, nearest_miles double,"
         " farthest_miles double, killed long, injured long"
@@ -137,24 +136,21 @@ def stream_accident_alerts(
 def stream_score_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save a model of the earlier trips and predict the later ones as they stream in."""
+    """Save a model of the earlier trips and predict the later ones as they stream in.
+
+    A restart goes on with the model that ``<output_dir>/models`` records as in use.
+    """
     folder = output_dir or new_work_folder(spark, "scored-stream")
-    model_path = save_pickup_time_model(spark, data_dir, f"{folder}/models")
+    models = ModelRegistry(spark, f"{folder}/models")
+    if not models.in_use():
+        models.put_in_use(save_pickup_time_model(spark, data_dir, models.folder))
+    accidents = store_accident_sites(spark, data_dir, f"{folder}/accidents")
     trips = stream_table(spark, data_dir, "trips").where(~is_history())
-    query = start_scoring(trips, dated_accidents(spark, data_dir), model_path, folder)
+    query = start_scoring(trips, accidents, models.in_use().path, folder)
     columns = "trip_id long, scored boolean, label long, prediction double"
     return final_rows(query, results_table(spark, folder), columns)
 
 
-def _daily_lookup(accidents: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Store the accidents by day, so that each batch of trips reads only those of its own days."""
-    spark = accidents.sparkSession
-    table = DayTable(spark, new_work_folder(spark, "accidents"), "accident_day")
-    needed = accidents.select("accident_id", "accident_day", *SITE, KILLED, INJURED)
-    table.commit("all", filter_located(needed, SITE))
-    return lambda trips: table.read(days_of(trips, "pickup_datetime"))
-
-
 def _alerts(pickups: DataFrame, reports: DataFrame) -> DataFrame:
     match, reach, count = after_accident(ALERT_HOURS), {"near": ALERT_MILES}, {"alerts": F.lit(1)}
     return with_totals_within(pickups, reports, match, reach, count, "accident_id").select(

@@ -14,13 +14,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbside import cli
-from kerbside.plans.duration_job import JobFolders, run_duration_job
+from kerbside.models.boosting import Boosting
+from kerbside.plans.duration_job import JobFolders, JobSettings, run_duration_job
 from kerbside.plans.ingest_sql import TYPED_TRIP_LINES
 from kerbside.plans.quality_sql import TRIP_VERDICTS
 from kerbside.plans.records_sql import DURATION
 from kerbside.sources.outputs import load_model, read_predictions
 from kerbside.workspace import shared_folder
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import write_csv_files
 
 
@@ -57,6 +58,24 @@ def test_the_whole_job(spark, city, tmp_path, caplog):
         assert report in caplog.text
 
 
+def test_the_same_lines_get_the_same_roles_however_files_are_split(
+    spark, small_city, tmp_path, configure
+):
+    root = deliver(small_city, tmp_path, "dev")
+    settings = JobSettings(sample_fraction=0.5, boosting=Boosting(rounds=1, max_depth=2))
+    whole = run_duration_job(spark, root, "dev", settings).trips.toArrow()
+    configure("spark.sql.files.maxPartitionBytes", 3_000)
+    assert_same_rows(run_duration_job(spark, root, "dev", settings).trips, whole)
+
+
+def test_without_training_trips_nothing_is_saved(spark, small_city, tmp_path):
+    root = deliver(small_city, tmp_path, "dev")
+    result = run_duration_job(spark, root, "dev", JobSettings(sample_fraction=0))
+    outcomes = result.trips.select("role", "prediction", "rmse").distinct().collect()
+    assert outcomes == [("unsampled", None, None)]
+    assert result.model is None and not (tmp_path / "output").exists()
+
+
 def test_train_and_score_from_the_command_line(spark, city, tmp_path):
     options = "--mode prod --sample 1 --neighbours 2 --trees 2 --ties rank --drop-gaps"
     cli.main(["train", deliver(city, tmp_path, "prod"), *options.split()])

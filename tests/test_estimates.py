@@ -7,9 +7,12 @@ from math import sqrt
 import numpy as np
 import pytest
 
+from kerbside.operators.summary import approx_row_count
 from kerbside.plans import features, sampling, steps, travel_times, volumes
 from kerbside.plans.records_sql import DURATION, IS_COMPLETE, JOURNEY, located
+from kerbside.sources.tables import read_trips
 from tests.comparison import assert_same_rows, run_sql, sql_frame
+from tests.made_up import add_rows, busy_tables
 
 
 def is_plausible(hits, trials, chance: float) -> bool:
@@ -58,6 +61,35 @@ def test_each_day_gives_the_same_number_of_weighted_trips(spark, odd_town):
     assert_same_rows(run_sql(found, odd_town, kept=kept), run_sql(expected, odd_town))
 
 
+def test_the_daily_sample_is_fair_to_mornings_and_the_same_in_any_layout(
+    spark, busy_town, tmp_path
+):
+    kept = sampling.sample_trips_by_day(spark, busy_town, per_day=20).toArrow()
+    trips = busy_tables()["trips"][::-1]
+    for part in range(3):
+        add_rows(tmp_path, "trips", trips[part::3])
+    assert_same_rows(sampling.sample_trips_by_day(spark, str(tmp_path), per_day=20), kept)
+
+    mornings = """SELECT count(weight) FILTER (is_early), count(weight), avg(is_early::INT)
+        FROM (SELECT trip_id, hour(pickup_datetime) < 12 AS is_early FROM trips)
+        LEFT JOIN kept USING (trip_id)"""
+    assert is_plausible(*sql_frame(mornings, busy_town, kept=kept).iloc[0])
+
+
+def test_a_costly_step_is_sized_from_a_sample_and_a_plain_table_from_no_column(spark, city, capsys):
+    trips, seen = read_trips(spark, city), []
+
+    def costly(rows):
+        seen.append(rows.count())
+        return rows.where("fleet = 'yellow'")
+
+    (estimate,) = approx_row_count(trips, costly, "trip_id").first()
+    assert is_plausible(seen[0], trips.count(), 0.1)
+    assert is_plausible(estimate / 10, costly(trips).count(), 0.1)
+    approx_row_count(trips).explain("formatted")
+    assert "ReadSchema: struct<>" in capsys.readouterr().out
+
+
 def test_row_count_estimates(spark, busy_town, ghost_town):
     counts = f"SELECT count(*), count(*) FILTER ({IS_COMPLETE}), (FROM accidents SELECT count(*))"
     trips, complete, accidents = sql_frame(f"{counts} FROM trips", busy_town).iloc[0]

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import logging
 import os
+import shutil
+from datetime import datetime
 
-from kerbside import settings
 from kerbside.plans import ingest
 from kerbside.plans.ingest_sql import TYPED_ACCIDENT_LINES, TYPED_TRIP_LINES
 from kerbside.sources.csv_files import csv_scan
 from kerbside.sources.schemas import TRIP_FILE
-from kerbside.streaming.landing import ACCIDENT_FEED, TRIP_FEED, land_files, landed_files
-from tests.comparison import assert_matches_sql
+from kerbside.streaming.landing import (
+    ACCIDENT_FEED,
+    TRIP_FEED,
+    land_files,
+    landed_files,
+    start_landing,
+)
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import ACCIDENT_HEADER, YELLOW_HEADER, odd_tables, write_csv_files
 
 TABLES = odd_tables()
@@ -42,12 +49,66 @@ def test_load_accidents(spark, odd_town, tmp_path):
     assert_matches_sql(accidents.drop("accident_id"), ACCIDENT_ROWS, odd_town)
 
 
-def test_many_large_files_are_split_and_their_headers_read_by_spark(
+def test_files_give_the_same_rows_and_ids_however_they_are_split(
     spark, odd_town, tmp_path, configure
 ):
-    configure(settings.DIRECT_HEADER_FILES, 0)
-    configure("spark.sql.files.maxPartitionBytes", 50_000)
-    assert_matches_sql(csv_scan(spark, deliver(tmp_path)[0], TRIP_FILE), TRIP_ROWS, odd_town)
+    whole = csv_scan(spark, deliver(tmp_path)[0], TRIP_FILE, "line")
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    split = csv_scan(spark, str(tmp_path / "trips"), TRIP_FILE, "line")
+    assert_matches_sql(split.drop("line"), TRIP_ROWS, odd_town)
+    assert_same_rows(split, whole)
+
+
+def test_quotes_and_spaces_shift_no_column(spark, tmp_path):
+    expected = {
+        ',,, "2,5" ,-73.9,40.7': (None, -73.9, 40.7),
+        '"a,""b"",c",,,  "2.5"  , -73.9 ," 40.7 "': (2.5, -73.9, 40.7),
+        '5" gap,,,2.5,-73.9,"40.7': (2.5, -73.9, 40.7),
+        ',,, "open,-73.9,40.7': (None, None, None),
+        ",,,2.5": (2.5, None, None),
+    }
+    (tmp_path / "lines.csv").write_text("\n".join([YELLOW_HEADER, *expected]))
+    rows = csv_scan(spark, str(tmp_path), TRIP_FILE, "line").orderBy("line")
+    found = rows.select("trip_distance", "pickup_longitude", "pickup_latitude").collect()
+    assert found == list(expected.values())
+
+
+def test_a_name_lands_once_and_what_cannot_land_is_reported(spark, tmp_path, caplog):
+    journeys = [
+        "0,2016-01-05 10:00:00,,1,-73.9,40.7",
+        "0,2016-01-07 09:30:00,,1,-73.9",
+        "",
+        "0,soon,,1,0,0",
+    ]
+    texts = dict.fromkeys(["y.csv", "archive/y.csv", "_z.csv"], [YELLOW_HEADER, *journeys])
+    texts |= {"nothing.csv": [], "../accidents/a.csv": [ACCIDENT_HEADER, "1/5/2016,9:00,,40.7"]}
+    for name, lines in texts.items():
+        (tmp_path / "feed/trips" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "feed/trips" / name).write_text("\n".join(lines))
+    assert csv_scan(spark, str(tmp_path / "feed/trips"), TRIP_FILE).count() == 3
+
+    store, mirror = str(tmp_path / "store"), shutil.copytree(tmp_path / "feed", tmp_path / "mirror")
+    caplog.clear()
+    land_files(spark, str(tmp_path / "feed/trips"), str(tmp_path / "feed/accidents"), store)
+    assert "Rejected _z.csv" in caplog.text and "Rejected nothing.csv" in caplog.text
+    start_landing(spark, TRIP_FEED, str(mirror / "trips"), store).awaitTermination()
+    assert sorted(landed_files(spark, store).collect()) == [
+        ("a.csv", "accidents", 1, 0, datetime(2016, 1, 5), datetime(2016, 1, 5)),
+        ("y.csv", "trips", 3, 2, datetime(2016, 1, 5, 10), datetime(2016, 1, 7, 9, 30)),
+    ]
+
+
+def test_a_running_stream_lands_files_as_they_appear(spark, odd_town, tmp_path):
+    store, files = str(tmp_path / "store"), TABLES["source_files"]
+    query = start_landing(spark, TRIP_FEED, deliver(tmp_path, files[:1])[0], store, "1 second")
+    try:
+        for draft in os.scandir(deliver(tmp_path / "drafts", files[1:])[0]):
+            os.link(draft, tmp_path / "trips" / draft.name)
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(TRIP_FEED.table(spark, store).read().drop("day"), TRIP_ROWS, odd_town)
 
 
 def test_an_empty_folder_is_an_empty_table(spark, tmp_path):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -15,11 +17,12 @@ from kerbside.models.linear import least_squares
 from kerbside.plans import baselines, evaluation, features, steps, training
 from kerbside.plans.enrichment_sql import ENRICHED_TRIPS
 from kerbside.plans.features_sql import FEATURE_TABLE
+from kerbside.plans.records import HISTORY_END
 from kerbside.plans.records_sql import DURATION, IS_COMPLETE, IS_HISTORY
 from kerbside.sources.outputs import load_model, read_predictions
 from kerbside.streaming.trips import stream_score_trips
-from kerbside.workspace import small_table
 from tests.comparison import assert_same_rows, sql_frame
+from tests.made_up import add_rows, busy_tables, trip, write_tables
 
 STUMPS = boosting.Boosting(rounds=2, max_depth=2)
 
@@ -39,6 +42,23 @@ def later(prepared) -> pd.DataFrame:
     return prepared[~prepared.is_history]
 
 
+@pytest.fixture(scope="module")
+def stored(spark, busy_town, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("stored")
+    features.build_feature_table(spark, busy_town, str(folder))
+    return str(folder / "features")
+
+
+def with_later_trips_changed(folder, dropoff_for) -> str:
+    """The busy town, with other dropoff times for the finished trips after the training period."""
+    tables = busy_tables()
+    for row in tables["trips"]:
+        pickup = row["pickup_datetime"]
+        if pickup and row["dropoff_datetime"] and pickup.date() >= HISTORY_END:
+            row["dropoff_datetime"] = dropoff_for(pickup)
+    return write_tables(folder, **tables)
+
+
 def rmse(scored: pd.DataFrame) -> float:
     return float(np.sqrt(np.mean((scored.prediction - scored.label) ** 2)))
 
@@ -49,6 +69,11 @@ def assert_learned(test: pd.DataFrame, train: pd.DataFrame) -> None:
     assert (test.label - test.prediction).abs().median() < 0.6 * of_the_mean
 
 
+def assert_same_predictions(first: pd.DataFrame, second: pd.DataFrame) -> None:
+    first, second = (each.set_index("trip_id").prediction.sort_index() for each in (first, second))
+    pd.testing.assert_series_equal(first, second, rtol=1e-9)
+
+
 def test_at_most_twenty_values_make_a_category_and_unseen_ones_are_scored(spark):
     rows = spark.range(420).selectExpr("id % 20 AS a", "id % 21 AS b", "100 * (id % 20) AS label")
     model = boosting.fit_model(rows, ["a", "b"], STUMPS)
@@ -73,10 +98,43 @@ def test_only_the_feature_that_matters_gets_credit(spark):
     assert sorted(credits.collect()) == [(0, 50, -50, 0), (100, 50, 50, 0)]
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], 0), ([(1, 60), (2, 90)], 60)])
-def test_a_model_can_be_fitted_to_very_few_rows(spark, rows, expected):
-    model = boosting.fit_model(small_table(spark, rows, "a int, label long"), ["a"], STUMPS)
-    assert boosting.predict(model, small_table(spark, [(1,)], "a int")).first() == (1, expected)
+@pytest.mark.parametrize("count", [1, 2, 3, 19, 20])
+def test_a_model_can_be_fitted_to_very_few_rows(spark, count):
+    rows = spark.range(count).selectExpr("id AS a", "60 + 30 * id AS label")
+    model = boosting.fit_model(rows, ["a"], boosting.Boosting(rounds=1))
+    assert all(row.prediction == row.label for row in boosting.predict(model, rows).collect())
+
+
+def test_repeating_a_few_rows_for_mllib_changes_no_prediction(spark):
+    rows = spark.range(15).selectExpr("id % 3 AS a", "id % 7 AS b", "id * id AS label")
+    assembled = boosting.assemble_features(rows, ["a", "b"])
+    indexed = boosting.index_categoricals(assembled).transform(assembled)
+    plain = boosting.train_gbt(indexed, STUMPS).transform(indexed).select("label", "prediction")
+    repeated = boosting.predict(boosting.fit_model(rows, ["a", "b"], STUMPS), rows)
+    assert_same_rows(repeated.select("label", "prediction"), plain)
+
+
+def test_without_training_rows_no_model_is_saved(spark, tmp_path):
+    data = write_tables(tmp_path, trips=[trip(1, datetime(2016, 5, 1))])
+    with pytest.raises(boosting.NoTrainingRows):
+        training.score_trips_with_saved_model(spark, data, f"{data}/output")
+    assert not (tmp_path / "output").exists()
+    curve = evaluation.boosting_error_curve(spark, data).collect()
+    assert sorted(curve) == [(trees, 0, 1, None, None, None) for trees in range(11)]
+
+
+def test_a_trips_dropoff_time_never_affects_its_own_score(spark, busy_town, stored, tmp_path):
+    scored, blind = (
+        training.score_trips_with_saved_model(spark, data, features_path=stored).drop("label")
+        for data in (busy_town, with_later_trips_changed(tmp_path, lambda pickup: None))
+    )
+    assert scored.count() > 1_000
+    assert_same_rows(blind, scored)
+
+
+def test_a_stored_feature_table_stands_in_for_the_input_tables(spark, busy_town, stored):
+    from_table = training.feature_importances(spark, "no such folder", features_path=stored)
+    assert_same_rows(from_table, training.feature_importances(spark, busy_town))
 
 
 @pytest.mark.parametrize("tables", ["city", "busy_town"])
@@ -124,8 +182,12 @@ def test_importances(spark, busy_town):
 
 
 def test_a_saved_model_scores_a_stream_like_a_batch(spark, busy_town, history, tmp_path):
-    streamed = stream_score_trips(spark, busy_town, str(tmp_path))
-    (model_path,) = tmp_path.glob("models/*/*")
+    tables = busy_tables()
+    data = write_tables(tmp_path / "data", **{**tables, "trips": tables["trips"][::2]})
+    stream_score_trips(spark, data, str(tmp_path))
+    add_rows(data, "trips", tables["trips"][1::2], days_old=30)
+    streamed = stream_score_trips(spark, data, str(tmp_path))
+    (model_path,) = tmp_path.glob("models/*/model-*")
     batch = training.score_with_model_at(spark, busy_town, str(model_path), str(tmp_path))
     assert_same_rows(streamed.where("scored").drop("scored"), batch)
 
@@ -169,7 +231,7 @@ def test_contributions_add_up_to_the_prediction(spark, odd_town):
     assert np.allclose(credits.filter(regex=r"_\d_").sum(axis=1), rows.accident_seconds)
 
 
-def test_every_ablated_model_still_learns(spark, busy_town, history, later):
+def test_every_ablated_model_still_learns(spark, busy_town, history, later, tmp_path):
     variants = evaluation.accident_feature_ablation(spark, busy_town).toPandas().groupby("variant")
     assert set(variants.groups) == {"all", "no_dropoff_time", "no_accidents"}
     for _, scored in variants:
@@ -177,8 +239,12 @@ def test_every_ablated_model_still_learns(spark, busy_town, history, later):
         assert np.allclose(scored.rmse, rmse(scored))
         assert_learned(scored, history)
 
+    no_accidents = write_tables(tmp_path, trips=busy_tables()["trips"])
+    others = evaluation.accident_feature_ablation(spark, no_accidents).toPandas().groupby("variant")
+    assert_same_predictions(*(each.get_group("no_accidents") for each in (variants, others)))
 
-def test_the_backtest_trains_on_all_earlier_trips(spark, busy_town, prepared):
+
+def test_the_backtest_trains_on_all_earlier_trips_alone(spark, busy_town, prepared, tmp_path):
     quarters = evaluation.rolling_backtest(spark, busy_town).toPandas().groupby("quarter_start")
     assert [str(start) for start in quarters.groups] == ["2015-10-01", "2016-01-01", "2016-04-01"]
     for start, scored in quarters:
@@ -187,6 +253,10 @@ def test_the_backtest_trains_on_all_earlier_trips(spark, busy_town, prepared):
         assert np.allclose(scored.rmse, rmse(scored))
         assert_learned(scored, earlier)
 
+    slow_spring = with_later_trips_changed(tmp_path, lambda pickup: pickup + timedelta(hours=9))
+    others = evaluation.rolling_backtest(spark, slow_spring).toPandas()
+    assert_same_predictions(quarters.obj, others)
+
 
 def test_the_error_curve_starts_at_the_mean_and_falls(spark, busy_town, history, later):
     curve = evaluation.boosting_error_curve(spark, busy_town).toPandas()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from kerbside.plans import corrections, corrections_sql, incremental, incremental_sql
@@ -25,6 +26,12 @@ from tests.made_up import (
     write_tables,
 )
 
+NOON_DAY = (NOON.date() - date(1970, 1, 1)).days
+
+
+def days_in(paths: set[str]) -> set[int]:
+    return {int(path.split("/")[-2].removeprefix("partition=")) for path in paths}
+
 
 @pytest.fixture
 def table(spark, tmp_path) -> DayTable:
@@ -48,7 +55,7 @@ def test_days_are_appended_to_and_replaced(table):
     commit(table, "third", {2, None}, e=2)
     commit(table, "second", d=2)
     assert notes(table) == "ae"
-    assert table.days_changed_by("third") == {2, None}
+    assert table.changed_by("third") == {2, None}
     assert len(table.unused_folders()) == 1
 
 
@@ -67,10 +74,27 @@ def test_a_stopped_batch_is_never_seen(table, stop_once):
 
 
 def test_a_day_that_is_appended_to_often_is_gathered(table, monkeypatch):
-    monkeypatch.setattr(day_table, "MOST_FOLDERS_PER_DAY", 2)
+    monkeypatch.setattr(day_table, "MOST_FOLDERS_PER_PARTITION", 2)
     for note in "abc":
         commit(table, note, **{note: 1})
     assert (notes(table), len(table.unused_folders())) == ("abc", 2)
+    assert [row.note for row in table.added_by("c").collect()] == ["c"]
+
+
+def test_reading_a_day_opens_only_its_files(table):
+    commit(table, "first", a=1, b=2, c=3)
+    commit(table, "second", {3}, d=2, e=3)
+    assert [path.split("/")[-2] for path in table.read({2}).inputFiles()] == ["partition=2"] * 2
+
+
+def test_a_batch_is_recognised_however_many_have_followed(table):
+    commit(table, "first", a=1)
+    no_rows = table.read().limit(0)
+    for number in range(105):
+        table.commit(str(number), no_rows, clustered=True, covers=[f"file {number}"])
+    commit(DayTable(table.spark, table.folder, table.day), "first", a=1)
+    assert (notes(table), table.changed_by("first")) == ("a", {1})
+    assert table.lacks(["file 0", "file 104", "file 105"]) == {"file 105"}
 
 
 def test_an_older_update_does_not_undo_a_withdrawal(spark, tmp_path):
@@ -103,9 +127,51 @@ def test_a_refresh_rewrites_only_the_days_it_touches(spark, tmp_path, stop_once)
         refreshed = corrections.refresh_nearest_accidents(spark, data, data)
         assert_matches_sql(refreshed, corrections_sql.REFRESHED_NEIGHBOURS, data)
 
+    def days_rewritten_by(change: dict) -> set[int]:
+        before = set(corrections.refresh_nearest_accidents(spark, data, data).inputFiles())
+        add_rows(data, "accident_updates", [change])
+        refreshed = corrections.refresh_nearest_accidents(spark, data, data)
+        assert_matches_sql(refreshed, corrections_sql.REFRESHED_NEIGHBOURS, data)
+        return {day - NOON_DAY for day in days_in(before ^ set(refreshed.inputFiles()))}
+
     stored = corrections.NeighbourStore(spark, f"{data}/neighbours").table
-    first, refresh = map(stored.days_changed_by, stored.batches())
-    assert first - refresh == {(days[2].date() - date(1970, 1, 1)).days}
+    assert stored.changed_by(stored.last_batch()) == {NOON_DAY, NOON_DAY + 1}
+    assert days_rewritten_by(update(1, accident(0, days[1]))) == set()
+    assert days_rewritten_by(update(2, accident(0, days[1], injured=4))) == {1}
+
+
+def test_a_merge_opens_only_the_days_of_its_accidents(spark, tmp_path, monkeypatch):
+    reports = [accident(n, NOON + timedelta(days=n)) for n in range(5)]
+    data = write_tables(tmp_path, accidents=reports, accident_updates=[update(1, reports[0])])
+    corrections.upsert_accident_updates(spark, data, data)
+
+    opened, read = set(), DayTable.read
+
+    def recording(table: DayTable, days=None):
+        opened.update(days or ())
+        return read(table, days)
+
+    monkeypatch.setattr(DayTable, "read", recording)
+    add_rows(data, "accident_updates", [update(2, accident(2, NOON + timedelta(days=4)))])
+    merged = corrections.upsert_accident_updates(spark, data, data)
+    assert_matches_sql(merged, corrections_sql.CURRENT_ACCIDENTS, data)
+    assert opened == {NOON_DAY + 2, NOON_DAY + 4}
+
+
+def test_no_row_is_lost_at_a_cut_or_from_a_lagging_feed(spark, tmp_path):
+    def files_after_a_run() -> set[str]:
+        stored = incremental.incremental_enrichment(spark, data, f"{data}/store", batches=1)
+        assert_matches_sql(stored, incremental_sql.SLOTS_BY_DAY, data)
+        return set(stored.inputFiles())
+
+    data = write_tables(tmp_path, trips=[trip(1)], accidents=[accident(1)])
+    first = files_after_a_run()
+    add_rows(data, "trips", [trip(2), trip(3, at=None)])
+    assert first < files_after_a_run()
+
+    add_rows(data, "accidents", [accident(2, received_at=NOON - timedelta(days=9))], days_old=30)
+    pq.write_table(arrow_table("trips", [trip(1), trip(4)]), tmp_path / "trips.parquet/0.parquet")
+    assert files_after_a_run() == files_after_a_run()
 
 
 def test_incremental_enrichment_resumes_and_catches_up(spark, tmp_path, stop_once):

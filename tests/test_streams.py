@@ -1,4 +1,7 @@
-"""Each stream gets its rows out of order in two deliveries, is stopped midway, and restarts."""
+"""Each stream gets its rows out of order in two deliveries, is stopped midway, and restarts.
+
+The second delivery is a backfill, whose files are dated a month before the first.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ import pytest
 
 from kerbside.streaming import totals, totals_sql, trips, trips_sql
 from tests.comparison import assert_matches_sql
-from tests.made_up import add_rows, odd_tables
+from tests.made_up import accident, add_rows, odd_tables, trip, write_tables
 
 TABLES = odd_tables()
 
@@ -36,7 +39,7 @@ def test_a_restart_loses_and_repeats_nothing(
     assert_matches_sql(job(spark, data, output), sql, data)
 
     for name in streamed:
-        add_rows(data, name, TABLES[name][1::2])
+        add_rows(data, name, TABLES[name][1::2], days_old=30)
     with stop_once(stop_after, after_commit=True):
         job(spark, data, output)
     assert_matches_sql(job(spark, data, output), sql, data)
@@ -53,3 +56,24 @@ def test_late_trips_are_set_aside(spark, small_city, tmp_path):
 def test_a_stream_without_files_gives_no_rows(spark, tmp_path):
     (tmp_path / "trips.parquet").mkdir()
     assert totals.stream_daily_volume(spark, str(tmp_path)).collect() == []
+
+
+def test_a_file_that_is_sent_again_is_counted_once(spark, tmp_path):
+    data = write_tables(tmp_path, trips=TABLES["trips"])
+    for _ in range(2):
+        volumes = totals.stream_daily_volume(spark, data, f"{data}/output")
+        assert_matches_sql(volumes, totals_sql.DAILY_TRIPS_AND_JOURNEYS, data)
+        add_rows(data, "trips", TABLES["trips"])
+
+
+def test_a_restart_copies_only_new_accidents(spark, tmp_path):
+    def stored_files() -> set:
+        trips.stream_enrich_trips(spark, data, f"{data}/output")
+        return set(tmp_path.glob("output/accidents/**/*.parquet"))
+
+    data = write_tables(tmp_path, trips=[trip(1)], accidents=[accident(1)])
+    first = stored_files()
+    assert stored_files() == first
+    add_rows(data, "accidents", [accident(2)])
+    (new,) = stored_files() - first
+    assert [row.accident_id for row in spark.read.parquet(str(new)).collect()] == [2]
