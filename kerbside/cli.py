@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside import plans, streaming
 from kerbside.models.boosting import Boosting
 from kerbside.plans.duration_job import JobSettings, run_duration_job
+from kerbside.plans.retraining import TEST_START, retrain
 from kerbside.plans.training import score_with_model_at
 from kerbside.session import build_session
-from kerbside.sources.outputs import MODES
+from kerbside.sources.outputs import MODES, ModelRegistry, SavedModel
 from kerbside.streaming.landing import land_files
 
 
@@ -27,6 +28,7 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        if not found.name.endswith("_sql")
     ]
     return {
         name: function
@@ -81,11 +83,18 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("trip_folder", "accident_folder", "store_dir"):
         land.add_argument(name)
 
+    again = command("retrain", _retrain)
+    for name in ("data_dir", "trip_folder", "accident_folder", "store_dir"):
+        again.add_argument(name)
+    again.add_argument("--test-start", type=datetime.date.fromisoformat, default=TEST_START)
+    again.add_argument("--current", help="a saved model to start from if the store has none in use")
+
     job = command("job", _job)
     job.add_argument("name", choices=table_jobs(), metavar="name", help="see the command 'jobs'")
     job.add_argument("data_dir", help="the folder with the input tables")
     job.add_argument("--result", help="write the result here as Parquet instead of showing it")
     job.add_argument("--output-dir", help="where a job that stores tables or models keeps them")
+    job.add_argument("--features-path", help="a stored feature table, for the jobs that fit models")
 
     command("jobs", _jobs)
     return parser
@@ -120,13 +129,24 @@ def _land(options: argparse.Namespace) -> None:
     land_files(_session(options), options.trip_folder, options.accident_folder, options.store_dir)
 
 
+def _retrain(options: argparse.Namespace) -> None:
+    """Add new CSV files to the history, retrain, and put the better model in use."""
+    spark = _session(options)
+    models = ModelRegistry(spark, f"{options.store_dir}/models")
+    if options.current and not models.in_use():
+        models.put_in_use(SavedModel(options.current))
+    folders = options.trip_folder, options.accident_folder, options.store_dir
+    retrain(spark, options.data_dir, *folders, options.test_start)
+
+
 def _job(options: argparse.Namespace) -> None:
     """Run one job on the input tables."""
     job = table_jobs()[options.name]
-    if options.output_dir and "output_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.name} stores nothing of its own; use --result")
-    stores = {"output_dir": options.output_dir} if options.output_dir else {}
-    result = job(_session(options), options.data_dir, **stores)
+    paths = {name: vars(options)[name] for name in ("output_dir", "features_path")}
+    given = {name: path for name, path in paths.items() if path}
+    if unusable := sorted(given.keys() - inspect.signature(job).parameters.keys()):
+        raise SystemExit(f"{options.name} takes no {' and no '.join(unusable)}")
+    result = job(_session(options), options.data_dir, **given)
     if options.result:
         result.write.parquet(options.result)
     else:

@@ -29,6 +29,9 @@ from kerbside.workspace import checkpoint
 # The upper ends of the distance bands, in miles. An end belongs to the next band.
 DISTANCE_BANDS = (0.1, 0.25, 0.5, 1)
 
+# Reports this close in place and time describe the same collision.
+LINK_MILES, LINK_MINUTES = 0.05, 10
+
 
 def monthly_accident_hotspots(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each month's ``top`` map cells by accidents, then injuries, beside their taxi pickups."""
@@ -73,10 +76,28 @@ def accident_black_spots(
 
 
 def link_duplicate_accident_reports(
-    spark: SparkSession, data_dir: str, miles: float = 0.05, minutes: int = 10
+    spark: SparkSession, data_dir: str, miles: float = LINK_MILES, minutes: int = LINK_MINUTES
 ) -> DataFrame:
     """Join reports that are close in place and time, directly or in chains, into incidents."""
-    reports = read_accidents(spark, data_dir).withColumn("minute", _minute(accident_moment()))
+    return link_reports(read_accidents(spark, data_dir), miles, minutes)
+
+
+def merge_reports(reports: DataFrame) -> DataFrame:
+    """One accident per incident: its lowest id's day and position, and the greatest casualties."""
+    first = F.min_by(F.struct("accident_day", *SITE), "accident_id").alias("first")
+    return (
+        reports.join(link_reports(reports), "accident_id")
+        .groupBy("incident_id")
+        .agg(first, *(F.max(name).alias(name) for name in (*CASUALTIES, "report_count")))
+        .select(F.col("incident_id").alias("accident_id"), "first.*", *CASUALTIES, "report_count")
+    )
+
+
+def link_reports(
+    reports: DataFrame, miles: float = LINK_MILES, minutes: int = LINK_MINUTES
+) -> DataFrame:
+    """Each report's ``incident_id``, which is the lowest id linked to it, and ``report_count``."""
+    reports = reports.withColumn("minute", _minute(accident_moment()))
     reports, minute = checkpoint(reports.select("accident_id", *SITE, "minute")), F.col("minute")
     can_link = is_valid(SITE) & minute.isNotNull()
     linked = link_nearby(reports.where(can_link), "accident_id", SITE, miles, minute, minutes)

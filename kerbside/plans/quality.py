@@ -71,9 +71,13 @@ def screen_trip_quality(
 
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per journey, under the id it was first received with, and its ``copies``."""
+    return distinct_journeys(read_trips(spark, data_dir))
+
+
+def distinct_journeys(trips: DataFrame) -> DataFrame:
+    """Collapse the trips that are equal in both times, all coordinates and the distance."""
     return (
-        read_trips(spark, data_dir)
-        .groupBy(*JOURNEY_COLUMNS)
+        trips.groupBy(*JOURNEY_COLUMNS)
         .agg(
             F.min(F.struct("received_at", "trip_id"))["trip_id"].alias("trip_id"),
             F.count("*").alias("copies"),
