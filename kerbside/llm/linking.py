@@ -9,6 +9,7 @@ component meets all the remaining blocks, two at a time, so no link is lost.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ TILE = ("group", "low", "high")
 BLOCK_ROWS = 1024
 BLOCK_BYTES = 2 << 20
 
+# A row that goes to more tiles than this is copied in two steps, so no task makes all its copies.
+MOST_COPIES = 2048
+
 
 def linked_components(members: DataFrame, relation: Relation) -> DataFrame:
     """``doc_id`` and ``component`` of the members that ``relation`` links with one in their group.
@@ -40,16 +44,17 @@ def linked_components(members: DataFrame, relation: Relation) -> DataFrame:
     weight = F.greatest(F.octet_length("payload") / BLOCK_BYTES, F.lit(1 / BLOCK_ROWS))
     sizes = members.groupBy("group").agg(F.ceil(F.sum(weight)).alias("blocks"))
     crowded = checkpoint(sizes.where(F.col("blocks") > 1))
-    n_crowded = crowded.count()
+    n_crowded, most_blocks = crowded.agg(F.count("*"), F.max("blocks")).first()
+    link = partial(_link_blocks, relation=relation, is_vast=(most_blocks or 1) > MOST_COPIES)
 
     dealt = sized_join(members, crowded, n_crowded, ["group"], "left").fillna({"blocks": 1})
     dealt = dealt.withColumns({"block": _draw("blocks", 0), "weight": weight})
     unlinked = dealt.withColumn("label", F.col("doc_id"))
-    links = checkpoint(_link_blocks(unlinked, F.lit(1), relation))
+    links = checkpoint(link(unlinked, F.lit(1)))
     if n_crowded:
         untested = dealt.where(F.col("block") > 0).drop("block", "blocks")
         strays_first = _deal_strays_first(untested, _components(links), n_crowded)
-        links = links.union(_link_blocks(strays_first, F.col("stray_blocks"), relation))
+        links = links.union(link(strays_first, F.col("stray_blocks")))
     return _components(links)
 
 
@@ -87,7 +92,9 @@ def _deal_strays_first(members: DataFrame, components: DataFrame, n_groups: int)
     )
 
 
-def _link_blocks(dealt: DataFrame, probing_blocks: Column, relation: Relation) -> DataFrame:
+def _link_blocks(
+    dealt: DataFrame, probing_blocks: Column, relation: Relation, is_vast: bool
+) -> DataFrame:
     """Links between labels, from testing each group's first ``probing_blocks`` against all."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +107,13 @@ def _link_blocks(dealt: DataFrame, probing_blocks: Column, relation: Relation) -
         yield _as_batch(links)
 
     partners = F.when(F.col("block") < probing_blocks, F.col("blocks")).otherwise(probing_blocks)
-    tiles = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).select(
+    tasks, first = shuffle_partitions(dealt.sparkSession), F.col("first")
+    run_starts = F.sequence(F.lit(0), partners - 1, F.lit(MOST_COPIES))
+    runs = dealt.withColumn("first", F.explode(run_starts))
+    if is_vast:
+        runs = runs.repartition(tasks, "doc_id", "first")
+    run = F.sequence(first, F.least(first + MOST_COPIES, partners) - 1)
+    tiles = runs.withColumn("partner", F.explode(run)).select(
         "group",
         F.least("block", "partner").alias("low"),
         F.greatest("block", "partner").alias("high"),
@@ -109,7 +122,7 @@ def _link_blocks(dealt: DataFrame, probing_blocks: Column, relation: Relation) -
         "payload",
     )
     # A tile can be far more work than its bytes suggest, hence the explicit task count.
-    spread = tiles.repartition(shuffle_partitions(dealt.sparkSession), *TILE)
+    spread = tiles.repartition(tasks, *TILE)
     return spread.sortWithinPartitions(*TILE, F.desc("probes"), "label").mapInArrow(
         link, "a long, b long"
     )

@@ -71,6 +71,7 @@ def test_a_path_through_many_blocks_is_one_component(spark, monkeypatch):
         return lambda row, others: abs(numbers[others] - numbers[row]) == 1
 
     monkeypatch.setattr(linking, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(linking, "MOST_COPIES", 5)
     rows = [(0, number, str(number)) for number in [*range(60), *range(70, 100), 200]]
     members = small_table(spark, rows, "group long, doc_id long, payload string")
     sizes = linking.linked_components(members, neighbours).groupBy("component").count()
