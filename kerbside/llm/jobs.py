@@ -14,7 +14,7 @@ from kerbside.llm.encoding import tokenizer_file
 from kerbside.llm.exact_duplicates import exact_duplicates
 from kerbside.llm.near_duplicates import near_duplicates
 from kerbside.llm.packing import cut_pieces, pack_pieces
-from kerbside.llm.personal_data import find_personal_data
+from kerbside.llm.personal_data import BASE_KINDS, find_personal_data
 from kerbside.llm.quality_rules import BASE_POLICY, apply_policy, write_ledger
 from kerbside.llm.repeated_spans import remove_repeated_spans
 from kerbside.llm.sentence_pieces import encode_pieces
@@ -23,7 +23,6 @@ from kerbside.llm.token_files import read_token_files, write_token_files
 from kerbside.workspace import new_work_folder
 
 SEQUENCE_TOKENS = 1024
-BASE_KINDS = ("email", "ip", "card", "phone")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

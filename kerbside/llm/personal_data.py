@@ -15,6 +15,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -23,11 +24,19 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import ids_and_texts
 
+# These kinds are always reported. A span of another kind is left out if it adds no character.
+BASE_KINDS = ("email", "ip", "card", "phone")
+
 DEFAULT_THRESHOLD = 0.5
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
 CONTEXT_PENALTY = 0.2
 
+# Words that often stand near a card number, a network address and a phone number.
+CARD_WORDS = "amex card carte credit karte mastercard payment tarjeta visa"
+HOST_WORDS = "address adresse client host ip ipv login server"
+PHONE_WORDS = "call fax mobile phone tel telefon teléfono téléphone"
+
 # Words that suggest a number or an address is not a person's.
 DOUBTING_WORDS = frozenset("invoice isbn order sample serial sku test version".split())
 
@@ -106,6 +115,8 @@ class Recognizer:
         return round(min(1.0, self.score + bonus - penalty), 2)
 
 
+_TEN_DIGITS = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+
 # (*SKIP) resumes the search after a run that led to no match. A later start in the same run would
 # fail in the same way, so the matches are the same, and a long run does not cost its square.
 RECOGNIZERS = (
@@ -123,7 +134,7 @@ RECOGNIZERS = (
         pattern=r"[0-9]+(*SKIP)\.[0-9]+\.[0-9]+\.[0-9]+",
         is_valid=_is_ipv4,
         score=0.7,
-        context="address adresse client host ip login server",
+        context=HOST_WORDS,
     ),
     Recognizer(
         kind="card",
@@ -131,7 +142,7 @@ RECOGNIZERS = (
         pattern=r"[0-9](?:[ -]?[0-9])+",
         is_valid=is_card_number,
         score=0.8,
-        context="amex card carte credit karte mastercard payment tarjeta visa",
+        context=CARD_WORDS,
     ),
     Recognizer(
         kind="phone",
@@ -139,7 +150,24 @@ RECOGNIZERS = (
         pattern=r"\+[0-9][ ().0-9-]+[0-9]",
         is_valid=lambda value: 9 <= len(_digits(value)) <= 15,
         score=0.7,
-        context="call fax mobile phone tel telefon teléfono téléphone",
+        context=PHONE_WORDS,
+    ),
+    # The two patterns above run on into any number that follows, and then fail. These stop in time.
+    Recognizer(
+        kind="adjacent_card",
+        trigger=r"([0-9][ -]?){14}",
+        pattern=r"(?<![\w.])(?:[0-9]{15,16}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?!\w)",
+        is_valid=is_card_number,
+        score=0.6,
+        context=CARD_WORDS,
+    ),
+    Recognizer(
+        kind="adjacent_phone",
+        trigger=r"\+[0-9]",
+        pattern=rf"\+[0-9]{{1,3}}[ .-]?{_TEN_DIGITS}(?!\w)",
+        is_valid=bool,
+        score=0.6,
+        context=PHONE_WORDS,
     ),
     Recognizer(
         kind="iban",
@@ -155,18 +183,15 @@ RECOGNIZERS = (
         pattern=r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])",
         is_valid=_is_ipv6,
         score=0.6,
-        context="address adresse client host ip ipv login server",
+        context=HOST_WORDS,
     ),
     Recognizer(
         kind="local_phone",
         trigger=r"[0-9]{3}[ .-][0-9]{4}",
-        pattern=(
-            r"(?<![\w(-]|\+[0-9]{1,3}[ .])"
-            r"(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"
-        ),
+        pattern=rf"(?<![\w(-]){_TEN_DIGITS}(?![\w-])",
         is_valid=bool,
         score=0.4,
-        context="call fax mobile phone tel telefon teléfono téléphone",
+        context=PHONE_WORDS,
     ),
     Recognizer(
         kind="secret",
@@ -224,11 +249,21 @@ def _spans(texts: pa.Array, threshold: float) -> list[list[tuple]]:
     for recognizer in RECOGNIZERS:
         triggered = pc.match_substring_regex(texts, recognizer.trigger)
         for row in pc.indices_nonzero(triggered).to_pylist():
-            spans = recognizer.find(texts[row].as_py())
-            found[row] += [span for span in spans if span[-1] >= threshold]
+            text = texts[row].as_py()
+            spans = [span for span in recognizer.find(text) if span[-1] >= threshold]
+            is_base = recognizer.kind in BASE_KINDS
+            found[row] += spans if is_base else _reaching_beyond(spans, found[row], len(text))
     return found
 
 
+def _reaching_beyond(spans: list[tuple], earlier: list[tuple], length: int) -> list[tuple]:
+    """Those of ``spans`` that cover a character which none of the ``earlier`` ones does."""
+    is_covered = np.zeros(length, bool)
+    for _, start, end, _ in earlier:
+        is_covered[start:end] = True
+    return [span for span in spans if not is_covered[span[1] : span[2]].all()]
+
+
 def _redact(text: str, spans: list[tuple]) -> str:
     parts, done = [], 0
     for kind, start, end, _ in sorted(spans, key=lambda span: (span[1], -span[2])):
