@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,7 @@ from kerbside.operators.joins import salted_join
 from kerbside.workspace import work_table
 
 DIGEST_BYTES = 12
+MOST_SEEDS = 8
 SEGMENTS = "doc_id long, start int, end int, minimizer long, segment long, loops boolean"
 READINGS = "doc_id long, start int, path long, walks int, digest binary"
 
@@ -69,7 +70,7 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 50) -> DataFrame:
 
 def _repeated_edges(texts: DataFrame, k: int) -> DataFrame:
     """Runs of repeated edges: ``doc_id``, and the ``start`` and ``end`` of their first words."""
-    for seed in count():
+    for seed in range(MOST_SEEDS):
         segments = map_texts(texts, lambda batch, seed=seed: _segments(batch, k, seed), SEGMENTS)
         visits = work_table(_with_shared_minimizer(work_table(segments, "segments")), "visits")
         graph = work_table(_segment_graph(visits), "segment-graph")
@@ -79,6 +80,7 @@ def _repeated_edges(texts: DataFrame, k: int) -> DataFrame:
         # If a hash took two different segments for one, the graph is built anew with another.
         if _paths_agree(readings):
             return work_table(_confirmed_runs(paths, forks, readings), "repeats")
+    raise RuntimeError("paths keep differing at their sources: do the documents change meanwhile?")
 
 
 def _with_shared_minimizer(segments: DataFrame) -> DataFrame:
