@@ -60,7 +60,8 @@ class AccidentStore:
         self._index.commit(batch, changes.select("accident_id", "accident_day"))
         listed = among(self._index.read(self._index.changed_by(batch)), changes)
         stored = checkpoint(among(self.table.read(days_of(listed, "accident_day")), changes))
-        winners = checkpoint(_newest(stored.unionByName(changes)).subtract(stored))
+        updated = _newest(stored.unionByName(changes)).where(F.isnotnull("last_update_id"))
+        winners = checkpoint(updated.join(stored, ["accident_id", "last_update_id"], "left_anti"))
         days = days_of(among(stored, winners).unionByName(winners), "accident_day")
         untouched = among(self.table.read(days), winners, "left_anti")
         self.table.commit(batch, untouched.unionByName(winners), replace=days, covers=covers)

@@ -43,8 +43,9 @@ class JoinedStore:
         """
         if self.results.has(batch):
             return
-        self.accidents.commit("empty", accidents.limit(0))
         if (begun := self.trips.last_batch()) not in (None, batch):
+            # If its accidents were not stored yet, their files are still new and come again.
+            self.accidents.commit(begun, accidents.limit(0))
             self._join_batch(begun)
         if not self.trips.has(batch):
             self.trips.commit(batch, self.trips.unseen(trips, ["trip_id"]))

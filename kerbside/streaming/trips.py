@@ -10,7 +10,6 @@ from kerbside.functions.clock import day_of
 from kerbside.functions.geo import is_valid
 from kerbside.functions.values import array_total
 from kerbside.operators.proximity import with_totals_within
-from kerbside.operators.spatial import filter_located
 from kerbside.plans.enrichment import with_nearest_accidents
 from kerbside.plans.exposure import after_accident
 from kerbside.plans.incremental import JoinedStore, store_accident_sites

@@ -174,7 +174,8 @@ def test_no_row_is_lost_at_a_cut_or_from_a_lagging_feed(spark, tmp_path):
     assert files_after_a_run() == files_after_a_run()
 
 
-def test_incremental_enrichment_resumes_and_catches_up(spark, tmp_path, stop_once):
+@pytest.mark.parametrize("stop_before", ["accidents", "results"])
+def test_incremental_enrichment_resumes_and_catches_up(spark, tmp_path, stop_once, stop_before):
     data, output, tables = str(tmp_path), str(tmp_path / "store"), odd_tables()
 
     def receive(is_late: bool) -> None:
@@ -182,7 +183,7 @@ def test_incremental_enrichment_resumes_and_catches_up(spark, tmp_path, stop_onc
             add_rows(data, name, [r for r in tables[name] if (r["received_at"] >= NOON) == is_late])
 
     receive(is_late=False)
-    with stop_once("results"):
+    with stop_once(stop_before):
         incremental.incremental_enrichment(spark, data, output, batches=1)
     receive(is_late=True)
     for _ in range(2):
