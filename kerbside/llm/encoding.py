@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ WORDS_PER_CALL = 256
 # The ASCII white space, and the first UTF-8 bytes of all other white space.
 ASCII_SPACES = b" \t\n\v\f\r"
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+PUNCTUATION = b"!,.:;?"
 
 PROBE_TEXT = "It's a  test, isn't it?\n\nÜber 12 345\tΣΑΣ 字 \n end.\r\n(x) -y\n z "
 
@@ -72,8 +74,9 @@ class WordTable:
 class TextEncoder:
     """Gives the ids that the ``tokenizers`` library gives, with ``add_special_tokens=False``.
 
-    Byte-level and word-level BPE never merge across the last white space before a word, so texts
-    are cut there. A tokenizer that such cuts would disturb gets whole texts instead.
+    Byte-level and word-level BPE never merge across the last white space before a word, nor a
+    letter with the punctuation after it, so texts are cut there. A tokenizer that such cuts would
+    disturb gets whole texts instead.
     """
 
     def __init__(self, definition: str):
@@ -85,19 +88,22 @@ class TextEncoder:
         self._table = WordTable(self._encode_each)
 
         specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._is_space = np.isin(np.arange(256), list(ASCII_SPACES))
-        self._opens_word = np.arange(256) > ord(" ")
-        self._opens_word[[*WIDE_SPACE_LEADS, *(token.encode()[0] for token in specials)]] = False
+        # Two tables over pairs of bytes: whether to cut ahead of the pair, and whether inside it.
+        self._cuts_ahead, self._cuts_inside = np.zeros((2, 256, 256), bool)
+        self._cuts_ahead[list(ASCII_SPACES), ord(" ") + 1 :] = True
+        self._cuts_ahead[:, [*WIDE_SPACE_LEADS, *(token.encode()[0] for token in specials)]] = False
+        self._cuts_inside[np.ix_(list(ascii_letters.encode()), list(PUNCTUATION))] = True
 
         probe = pa.array([PROBE_TEXT + " a ".join([*specials, ""])])
         if self.encode(probe)[0].tolist() != self._encode_each(probe)[0].as_py():
-            self._opens_word[:] = False
+            self._cuts_ahead[:] = self._cuts_inside[:] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, as a ragged array."""
         data, offsets = bytes_of(texts)
-        blanks = np.flatnonzero(data[:-1] <= ord(" "))
-        cuts = blanks[self._is_space[data[blanks]] & self._opens_word[data[blanks + 1]]]
+        signs = np.flatnonzero(data[1:-1] <= max(PUNCTUATION)) + 1
+        before, sign, after = data[signs - 1], data[signs], data[signs + 1]
+        cuts = signs[self._cuts_ahead[sign, after] | self._cuts_inside[before, sign]]
         return self._table.encode(data, offsets, cuts)
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

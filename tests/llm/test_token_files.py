@@ -25,7 +25,7 @@ from kerbside.llm.token_files import (
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, numbered, prose, unpacked, unruly
 
 VOCABULARY = tokenizer_file("word_bpe_49k.json")
-FRAGMENTS = [*" \n\t\r\u00a0\u2003\u0085\x1f\u0301Σé字1.", "  ", "ab", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\u00a0\u2003\u0085\x1f\u0301Σé字1.,?", "  ", "ab", "'s", "<|endoftext|>"]
 
 
 def assert_encodes_alike(encoder: TextEncoder, library: Tokenizer, texts: list[str]) -> None:
