@@ -1,9 +1,9 @@
 """Exact deduplication of a corpus that arrives in batches.
 
-Each batch is grouped by itself and sealed as an immutable snapshot: its distinct texts under their
-digests, and binary fuse filters of those digests. The digests of a later batch are screened by the
-filters, and only the positives fetch texts, from the snapshot's bucket for that digest, to compare
-them byte by byte. Neither a filter nor a digest ever decides that two texts are equal.
+Each batch is grouped by itself and sealed as an immutable snapshot: its distinct texts in hash
+buckets, and binary fuse filters of their digests. The digests of a later batch are screened by the
+filters. Only the positives open their buckets and are joined with the texts there, to compare them
+byte by byte. Neither a filter nor a digest ever decides that two texts are equal.
 
 Texts are equal when they are identical after lower-casing A-Z.
 """
@@ -29,7 +29,7 @@ from kerbside.workspace import checkpoint, new_work_folder, shuffle_partitions,
 # One task builds a filter of about this many digests, or screens this many.
 TASK_DIGESTS = 1_000_000
 
-TEXTS = "digest binary, text string, keep_id long, copies long"
+TEXTS = "digest binary, text string, keep_id long, copies long, route int, bucket int"
 MEMBERS = "doc_id long, keep_id long, digest binary"
 FILTERS = "shard long, seed long, segment_length long, slots binary"
 
@@ -53,7 +53,7 @@ class Snapshot:
         return _seal(identified_texts(docs), path, digest)
 
     def texts(self) -> DataFrame:
-        """Each distinct text, with its digest, the id that is kept and the number of copies."""
+        """Each distinct text, its kept id and copies, and the ``route`` that picks its bucket."""
         return self.spark.read.schema(TEXTS).parquet(f"{self.path}/texts")
 
     def members(self) -> DataFrame:
@@ -61,32 +61,30 @@ class Snapshot:
         return self.spark.read.schema(MEMBERS).parquet(f"{self.path}/members")
 
     def screen(self, digests: DataFrame) -> DataFrame:
-        """Those of the distinct ``digests`` that may be in this snapshot, by its filters alone."""
-        filters = self.spark.read.schema(f"{FILTERS}, shards long").parquet(f"{self.path}/filters")
-        shards = filters.agg(F.max("shards")).first()[0] or 1
+        """Those rows of distinct ``digests`` that may be in this snapshot, by its filters alone."""
+        filters, shards = self._filters(), self._count_of("shards")
         # A batch that is much larger than the snapshot meets each filter in several lanes.
         lanes = 1 + digests.count() // (shards * TASK_DIGESTS)
-        incoming = digests.select(
-            "digest",
-            *_key_and_shard(shards),
-            F.pmod(F.hash("digest"), F.lit(lanes)).alias("lane"),
-        )
+        lane = F.pmod(F.hash("digest"), F.lit(lanes)).alias("lane")
+        incoming = digests.select("*", *_key_and_shard(shards), lane)
         copies = filters.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         paired = incoming.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
-        return paired.applyInArrow(_positives, "digest binary")
+        return paired.applyInArrow(_positives, digests.schema)
 
     def shared_with(self, earlier: Snapshot) -> DataFrame:
         """``keep_id`` here and ``earlier_id`` there, for each text that both snapshots hold."""
-        positives = checkpoint(earlier.screen(self.texts().select("digest")))
-        n_positives = positives.count()
-
-        def buckets(snapshot: Snapshot, name: str) -> DataFrame:
-            texts = snapshot.texts().select("digest", "text", F.col("keep_id").alias(name))
-            return sized_join(texts, positives, n_positives, ["digest"], "left_semi")
-
-        equal = buckets(self, "keep_id").join(buckets(earlier, "earlier_id"), ["digest", "text"])
+        positives = checkpoint(earlier.screen(self.texts().select("digest", "route")))
+        theirs = earlier.fetch(positives).withColumnRenamed("keep_id", "earlier_id")
+        equal = self.fetch(positives).join(theirs, ["digest", "text"])
         return equal.select("keep_id", "earlier_id")
 
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """The texts with a ``wanted`` digest. Only the buckets that their routes pick are read."""
+        bucket = F.pmod("route", F.lit(self._count_of("buckets")))
+        sizes = dict(wanted.groupBy(bucket).count().collect())
+        texts = self.texts().where(F.col("bucket").isin(*sizes)).select("digest", "text", "keep_id")
+        return sized_join(texts, wanted, sum(sizes.values()), ["digest"], "left_semi")
+
     def resolve(self, earlier: Sequence[Snapshot]) -> DataFrame:
         """``members``, where a text that came before keeps its id in the first of ``earlier``."""
         if not earlier:
@@ -100,6 +98,13 @@ class Snapshot:
             "doc_id", F.coalesce("earlier_id", "keep_id").alias("keep_id"), "digest"
         )
 
+    def _filters(self) -> DataFrame:
+        columns = f"{FILTERS}, shards int, buckets int"
+        return self.spark.read.schema(columns).parquet(f"{self.path}/filters")
+
+    def _count_of(self, parts: str) -> int:
+        return self._filters().agg(F.max(parts)).first()[0] or 1
+
 
 def exact_duplicates(
     docs: DataFrame, path: str | None = None, batches: int = 2, digest: Digest = sha256
@@ -151,7 +156,12 @@ def _seal(batch: DataFrame, path: str, digest: Digest) -> Snapshot:
     grouped = keyed.groupBy("digest", "text").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("copies")
     )
-    texts = write_table(grouped, f"{path}/texts")
+    # Buckets follow the hash by which the grouping has dealt the texts, so they cost no shuffle.
+    snapshot, buckets = Snapshot(batch.sparkSession, path), shuffle_partitions(batch.sparkSession)
+    routed = grouped.withColumn("route", F.hash("digest", "text"))
+    bucketed = routed.withColumn("bucket", F.pmod("route", F.lit(buckets)))
+    bucketed.write.parquet(f"{path}/texts", partitionBy="bucket", compression="zstd")
+    texts = snapshot.texts()
     n_texts, n_digests = texts.agg(F.count("*"), F.count_distinct("digest")).first()
 
     # While no two texts share a digest, documents find their group without moving any text.
@@ -163,10 +173,11 @@ def _seal(batch: DataFrame, path: str, digest: Digest) -> Snapshot:
     kept_id = F.coalesce("keep_id", "doc_id").alias("keep_id")
     write_table(members.select("doc_id", kept_id, "digest"), f"{path}/members")
 
-    shards = max(shuffle_partitions(batch.sparkSession), 1 + n_digests // TASK_DIGESTS)
+    shards = max(buckets, 1 + n_digests // TASK_DIGESTS)
     filters = texts.select(*_key_and_shard(shards)).groupBy("shard").applyInArrow(_filter, FILTERS)
-    write_table(filters.withColumn("shards", F.lit(shards).cast("long")), f"{path}/filters")
-    return Snapshot(batch.sparkSession, path)
+    layout = {"shards": F.lit(shards), "buckets": F.lit(buckets)}
+    write_table(filters.withColumns(layout), f"{path}/filters")
+    return snapshot
 
 
 def _key_and_shard(shards: int) -> list[Column]:
@@ -192,4 +203,4 @@ def _positives(incoming: pa.Table, filters: pa.Table) -> pa.Table:
         slots = np.frombuffer(row["slots"], np.uint8)
         stored = FuseFilter(row["seed"], row["segment_length"], slots)
         is_positive |= stored.may_contain(incoming["key"].to_numpy())
-    return incoming.select(["digest"]).filter(is_positive)
+    return incoming.drop_columns(["key", "shard", "lane"]).filter(is_positive)

@@ -59,6 +59,21 @@ def test_a_new_batch_is_screened_against_a_stored_snapshot(spark, tmp_path, monk
         Snapshot.write(documents(spark, new), stored.path)
 
 
+def test_a_positive_opens_its_own_bucket_alone(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    old = Snapshot.write(documents(spark, [f"text {n}" for n in range(300)]), str(tmp_path / "old"))
+    files = list(tmp_path.glob("old/texts/*/*.parquet"))
+    assert len(files) == 8
+
+    # All other buckets are damaged on purpose.
+    own = old.texts().where("keep_id = 7").first().bucket
+    for file in files:
+        if file.parent.name != f"bucket={own}":
+            file.write_bytes(b"damaged")
+    new = Snapshot.write(documents(spark, {900: "Text 7"}), str(tmp_path / "new"))
+    assert new.shared_with(old).collect() == [(900, 7)]
+
+
 def test_no_documents_give_no_rows_and_one_stays(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
     assert by_id(exact_duplicates(documents(spark, [None])), "kept") == {0: (True,)}
