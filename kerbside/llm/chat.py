@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbside.functions.values import or_zero
 from kerbside.llm.arrays import bounded_slices, offsets_of
 from kerbside.llm.chat_parts import (
     CONVERSATION_START,
@@ -36,8 +37,8 @@ from kerbside.llm.encoding import TextEncoder, share_tokenizer
 from kerbside.operators.joins import lookup_join
 
 SEGMENTS = """
-    conv_id long, block long, segment int, n_turns long, text string, n_tokens long,
-    loss_spans array<struct<start: long, end: long>>,
+    conv_id long, block long, segment int, is_whole boolean, n_turns long, text string,
+    n_tokens long, loss_spans array<struct<start: long, end: long>>,
     attachments array<struct<kind: string, uri: string, start: long, n_tokens: long>>
 """
 AUDITS = """
@@ -83,7 +84,7 @@ def format_conversations(
         (F.col(parts) if parts else F.lit(None).cast("array<string>")).alias("parts"),
     ).withColumn("block", F.expr(f"turn div {block_turns}"))
     in_order = (
-        _with_opening_flag(rows)
+        _with_block_flags(rows)
         .repartition("conv_id", "block")
         .sortWithinPartitions("conv_id", "turn", "role", "text", "parts")
     )
@@ -94,26 +95,37 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
     """Read formatted conversations back, and digest them for comparison with their source.
 
     ``turns_sha256`` covers each turn's role and content, each followed by a line break, and
-    ``loss_sha256`` the unescaped text under the loss mask. SHA-256 cannot be split, so the segments
-    of a conversation stream through one task, which holds only a few of them at a time.
+    ``loss_sha256`` the unescaped text under the loss mask. A conversation in one segment is read
+    where it is. SHA-256 cannot be split, so the segments of a longer one stream through one task,
+    which holds only a few of them at a time.
     """
 
-    def audit(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for conv_id, conversation in groupby(rows, itemgetter("conv_id")):
-            yield {"conv_id": conv_id, **_audit(conversation)}
+    def settle_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for row in _rows_in(batches):
+            is_whole, conv_id = row["is_whole"], row["conv_id"]
+            yield {"conv_id": conv_id, "text": "", "audit": _audit([row])} if is_whole else row
 
-    in_order = segments.repartition("conv_id").sortWithinPartitions("conv_id", "block", "segment")
-    return _map_rows(in_order, audit, AUDITS)
+    def settle_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for conv_id, rows in groupby(_rows_in(batches), itemgetter("conv_id")):
+            first = next(rows)
+            yield {**(first["audit"] or _audit(chain([first], rows))), "conv_id": conv_id}
 
+    begun = _map_rows(segments, settle_whole, f"{SEGMENTS}, audit struct<{AUDITS}>")
+    in_order = begun.repartition("conv_id").sortWithinPartitions("conv_id", "block", "segment")
+    return _map_rows(in_order, settle_rest, AUDITS)
 
-def _with_opening_flag(rows: DataFrame) -> DataFrame:
-    """Add ``opens``, true in a conversation's first block. That is nearly always block 0."""
-    keyed = rows.withColumn("conversation", F.struct("conv_id"))
-    firsts = keyed.groupBy("conversation").agg(F.min("block").alias("first"))
-    joined = lookup_join(keyed, firsts.where(F.col("first") != 0), ["conversation"])
-    opens = F.col("block") == F.coalesce("first", F.lit(0))
-    return joined.select(*rows.columns, opens.alias("opens"))
+
+def _with_block_flags(rows: DataFrame) -> DataFrame:
+    """Add whether a row's block ``opens`` and ``closes`` its conversation. Most have just 0."""
+    keyed, block = rows.withColumn("conversation", F.struct("conv_id")), F.col("block")
+    ends = {"opens": F.min(block), "closes": F.max(block)}
+    spans = keyed.groupBy("conversation").agg(*(end.alias(name) for name, end in ends.items()))
+    joined = lookup_join(keyed, spans.where("opens != 0 OR closes != 0"), ["conversation"])
+    return joined.select(*rows.columns, *((block == or_zero(name)).alias(name) for name in ends))
+
+
+def _rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _map_rows(
@@ -146,16 +158,15 @@ def _flatten(batch: pa.RecordBatch, encoder: TextEncoder, expansion: Expansion)
 def _segments(block: Iterable[dict], most_chars: int) -> Iterator[dict]:
     number, rows, chars = 0, [], 0
     for row in block:
-        rows.append(row)
-        chars += len(row["flat"].text)
         if chars >= most_chars:
-            yield _join_turns(rows, number)
+            yield _join_turns(rows, number, ends_block=False)
             number, rows, chars = number + 1, [], 0
-    if rows:
-        yield _join_turns(rows, number)
+        rows.append(row)
+        chars += len(row["flat"].text)
+    yield _join_turns(rows, number, ends_block=True)
 
 
-def _join_turns(rows: list[dict], number: int) -> dict:
+def _join_turns(rows: list[dict], number: int, ends_block: bool) -> dict:
     opening = [FlatTurn(CONVERSATION_START)] if rows[0]["opens"] and number == 0 else []
     turns = opening + [row["flat"] for row in rows]
     placed = list(zip(turns, offsets_of([len(turn.text) for turn in turns]).tolist()))
@@ -163,6 +174,7 @@ def _join_turns(rows: list[dict], number: int) -> dict:
         "conv_id": rows[0]["conv_id"],
         "block": rows[0]["block"],
         "segment": number,
+        "is_whole": bool(opening) and ends_block and rows[0]["closes"],
         "n_turns": len(rows),
         "text": "".join(turn.text for turn in turns),
         "n_tokens": len(opening) + sum(row["n_tokens"] for row in rows),
