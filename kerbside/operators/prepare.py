@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +46,11 @@ def _name_edits(strip: Sequence[str]) -> list[tuple[str, str]]:
 
 def normalized_name(name: Column, strip: Sequence[str] = FLEET_PREFIXES) -> Column:
     """What ``normalize_columns`` does to a column name, for names that are data."""
+    # The first ``lower`` in a JVM loads Unicode tables for over a second. ASCII needs none.
+    plain = F.translate(name, ascii_uppercase, ascii_lowercase)
+    lowered = F.when(F.octet_length(name) == F.length(name), plain).otherwise(F.lower(name))
     edits = _name_edits(strip)
-    return reduce(lambda text, edit: F.replace(text, *map(F.lit, edit)), edits, F.lower(name))
+    return reduce(lambda text, edit: F.replace(text, *map(F.lit, edit)), edits, lowered)
 
 
 def normalize_columns(frame: DataFrame, strip: Sequence[str] = FLEET_PREFIXES) -> DataFrame:
