@@ -1,11 +1,11 @@
 """The result of ``traffic`` in DuckDB SQL, from pairs of trips."""
 
-from kerbside.plans.records_sql import DURATION, HAS_SPEED, valid
+from kerbside.plans.records_sql import DURATION, HAS_SPEED, located, valid
 
 TRAFFIC_AT_PICKUP = f"""
 WITH placed AS (
     SELECT *, {DURATION} AS seconds, {HAS_SPEED} AS is_traffic,
-           CASE WHEN {valid("pickup_")}
+           CASE WHEN {located("pickup_")} AND {valid("pickup_")}
                 THEN [floor(pickup_latitude * 100)::INT, floor(pickup_longitude * 100)::INT]
            END AS cell
     FROM trips WHERE pickup_datetime IS NOT NULL
