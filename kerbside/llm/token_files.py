@@ -47,15 +47,18 @@ IDS_PER_READ = 1 << 21
 class Layout:
     """How ids are cut up. ``plane_bits`` is 8 for byte planes and 1 for bit planes.
 
-    A shard is closed at the end of a document, soon after it has reached ``shard_ids``.
+    A shard is closed at the end of a document, soon after it has reached ``shard_ids`` or
+    ``shard_documents``. The latter bounds its index row where a mass of texts is nearly empty.
     """
 
     chunk_ids: int = 1 << 16
     plane_bits: int = 8
     shard_ids: int = 1 << 26
+    shard_documents: int = 1 << 17
 
     def __post_init__(self):
-        if self.plane_bits not in (1, 8) or min(self.chunk_ids, self.shard_ids) < 1:
+        sizes = self.chunk_ids, self.shard_ids, self.shard_documents
+        if self.plane_bits not in (1, 8) or min(sizes) < 1:
             raise ValueError(f"planes have 1 or 8 bits, and sizes are positive: {self}")
 
 
@@ -162,7 +165,7 @@ def _write_shard(encoded: Iterator[tuple], path: str, layout: Layout) -> dict:
             while waiting.size >= layout.chunk_ids:
                 write_chunk(waiting[: layout.chunk_ids])
                 waiting = waiting[layout.chunk_ids :]
-            if n_tokens >= layout.shard_ids:
+            if n_tokens >= layout.shard_ids or len(doc_ids) >= layout.shard_documents:
                 break
         if waiting.size:
             write_chunk(waiting)

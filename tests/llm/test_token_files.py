@@ -93,6 +93,13 @@ def test_the_index_gives_random_access_and_damage_is_noticed(spark, tmp_path):
         read_ids(store, shard, 0, 10)
 
 
+def test_a_mass_of_empty_texts_is_spread_over_bounded_index_rows(spark, tmp_path):
+    store, docs = str(tmp_path), documents(spark, [None] * 10_000)
+    index = write_token_files(docs, store, VOCABULARY, 1, Layout(shard_documents=1_000))
+    assert max(len(shard.doc_ids) for shard in index.collect()) < 1_000 + arrays.SLICE_ROWS
+    assert by_id(read_token_files(spark, store), "start") == {n: (n,) for n in range(10_000)}
+
+
 def test_no_documents_give_an_empty_store(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), VOCABULARY, 1).count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0
