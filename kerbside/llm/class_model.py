@@ -16,14 +16,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import list_rows, offsets_of, rows_of, split_words
 from kerbside.llm.corpus import count_words, frequent_words, identified_texts, map_texts
 from kerbside.llm.word_classes import BOUNDARY, FIRST_FREE, RARE, Clustering, cluster_words
 from kerbside.operators.joins import salted_join
-from kerbside.workspace import work_table
+from kerbside.workspace import small_table, work_table, write_table
 
 
 @dataclass(frozen=True)
@@ -80,8 +80,7 @@ def fit_class_model(
     texts = identified_texts(docs)
     counts = count_words(texts, lambda some: split_words(pc.ascii_lower(some))[0])
     vocabulary = work_table(counts, "vocabulary")
-    frequent = frequent_words(vocabulary, lexicon_words).toArrow()
-    lexicon = frequent.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
+    lexicon = _by_falling_count(frequent_words(vocabulary, lexicon_words))
 
     clustered = pa.array(lexicon["word"][:clustered_words].to_pylist(), pa.string())
     clustering = cluster_words(_count_bigrams(texts, clustered), len(clustered), n_classes, sweeps)
@@ -118,6 +117,31 @@ def score_documents(model: ClassModel, docs: DataFrame) -> DataFrame:
     )
 
 
+def save_class_model(model: ClassModel, path: str) -> None:
+    """Write a model to the new folder ``path`` as Parquet, for other applications to score with."""
+    spark, clustering = model.vocabulary.sparkSession, model.clustering
+    write_table(model.vocabulary, f"{path}/vocabulary")
+    write_table(spark.createDataFrame(model.lexicon), f"{path}/lexicon")
+    arrays = clustering.classes.tolist(), clustering.transitions.tolist()
+    columns = "classes array<long>, transitions array<array<double>>, n_tokens long, n_types long"
+    summary = small_table(spark, [(*arrays, model.n_tokens, model.n_types)], columns)
+    write_table(summary, f"{path}/classes")
+
+
+def load_class_model(spark: SparkSession, path: str) -> ClassModel:
+    """The model that ``save_class_model`` wrote. Its vocabulary stays a table."""
+    classes, transitions, n_tokens, n_types = spark.read.parquet(f"{path}/classes").first()
+    clustering = Clustering(np.array(classes), np.array(transitions))
+    vocabulary = spark.read.parquet(f"{path}/vocabulary")
+    lexicon = _by_falling_count(spark.read.parquet(f"{path}/lexicon"))
+    return ClassModel(vocabulary, lexicon, clustering, n_tokens, n_types)
+
+
+def _by_falling_count(frequent: DataFrame) -> pa.Table:
+    order = [("count", "descending"), ("word", "ascending")]
+    return frequent.toArrow().sort_by(order).combine_chunks()
+
+
 def _count_bigrams(texts: DataFrame, clustered: pa.Array) -> DataFrame:
     size = FIRST_FREE + len(clustered)
 

@@ -10,7 +10,13 @@ from math import isfinite, log10
 import numpy as np
 import pytest
 
-from kerbside.llm.class_model import ClassModel, fit_class_model, score_documents
+from kerbside.llm.class_model import (
+    ClassModel,
+    fit_class_model,
+    load_class_model,
+    save_class_model,
+    score_documents,
+)
 from kerbside.llm.word_classes import FIRST_FREE, NEIGHBOUR, RARE, Clustering
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, lowered, numbered, unruly, words
 
@@ -117,3 +123,15 @@ def test_a_model_that_knows_nothing_gives_finite_scores(spark, train):
     rows = score_documents(model, documents(spark, ["some words", None])).collect()
     assert all(isfinite(row.score) and row.n_known == len(train) for row in rows) and len(rows) == 2
     assert score_documents(model, documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("train", [sentences(1, 50), []], ids=["sentences", "no documents"])
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path, train):
+    model = fit_class_model(documents(spark, train), n_classes=4, sweeps=1, lexicon_words=12)
+    save_class_model(model, str(tmp_path))
+    docs = documents(spark, [*sentences(2, 5), "unseen words", None])
+    fitted, loaded = (
+        by_id(score_documents(each, docs), "n_known", "base_score", "score")
+        for each in (model, load_class_model(spark, str(tmp_path)))
+    )
+    assert loaded == {doc_id: pytest.approx(scores) for doc_id, scores in fitted.items()}
