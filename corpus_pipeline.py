@@ -4,10 +4,17 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 result is written as Parquet and read again, so a stage never recomputes an earlier one. All but the
 last return the columns that they were given, whatever their names. A row without ``doc_id`` is left
 out, of rows that share one a single row stays, and an empty table passes through every stage.
+
+Run it with ``spark-submit corpus_pipeline.py <data dir> <output dir>``.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +22,15 @@ from kerbside.llm.corpus import keep_documents, one_row_per_id, read_documents
 from kerbside.llm.exact_duplicates import exact_duplicates
 from kerbside.llm.jobs import SEQUENCE_TOKENS, training_pieces
 from kerbside.llm.near_duplicates import near_duplicates
-from kerbside.llm.packing import pack_pieces
+from kerbside.llm.packing import assemble_sequences, pack_pieces
 from kerbside.llm.personal_data import redacted
 from kerbside.llm.quality_rules import apply_policy, write_ledger
+from kerbside.llm.resuming import claim_folder, finished_table
 from kerbside.llm.sketching import Similarity
-from kerbside.workspace import new_work_folder, write_table
+from kerbside.session import build_session
+from kerbside.workspace import new_work_folder
+
+log = logging.getLogger("kerbside.corpus_pipeline")
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +78,35 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, leaving their tables in ``output_dir``."""
-    output_dir = output_dir or new_work_folder(spark, "corpus")
+    """Apply all stages to the folder's ``documents``, leaving their tables in ``output_dir``.
+
+    A second run with the same ``output_dir`` goes on after the last stage that was finished. It is
+    refused if the documents have changed since.
+    """
     docs = read_documents(spark, sf_dir)
+    if output_dir:
+        claim_folder(output_dir, docs)
+    folder = output_dir or new_work_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
+        docs = finished_table(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+        log.info("Rows after %s: %d", name, docs.count())
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Clean, deduplicate and pack a corpus, and write its training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("output_dir", help="receives each stage's table; give it again to resume")
+    parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("kerbside").setLevel(logging.INFO)
+
+    spark = build_session(options.master)
+    pieces = run(spark, options.data_dir, options.output_dir)
+    finished_table(spark, f"{options.output_dir}/sequences", partial(assemble_sequences, pieces))
+
+
+if __name__ == "__main__":
+    main()
