@@ -64,3 +64,29 @@ def test_packing_takes_unruly_rows(spark):
 def test_no_documents_pass_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data, output, started = str(tmp_path), str(tmp_path / "output"), []
+
+    def keep(name: str, condition: str):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    documents(spark, list("abcd")).write.parquet(f"{data}/documents.parquet")
+    stages = [keep("first", "doc_id > 0"), keep("second", "raise_error('stopped') IS NULL")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data, output)
+
+    stages[1] = keep("second", "doc_id < 3")
+    for _ in range(2):
+        assert by_id(corpus_pipeline.run(spark, data, output), "text") == {1: ("b",), 2: ("c",)}
+    assert started == ["first", "second", "second"]
+
+    documents(spark, {9: "late"}).write.parquet(f"{data}/documents.parquet", mode="append")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run(spark, data, output)
