@@ -89,6 +89,17 @@ class Batch:
         """The probes, each looking as far as that column of the points says."""
         return self.probes._replace(radius=_numbers(self.points, radius))
 
+    def distinct(self, names: Sequence[str]) -> tuple[Batch, np.ndarray]:
+        """One point for each combination of these columns, and which of them each point equals."""
+        keys = np.rec.fromarrays([_numbers(self.points, name) for name in names])
+        buffers = [None, pa.py_buffer(keys.tobytes())]
+        packed = pa.Array.from_buffers(pa.binary(keys.itemsize), keys.size, buffers)
+        equals = packed.dictionary_encode().indices.to_numpy()
+        chosen = np.empty(equals.max() + 1, np.int64)
+        chosen[equals] = np.arange(equals.size)
+        probes = Probes(*(part if part is None else part.take(chosen, -1) for part in self.probes))
+        return Batch(self.points.take(chosen), self.items, self.index, probes), equals
+
     def lists(self, who: np.ndarray, values: pa.Array) -> pa.Array:
         """One list for each point, from ``values`` that are ordered by their point, ``who``."""
         offsets = np.searchsorted(who, np.arange(self.points.num_rows + 1))
@@ -144,13 +155,18 @@ def measure_points(
     order_by: Sequence[str],
     measures: Sequence[tuple[str, str, Callable[[Batch, str], pa.Array]]],
 ) -> Iterator[pa.Table]:
-    """Append one column for each (name, radius column, function) of ``measures``."""
+    """Append one column for each (name, radius column, function) of ``measures``.
+
+    Points that ask the same question, such as a day's pickups at a taxi stand, share one search.
+    """
     if order_by:
         events = events.sort_by([(name, "ascending") for name in order_by])
+    question = [GROUP, *layout.point_columns, *(radius for _, radius, _ in measures)]
     for batch in layout.batches(points, events.combine_chunks()):
         rows = batch.points
+        distinct, equals = batch.distinct(question)
         for name, radius, compute in measures:
-            rows = rows.append_column(name, compute(batch, radius))
+            rows = rows.append_column(name, compute(distinct, radius).take(equals))
         yield rows
 
 
