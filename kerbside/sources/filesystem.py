@@ -53,6 +53,11 @@ class Files:
         path = self._path(location)
         return path.getFileSystem(self._settings), path
 
+    def qualified(self, location: str) -> str:
+        """The absolute path, with the scheme of the file system on which Spark would look."""
+        system, path = self._locate(location)
+        return system.makeQualified(path).toString()
+
     def exists(self, location: str) -> bool:
         system, path = self._locate(location)
         return system.exists(path)
