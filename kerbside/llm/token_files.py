@@ -33,6 +33,7 @@ from kerbside.llm.arrays import binary_rows, bounded_slices, offsets_of, stretch
 from kerbside.llm.corpus import identified_texts
 from kerbside.llm.encoding import PACKED_ID, share_tokenizer
 from kerbside.operators.running import with_running
+from kerbside.sources.filesystem import Files
 from kerbside.workspace import checkpoint, shuffle_partitions, write_table
 
 SHARD_COLUMNS = """
@@ -42,6 +43,9 @@ SHARD_COLUMNS = """
 """
 IDS_PER_READ = 1 << 21
 
+# Hadoop's schemes that pyarrow knows under another name.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -72,7 +76,7 @@ def write_token_files(
     ``one_row_per_id``; other columns are ignored. Executors must reach ``path`` through pyarrow.
     """
     get_encoder = share_tokenizer(docs.sparkSession, tokenizer_path)
-    path = _as_uri(path)
+    path = Files(docs.sparkSession).qualified(path)
     shard_schema = to_arrow_schema(StructType.fromDDL(SHARD_COLUMNS))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +97,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Each document of a store: ``doc_id``, ``start``, ``n_tokens`` and its packed ``ids``."""
-    path = _as_uri(path)
+    path = Files(spark).qualified(path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,10 +113,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def read_ids(path: str, shard: dict, start: int, end: int) -> np.ndarray:
     """The ids from ``start`` up to ``end`` of the shard with this index row, for data loaders.
 
-    Only the chunks that hold them are read.
+    Only the chunks that hold them are read. This needs no Spark, so a plain ``path`` is local.
     """
     size = shard["chunk_ids"]
-    system, location = _locate(f"{_as_uri(path)}/{shard['file']}")
+    system, location = FileSystem.from_uri(arrow_uri(f"{path}/{shard['file']}"))
     decompressor, chunks = zstandard.ZstdDecompressor(), [np.empty(0, PACKED_ID)]
     with system.open_input_file(location) as file:
         for number in range(start // size, -(-end // size)):
@@ -144,7 +148,7 @@ def from_planes(planes: Iterable[bytes], count: int, plane_bits: int) -> np.ndar
 def _write_shard(encoded: Iterator[tuple], path: str, layout: Layout) -> dict:
     """Write documents from ``encoded`` until a shard is full, and return its index row."""
     name = f"shards/{uuid.uuid4().hex}.planes"
-    system, location = _locate(f"{path}/{name}")
+    system, location = FileSystem.from_uri(arrow_uri(f"{path}/{name}"))
     system.create_dir(os.path.dirname(location))
     compressor = zstandard.ZstdCompressor(write_checksum=True)
     chunks, doc_ids, doc_lengths, n_tokens = [], [], [], 0
@@ -196,10 +200,8 @@ def _read_documents(path: str, shard: dict) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _as_uri(path: str) -> str:
-    """Spell out the scheme, so that Spark and pyarrow take a path to mean the same place."""
-    return path if urlsplit(path).scheme else f"file://{os.path.abspath(path)}"
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
+def arrow_uri(path: str) -> str:
+    """A path as Spark spells it, turned into the URI under which pyarrow finds the same file."""
+    absolute = path if urlsplit(path).scheme else f"file://{os.path.abspath(path)}"
+    scheme, _, rest = absolute.partition(":")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe=':/@')}"

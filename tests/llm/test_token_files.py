@@ -16,6 +16,7 @@ from kerbside.llm import arrays, encoding
 from kerbside.llm.encoding import TextEncoder, tokenizer_file
 from kerbside.llm.token_files import (
     Layout,
+    arrow_uri,
     from_planes,
     read_ids,
     read_token_files,
@@ -100,6 +101,19 @@ def test_a_mass_of_empty_texts_is_spread_over_bounded_index_rows(spark, tmp_path
     assert by_id(read_token_files(spark, store), "start") == {n: (n,) for n in range(10_000)}
 
 
+@pytest.mark.parametrize(
+    ("path", "uri"),
+    [
+        ("/data/all tokens", "file:///data/all%20tokens"),
+        ("file:/data/100%", "file:/data/100%25"),
+        ("hdfs://made-up:8020/tokens", "hdfs://made-up:8020/tokens"),
+        ("s3a://made-up/tokens", "s3://made-up/tokens"),
+    ],
+)
+def test_paths_are_spelled_as_pyarrow_needs_them(path, uri):
+    assert arrow_uri(path) == uri
+
+
 def test_no_documents_give_an_empty_store(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), VOCABULARY, 1).count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0
