@@ -32,14 +32,43 @@ CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
 CONTEXT_PENALTY = 0.2
 
-# Words that often stand near a card number, a network address and a phone number.
+# Words that often stand near a card number, a network address, a phone number and a credential.
 CARD_WORDS = "amex card carte credit karte mastercard payment tarjeta visa"
 HOST_WORDS = "address adresse client host ip ipv login server"
 PHONE_WORDS = "call fax mobile phone tel telefon teléfono téléphone"
+SECRET_WORDS = "apikey auth bearer credential key passwd password secret token"
 
 # Words that suggest a number or an address is not a person's.
 DOUBTING_WORDS = frozenset("invoice isbn order sample serial sku test version".split())
 
+# The countries whose international bank account numbers have each length, under ISO 13616.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
+# Credentials that their issuers mark by a prefix: cloud keys, code-host tokens and JSON web tokens.
+TOKEN_SHAPES = (
+    r"A[KS]IA[0-9A-Z]{16}",
+    r"gh[oprsu]_\w{36,}",
+    r"eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++",
+)
+
 SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64()}
 
@@ -116,6 +145,17 @@ class Recognizer:
 
 
 _TEN_DIGITS = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+_CARD_GROUPS = r"[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"
+_PRIVATE_KEY = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+
+# A country's own length comes first, so that a match stops ahead of an amount or a bank's code.
+_IBAN_SHAPES = (
+    *(
+        rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ),
+    r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+)
 
 # (*SKIP) resumes the search after a run that led to no match. A later start in the same run would
 # fail in the same way, so the matches are the same, and a long run does not cost its square.
@@ -156,7 +196,7 @@ RECOGNIZERS = (
     Recognizer(
         kind="adjacent_card",
         trigger=r"([0-9][ -]?){14}",
-        pattern=r"(?<![\w.])(?:[0-9]{15,16}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?!\w)",
+        pattern=rf"(?<![\w.])(?:[0-9]{{15,16}}|{_CARD_GROUPS})(?!\w)",
         is_valid=is_card_number,
         score=0.6,
         context=CARD_WORDS,
@@ -172,7 +212,7 @@ RECOGNIZERS = (
     Recognizer(
         kind="iban",
         trigger=r"[A-Z]{2}[0-9]{2}",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        pattern=rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join(_IBAN_SHAPES)})\b",
         is_valid=is_iban,
         score=0.9,
         context="account bank compte cuenta iban konto transfer",
@@ -180,7 +220,7 @@ RECOGNIZERS = (
     Recognizer(
         kind="ipv6",
         trigger=r":[0-9A-Fa-f]*:",
-        pattern=r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])",
+        pattern=r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w|:[\w:])",
         is_valid=_is_ipv6,
         score=0.6,
         context=HOST_WORDS,
@@ -195,11 +235,11 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="secret",
-        trigger=r"""[=:] ?["']?[\w+/-]{20}""",
-        pattern=r"""(?a)[=:] ?["']?\K(?!/)[\w+/-]{20,}=*""",
+        trigger=r"""([=:] *["']?|earer )[\w+/-]{20}""",
+        pattern=r"""(?a)(?:[=:] *+["']?|[Bb]earer )\K(?!/)[\w+/-]{20,}(?:\.[\w+/-]{16,})*=*""",
         is_valid=_looks_random,
         score=0.4,
-        context="apikey auth bearer credential key passwd password secret token",
+        context=SECRET_WORDS,
     ),
     Recognizer(
         kind="ssn",
@@ -209,6 +249,22 @@ RECOGNIZERS = (
         score=0.5,
         context="security social ssn taxpayer",
     ),
+    Recognizer(
+        kind="access_token",
+        trigger=r"A[KS]IA|gh[oprsu]_|\.eyJ",
+        pattern=rf"(?a)(?<![\w-])(?:{'|'.join(TOKEN_SHAPES)})(?!\w)",
+        is_valid=_looks_random,
+        score=0.7,
+        context=SECRET_WORDS,
+    ),
+    Recognizer(
+        kind="private_key",
+        trigger="PRIVATE KEY",
+        pattern=rf"-----BEGIN {_PRIVATE_KEY}(?:[^-]++|-(?!----))++-----END {_PRIVATE_KEY}",
+        is_valid=bool,
+        score=0.9,
+        context=SECRET_WORDS,
+    ),
 )
 
 
