@@ -3,7 +3,8 @@
 A task tests only rows that it has not connected yet, and emits a spanning forest. A group that is
 too heavy for one task is hashed into blocks, and its first block meets each of the others. That
 connects a crowd of near copies in linear time. Whatever is then still outside the group's largest
-component meets all the remaining blocks, two at a time, so no link is lost.
+component meets all the remaining blocks, two at a time, so no link is lost. Connected copies take
+part in that as one row, so several crowds of them in one group do not meet pair by pair.
 """
 
 from __future__ import annotations
@@ -69,10 +70,14 @@ def _draw(blocks: str, seed: int) -> Column:
 def _deal_strays_first(members: DataFrame, components: DataFrame, n_groups: int) -> DataFrame:
     """Deal each group into new blocks: first the strays, then its largest component.
 
-    A group that is all one component has nothing left to test and is dropped.
+    Equal payloads in one component would all find the same links, so one stands for them. A group
+    that is all one component has nothing left to test and is dropped.
     """
-    labelled = members.join(components, "doc_id", "left")
-    labelled = checkpoint(labelled.withColumn("label", F.coalesce("component", "doc_id")))
+    labelled = checkpoint(
+        members.join(components, "doc_id", "left")
+        .groupBy("group", F.coalesce("component", "doc_id").alias("label"), "payload", "weight")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
     cores = (
         labelled.groupBy("group", "label")
         .agg(F.sum("weight").alias("weight"))

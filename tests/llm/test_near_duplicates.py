@@ -78,6 +78,26 @@ def test_a_path_through_many_blocks_is_one_component(spark, monkeypatch):
     assert sorted(row["count"] for row in sizes.collect()) == [30, 60]
 
 
+def test_two_crowds_of_copies_in_one_group_are_not_compared_pair_by_pair(spark, monkeypatch):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    def equals(payloads):
+        numbers = payloads.cast("int64").to_numpy()
+
+        def are_equal(row, others):
+            comparisons.add(others.size)
+            return numbers[others] == numbers[row]
+
+        return are_equal
+
+    monkeypatch.setattr(linking, "BLOCK_ROWS", 16)
+    rows = [(0, number, str(number % 2)) for number in range(1_000)]
+    members = small_table(spark, rows, "group long, doc_id long, payload string")
+    sizes = linking.linked_components(members, equals).groupBy("component").count()
+    assert [row["count"] for row in sizes.collect()] == [500, 500]
+    assert comparisons.value < 2 * linking.BLOCK_ROWS * len(rows)
+
+
 @pytest.mark.parametrize("size", [1, 10, 100, 2_000])
 def test_every_bin_fills_and_agreement_stays_near_the_similarity(size):
     bins, values = 128, np.random.default_rng(size).integers(2**63, size=(100, 5 * size))
