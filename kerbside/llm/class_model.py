@@ -1,12 +1,13 @@
 """Scoring texts with a class-based bigram model.
 
 The tokens of a text are its words, with A-Z lower-cased, and one end token. A token's probability
-is that of its class after the class before it, times that of the token within its class. The most
-frequent words get their classes by exchange clustering. All others share one class, within which
-add-one smoothing leaves room for words never seen.
+is that of its class after the class before it, times that of the token within its class. Every word
+of the training texts has a class: the most frequent ones are exchanged until the classes settle,
+and each of the others then joins the class that suits its own neighbours best. That leaves ``RARE``
+to the words never seen, which together count as one word seen once.
 
-Every word of the training texts is counted. The frequent ones, which are the hot keys, form a
-bounded lexicon that is broadcast; the counts of the rest are fetched by a join.
+The frequent words, which are the hot keys, form a bounded lexicon that is broadcast; the counts and
+classes of the rest are fetched by a join.
 """
 
 from __future__ import annotations
@@ -16,22 +17,34 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import list_rows, offsets_of, rows_of, split_words
+from kerbside.llm.arrays import binary_rows, list_rows, offsets_of, rows_of, split_words
 from kerbside.llm.corpus import count_words, frequent_words, identified_texts, map_texts
-from kerbside.llm.word_classes import BOUNDARY, FIRST_FREE, RARE, Clustering, cluster_words
+from kerbside.llm.word_classes import (
+    BOUNDARY,
+    CONTEXT,
+    FIRST_FREE,
+    RARE,
+    Clustering,
+    class_rare_words,
+    cluster_words,
+)
 from kerbside.operators.joins import salted_join
 from kerbside.workspace import small_table, work_table, write_table
 
+# The words of a text that the lexicon lacks, in order, with the classes of their two neighbours.
+# That of a neighbour which the lexicon lacks too is null.
+_UNLISTED = "unlisted array<struct<word: string, before: int, after: int>>"
+
 
 @dataclass(frozen=True)
 class ClassModel:
     """A fitted model. ``n_tokens`` and ``n_types`` count the end token too.
 
-    ``vocabulary`` has every ``word`` with its ``count``. ``lexicon`` has the frequent ones, by
-    falling count, and ``clustering`` the classes of the first of those.
+    ``vocabulary`` has every ``word`` with its ``count`` and ``class``. ``lexicon`` has the frequent
+    ones, by falling count, and ``clustering`` their classes and the transitions of all words.
     """
 
     vocabulary: DataFrame
@@ -40,10 +53,6 @@ class ClassModel:
     n_tokens: int
     n_types: int
 
-    @property
-    def n_clustered(self) -> int:
-        return self.clustering.classes.size - FIRST_FREE
-
     def log_transitions(self) -> np.ndarray:
         """log10 P(class | class before), smoothed by Witten-Bell towards the classes' shares."""
         counts = self.clustering.transitions
@@ -51,17 +60,16 @@ class ClassModel:
         shares[[BOUNDARY, RARE]] += 1
         followers = np.maximum((counts > 0).sum(axis=1, keepdims=True), 1)
         smoothed = counts + followers * shares / shares.sum()
+        # The one occurrence of an unseen word is shared among the classes that it may follow.
+        smoothed[:, RARE] += shares / shares.sum()
         with np.errstate(divide="ignore"):
             return np.log10(smoothed / smoothed.sum(axis=1, keepdims=True))
 
     def log_emissions(self) -> np.ndarray:
         """log10 P(token | its class): of the end, of an unseen word, and of each lexicon word."""
         totals, counts = self.clustering.transitions.sum(axis=0), self.lexicon["count"].to_numpy()
-        rare_types = self.n_types - self.n_clustered - int(totals[BOUNDARY] > 0)
-        rare_share = 1 / (totals[RARE] + rare_types + 1)
-        clustered = counts[: self.n_clustered] / totals[self.clustering.classes[FIRST_FREE:]]
-        others = (counts[self.n_clustered :] + 1) * rare_share
-        return np.log10(np.concatenate([[1, rare_share], clustered, others]))
+        listed = counts / totals[self.clustering.classes[FIRST_FREE:]]
+        return np.log10(np.concatenate([[1, 1], listed]))
 
 
 def fit_class_model(
@@ -71,22 +79,32 @@ def fit_class_model(
     sweeps: int = 5,
     lexicon_words: int = 500_000,
 ) -> ClassModel:
-    """Learn from all of ``docs``, exchanging the ``clustered_words`` most frequent words.
+    """Learn from all of ``docs``, giving each of their words one of ``n_classes`` classes.
 
+    The ``clustered_words`` most frequent words, whose classes tasks hold in memory, are exchanged
+    for up to ``sweeps`` sweeps. All others then move once, and the transitions are counted anew.
     ``lexicon_words`` bounds what is broadcast. A null or empty text adds one end token, and no
     documents give a model that knows nothing. Rows without an id or with a shared one are settled
     by ``one_row_per_id``; other columns are ignored. Equally frequent words rank alphabetically.
     """
     texts = identified_texts(docs)
     counts = count_words(texts, lambda some: split_words(pc.ascii_lower(some))[0])
-    vocabulary = work_table(counts, "vocabulary")
-    lexicon = _by_falling_count(frequent_words(vocabulary, lexicon_words))
+    frequent = _by_falling_count(frequent_words(work_table(counts, "counts"), lexicon_words))
+    frequent = frequent.slice(0, min(clustered_words, len(frequent)))
+
+    clustered = pa.array(frequent["word"].to_pylist(), pa.string())
+    settled = cluster_words(_count_bigrams(texts, clustered), len(clustered), n_classes, sweeps)
+    frequent = frequent.append_column("class", pa.array(settled.classes[FIRST_FREE:], pa.int32()))
+    others = class_rare_words(_count_contexts(texts, clustered, settled), settled)
+    classed = others.unionByName(texts.sparkSession.createDataFrame(frequent))
+    vocabulary = work_table(classed, "vocabulary")
 
-    clustered = pa.array(lexicon["word"][:clustered_words].to_pylist(), pa.string())
-    clustering = cluster_words(_count_bigrams(texts, clustered), len(clustered), n_classes, sweeps)
-    n_tokens = int(clustering.transitions.sum())
+    lexicon = _by_falling_count(frequent_words(vocabulary, lexicon_words))
+    classes = np.concatenate([[BOUNDARY, RARE], lexicon["class"].to_numpy()])
+    transitions = _count_steps(texts, vocabulary, lexicon, classes, FIRST_FREE + n_classes)
+    n_tokens = int(transitions.sum())
     n_types = vocabulary.count() + (n_tokens > 0)
-    return ClassModel(vocabulary, lexicon, clustering, n_tokens, n_types)
+    return ClassModel(vocabulary, lexicon, Clustering(classes, transitions), n_tokens, n_types)
 
 
 def score_documents(model: ClassModel, docs: DataFrame) -> DataFrame:
@@ -98,20 +116,13 @@ def score_documents(model: ClassModel, docs: DataFrame) -> DataFrame:
     gives no rows, and other columns are ignored.
     """
     partial = work_table(_score_by_lexicon(model, identified_texts(docs)), "scores")
-    # So far words outside the lexicon count as unseen. Both models scale that by their count + 1.
-    unlisted = partial.select("doc_id", F.explode("unlisted").alias("word"))
-    found = (
-        salted_join(unlisted, model.vocabulary, ["word"], "inner")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("credit"))
-    )
-    credit = F.coalesce("credit", F.lit(0.0))
-    score = F.col("score") + credit
+    found = _score_unlisted(model, partial)
+    score = F.col("score") + F.coalesce("unlisted_score", F.lit(0.0))
     return partial.join(found, "doc_id", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + credit).alias("base_score"),
+        (F.col("base_score") + F.coalesce("credit", F.lit(0.0))).alias("base_score"),
         score.alias("score"),
         F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
     )
@@ -158,16 +169,71 @@ def _count_bigrams(texts: DataFrame, clustered: pa.Array) -> DataFrame:
     )
 
 
+def _count_contexts(texts: DataFrame, clustered: pa.Array, clustering: Clustering) -> DataFrame:
+    """Each ``word`` not in ``clustered`` with its packed ``contexts``, once per slice of texts."""
+    size = len(clustering.transitions)
+    width = 2 * size + 1
+
+    def count(batch: pa.RecordBatch) -> dict:
+        words, offsets = split_words(pc.ascii_lower(batch["text"]))
+        tokens = _number_tokens(words, offsets, clustered)
+        classes, places = clustering.classes[tokens], np.flatnonzero(tokens == RARE)
+        coded = words.filter(tokens[tokens != BOUNDARY] == RARE).dictionary_encode()
+        own, codes = coded.indices.to_numpy().astype(np.int64), np.full(tokens.size, -1)
+        codes[places] = own
+        before = (own * width + classes[places - 1])[codes[places - 1] != own]
+        after = own * width + size + np.where(codes[places + 1] == own, size, classes[places + 1])
+        keys, counts = np.unique(np.concatenate([before, after]), return_counts=True)
+        packed = np.rec.fromarrays([keys % width, counts], CONTEXT)
+        starts = np.searchsorted(keys, np.arange(len(coded.dictionary) + 1) * width)
+        return {"word": coded.dictionary, "contexts": binary_rows(packed, starts)}
+
+    return map_texts(texts.select("text"), count, "word string, contexts binary")
+
+
+def _count_steps(
+    texts: DataFrame, vocabulary: DataFrame, lexicon: pa.Table, classes: np.ndarray, size: int
+) -> np.ndarray:
+    """How often each class is followed by each other, with every word in its own class."""
+    shared = texts.sparkSession.sparkContext.broadcast((lexicon["word"].combine_chunks(), classes))
+
+    def count(batch: pa.RecordBatch) -> dict:
+        listed, listed_classes = shared.value
+        words, offsets = split_words(pc.ascii_lower(batch["text"]))
+        second = listed_classes[_number_tokens(words, offsets, listed)]
+        first = np.roll(second, 1)
+        steps = np.bincount((first * size + second)[(first != RARE) & (second != RARE)])
+        return {
+            "doc_id": batch["doc_id"],
+            # The first row holds the counts of the whole slice.
+            "steps": list_rows(steps, np.minimum(np.arange(offsets.size), 1) * steps.size),
+            "unlisted": _list_unlisted(words, offsets, second),
+        }
+
+    counted = map_texts(texts, count, f"doc_id long, steps array<long>, {_UNLISTED}")
+    partial = work_table(counted, "steps")
+    ways = F.stack(F.lit(2), "place", "before", "class", F.col("place") + 1, "class", "after")
+    steps = _look_up(partial, vocabulary).select("doc_id", ways.alias("place", "first", "second"))
+    # A step between two unlisted words comes as two halves, which meet by document and place. Whole
+    # steps are summed by their cell before the shuffle.
+    cell = F.col("first") * size + F.col("second")
+    whole = steps.groupBy(F.when(cell.isNull(), F.col("doc_id")), F.coalesce(cell, "place")).agg(
+        (F.max("first") * size + F.max("second")).alias("cell"), F.count("first").alias("count")
+    )
+    listed_steps = partial.select(F.posexplode("steps").alias("cell", "count"))
+    summed = listed_steps.union(whole.select("cell", "count")).groupBy("cell").sum("count")
+    cells, counts = (column.to_numpy() for column in summed.toArrow().columns)
+    return np.bincount(cells, counts, size * size).reshape(size, size)
+
+
 def _score_by_lexicon(model: ClassModel, texts: DataFrame) -> DataFrame:
-    """Scores in which the words outside the lexicon, listed as ``unlisted``, count as unseen."""
+    """Scores without the ``unlisted`` words and their steps. ``base_score`` has them as unseen."""
     n_ends = model.clustering.transitions[:, BOUNDARY].sum()
     counts = np.concatenate([[n_ends, 0], model.lexicon["count"].to_numpy()])
-    classes = np.full(counts.size, RARE)
-    classes[: model.clustering.classes.size] = model.clustering.classes
     shared = texts.sparkSession.sparkContext.broadcast(
         {
             "words": model.lexicon["word"].combine_chunks(),
-            "classes": classes,
+            "classes": model.clustering.classes,
             "is_known": counts > 0,
             "unigrams": np.log10((counts + 1) / (model.n_tokens + model.n_types + 1)),
             "emissions": model.log_emissions(),
@@ -182,24 +248,64 @@ def _score_by_lexicon(model: ClassModel, texts: DataFrame) -> DataFrame:
         owners = rows_of(offsets + np.arange(offsets.size))
         token_classes = tables["classes"][tokens]
         steps = tables["transitions"][np.roll(token_classes, 1), token_classes]
-        is_unlisted = tokens[tokens != BOUNDARY] == RARE
+        steps[(tokens == RARE) | (np.roll(tokens, 1) == RARE)] = 0
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(offsets) + 1,
             "n_known": np.bincount(owners, tables["is_known"][tokens]).astype(np.int64),
             "base_score": np.bincount(owners, tables["unigrams"][tokens]),
             "score": np.bincount(owners, steps + tables["emissions"][tokens]),
-            "unlisted": list_rows(words.filter(is_unlisted), offsets_of(is_unlisted)[offsets]),
+            "unlisted": _list_unlisted(words, offsets, token_classes),
         }
 
     return map_texts(
         texts,
         score,
-        "doc_id long, n_tokens long, n_known long, base_score double, score double, "
-        "unlisted array<string>",
+        f"doc_id long, n_tokens long, n_known long, base_score double, score double, {_UNLISTED}",
     )
 
 
+def _score_unlisted(model: ClassModel, partial: DataFrame) -> DataFrame:
+    """What each document's unlisted words add to its known tokens and to its two scores."""
+    logs = model.log_transitions()
+    totals = np.maximum(model.clustering.transitions.sum(axis=0), 1)
+
+    def by_cell(values: np.ndarray, *names: str) -> DataFrame:
+        columns = [*np.indices(values.shape, np.int32).reshape(2, -1), values.ravel()]
+        return F.broadcast(partial.sparkSession.createDataFrame(pa.table(columns, list(names))))
+
+    previous = F.lag("class").over(Window.partitionBy("doc_id").orderBy("place"))
+    own = F.col("entering") + F.log10(F.coalesce("count", F.lit(1)))
+    return (
+        _look_up(partial, model.vocabulary)
+        .withColumn("before", F.coalesce("before", previous))
+        .join(by_cell(logs - np.log10(totals), "before", "class", "entering"), ["before", "class"])
+        .join(by_cell(logs, "class", "after", "leaving"), ["class", "after"], "left")
+        .groupBy("doc_id")
+        .agg(
+            F.count("count").alias("n_found"),
+            F.sum(F.log10(F.col("count") + 1)).alias("credit"),
+            F.sum(own + F.coalesce("leaving", F.lit(0.0))).alias("unlisted_score"),
+        )
+    )
+
+
+def _list_unlisted(words: pa.Array, offsets: np.ndarray, classes: np.ndarray) -> pa.Array:
+    """The ``unlisted`` column of texts whose tokens have ``classes`` according to the lexicon."""
+    places, is_unlisted = np.flatnonzero(classes == RARE), classes[classes != BOUNDARY] == RARE
+    sides = (classes[places + step].astype(np.int32) for step in (-1, 1))
+    fields = [words.filter(is_unlisted), *(pa.array(side, mask=side == RARE) for side in sides)]
+    entries = pa.StructArray.from_arrays(fields, ["word", "before", "after"])
+    return list_rows(entries, offsets_of(is_unlisted)[offsets])
+
+
+def _look_up(partial: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each unlisted word with its ``place`` among them, ``class`` and, if ever seen, ``count``."""
+    entries = partial.select("doc_id", F.posexplode("unlisted").alias("place", "entry"))
+    found = salted_join(entries.select("doc_id", "place", "entry.*"), vocabulary, ["word"], "left")
+    return found.drop("word").fillna(RARE, ["class"])
+
+
 def _number_tokens(words: pa.Array, offsets: np.ndarray, listed: pa.Array) -> np.ndarray:
     """All texts' tokens in a row. The end of one text is also the context that starts the next."""
     numbers = pc.index_in(words, listed).fill_null(RARE - FIRST_FREE).to_numpy() + FIRST_FREE

@@ -5,8 +5,9 @@ exchange is distributed as by Uszkoreit and Brants, 2008: every word is stored w
 its neighbours, tasks find the best class for their words against the current class counts, and a
 part of the words moves at a time. The result does not depend on partitioning.
 
-Words are numbered. ``BOUNDARY`` stands before and after every text, ``RARE`` for all words that are
-not clustered, and each of those two is alone in the class of the same number.
+The frequent words are numbered. ``BOUNDARY`` stands before and after every text, ``RARE`` for all
+words that have no class yet, and each of those two is alone in the class of the same number. Once
+the numbered words have settled, ``class_rare_words`` moves every other word to its own best class.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import sorted_groups
+from kerbside.llm.arrays import bytes_of, rows_of, sorted_groups
 from kerbside.workspace import work_table
 
 BOUNDARY, RARE, FIRST_FREE = 0, 1, 2
@@ -34,6 +35,10 @@ LEAST_GAIN = 1e-4
 
 NEIGHBOUR = np.dtype([("word", "<i4"), ("follows", "?"), ("count", "<f8")])
 
+# A word's contexts have a cell for each class before it, then one for each class after it, and a
+# last one for the word following itself, which the other cells leave out.
+CONTEXT = np.dtype([("cell", "<i4"), ("count", "<i4")])
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -67,6 +72,35 @@ class Clustering:
         )
         return FIRST_FREE + int(gains[FIRST_FREE:].argmax())
 
+    def best_classes_of_rare(self, contexts: np.ndarray) -> np.ndarray:
+        """``best_class`` for many words of class ``RARE``, each a row of counts by context cell."""
+        counts, size = self.transitions, len(self.transitions)
+        before, after, doubled = contexts[:, :size], contexts[:, size:-1], contexts[:, -1]
+
+        # Most words have the same few small counts, so the gains of each are worked out once.
+        words, cells = np.nonzero(contexts[:, :-1] > 0)
+        cases, case = np.unique(contexts[words, cells] * 2 * size + cells, return_inverse=True)
+        amounts, cells = np.divmod(cases, 2 * size)
+        raised = _rise(np.vstack([counts, counts.T])[cells], amounts[:, None])
+        gains = np.add.reduceat(raised[case], np.searchsorted(words, np.arange(len(contexts))))
+        totals, total = np.unique(after.sum(axis=1) + doubled, return_inverse=True)
+        gains -= 2 * _rise(counts.sum(axis=1), totals[:, None])[total]
+
+        # If a word joins a class that it stands next to, row and column raise one cell together,
+        # and the cells between that class and RARE lose the word's counts first.
+        words, joined = np.nonzero(before + after + doubled[:, None] > 0)
+        into, out, inner = before[words, joined], after[words, joined], counts[joined, joined]
+        extra = _rise(inner, into + out + doubled[words]) - _rise(inner, into) - _rise(inner, out)
+        for held, lost, added in (
+            (counts[joined, RARE], into, after[words, RARE]),
+            (counts[RARE, joined], out, before[words, RARE]),
+        ):
+            extra += _rise(held - lost, added) - _rise(held, added)
+        gains[words, joined] += extra
+        # An empty class suits any word that has it to itself, so all of them would crowd into it.
+        gains[:, counts.sum(axis=1) == 0] = -np.inf
+        return FIRST_FREE + gains[:, FIRST_FREE:].argmax(axis=1)
+
 
 def cluster_words(bigrams: DataFrame, n_words: int, n_classes: int, sweeps: int) -> Clustering:
     """Cluster ``n_words`` words, numbered from ``FIRST_FREE`` by falling frequency.
@@ -84,6 +118,45 @@ def cluster_words(bigrams: DataFrame, n_words: int, n_classes: int, sweeps: int)
     return best
 
 
+def class_rare_words(contexts: DataFrame, clustering: Clustering) -> DataFrame:
+    """Each ``word`` that ``clustering`` counts as ``RARE``, with its ``count`` and best ``class``.
+
+    A word may have any number of rows, whose packed ``contexts`` are summed. No word leaves the
+    executors.
+    """
+    size = len(clustering.transitions)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, sums in _sum_contexts(batches, 2 * size + 1):
+            chosen = clustering.best_classes_of_rare(sums).astype(np.int32)
+            counts = sums[:, size:].sum(axis=1)
+            yield pa.record_batch({"word": words, "count": counts, "class": chosen})
+
+    by_word = contexts.repartition("word").sortWithinPartitions("word")
+    return by_word.mapInArrow(choose, "word string, count long, class int")
+
+
+def _sum_contexts(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The distinct words of sorted batches, each with a row of ``width`` counts."""
+    last_word, last_sums = [], 0
+    for batch in filter(len, batches):
+        coded = pa.concat_arrays([*last_word, batch["word"]]).dictionary_encode()
+        words, owners = coded.dictionary, coded.indices.to_numpy()[-len(batch) :].astype(np.int64)
+        data, offsets = bytes_of(batch["contexts"])
+        entries = data.view(CONTEXT)
+        cells = owners[rows_of(offsets // CONTEXT.itemsize)] * width + entries["cell"]
+        sums = np.zeros((len(words), width), np.int64)
+        np.add.at(sums.ravel(), cells, entries["count"].astype(np.int64))
+        sums[:1] += last_sums
+        if len(words) > 1:
+            yield words[:-1], sums[:-1]
+        last_word, last_sums = [words[-1:]], sums[-1:]
+    if last_word:
+        yield last_word[0], last_sums
+
+
 def _sweep(words: DataFrame, current: Clustering, draws: np.random.Generator) -> Clustering:
     wanted = _best_classes(words.where(F.col("word") >= FIRST_FREE), current)
     movers = draws.permutation(np.flatnonzero(wanted != current.classes))
@@ -151,5 +224,9 @@ def _by_class(neighbours: np.ndarray, classes: np.ndarray, size: int) -> np.ndar
     return np.bincount(cells, neighbours["count"], 2 * size).reshape(2, size)
 
 
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

@@ -10,6 +10,7 @@ from math import isfinite, log10
 import numpy as np
 import pytest
 
+from kerbside import settings
 from kerbside.llm.class_model import (
     ClassModel,
     fit_class_model,
@@ -55,6 +56,28 @@ def test_held_out_sentences_beat_the_unigram_model_and_their_own_reversal(spark,
     assert all(row.perplexity > 100 for row in rows[20:])
 
 
+@pytest.mark.parametrize("lexicon_words", [19, 99], ids=["joined", "broadcast"])
+def test_the_order_of_infrequent_words_matters(spark, lexicon_words):
+    train = documents(spark, [*sentences(1, 300), "the red yak runs", "a old dog hums"])
+    model = fit_class_model(train, 8, clustered_words=19, sweeps=8, lexicon_words=lexicon_words)
+    docs = documents(spark, ["the big yak hums", "the big hums yak"])
+    scores = by_id(score_documents(model, docs), "score")
+    assert scores[0][0] > scores[1][0] + 3
+
+
+def test_classes_and_scores_do_not_depend_on_lexicon_batches_or_salts(spark, configure):
+    docs = documents(spark, [*sentences(1, 30), "yak yak yak runs", "hums yak hums"])
+
+    def fitted(frame, lexicon_words: int) -> tuple[list, dict]:
+        model = fit_class_model(frame, 4, clustered_words=8, sweeps=1, lexicon_words=lexicon_words)
+        return sorted(model.vocabulary.collect()), by_id(score_documents(model, frame), "score")
+
+    vocabulary, scores = fitted(docs.coalesce(1), 99)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    configure(settings.TASK_ROWS, 5)
+    assert fitted(docs, 12) == (vocabulary, {key: pytest.approx(scores[key]) for key in scores})
+
+
 def test_counts_and_scores_equal_plain_python_beyond_the_lexicon(spark):
     train = numbered([*sentences(1, 40), *ODD_TEXTS])
     texts = {5: "the unseen owl NAPS", **train}
@@ -65,7 +88,9 @@ def test_counts_and_scores_equal_plain_python_beyond_the_lexicon(spark):
 
     counts = Counter(token for text in train.values() for token in tokens(text))
     listed = zip(model.lexicon["word"].to_pylist(), model.clustering.classes[FIRST_FREE:])
-    class_of = {"": 0, **dict(listed)}
+    class_of = {"": 0, **dict(model.vocabulary.select("word", "class").collect())}
+    assert class_of.keys() == counts.keys() and RARE not in class_of.values()
+    assert dict(listed).items() <= class_of.items()
     in_class, steps = Counter(), np.zeros((6, 6))
     for text in train.values():
         classes = [class_of.get(token, RARE) for token in tokens(text)]
@@ -75,9 +100,7 @@ def test_counts_and_scores_equal_plain_python_beyond_the_lexicon(spark):
     assert np.array_equal(model.clustering.transitions, steps) and len(model.lexicon) <= 99
 
     def emission(token: str) -> float:
-        if token in class_of:
-            return counts[token] / in_class[class_of[token]]
-        return (counts[token] + 1) / (in_class[RARE] + len(counts) - len(class_of) + 1)
+        return counts[token] / in_class[class_of[token]] if token in class_of else 1
 
     transitions = 10 ** model.log_transitions()
 
@@ -117,6 +140,26 @@ def test_a_word_moves_to_the_class_with_the_highest_likelihood(seed):
     assert with_word_in(chosen).log_likelihood == pytest.approx(best)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_each_rare_word_joins_the_class_with_the_highest_likelihood(seed):
+    draw = np.random.default_rng(seed)
+    stream, bigrams = draw.integers(16, size=300), np.zeros((16, 16), int)
+    np.add.at(bigrams, (np.roll(stream, 1), stream), 1)
+    classes, rare = np.array([0, *[RARE] * 7, *draw.integers(FIRST_FREE, 6, size=8)]), range(1, 8)
+
+    def moved(word: int, target: int) -> Clustering:
+        membership = np.eye(6)[np.where(np.arange(16) == word, target, classes)]
+        return Clustering(membership.argmax(axis=1), membership.T @ bigrams @ membership)
+
+    others, members = bigrams - np.diag(bigrams.diagonal()), np.eye(6, dtype=int)[classes]
+    contexts = np.column_stack([others.T @ members, others @ members, bigrams.diagonal()])
+    for word, chosen in zip(rare, moved(1, RARE).best_classes_of_rare(contexts[rare]), strict=True):
+        occupied = set(classes[classes >= FIRST_FREE])
+        best = max(moved(word, target).log_likelihood for target in occupied)
+        assert chosen in occupied
+        assert moved(word, chosen).log_likelihood == pytest.approx(best, abs=1e-9)
+
+
 @pytest.mark.parametrize("train", [[], [None]], ids=["no documents", "no words"])
 def test_a_model_that_knows_nothing_gives_finite_scores(spark, train):
     model = fit_class_model(documents(spark, train))
