@@ -7,18 +7,20 @@ older update that arrives afterwards cannot bring the accident back.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import on_days
+from kerbside.functions.clock import day_number, on_days
 from kerbside.operators.joins import sized_join
 from kerbside.operators.ranking import top_k_per_group
 from kerbside.plans.enrichment import list_neighbours
 from kerbside.plans.records import accident_day
 from kerbside.sources.arrivals import batch_name, new_arrival, time_batches
 from kerbside.sources.day_table import Day, DayTable, StoredTable, days_of
+from kerbside.sources.filesystem import Files
 from kerbside.sources.schemas import REPORT_COLUMNS
 from kerbside.sources.tables import read_accidents, read_trips
 from kerbside.workspace import checkpoint, new_work_folder
@@ -75,7 +77,7 @@ class NeighbourStore:
     """Each trip's nearest accidents, stored by pickup day.
 
     ``previous_accident_id`` is the accident that held a rank before any update, however the updates
-    were batched. It is looked up in the rows of ``FIRST_BATCH``, whose folder must be kept.
+    were batched. It is looked up in a plain Parquet table under ``first_load``, written once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -94,9 +96,22 @@ class NeighbourStore:
         days = accidents.table.changed_by(batch) - {None}
         affected = trips.where(on_days("pickup_datetime", days))
         neighbours = list_neighbours(affected, accidents.current(days))
-        before = self.table.added_by(FIRST_BATCH, days).select(*slot, "previous_accident_id")
+        before = self._first_load(slot).where(F.col("day").isin(*days)).drop("day")
         self.table.commit(batch, neighbours.join(before, slot, "left"), replace=days)
 
+    def _first_load(self, slot: Sequence[str]) -> DataFrame:
+        """The first holder of each slot, partitioned by ``day``. It is saved before any update."""
+        spark, folder = self.table.spark, f"{self.table.folder}/first_load"
+        files, finished = Files(spark), f"{folder}/_finished"
+        columns = *slot, "previous_accident_id", day_number("pickup_day").alias("day")
+        if not files.exists(finished):
+            # A write that stops halfway is never named as finished, and the next one starts afresh.
+            attempt, rows = uuid.uuid4().hex, self.table.added_by(FIRST_BATCH).select(*columns)
+            rows.write.parquet(f"{folder}/{attempt}", partitionBy="day")
+            files.publish(finished, attempt)
+        schema = self.table.read(()).select(*columns).schema
+        return spark.read.schema(schema).parquet(f"{folder}/{files.first_line(finished)}")
+
 
 def upsert_accident_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2

@@ -22,7 +22,7 @@ from kerbside.functions.clock import day_number
 from kerbside.functions.values import ColumnOrName
 from kerbside.operators.joins import sized_join
 from kerbside.sources.filesystem import Files, concurrently
-from kerbside.workspace import checkpoint
+from kerbside.workspace import checkpoint, small_table
 
 # The number of a partition, which in a DayTable is the days since 1970-01-01. None stands for the
 # rows that have no such number.
@@ -33,6 +33,9 @@ MOST_FOLDERS_PER_PARTITION = 32
 
 _PARTITION = "partition"
 
+# The table of taken input files is JSON, like the commits, so that Parquet files hold only rows.
+_TAKEN_COLUMNS = "file string"
+
 
 def days_of(frame: DataFrame, time: ColumnOrName) -> set[Day]:
     """The days on which ``time`` falls. The calendar bounds their number, not the rows."""
@@ -44,22 +47,25 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, folder: str, partition: Column):
         self.spark, self.folder, self._partition = spark, folder, partition
-        self._files = Files(spark)
-        self._seen = {"number": 0, "names": [], "parts": {}}
+        self._files, self._taken = Files(spark), f"{folder}/taken_files"
+        self._seen = {"number": 0, "names": [], "files": [], "parts": {}}
 
     def last_batch(self) -> str | None:
         """The name of the latest committed batch. A new table has none."""
         return next(iter(self._latest()["names"]), None)
 
     def has(self, name: str) -> bool:
-        """Whether a batch of this name, or one that covered it, was ever committed."""
+        """Whether a batch of this name was ever committed."""
         return name in self._latest()["names"] or self._files.exists(self._marker(name))
 
-    def lacks(self, names: Sequence[str]) -> set[str]:
-        """Those of many ``names`` for which ``has`` is false."""
-        latest = set(self._latest()["names"])
-        marked = concurrently(lambda name: self._files.exists(self._marker(name)), names)
-        return {name for name, is_marked in zip(names, marked) if not is_marked} - latest
+    def lacks(self, files: Sequence[str]) -> set[str]:
+        """Those input ``files`` that no committed batch covers, found by one anti-join."""
+        unknown = set(files).difference(self._latest_files())
+        if not unknown or not self._files.exists(self._taken):
+            return unknown
+        taken = self.spark.read.schema(_TAKEN_COLUMNS).json(self._taken)
+        listed = small_table(self.spark, zip(unknown), _TAKEN_COLUMNS)
+        return {file for (file,) in listed.join(taken, "file", "left_anti").collect()}
 
     def changed_by(self, batch: str) -> set[Partition]:
         """The partitions that a batch replaced or added to; none if it was not committed."""
@@ -72,8 +78,10 @@ class StoredTable:
         return self._scan(self._latest()["parts"], partitions)
 
     def added_by(self, batch: str, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The rows that a committed batch brought, whatever has become of them since."""
-        return self._scan(self._commit_of(batch)["added"], partitions)
+        """The rows that ``batch`` brought. It must be the latest, whose rows are all current."""
+        if batch != self.last_batch():
+            raise ValueError(f"{batch!r} is not the latest batch of {self.folder}")
+        return self._scan(self._latest()["added"], partitions)
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """One of ``rows`` for each ``key`` that their partitions lack, nulls being equal.
@@ -115,23 +123,24 @@ class StoredTable:
         kept = {name: [*set(numbers) - gone] for name, numbers in previous["parts"].items()}
         commit = {
             "number": previous["number"] + 1,
-            "names": [batch, *covers],
+            "names": [batch],
+            "files": list(covers),
             "added": added,
             "changed": [*set(replace).union(*added.values())],
             "parts": {name: held for name, held in (kept | gathered | added).items() if held},
             "schema": rows.schema.jsonValue(),
         }
-        # The latest commit vouches for its own names, so markers are due only as it is succeeded.
-        concurrently(lambda name: self._mark(name, previous["number"]), set(previous["names"]))
+        # The latest commit vouches for its own batch and files until it is succeeded.
+        if files := self._latest_files():
+            taken = small_table(self.spark, zip(files), _TAKEN_COLUMNS)
+            taken.coalesce(1).write.json(self._taken, mode="append")
+        if previous["names"]:
+            self._mark(previous["names"][0], previous["number"])
         self._files.publish(f"{self.folder}/_commits/{commit['number']}", json.dumps(commit))
 
-    def unused_folders(self, keep: Sequence[str] = ()) -> list[str]:
-        """Superseded or abandoned folders, which may be removed while no job uses the table.
-
-        Those of the batches in ``keep`` count as used, for jobs that come back to ``added_by``.
-        """
-        added = (self._commit_of(batch)["added"] for batch in keep)
-        names = set(self._files.names_in(self.folder)).difference(self._latest()["parts"], *added)
+    def unused_folders(self) -> list[str]:
+        """Superseded or abandoned folders, which may be removed while no job uses the table."""
+        names = set(self._files.names_in(self.folder)).difference(self._latest()["parts"])
         return sorted(f"{self.folder}/{name}" for name in names if name.startswith("part-"))
 
     def _write(self, rows: DataFrame, clustered: bool) -> dict[str, list[Partition]]:
@@ -157,6 +166,15 @@ class StoredTable:
             self._seen = self._load(number)
         return self._seen
 
+    def _latest_files(self) -> list[str]:
+        """The covered files that the table of taken files may not list yet."""
+        latest = self._latest()
+        if "files" in latest:
+            return latest["files"]
+        # Older stores have no such table: each commit lists its files after the batch's name.
+        commits = concurrently(self._load, range(1, latest["number"] + 1))
+        return [file for commit in commits for file in commit["names"][1:]]
+
     def _commit_of(self, name: str) -> dict:
         if name in self._latest()["names"]:
             return self._seen

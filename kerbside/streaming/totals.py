@@ -61,6 +61,8 @@ def start_daily_volume(trips: DataFrame, folder: str, every: str | None = None)
     }
 
     def add(batch: str, rows: DataFrame) -> None:
+        if volumes.has(batch):
+            return
         counts = [volumes.read()] if volumes.last_batch() else []
         for name, (seen, key) in counted.items():
             keys = rows.select("pickup_day", *key)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import shutil
 from datetime import date, timedelta
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +16,7 @@ from kerbside.plans.ingest_sql import TYPED_TRIP_LINES
 from kerbside.plans.volumes import daily_volumes
 from kerbside.sources import day_table
 from kerbside.sources.day_table import DayTable
+from kerbside.sources.filesystem import Files
 from kerbside.workspace import small_table
 from tests.comparison import assert_matches_sql, sql_frame
 from tests.made_up import (
@@ -97,6 +101,42 @@ def test_a_batch_is_recognised_however_many_have_followed(table):
     assert table.lacks(["file 0", "file 104", "file 105"]) == {"file 105"}
 
 
+def test_new_files_are_found_without_a_request_for_each(table, stop_once):
+    commit(table, "first", a=1)
+    files, no_rows = [f"file {number}" for number in range(100)], table.read().limit(0)
+    table.commit("second", no_rows, covers=files)
+    with stop_once("notes"):
+        table.commit("stopped", no_rows, covers=["not taken"])
+    commit(table, "third", b=1)
+    with mock.patch.object(Files, "exists", autospec=True, side_effect=Files.exists) as exists:
+        assert table.lacks([*files, "not taken", "new"]) == {"not taken", "new"}
+    assert exists.call_count < 10
+
+
+def test_files_that_an_older_store_took_stay_taken(table):
+    for number in (1, 2):
+        stored = {"number": number, "names": [str(number), f"file {number}"], "parts": {}}
+        Files(table.spark).publish(f"{table.folder}/_commits/{number}", json.dumps(stored))
+    assert table.lacks(["file 1", "file 2", "file 3"]) == {"file 3"}
+    commit(table, "next", a=1)
+    assert table.lacks(["file 1", "file 2", "file 3"]) == {"file 3"}
+
+
+def test_a_refresh_needs_no_superseded_folder(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        trips=[trip(1)],
+        accidents=[accident(1)],
+        accident_updates=[update(1, accident(1), withdrawn=True)],
+    )
+    corrections.refresh_nearest_accidents(spark, data, data)
+    for folder in corrections.NeighbourStore(spark, f"{data}/neighbours").table.unused_folders():
+        shutil.rmtree(folder)
+    add_rows(data, "accident_updates", [update(2, accident(2))])
+    refreshed = corrections.refresh_nearest_accidents(spark, data, data)
+    assert refreshed.select("accident_id", "previous_accident_id").collect() == [(2, 1)]
+
+
 def test_an_older_update_does_not_undo_a_withdrawal(spark, tmp_path):
     store = corrections.AccidentStore(spark, str(tmp_path))
     store.load(spark.createDataFrame(arrow_table("accidents", [accident(1)])))
