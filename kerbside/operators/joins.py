@@ -18,9 +18,12 @@ MOST_SALTED_KEYS = 100_000
 
 
 def row_hash(frame: DataFrame) -> Column:
-    """A hash of a row's plain columns: a salt that stays the same when a lost task is rerun."""
+    """A hash of a row's plain columns: a salt that stays the same when a lost task is rerun.
+
+    A row without any is hashed by its nested columns, as text because Spark hashes no maps.
+    """
     plain = [field.name for field in frame.schema if isinstance(field.dataType, AtomicType)]
-    return F.xxhash64(*plain)
+    return F.xxhash64(*(plain or [F.col(name).cast("string") for name in frame.columns]))
 
 
 def lookup_join(

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbside import settings
 from kerbside.functions.clock import day_number
 from kerbside.functions.values import ColumnOrName
-from kerbside.operators.joins import sized_join
 from kerbside.sources.filesystem import Files, concurrently
 from kerbside.workspace import checkpoint, small_table
 
@@ -87,14 +87,16 @@ class StoredTable:
         """One of ``rows`` for each ``key`` that their partitions lack, nulls being equal.
 
         Those partitions are scanned for the key columns, but a small batch shuffles none of them.
+        A large one meets them in one shuffle join, which needs no salt as its keys are distinct.
         """
         rows = rows.dropDuplicates(list(key))
         if self.last_batch() is None:
             return rows
         rows, whole_key = checkpoint(rows), F.struct(*key).alias("_key")
         sizes = dict(rows.groupBy(self._partition).count().collect())
-        stored, brought = self.read(sizes).select(whole_key), rows.select(whole_key)
-        known = sized_join(stored, brought, sum(sizes.values()), ["_key"], "left_semi")
+        known = self.read(sizes).select(whole_key)
+        if sum(sizes.values()) <= settings.BROADCAST_ROWS.get(self.spark):
+            known = known.join(F.broadcast(rows.select(whole_key)), "_key", "left_semi")
         return rows.select("*", whole_key).join(known, "_key", "left_anti").drop("_key")
 
     def commit(

@@ -93,6 +93,14 @@ def test_a_salted_join_equals_a_plain_one(spark, configure, how):
     assert_same_rows(joins.salted_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
+def test_a_salted_join_takes_rows_of_nested_columns_alone(spark, configure):
+    configure(settings.TASK_ROWS, 5)
+    facts = spark.range(30).selectExpr("struct(id % 3 AS n) AS key", "map(id, 1) AS detail")
+    lookup = spark.range(2).selectExpr("struct(id AS n) AS key")
+    joined = joins.salted_join(facts, lookup, ["key"], "left_semi").collect()
+    assert sorted(n for row in joined for n in row.detail) == [n for n in range(30) if n % 3 < 2]
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_salted_join_spreads_a_hot_key(spark, configure, many_ranges, hot_key):
     configure(settings.TASK_ROWS, 10)

@@ -10,6 +10,7 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
+from kerbside import settings
 from kerbside.plans import corrections, corrections_sql, incremental, incremental_sql
 from kerbside.plans.ingest import quarantine_trip_lines
 from kerbside.plans.ingest_sql import TYPED_TRIP_LINES
@@ -243,3 +244,22 @@ def test_each_line_is_either_clean_or_in_quarantine(spark, odd_town, tmp_path):
     faulty = spark.read.parquet(str(tmp_path / "quarantine")).select("line_id", "line_text")
     unchanged = sql_frame("FROM faulty NATURAL JOIN trip_lines", odd_town, faulty=faulty.toArrow())
     assert len(unchanged) + clean.count() == len(sql_frame(TYPED_TRIP_LINES, odd_town))
+
+
+def test_incremental_enrichment_takes_batches_too_large_to_broadcast(spark, tmp_path, configure):
+    configure(settings.BROADCAST_ROWS, 2)
+    times = [{"received_at": NOON + timedelta(hours=n)} for n in range(12)]
+    trips = [trip(n) | time for n, time in enumerate(times)]
+    data, output = str(tmp_path), str(tmp_path / "store")
+    add_rows(data, "trips", trips)
+    add_rows(data, "accidents", [accident(n, injured=n) | time for n, time in enumerate(times)])
+    stored = incremental.incremental_enrichment(spark, data, output)
+    assert_matches_sql(stored, incremental_sql.SLOTS_BY_DAY, data)
+
+
+def test_a_large_batch_loses_the_keys_that_are_stored_nulls_included(spark, table, configure):
+    configure(settings.BROADCAST_ROWS, 0)
+    commit(table, "first", a=1, b=None)
+    rows = [(day, note) for day in (date(1970, 1, 2), None) for note in "aab"]
+    unseen = table.unseen(small_table(spark, rows, "day date, note string"), ["day", "note"])
+    assert unseen.orderBy("note").collect() == [(None, "a"), (date(1970, 1, 2), "b")]
