@@ -49,7 +49,8 @@ def accident_feature_ablation(
             F.lit(variant).alias("variant"), "trip_id", "label", "prediction"
         )
 
-    scored = checkpoint(union_all(side_by_side(spark, predictions, ABLATIONS)))
+    rows = prepared.where(is_history()).count()
+    scored = checkpoint(union_all(side_by_side(spark, predictions, ABLATIONS, rows)))
     return with_group_rmse(scored, "variant")
 
 
@@ -75,7 +76,8 @@ def rolling_backtest(
         )
 
     columns = "trip_id long, quarter_start date, train_rows long, label long, prediction double"
-    scored = union_all([small_table(spark, [], columns), *side_by_side(spark, predictions, tested)])
+    by_quarter = side_by_side(spark, predictions, tested, max(tested.values(), default=0))
+    scored = union_all([small_table(spark, [], columns), *by_quarter])
     return with_group_rmse(checkpoint(scored), "quarter_start")
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+import time
 from datetime import datetime, timedelta
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -213,6 +216,26 @@ def test_tuning_saves_the_best_setting(spark, busy_town, tmp_path):
     assert (saved.getMaxDepth(), len(saved.trees)) == (best.max_depth.max(), best.rounds.max())
 
 
+def test_tuning_encodes_each_fold_once(spark, odd_town, monkeypatch):
+    monkeypatch.setattr(training, "TUNED_ROUNDS", (1,))
+    indexing = mock.Mock(wraps=boosting.index_categoricals)
+    monkeypatch.setattr(boosting, "index_categoricals", indexing)
+    training.tune_duration_model(spark, odd_town)
+    assert indexing.call_count == len(training.FOLDS) + 1
+
+
+def test_small_fits_run_together_and_large_ones_in_turn(spark):
+    meeting = threading.Barrier(3, timeout=30)
+    met = boosting.side_by_side(spark, lambda _: meeting.wait(), "abc", rows=1_000)
+    assert sorted(met) == [0, 1, 2]
+
+    def own_thread(_) -> int:
+        time.sleep(0.1)
+        return threading.get_ident()
+
+    assert len(set(boosting.side_by_side(spark, own_thread, "abc", rows=10**10))) == 1
+
+
 def test_intervals_hold_nine_in_ten_durations(spark, busy_town):
     rows = training.duration_prediction_intervals(spark, busy_town).toPandas()
     calibration, test = rows[rows.split == "calibration"], rows[rows.split == "test"]
