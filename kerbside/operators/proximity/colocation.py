@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from kerbside import settings
 from kerbside.functions.values import numbers
@@ -27,6 +27,9 @@ for module in (sphere, tasks, trees):
 
 _SIDES = ("left", "right")
 
+# Rows that are equal in these columns go to Python in one call.
+_PART = ("_task", "_bundle", "_slice")
+
 # Groups are lined up in this many lanes, each summed by a window of its own.
 _LANES = 256
 
@@ -97,36 +100,49 @@ def colocate(
     Only the groups in ``sizes`` take part, and each one's right rows must fit in a task. Their line
     is cut into equal shares. Small groups thus share a task, while the left rows of a large one are
     salted over all the tasks that it spans, each of which gets a copy of its right rows.
+
+    Python holds all the rows of a call and its result, so a share goes there part by part: small
+    groups whole, in bundles, and a large one in slices that each come with its right rows.
     """
     rows = sizes.left + sizes.right
     task_count = _task_count(left.sparkSession, rows)
     partitions = min(task_count, _most_partitions(left.sparkSession))
-    share = rows // task_count + 1
+    share, slice_rows = rows // task_count + 1, settings.SLICE_ROWS.get(left.sparkSession)
     most_copies = F.ceil(_MOST_COPIES_PER_ROW * F.col("left") / (F.col("right") + 1))
+    start = F.col("left_ahead") + F.col("right_ahead")
+    span = F.least(F.col("left") + F.col("right"), most_copies * share)
+    left_per_task = F.col("left") * F.least(share / span, F.lit(1.0))
+    left_per_slice = F.greatest(F.col("right") / _MOST_COPIES_PER_ROW, F.lit(slice_rows))
     plan = sizes.frame.select(
         GROUP,
-        (F.col("left_ahead") + F.col("right_ahead")).alias("_start"),
-        F.least(F.col("left") + F.col("right"), most_copies * share).alias("_span"),
+        start.alias("_start"),
+        span.alias("_span"),
+        F.call_function("div", start, F.lit(slice_rows)).alias("_bundle"),
+        F.ceil(left_per_task / left_per_slice).alias("_slices"),
     )
 
     def task_at(offset: Column | int) -> Column:
         return F.call_function("div", F.col("_start") + offset, F.lit(share)).cast("int")
 
-    def deal(side: DataFrame, task_number: Column) -> GroupedData:
+    def deal(side: DataFrame, task_number: Column, slice_number: Column) -> GroupedData:
         return (
             sized_join(side, plan, sizes.groups, [GROUP], "inner")
-            .select(*side.columns, task_number)
+            .select(*side.columns, task_number, "_bundle", "_slices")
             # Naming the columns anew lets Spark tell the sides apart if they come from one table.
-            .toDF(*side.columns, "_task")
+            .toDF(*side.columns, "_task", "_bundle", "_slices")
             .repartitionById(partitions, "_task")
-            .groupBy("_task")
+            # Slicing comes after the shuffle, so its copies never cross the network.
+            .select(*side.columns, "_task", "_bundle", slice_number.alias("_slice"))
+            .groupBy(*_PART)
         )
 
-    salted = deal(left, task_at(F.pmod(row_hash(left), F.col("_span"))))
-    copied = deal(right, F.explode(F.sequence(task_at(0), task_at(F.col("_span") - 1))))
-    schema = StructType([*left.schema, StructField("_task", IntegerType()), *added]).toNullable()
-    run = tasks.as_group_function(task, to_arrow_schema(schema))
-    return salted.cogroup(copied).applyInArrow(run, schema).drop("_task")
+    offset, slices = F.pmod(row_hash(left), F.col("_span")), F.col("_slices")
+    spanned = F.sequence(task_at(0), task_at(F.col("_span") - 1))
+    salted = deal(left, task_at(offset), F.pmod(F.xxhash64(row_hash(left)), slices))
+    copied = deal(right, F.explode(spanned), F.explode(F.sequence(F.lit(0), slices - 1)))
+    schema = StructType([*left.schema, *added]).toNullable()
+    run = tasks.as_group_function(task, _PART, to_arrow_schema(schema))
+    return salted.cogroup(copied).applyInArrow(run, schema)
 
 
 def _task_count(spark: SparkSession, rows: int) -> int:

@@ -228,13 +228,16 @@ def list_rim_tiles(
 
 
 def as_group_function(
-    task: Callable[[pa.Table, pa.Table], Iterator[pa.Table]], schema: pa.Schema
+    task: Callable[[pa.Table, pa.Table], Iterator[pa.Table]], keys: Sequence[str], schema: pa.Schema
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Wrap one of the tasks above as a function for ``applyInArrow``."""
+    """Wrap one of the tasks above as a function for ``applyInArrow``, which drops ``keys``."""
 
     def run(left, right):
+        # Workers live on, and Arrow would keep the memory that their earlier calls have freed.
+        pa.default_memory_pool().release_unused()
         if not left.num_rows:
             return schema.empty_table()
+        left, right = (side.drop_columns(list(keys)) for side in (left, right))
         # Points without a position pass through as NaN. They have no tree and find nothing.
         with np.errstate(invalid="ignore", over="ignore"):
             parts = [part.rename_columns(schema.names).cast(schema) for part in task(left, right)]

@@ -27,6 +27,9 @@ BROADCAST_ROWS = Limit("spark.kerbside.broadcastRows", 2_000_000)
 # Rows that one task should handle. Keys with more rows are salted over several tasks.
 TASK_ROWS = Limit("spark.kerbside.taskRows", 500_000)
 
+# Points of one group that a task hands to Python at once. More are cut into slices.
+SLICE_ROWS = Limit("spark.kerbside.sliceRows", 60_000)
+
 # Most events of one group that are searched in one piece. Larger groups are cut into tiles.
 TILE_EVENTS = Limit("spark.kerbside.tileEvents", 500_000)
 

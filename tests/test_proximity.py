@@ -7,10 +7,13 @@ from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbside import settings
 from kerbside.functions.geo import Position
 from kerbside.operators.proximity import Match, nearest_events
+from kerbside.operators.proximity.colocation import colocate, size_groups
+from kerbside.operators.proximity.match import GROUP
 from kerbside.operators.proximity.search import Search
 from kerbside.plans import (
     baselines,
@@ -186,6 +189,24 @@ def test_hot_days_and_pickup_points_are_spread_evenly_over_tasks(spark, tmp_path
     assert sum(sizes) == 8_000 and max(sizes) < 600
 
 
+@pytest.mark.parametrize("groups", [1, 7, 400])
+def test_python_is_handed_a_task_part_by_part(spark, configure, groups):
+    configure(settings.SLICE_ROWS, 100)
+    left = spark.range(4_000).withColumn(GROUP, F.col("id") % groups)
+    right = spark.range(3 * groups).withColumn(GROUP, F.col("id") % groups)
+
+    def count_rows(points, events):
+        met = [events[GROUP].to_pylist().count(group) for group in points[GROUP].to_pylist()]
+        held = [points.num_rows + events.num_rows] * points.num_rows
+        yield points.append_column("met", [met]).append_column("held", [held])
+
+    sizes, _ = size_groups(left, right, limit=3)
+    added = StructType.fromDDL("met long, held long").fields
+    found = colocate(left, right, sizes, count_rows, added).toPandas()
+    assert sorted(found.id) == list(range(4_000)) and set(found.met) == {3}
+    assert found.held.max() < 250
+
+
 def test_tasks_share_partitions_when_there_are_very_many(spark, odd_town, configure):
     configure(settings.TASK_ROWS, 5)
     found = exposure.nearest_prior_accidents(spark, odd_town)
