@@ -17,7 +17,7 @@ from kerbside.sources.tables import TABLE_SCHEMAS
 def run_sql(sql: str, data_dir: str, **tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables in ``data_dir`` and any further ones."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in {*TABLE_SCHEMAS, "documents"}.difference(tables):
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
