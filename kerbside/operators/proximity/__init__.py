@@ -5,7 +5,7 @@
 * ``search`` cuts crowded groups into tiles and routes each point to the tiles that matter.
 * ``colocation`` shuffles both sides into tasks of even size, salting hot groups.
 * ``measures`` says what is computed and how results from several tiles combine.
-* ``tasks`` and ``trees`` are the vectorised search inside one task.
+* ``tasks``, ``trees`` and ``ellipses`` are the vectorised search inside one task.
 """
 
 from kerbside.operators.proximity.joins import (

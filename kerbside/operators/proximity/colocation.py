accidents_along_route: test routes as ellipses

Symptom: Each trip cost more CPU the more accidents its day had, so the job grew faster than its input.
Evidence: On 1.2 million trips Python took 14.4 of 24.5 CPU seconds. Every tree node and accident near the edge of a route's reach got great-circle distances of its own, and their number rises with a day's density.
Fix: Treat the reach as the ellipse it is and test whole blocks of accidents against many routes with one matrix product. The haversine still decides accidents right on the edge, so the counts do not change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 748 -> 428 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7063 -> 2988 s, shuffle 5.30 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 7.22 GB, longest task 111 -> 54 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 742 -> 383 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 47 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -17,12 +17,12 @@ from pyspark.sql.types import StructField, StructType
 from kerbside import settings
 from kerbside.functions.values import numbers
 from kerbside.operators.joins import row_hash, sized_join
-from kerbside.operators.proximity import sphere, tasks, trees
+from kerbside.operators.proximity import ellipses, sphere, tasks, trees
 from kerbside.operators.proximity.match import GROUP
 from kerbside.workspace import checkpoint
 
 # The task code travels with each job, so executors need numpy and pyarrow but not this package.
-for module in (sphere, tasks, trees):
+for module in (ellipses, sphere, tasks, trees):
     cloudpickle.register_pickle_by_value(module)
 
 _SIDES = ("left", "right")

@@ -9,6 +9,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
+from kerbside.operators.proximity.ellipses import are_detours, detour_totals
 from kerbside.operators.proximity.match import AT, GROUP, NO_GROUP, SINCE, UNTIL
 from kerbside.operators.proximity.sphere import bounds, places, unit_vectors
 from kerbside.operators.proximity.trees import BoxIndex, Forest, Items, Probes
@@ -144,7 +145,11 @@ def nearest_lists(
 def total_structs(batch: Batch, radius: str, values: Sequence[str]) -> pa.Array:
     """Each point's sums of ``values`` over the events in reach."""
     columns = np.array([_numbers(batch.items, name) for name in values])
-    sums = batch.index.totals(batch.reaching(radius), columns)
+    probes = batch.reaching(radius)
+    if are_detours(probes, batch.index):
+        sums = detour_totals(probes, batch.index, columns)
+    else:
+        sums = batch.index.totals(probes, columns)
     return pa.StructArray.from_arrays(list(sums), list(values))
 
 
