traffic_at_pickup: shuffle trips, not their stops

Symptom: The job wrote and read 439 MB of shuffle for 58 MB of trips.
Evidence: 1.2 million trips became 8.2 million stops before the first exchange. Those were shuffled into ranges (159 MB) and again for the window (160 MB); carried totals and readings made up the rest.
Fix: Deal each trip to the task that sweeps its hours and make its stops there, where the running totals reuse that partitioning. Taxis still under way come from a table with one row per hour, which is broadcast only if counted small. An hour too crowded for one task is still split into ranges.
Effect: at 1 GB of input CPU 774 -> 531 s, shuffle 4.02 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.79 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 159 -> 270 MB; at 6 GB of input CPU 3517 -> 2748 s, shuffle 23.53 -> 7.13 GB, spill 8.88 -> 0.00 GB, read 6.88 -> 11.37 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 1476 -> 370 MB; with hot keys, at 1 GB of input CPU 747 -> 532 s, shuffle 4.02 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.79 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 159 -> 270 MB.

@@ -71,8 +71,23 @@ def with_running_columns(
     aggregate: Callable[[str], Column],
     values: Mapping[str, str],
     inclusive: bool = True,
+    dealt_by: str | None = None,
 ) -> DataFrame:
-    """``with_running`` for several columns in one pass. ``values`` maps new names to columns."""
+    """``with_running`` for several columns in one pass. ``values`` maps new names to columns.
+
+    If ``frame`` is already partitioned into whole groups, name the partitioning column as
+    ``dealt_by``. Its partitions then serve as the ranges, and nothing is shuffled or carried in.
+    """
+    within_range = (
+        Window.partitionBy(dealt_by or "_range", *keys)
+        .orderBy(*order_by)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    )
+    if dealt_by:
+        return frame.withColumns(
+            {out: aggregate(value).over(within_range) for out, value in values.items()}
+        )
+
     ranges = _range_count(frame)
     ranged = checkpoint(
         _in_ranges(frame, ranges, [*keys, *order_by]).withColumn("_range", F.spark_partition_id())
@@ -93,11 +108,6 @@ def with_running_columns(
         )
         .where(F.col("_ranges") > 0)
     )
-    within_range = (
-        Window.partitionBy("_range", *keys)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    )
     carry_in = _CARRY_IN[aggregate]
     # Dealt by hash, several ranges would meet in one task, and more of them as the table grows.
     apart = ranged.repartitionById(ranges, "_range") if ranges else ranged

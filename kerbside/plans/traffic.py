@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside import settings
 from kerbside.functions.clock import MICROS_PER_HOUR, epoch_micros, period_number
 from kerbside.functions.geo import is_valid, map_cell
+from kerbside.functions.values import or_zero, total
+from kerbside.operators.joins import sized_join
 from kerbside.operators.running import with_running_columns
 from kerbside.plans.records import PICKUP, duration, has_speed, mph
 from kerbside.sources.tables import read_trips
+from kerbside.workspace import checkpoint
 
 # The three sweeps through time that a trip takes part in.
 CITY, THIS_HOUR, HOUR_BEFORE = range(3)
@@ -17,6 +23,9 @@ CITY, THIS_HOUR, HOUR_BEFORE = range(3)
 _LINE = ["sweep", "cell_lat", "cell_lon", "hour"]
 _AMOUNTS = ["trips", "miles", "seconds"]
 
+# Stands for the task of an hour that has too many stops for one.
+_CROWDED = -1
+
 
 def traffic_at_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every trip, the taxis under way at its pickup, and the recent speed from its map cell.
@@ -28,6 +37,9 @@ def traffic_at_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     No trips are paired. Each adds to running totals and reads them at its pickup. The last hour is
     the start of this clock hour plus the end of the one before, swept backwards, so no total is
     subtracted from another and one absurd distance cannot blur the hours after it.
+
+    A task sweeps a run of whole hours, so most trips are shuffled as one row and become stops only
+    afterwards. The stops of an hour that is too crowded for a task are cut into ranges instead.
     """
     trips = read_trips(spark, data_dir)
     timed = trips.where(F.isnotnull("pickup_datetime")).select(
@@ -40,16 +52,23 @@ def traffic_at_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
         has_speed().alias("is_traffic"),
         is_valid(PICKUP).alias("has_cell"),
     )
-    stops = timed.select("trip_id", F.inline(F.array(*_stops()))).where("applies").drop("applies")
-    totals = {f"all_{name}": name for name in _AMOUNTS}
-    swept = with_running_columns(stops, _LINE, ["tick", "reads", "trip_id"], F.sum, totals)
+    hours = _plan_hours(timed)
+    hour_count, lowest, highest = hours.agg(F.count("*"), F.min("task"), F.max("task")).first()
+    copies = _copy_to_tasks(timed, hours, hour_count)
+    is_crowded = F.col("task") == _CROWDED
+    # Spark would shuffle a single partition again.
+    dealt = copies.where(~is_crowded).repartitionById(max((highest or 0) + 1, 2), "task")
+    swept = _sweep(dealt, dealt_by="task")
+    if lowest == _CROWDED:
+        swept = swept.unionByName(_sweep(copies.where(is_crowded)))
 
     def in_cell(name: str) -> Column:
         return F.sum(F.when(F.col("sweep") != CITY, F.col(f"all_{name}")))
 
+    under_way = F.col("under_way_before") + F.col("all_trips")
     readings = swept.where("reads").groupBy("trip_id")
     found = readings.agg(
-        F.sum(F.when(F.col("sweep") == CITY, F.col("all_trips"))).alias("under_way"),
+        F.sum(F.when(F.col("sweep") == CITY, under_way)).alias("under_way"),
         in_cell("trips").alias("recent_trips"),
         mph(in_cell("miles"), in_cell("seconds")).alias("recent_mph"),
     )
@@ -57,15 +76,78 @@ def traffic_at_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.unionByName(untimed, allowMissingColumns=True)
 
 
-def _stops() -> list[Column]:
-    """Where in each sweep a trip adds to the totals, and where it reads them."""
+def _plan_hours(timed: DataFrame) -> DataFrame:
+    """Each ``hour`` with stops, its ``task``, and the trips still under way from earlier hours."""
+    spark = timed.sparkSession
+    task_rows = settings.TASK_ROWS.get(spark)
+    stops = timed.select(F.inline(F.array(*_stops()))).where("applies")
+    hours = checkpoint(
+        stops.groupBy("hour").agg(
+            F.when(F.count("*") <= task_rows, F.count("*")).alias("load"),
+            F.sum(F.when(F.col("sweep") == CITY, F.col("trips"))).alias("change"),
+        )
+    )
+    (load,) = hours.agg(total("load")).first()
+    earlier = {"load_before": "load", "under_way_before": "change"}
+    lined_up = with_running_columns(hours, [], ["hour"], F.sum, earlier, inclusive=False)
+
+    # An hour goes to the share that holds its middle, so hours together fill two shares at most.
+    share = min(task_rows // 2, load // spark.sparkContext.defaultParallelism) or 1
+    task = F.floor((or_zero("load_before") + F.col("load") / 2) / share).cast("int")
+    return checkpoint(
+        lined_up.select(
+            "hour",
+            F.coalesce(task, F.lit(_CROWDED)).alias("task"),
+            or_zero("under_way_before").alias("under_way_before"),
+        )
+    )
+
+
+def _copy_to_tasks(timed: DataFrame, hours: DataFrame, hour_count: int) -> DataFrame:
+    """Each trip once for every ``task`` that it stops in, with flags for the hours swept there."""
+    names, placed = list(_hours()), timed.withColumns(_hours())
+    for name in names:
+        lookup = hours.withColumnsRenamed({"hour": name, "task": f"{name}_task"})
+        if name != "pickup_hour":
+            lookup = lookup.drop("under_way_before")
+        placed = sized_join(placed, lookup, hour_count, [name], "left")
+    tasks = F.array_distinct(F.array(*(f"{name}_task" for name in names)))
+    flags = ((F.col(f"{name}_task") == F.col("task")).alias(f"has_{name}") for name in names)
+    return (
+        placed.withColumn("task", F.explode(tasks))
+        .where(F.isnotnull("task"))
+        .select(*timed.columns, "under_way_before", "task", *flags)
+    )
+
+
+def _sweep(copies: DataFrame, dealt_by: str | None = None) -> DataFrame:
+    """The stops that copies of trips make in their task's hours, each with its running totals."""
+    own_stops = _stops(is_swept=lambda hour: F.col(f"has_{hour}"))
+    stops = copies.select("trip_id", "under_way_before", "task", F.inline(F.array(*own_stops)))
+    stops = stops.where("applies").drop("applies")
+    order, totals = ["tick", "reads", "trip_id"], {f"all_{name}": name for name in _AMOUNTS}
+    return with_running_columns(stops, _LINE, order, F.sum, totals, dealt_by=dealt_by)
+
+
+def _hours() -> dict[str, Column]:
+    """The clock hours in which a trip can have stops."""
+    pickup, dropoff = (period_number(F.col(at), MICROS_PER_HOUR) for at in ("pickup", "dropoff"))
+    return {"pickup_hour": pickup, "dropoff_hour": dropoff, "next_hour": dropoff + 1}
+
+
+def _stops(is_swept: Callable[[str], Column] = lambda hour: F.lit(True)) -> list[Column]:
+    """Where in each sweep a trip adds to the totals, and where it reads them.
+
+    A stop applies only if its hour, given by its name in ``_hours``, ``is_swept``.
+    """
+    hours = _hours()
 
-    def stop(sweep: int, time: Column, trips: int = 0) -> Column:
-        applies = F.col("is_traffic") if trips else F.lit(True)
-        line, amounts = [sweep, 0, 0, 0], [trips, 0.0, 0]
+    def stop(sweep: int, hour: str, time: Column, trips: int = 0) -> Column:
+        applies = is_swept(hour) & (F.col("is_traffic") if trips else F.lit(True))
+        line, amounts = [sweep, 0, 0, hours[hour]], [trips, 0.0, 0]
         if sweep != CITY:
             applies &= F.col("has_cell")
-            line[1:] = F.col("cell_lat"), F.col("cell_lon"), period_number(time, MICROS_PER_HOUR)
+            line[1:3] = F.col("cell_lat"), F.col("cell_lon")
             amounts[1:] = (F.col("miles"), F.col("seconds")) if trips else (0.0, 0)
         fields = {
             **dict(zip(_LINE + _AMOUNTS, line + amounts)),
@@ -77,9 +159,9 @@ def _stops() -> list[Column]:
 
     pickup, dropoff = F.col("pickup"), F.col("dropoff")
     return [
-        stop(CITY, pickup + 1, trips=+1),
-        stop(CITY, dropoff, trips=-1),
-        stop(THIS_HOUR, dropoff, trips=+1),
-        stop(HOUR_BEFORE, dropoff + MICROS_PER_HOUR, trips=+1),
-        *(stop(sweep, pickup) for sweep in (CITY, THIS_HOUR, HOUR_BEFORE)),
+        stop(CITY, "pickup_hour", pickup + 1, trips=+1),
+        stop(CITY, "dropoff_hour", dropoff, trips=-1),
+        stop(THIS_HOUR, "dropoff_hour", dropoff, trips=+1),
+        stop(HOUR_BEFORE, "next_hour", dropoff + MICROS_PER_HOUR, trips=+1),
+        *(stop(sweep, "pickup_hour", pickup) for sweep in (CITY, THIS_HOUR, HOUR_BEFORE)),
     ]
