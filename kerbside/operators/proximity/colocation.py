@@ -99,7 +99,8 @@ def colocate(
 
     Only the groups in ``sizes`` take part, and each one's right rows must fit in a task. Their line
     is cut into equal shares. Small groups thus share a task, while the left rows of a large one are
-    salted over all the tasks that it spans, each of which gets a copy of its right rows.
+    salted over all the tasks that it spans, each of which gets a copy of its right rows. A group
+    with too few left rows to pay for a second copy goes whole to the share that holds its middle.
 
     Python holds all the rows of a call and its result, so a share goes there part by part: small
     groups whole, in bundles, and a large one in slices that each come with its right rows.
@@ -110,12 +111,14 @@ def colocate(
     share, slice_rows = rows // task_count + 1, settings.SLICE_ROWS.get(left.sparkSession)
     most_copies = F.ceil(_MOST_COPIES_PER_ROW * F.col("left") / (F.col("right") + 1))
     start = F.col("left_ahead") + F.col("right_ahead")
-    span = F.least(F.col("left") + F.col("right"), most_copies * share)
+    length, stays_whole = F.col("left") + F.col("right"), most_copies == 1
+    middle = start + F.call_function("div", length, F.lit(2))
+    span = F.when(stays_whole, 1).otherwise(F.least(length, most_copies * share))
     left_per_task = F.col("left") * F.least(share / span, F.lit(1.0))
     left_per_slice = F.greatest(F.col("right") / _MOST_COPIES_PER_ROW, F.lit(slice_rows))
     plan = sizes.frame.select(
         GROUP,
-        start.alias("_start"),
+        F.when(stays_whole, middle).otherwise(start).alias("_start"),
         span.alias("_span"),
         F.call_function("div", start, F.lit(slice_rows)).alias("_bundle"),
         F.ceil(left_per_task / left_per_slice).alias("_slices"),

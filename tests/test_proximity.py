@@ -207,6 +207,32 @@ def test_python_is_handed_a_task_part_by_part(spark, configure, groups):
     assert found.held.max() < 250
 
 
+def test_groups_with_few_points_are_not_copied_to_a_second_task(spark, configure):
+    configure(settings.TASK_ROWS, 500)
+    left = spark.range(24 * 100).withColumn(GROUP, F.col("id") % 24)
+    right = spark.range(24 * 350).withColumn(GROUP, F.col("id") % 24)
+
+    def count_events(points, events):
+        yield points.slice(0, 1).append_column("events", [[events.num_rows]])
+
+    sizes, _ = size_groups(left, right, limit=500)
+    calls = colocate(left, right, sizes, count_events, StructType.fromDDL("events long").fields)
+    held = [rows for _, rows in calls.groupBy(F.spark_partition_id()).sum("events").collect()]
+    assert sum(held) == right.count() and max(held) <= 2 * 350
+
+
+@pytest.mark.parametrize("tile_events", [12, 1_000])
+def test_similar_trips_with_nulls_and_repeated_ids(spark, tmp_path, configure, tile_events):
+    configure(settings.TILE_EVENTS, tile_events)
+    may = NOON.replace(month=5)
+    history = [trip(n, end=(40.76 + n / 1_000, -73.97), seconds=100 * n) for n in range(1, 40)]
+    later = [trip(50, may), trip(50, may), trip(51, may.replace(hour=3))]
+    unused = [trip(60, at=None), trip(61, start=(None, None)), trip(62, may, dropoff_datetime=None)]
+    data = write_tables(tmp_path, trips=[*history, history[0], *later, *unused])
+    found = baselines.similar_trip_durations(spark, data).drop("label", "mean_gap")
+    assert sorted(found.collect()) == [(50, 5, 1, 220.0), (50, 5, 1, 220.0), (51, 0, None, None)]
+
+
 def test_tasks_share_partitions_when_there_are_very_many(spark, odd_town, configure):
     configure(settings.TASK_ROWS, 5)
     found = exposure.nearest_prior_accidents(spark, odd_town)
