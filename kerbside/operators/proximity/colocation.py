@@ -39,6 +39,9 @@ _MOST_COPIES_PER_ROW = 2
 # Starting a task costs about as much as searching this many rows.
 _TASK_START_ROWS = 5_000
 
+# Most rows of a lookup that travels with the task code. Each batch of left rows indexes it anew.
+_MOST_SHIPPED_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class GroupSizes:
@@ -148,6 +151,33 @@ def colocate(
     return salted.cogroup(copied).applyInArrow(run, schema)
 
 
+def meet_lookup(
+    left: DataFrame,
+    lookup: DataFrame,
+    sizes: GroupSizes,
+    task: Callable[[pa.Table, pa.Table], Iterator[pa.Table]],
+    added: Sequence[StructField],
+) -> DataFrame:
+    """``colocate`` for a checkpointed right side that has few rows for each group.
+
+    The lookup is counted. If it is small it goes to the left rows, which then need no shuffle.
+    """
+    if lookup.count() > min(_MOST_SHIPPED_ROWS, settings.BROADCAST_ROWS.get(left.sparkSession)):
+        return colocate(left, lookup, sizes, task, added)
+    schema = StructType([*left.schema, *added]).toNullable()
+    run = tasks.as_group_function(task, (), to_arrow_schema(schema))
+    # Arrow refuses a null struct unless its fields may be null too.
+    nullable = (F.col(field.name).cast(field.dataType) for field in lookup.schema.toNullable())
+    table = lookup.select(*nullable).toArrow()
+
+    def run_batches(batches):
+        for batch in batches:
+            yield from run(pa.table(batch), table).to_batches()
+
+    chosen = sized_join(left, sizes.frame.select(GROUP), sizes.groups, [GROUP], "left_semi")
+    return chosen.select(*left.columns).mapInArrow(run_batches, schema)
+
+
 def _task_count(spark: SparkSession, rows: int) -> int:
     """Enough tasks to bound their size, and to give each core one or two where that pays."""
     cores = spark.sparkContext.defaultParallelism

@@ -29,7 +29,7 @@ from kerbside.functions.geo import Position, unit_vector
 from kerbside.functions.values import lottery
 from kerbside.operators.joins import sized_join, union_all
 from kerbside.operators.proximity import tasks
-from kerbside.operators.proximity.colocation import GroupSizes, colocate, size_groups
+from kerbside.operators.proximity.colocation import GroupSizes, colocate, meet_lookup, size_groups
 from kerbside.operators.proximity.match import GROUP, SINCE, UNTIL
 from kerbside.operators.proximity.measures import Measure
 from kerbside.operators.proximity.tasks import HIGH, HOME, LOT, LOW, REACH, TILE, Layout
@@ -97,7 +97,7 @@ class Search:
             .withColumn(TILE, F.monotonically_increasing_id())
         )
         task = partial(tasks.assign_tiles, layout=self.layout)
-        tiled = colocate(chosen, guide, sizes.only("right"), task, [_TILE_FIELD])
+        tiled = meet_lookup(chosen, guide, sizes.only("right"), task, [_TILE_FIELD])
         return checkpoint(tiled.drop("_row", LOT))
 
     def _tile_by_tile(
@@ -115,7 +115,7 @@ class Search:
             """Put the tiles that ``task`` picks in place of the group, which becomes the parent."""
             reach = _greatest([F.col(measure.radius) for measure in self.measures])
             task = partial(task, layout=self.layout)
-            routed = colocate(travellers.withColumn(REACH, reach), boxes, sizes, task, added)
+            routed = meet_lookup(travellers.withColumn(REACH, reach), boxes, sizes, task, added)
             return routed.withColumnsRenamed({GROUP: parent, TILE: GROUP}).drop(REACH)
 
         home_fields = _TILE_FIELD, StructField(clearance, DoubleType())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from kerbside import settings
 from kerbside.functions.geo import Position
-from kerbside.operators.proximity import Match, nearest_events
+from kerbside.operators.proximity import Match, colocation, nearest_events
 from kerbside.operators.proximity.colocation import colocate, size_groups
 from kerbside.operators.proximity.match import GROUP
 from kerbside.operators.proximity.search import Search
@@ -140,6 +141,27 @@ def test_tiles_that_are_still_crowded_are_cut_again(spark, tmp_path, configure):
     assert_matches_sql(found, enrichment_sql.NEAREST_ACCIDENTS, data)
 
 
+@pytest.mark.parametrize(("broadcast_rows", "shuffled_steps"), [(10_000, 2), (10, 5)])
+def test_rows_find_their_tiles_without_a_shuffle_while_tiles_are_few(
+    spark, tmp_path, configure, monkeypatch, broadcast_rows, shuffled_steps
+):
+    configure(settings.TILE_EVENTS, 100)
+    configure(settings.BROADCAST_ROWS, broadcast_rows)
+    draws, shuffles = random.Random(3), mock.Mock(wraps=colocation._task_count)
+
+    def somewhere() -> tuple[float, float]:
+        return draws.gauss(40.7, 0.03), draws.gauss(-74, 0.03)
+
+    monkeypatch.setattr(colocation, "_task_count", shuffles)
+    times = [NOON] * 500 + [NOON.replace(month=5)] * 100
+    data = write_tables(
+        tmp_path, trips=[trip(n, at, somewhere(), somewhere()) for n, at in enumerate(times)]
+    )
+    found = baselines.similar_trip_durations(spark, data)
+    assert_matches_sql(found, baselines_sql.SIMILAR_TRIP_DURATIONS, data)
+    assert shuffles.call_count == shuffled_steps
+
+
 def test_sums_visit_only_the_tiles_on_the_rim(spark, tmp_path, configure, monkeypatch):
     configure(settings.TILE_EVENTS, 60)
     draws, searched, run = random.Random(2), [], Search.run
